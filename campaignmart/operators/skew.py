@@ -16,15 +16,24 @@ MIN_HOT_ROWS = 25_000
 PIECES_PER_TASK = 4
 
 
-def size_bound(rows: DataFrame) -> int:
-    """Spark's figure for the rows' bytes. It starts from the files read, and filters do not lower it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files and literal tables that the rows are computed from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether the rows' whole input is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(rows) <= _broadcast_limit(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_bound(rows) <= limit
+    """Whether both the rows' whole input and Spark's estimate of the rows themselves are within that threshold.
+
+    Filters, groupings and projections get no credit, because nothing proves how much they remove.
+    """
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(estimate, input_bytes(rows)) <= _broadcast_limit(rows)
 
 
 def fingerprint(key: Sequence[Column | str]) -> Column:
@@ -37,6 +46,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
 
     A hot key has more than an even share of the rows, so there are fewer of them than shuffle partitions.
     """
+    if has_small_input(rows):
+        return {}
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = rows.select(*key).sample(SAMPLE_FRACTION, seed=0).select(fingerprint(key).alias("key"))
     counts = dict(sampled.rollup("key").count().orderBy(F.desc("count"), "key").take(tasks + 1))
@@ -55,3 +66,7 @@ def piece_count(hot: Mapping[int, int], key: Sequence[Column | str]) -> Column:
         prints = [key_print for key_print, its_size in hot.items() if its_size == size]
         pieces = F.when(fingerprint(key).isin(prints), size).otherwise(pieces)
     return pieces
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

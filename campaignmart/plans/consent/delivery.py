@@ -66,4 +66,5 @@ def restore_feed_files(store: Store, folder: str) -> DataFrame:
     unreadable = F.col(RAW_RECORD).isNotNull()
     with store.publish() as publication:
         publication.replace(quarantine_of(RESTORED), records.where(unreadable).select(SOURCE_FILE, RAW_RECORD))
-        return publication.replace(RESTORED, records.where(~unreadable).select(*FEED_FILE.names, load_date))
+        publication.replace(RESTORED, records.where(~unreadable).select(*FEED_FILE.names, load_date))
+    return store.read(RESTORED)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from campaignmart.domain import DEFAULT_SEED, FEATURE_ACCOUNT, LISTED_PRODUCTS
 from campaignmart.plans.enrichment import weekly as enrichment
 from campaignmart.plans.sampling import weekly as sampling
-from campaignmart.plans.weeks import CURSORS, products_by_cursor
+from campaignmart.plans.weeks import products_by_cursor, stored_cursor
+from campaignmart.sources.literals import small_table
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
@@ -36,17 +37,22 @@ def run_cycle(
             sampling.sample_week(warehouse, store, due, run_time, seed)
 
 
-def cycle_report(store: Store) -> DataFrame:
-    """For each sampled product, the sizes of its stored snapshot and sample, and where its cursor stands."""
+def cycle_report(store: Store, products: Sequence[str]) -> DataFrame:
+    """For each product, the sizes of its stored snapshot and sample, and where its cursor stands."""
     enriched = (
         store.read(enrichment.SNAPSHOT)
         .groupBy("product_name")
         .agg(F.count("*").alias("enriched_rows"), F.count(FEATURE_ACCOUNT).alias("rows_with_features"))
     )
     sampled = store.read(sampling.SAMPLE).groupBy("product_name").agg(F.count("*").alias("sample_rows"))
-    report = store.read(CURSORS).join(enriched, "product_name", "left").join(sampled, "product_name", "left")
-    next_cursor = F.col("last_execution_date").alias("next_cursor")
-    return report.select(*enriched.columns, "sample_rows", next_cursor).fillna(0)
+    cursors = {product: stored_cursor(store, product) for product in products}
+    return (
+        small_table(store.spark, cursors.items(), "product_name string, next_cursor date")
+        .join(enriched, "product_name", "left")
+        .join(sampled, "product_name", "left")
+        .select(*enriched.columns, "sample_rows", "next_cursor")
+        .fillna(0)
+    )
 
 
 def weekly_cycle(spark: SparkSession, data_dir: str, products: Sequence[str] = LISTED_PRODUCTS) -> DataFrame:
@@ -55,4 +61,4 @@ def weekly_cycle(spark: SparkSession, data_dir: str, products: Sequence[str] = L
     run_cycle(warehouse, store, products, run_time, stop_before_sampling=True)
     reopened = Store(spark, store.root)
     run_cycle(warehouse, reopened, products, run_time)
-    return cycle_report(reopened)
+    return cycle_report(reopened, products)

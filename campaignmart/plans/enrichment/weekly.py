@@ -31,7 +31,8 @@ def enrich_week(warehouse: Warehouse, store: Store, products: Sequence[str], run
         tagged = attach_snapshot(staged, warehouse.table("snapshot_registry"), week)
         enriched = with_features(tagged, select_features(*warehouse.tables("account_features", "feature_archive")))
         with store.publish() as publication:
-            snapshot = publication.replace_partitions(SNAPSHOT, enriched, ["product_name"], products)
+            publication.replace_partitions(SNAPSHOT, enriched, ["product_name"], products)
+            snapshot = publication.written(SNAPSHOT)
             merge_into_responses(publication, snapshot, products)
             report_by_product(audit, snapshot, f"Enriched the week ending {week.last_day}")
             for product in products:

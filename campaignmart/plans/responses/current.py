@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from campaignmart.domain import MERGE_KEY
 from campaignmart.functions.measures import has_merge_key, sums
+from campaignmart.operators.joins import lookup
+from campaignmart.operators.layout import union_all
 from campaignmart.sources.incremental import first_arrivals, upsert_latest
 from campaignmart.sources.sinks import quarantine_of
 from campaignmart.sources.store import Store
 
 CURRENT = "current_responses"
 
+_RECENCY = ("received_dt", "response_id")
+
 
 def upsert_responses(store: Store, batch_name: str, batch: DataFrame) -> None:
     """Merge a batch into ``current_responses``, where the last received statement of a key wins.
@@ -23,8 +27,16 @@ def upsert_responses(store: Store, batch_name: str, batch: DataFrame) -> None:
     if store.mark(progress):
         return
     with store.publish() as publication:
-        new = first_arrivals(publication, f"{CURRENT}_seen", batch, "response_id", "received_dt")
-        publication.append(quarantine_of(CURRENT), new.where(~has_merge_key()))
-        keyed = new.where(has_merge_key()).withColumn("versions", F.lit(1).cast("long"))
-        upsert_latest(publication, CURRENT, keyed, MERGE_KEY, ["received_dt", "response_id"], sums("versions"))
+        identities = batch.select(*MERGE_KEY, *_RECENCY)
+        new = first_arrivals(publication, f"{CURRENT}_seen", identities, "response_id", "received_dt")
+
+        new_unkeyed = new.where(~has_merge_key()).select("response_id")
+        unkeyed = lookup(batch.where(~has_merge_key()), new_unkeyed, ["response_id"], "left_semi")
+        publication.append(quarantine_of(CURRENT), unkeyed)
+
+        # A copy cannot change which row is the latest, so only the narrow rows that count are freed of copies.
+        statements = batch.withColumn("versions", F.lit(0).cast("long"))
+        new_versions = new.select(*MERGE_KEY, F.lit(1).alias("versions"))
+        keyed = union_all([statements, new_versions]).where(has_merge_key())
+        upsert_latest(publication, CURRENT, keyed, MERGE_KEY, _RECENCY, sums("versions"))
         publication.mark(progress, "merged")

@@ -42,7 +42,7 @@ def ingest_response_files(warehouse: Warehouse, store: Store, paths: Sequence[st
         records = with_status(parsed, warehouse.table("calendar_days"))
         is_usable = F.col("status") == OK
         with store.publish() as publication:
-            staged = publication.replace(STAGING, records.where(is_usable).select(*RESPONSES.names))
-            refused = publication.replace(quarantine_of(STAGING), records.where(~is_usable))
-            audit.number_of_records = staged.count()
-            audit.message = f"Staged {audit.number_of_records} records and quarantined {refused.count()}"
+            publication.replace(STAGING, records.where(is_usable).select(*RESPONSES.names))
+            publication.replace(quarantine_of(STAGING), records.where(~is_usable))
+        staged, refused = store.read(STAGING).count(), store.read(quarantine_of(STAGING)).count()
+        audit.number_of_records, audit.message = staged, f"Staged {staged} records and quarantined {refused}"

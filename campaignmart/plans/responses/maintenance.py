@@ -38,7 +38,8 @@ def insert_new_responses(store: Store, incoming: DataFrame) -> DataFrame:
     """
     new = exclude_seen(incoming, read_responses(store), MERGE_KEY) if store.has(RESPONSES) else incoming
     with store.publish() as publication:
-        return append_responses(publication, new)
+        append_responses(publication, new)
+    return publication.written(RESPONSES).select(*incoming.columns)
 
 
 def corrected_product() -> Column:

@@ -45,12 +45,12 @@ def replace_products(publication: Publication, products: Sequence[str], rows: Da
         replace_responses(publication, rows.unionByName(others))
 
 
-def append_responses(publication: Publication, rows: DataFrame) -> DataFrame:
-    """Add rows to the table, creating it if need be, and return them as stored."""
-    store = publication.store
-    if store.has(RESPONSES) and _is_partitioned(store):
-        return publication.append(RESPONSES, _with_group(rows), [_GROUP]).drop(_GROUP)
-    return publication.append(RESPONSES, rows)
+def append_responses(publication: Publication, rows: DataFrame) -> None:
+    """Add rows to the table, creating it if need be."""
+    if publication.store.has(RESPONSES) and _is_partitioned(publication.store):
+        publication.append(RESPONSES, _with_group(rows), [_GROUP])
+    else:
+        publication.append(RESPONSES, rows)
 
 
 def _is_partitioned(store: Store) -> bool:

@@ -17,7 +17,7 @@ from campaignmart.operators.layout import conform, union_all
 from campaignmart.plans.responses.table import RESPONSES, read_responses
 from campaignmart.plans.sampling.draw import draw_members, plan_members, stratum_members
 from campaignmart.plans.sampling.strata import STRATUM
-from campaignmart.plans.weeks import Week, advance_cursors, due_week, products_by_cursor, week_slice
+from campaignmart.plans.weeks import Week, advance_cursors, due_week, products_by_cursor, stored_cursor, week_slice
 from campaignmart.sources import schemas
 from campaignmart.sources.audit import AuditedRun, exit_code, report_by_product
 from campaignmart.sources.incremental import partition_values
@@ -55,14 +55,16 @@ def sample_week(
         candidates = _candidates(warehouse, store, products, week, share_exclusions)
         members = stratum_members(candidates, warehouse.table("sampling_rules"))
         with store.publish() as publication:
-            plan = publication.replace_partitions(PLAN, plan_members(members), _BY_PRODUCT, products)
+            publication.replace_partitions(PLAN, plan_members(members), _BY_PRODUCT, products)
+            plan = publication.written(PLAN)
             marked = draw_members(members, plan, seed)
+            if log_draws:
+                publication.append(DRAW_LOG, _draw_log(marked, plan, week), ["cursor_date"])
             drawn = sample_layout(marked.where("drawn"), run_time)
-            sample = publication.replace_partitions(SAMPLE, drawn, _BY_PRODUCT, products)
+            publication.replace_partitions(SAMPLE, drawn, _BY_PRODUCT, products)
+            sample = publication.written(SAMPLE)
             publication.replace_partitions(EXCLUSIONS, next_exclusions(sample), _BY_PRODUCT, products)
             advance_cursors(publication, products, week)
-            if log_draws:
-                publication.append(DRAW_LOG, _draw_log(marked, plan, week), ["cursor_date"])
             report_by_product(audit, sample, f"Sampled the week ending {week.last_day}")
             for product in products:
                 publication.mark(f"{JOB}/{product}", run_time.isoformat())
@@ -116,7 +118,7 @@ def _candidates(
     warehouse: Warehouse, store: Store, products: Sequence[str], week: Week, share_exclusions: bool
 ) -> DataFrame:
     """The week's responses, ``barred`` by the warehouse's list in a product's first run and else by its own."""
-    returning = [product for product in products if store.mark(f"{JOB}/{product}")]
+    returning = [product for product in products if stored_cursor(store, product)]
     starting = [product for product in products if product not in returning]
 
     def barred(group: Sequence[str], exclusions: DataFrame, key: Sequence[str]) -> DataFrame:

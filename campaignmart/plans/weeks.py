@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.errors import DataError
-from campaignmart.sources.literals import small_table
 from campaignmart.sources.store import Publication, Store
 from campaignmart.sources.warehouse import Warehouse
 
-CURSORS = "run_cursor"
 ONE_WEEK = timedelta(days=7)
 
 # The calendar's weeks start on Saturday. These offsets from that day give the Monday-to-Sunday campaign week.
@@ -63,18 +61,19 @@ def starting_week(warehouse: Warehouse) -> Week:
     return week_at(warehouse, starting_cursor(warehouse))
 
 
-def stored_cursors(store: Store) -> dict[str, date]:
-    """The cursor of each product that has been sampled before."""
-    return dict(store.read(CURSORS).collect()) if store.has(CURSORS) else {}
+def stored_cursor(store: Store, product: str) -> date | None:
+    """The cursor of a product that has been sampled before."""
+    cursor = store.mark(f"cursor/{product}")
+    return date.fromisoformat(cursor) if cursor else None
 
 
 def products_by_cursor(warehouse: Warehouse, store: Store, products: Sequence[str]) -> dict[date, list[str]]:
     """The products grouped by the date at which their cursor stands."""
-    cursors = stored_cursors(store)
-    start = None if cursors.keys() >= set(products) else starting_cursor(warehouse)
+    cursors = {product: stored_cursor(store, product) for product in products}
+    start = None if all(cursors.values()) else starting_cursor(warehouse)
     groups: dict[date, list[str]] = {}
-    for product in dict.fromkeys(products):
-        groups.setdefault(cursors.get(product, start), []).append(product)
+    for product, cursor in cursors.items():
+        groups.setdefault(cursor or start, []).append(product)
     return groups
 
 
@@ -88,9 +87,8 @@ def due_week(warehouse: Warehouse, store: Store, products: Sequence[str]) -> Wee
 
 def advance_cursors(publication: Publication, products: Sequence[str], week: Week) -> None:
     """Move the products' cursors on to the following week."""
-    cursors = stored_cursors(publication.store) | dict.fromkeys(products, week.cursor + ONE_WEEK)
-    schema = "product_name string, last_execution_date date"
-    publication.replace(CURSORS, small_table(publication.store.spark, cursors.items(), schema).coalesce(1))
+    for product in products:
+        publication.mark(f"cursor/{product}", (week.cursor + ONE_WEEK).isoformat())
 
 
 def week_slice(responses: DataFrame, products: Sequence[str], week: Week) -> DataFrame:

@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Weekly runs and micro-batches repeat the same plans, whose compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import week_end
 from campaignmart.operators.ordering import latest_per_key
-from campaignmart.operators.skew import size_bound
+from campaignmart.operators.skew import input_bytes
 from campaignmart.sources.scratch import materialize
 from campaignmart.sources.store import Publication
 
@@ -54,7 +54,7 @@ def upsert_latest(
     store, layout = publication.store, f"{table}/buckets"
     buckets = store.mark(layout) or 1
     stored = store.read_or_empty(table, rows.withColumn(BUCKET, F.lit(0)).schema)
-    needed = math.ceil(size_bound(stored) / BUCKET_BYTES)
+    needed = math.ceil(input_bytes(stored) / BUCKET_BYTES)
     if needed > buckets:
         touched, buckets = list(range(buckets)), 2 * needed
     else:

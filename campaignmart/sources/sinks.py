@@ -29,19 +29,19 @@ def create_table_as(store: Store, table: str, rows: DataFrame, replace: bool = F
     if store.has(table) and not replace:
         raise TableExistsError(f"{table} already exists in {store.root}")
     with store.publish() as publication:
-        return publication.replace(table, rows)
+        publication.replace(table, rows)
+    return store.read(table)
 
 
 def truncate_reload(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Replace all rows of an existing table, keeping its columns, types and partitioning."""
     fitted = conform(rows, store.read(table).schema)
     with store.publish() as publication:
-        return publication.replace(table, fitted, store.partition_columns(table))
+        publication.replace(table, fitted, store.partition_columns(table))
+    return store.read(table)
 
 
-def insert_select(
-    store: Store, table: str, rows: DataFrame, columns: Sequence[str] | None = None
-) -> DataFrame:
+def insert_select(store: Store, table: str, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Append rows in the table's column order and types, and return the appended rows.
 
     Values go to the columns of their own name or, by position, to ``columns``. The rest are null.
@@ -52,7 +52,8 @@ def insert_select(
             raise DataError(f"{table} has no column {', '.join(unknown)}")
         rows = rows.toDF(*columns)
     with store.publish() as publication:
-        return publication.append(table, conform(rows, schema), store.partition_columns(table))
+        publication.append(table, conform(rows, schema), store.partition_columns(table))
+    return publication.written(table)
 
 
 def list_partitioned_write(

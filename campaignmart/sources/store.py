@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -89,15 +91,18 @@ class Store:
     @contextmanager
     def publish(self) -> Iterator[Publication]:
         """Collect changes to any number of tables, and make them current together if the block succeeds."""
-        publication = Publication(self, self._current())
-        try:
-            yield publication
-        except Exception:
-            for folder in publication.written:
-                self.files.remove_if_own(folder)
-            raise
-        self._commit(publication.base, publication.changes)
-        for folder in publication.dropped:
+        with ThreadPoolExecutor() as writers:
+            publication = Publication(self, self._current(), writers)
+            try:
+                yield publication
+                changes = publication.finish()
+            except Exception:
+                writers.shutdown()
+                for folder in publication.new_folders:
+                    self.files.remove_if_own(folder)
+                raise
+        self._commit(publication.base, changes)
+        for folder in publication.dropped_folders:
             self.files.remove_if_own(folder)
 
     def retired_folders(self, name: str) -> list[str]:
@@ -154,68 +159,81 @@ class Store:
 
 
 class Publication:
-    """Changes that are written but not yet current. Each write returns its own rows, read back."""
+    """Changes, at most one per table, that are not yet current. Their writes run side by side."""
 
-    def __init__(self, store: Store, base: Manifest):
+    def __init__(self, store: Store, base: Manifest, writers: Executor):
         self.store = store
         self.base = base
-        self.changes = Manifest()
-        self.written: list[str] = []
-        self.dropped: list[str] = []
+        self.new_folders: list[str] = []
+        self.dropped_folders: list[str] = []
+        self._writers = writers
+        self._changes = Manifest()
+        self._writes: dict[str, Future[Table]] = {}
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create a table, or replace its rows, schema and partitioning."""
-        self.changes.tables[name] = self._write(name, rows, partition_by)
-        return self.store._scan(name, self.changes.tables[name])
+        self._change(name, Table(rows.schema.jsonValue(), list(partition_by), {}), rows)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows without touching the existing files."""
-        return self.replace_partitions(name, rows, partition_by, values=())
+        self.replace_partitions(name, rows, partition_by, values=())
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], values: Iterable[object]
-    ) -> DataFrame:
+    ) -> None:
         """Put the rows in place of those whose first partition column has one of the values.
 
         A value without new rows ends up empty. New columns join the schema and are null in older rows.
         """
-        old = self._table(name) or Table(rows.schema.jsonValue(), list(partition_by), {})
+        old = self.base.tables.get(name) or Table(rows.schema.jsonValue(), list(partition_by), {})
         if old.partition_by != list(partition_by):
             raise DataError(f"{name} is partitioned by {old.partition_by}, not by {list(partition_by)}")
         kept = _without_partitions(old, values)
         schema = _widen(name, StructType.fromJson(old.schema), rows.schema) if kept else rows.schema
-        new = self._write(name, rows, partition_by)
-        self.changes.tables[name] = Table(schema.jsonValue(), old.partition_by, kept | new.folders)
-        return self.store._scan(name, new)
+        self._change(name, Table(schema.jsonValue(), old.partition_by, kept), rows)
 
     def drop_partitions(self, name: str, values: Iterable[object]) -> None:
         """Take partitions out of a table. Their files go too if this store object wrote them."""
-        old = self._table(name)
+        old = self.base.tables[name]
         kept = _without_partitions(old, values)
-        self.dropped += old.folders.keys() - kept.keys()
-        self.changes.tables[name] = replace(old, folders=kept)
+        self.dropped_folders += old.folders.keys() - kept.keys()
+        self._change(name, replace(old, folders=kept))
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Start a table as a copy of existing Parquet data. No byte moves, and the original never changes."""
-        self.changes.tables[name] = Table(schema.jsonValue(), [], {path: None})
+        self._change(name, Table(schema.jsonValue(), [], {path: None}))
 
     def mark(self, key: str, value: str | int) -> None:
         """Record progress together with the tables, so that a restart knows what is done."""
-        self.changes.marks[key] = value
-
-    def _table(self, name: str) -> Table | None:
-        return self.changes.tables.get(name) or self.base.tables.get(name)
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> Table:
-        files = self.store.files
-        folder = files.new_folder(f"{self.store.root}/{name}", f"{WRITE_ID}=")
-        self.written.append(folder)
+        self._changes.marks[key] = value
+
+    def written(self, name: str) -> DataFrame:
+        """The rows that this publication adds to a table, read back once their write is done."""
+        return self.store._scan(name, self._writes[name].result())
+
+    def finish(self) -> Manifest:
+        """Wait for all writes, and return the changed tables and marks."""
+        tables = dict(self._changes.tables)
+        for name, write in self._writes.items():
+            tables[name] = replace(tables[name], folders=tables[name].folders | write.result().folders)
+        return Manifest(tables, self._changes.marks)
+
+    def _change(self, name: str, kept: Table, rows: DataFrame | None = None) -> None:
+        if name in self._changes.tables:
+            raise ValueError(f"This publication already changes {name}")
+        self._changes.tables[name] = kept
+        if rows is not None:
+            self.new_folders.append(self.store.files.new_folder(f"{self.store.root}/{name}", f"{WRITE_ID}="))
+            write = inheritable_thread_target(self.store.spark)(self._write)
+            self._writes[name] = self._writers.submit(write, rows, self.new_folders[-1], kept.partition_by)
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: list[str]) -> Table:
         writer = _swap_text(rows, partition_by, "", EMPTY_PARTITION).write
-        writer.parquet(folder, partitionBy=list(partition_by), compression=COMPRESSION)
+        writer.parquet(folder, partitionBy=partition_by, compression=COMPRESSION)
         if not partition_by:
             return Table(rows.schema.jsonValue(), [], {folder: None})
-        partitions = {f"{folder}/{child}": unquote(child.partition("=")[2]) for child in files.names(folder)}
-        return Table(rows.schema.jsonValue(), list(partition_by), partitions)
+        partitions = {f"{folder}/{child}": unquote(child.partition("=")[2]) for child in self.store.files.names(folder)}
+        return Table(rows.schema.jsonValue(), partition_by, partitions)
 
 
 def _without_partitions(table: Table, values: Iterable[object]) -> dict[str, str | None]:

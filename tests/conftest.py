@@ -5,12 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from campaignmart.operators import skew
 from campaignmart.session import build_session
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
-from tests.support.settings import spark_settings
+from tests.support.settings import large_table_paths
 from tests.support.tables import write_warehouse
 
 
@@ -77,12 +76,13 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes small tables take the paths of large ones: nothing fits a broadcast, and hot keys are split."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
-    with spark_settings(
-        spark,
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
-    ):
+def as_if_large(spark):
+    with large_table_paths(spark):
         yield
+
+
+@pytest.fixture(params=["small", "as_if_large"])
+def either_size(request):
+    """Runs a test once on the paths of small tables and once on those of large ones."""
+    if request.param == "as_if_large":
+        request.getfixturevalue("as_if_large")

@@ -22,8 +22,12 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(values.to_pylist() for values in _arrow(result).columns), strict=True))
+
+
+def column(result: DataFrame, name: str) -> list:
+    """One column's values in ascending order, nulls first."""
+    return sorted((value for (value,) in tuples(result.select(name))), key=lambda value: (value is not None, value))
 
 
 def bag(result: DataFrame | pa.Table) -> Counter:
@@ -31,10 +35,9 @@ def bag(result: DataFrame | pa.Table) -> Counter:
     return Counter(tuples(result))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order. Only doubles may differ, in their last digits."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _arrow(actual), _arrow(expected)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(sorted(tuples(actual), key=_order), sorted(tuples(expected), key=_order), strict=True):
@@ -46,8 +49,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(column.name, str(column.type)) for column in table.schema]
+    return [(field.name, str(field.type)) for field in table.schema]
 
 
 def _order(row: tuple) -> tuple[str, str]:

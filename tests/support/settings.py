@@ -1,6 +1,14 @@
-"""Session settings that hold for one block."""
+"""Settings that hold for one block."""
 
 from contextlib import contextmanager
+from unittest.mock import patch
+
+from campaignmart.operators import skew
+from campaignmart.sources.store import Store
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the application."""
 
 
 @contextmanager
@@ -13,3 +21,26 @@ def spark_settings(spark, settings):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_table_paths(spark):
+    """Makes small tables take the paths of large ones: nothing fits a broadcast, and hot keys are split."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, settings), patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=1):
+        yield
+
+
+@contextmanager
+def stop_before_publishing(table: str, after: int = 0):
+    """Stops a job when all of a table's files are written but not yet current, letting ``after`` such pass first."""
+    commit = Store._commit
+    allowed = iter(range(after))
+
+    def commit_or_stop(store, base, changes):
+        if table in changes.tables and next(allowed, None) is None:
+            raise Stopped(table)
+        commit(store, base, changes)
+
+    with patch.object(Store, "_commit", commit_or_stop):
+        yield

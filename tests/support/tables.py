@@ -55,11 +55,12 @@ def write_warehouse(folder: Path, tables: dict[str, list[dict]], files: int = 1)
 
 
 def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
-    """Let one more file of a table arrive."""
+    """Let one more file of a table arrive, whole."""
     table_folder = Path(folder) / f"{table}.parquet"
     table_folder.mkdir(exist_ok=True)
-    path = table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table]), path)
+    name = f"part-{len(list(table_folder.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[table]), table_folder / f".{name}")
+    (table_folder / f".{name}").rename(table_folder / name)
 
 
 def response(response_id: int, **values) -> dict:

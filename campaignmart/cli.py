@@ -12,7 +12,8 @@ from campaignmart.plans.consent.history import erase_withdrawn
 from campaignmart.plans.cycle import run_cycle
 from campaignmart.plans.enrichment.backfill import backfill_enrichment, catch_up_late_responses
 from campaignmart.plans.enrichment.weekly import enrich_week
-from campaignmart.plans.responses.ingest import ingest_response_files
+from campaignmart.plans.responses.ingest import STAGING, ingest_response_files
+from campaignmart.plans.responses.maintenance import append_arrivals, insert_new_responses
 from campaignmart.plans.sampling.weekly import catch_up, sample_week
 from campaignmart.plans.tiers.repair import MOBILE_LINES, backfill_tiers, quarantine_unreadable, repair_snapshot
 from campaignmart.session import build_session
@@ -72,6 +73,7 @@ def build_parser() -> ArgumentParser:
         "--stop-before-sampling": flag,
         "--interval": {"help": "keep running, with a batch at each interval, such as '5 minutes'"},
         "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
+        "--partitions": {"nargs": "+", "default": (), "help": "values of the first partition column; all by default"},
         "name": {"choices": STREAMS},
         "table": {},
     }
@@ -95,8 +97,10 @@ def build_parser() -> ArgumentParser:
     command("consent-feed", run_consent_feed, "deliver the feed", "--run-time", "--export-folder", "--single-file")
     command("erase-withdrawn", erase_withdrawn, "take withdrawn contacts out of the feed history")
     command("ingest", ingest_response_files, "stage response extracts", "--paths", "--run-time")
+    command("insert-staged", _insert_staged, "add the staged responses with a new key to the stored table")
+    command("load-responses", append_arrivals, "add the warehouse's new responses to the stored table")
     command("stream", _stream, "run a streaming job", "name", "--interval", "--files-per-batch")
-    command("compact", _compact, "rewrite a stored table into large files", "table")
+    command("compact", _compact, "rewrite a stored table into large files", "table", "--partitions")
     command("retired", _print_retired, "list a stored table's folders that can be reclaimed", "table")
     return parser
 
@@ -105,8 +109,12 @@ def _stream(warehouse: Warehouse, store: Store, name: str, interval: str | None,
     STREAMS[name](warehouse, store, Pace(files_per_batch, interval)).awaitTermination()
 
 
-def _compact(_: Warehouse, store: Store, table: str) -> None:
-    compact(store, table)
+def _insert_staged(_: Warehouse, store: Store) -> None:
+    insert_new_responses(store, store.read(STAGING))
+
+
+def _compact(_: Warehouse, store: Store, table: str, partitions: Sequence[str]) -> None:
+    compact(store, table, partitions)
 
 
 def _print_retired(_: Warehouse, store: Store, table: str) -> None:

@@ -33,7 +33,8 @@ def cluster_accounts(
 ) -> DataFrame:
     """Each account's k-means ``cluster_id``, from 1, and its ``distance`` from the mean of that cluster."""
     points = standardize(features, columns).withColumn("features", array_to_vector(F.array(*columns)))
-    if features.isEmpty():
+    if points.where(F.array_max(F.array(*columns)) > 0).isEmpty():
+        # All accounts are alike, and k-means needs two different points.
         assigned = points.withColumn("prediction", F.lit(0))
     else:
         assigned = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points).transform(points)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from campaignmart.operators.joins import lookup
-from campaignmart.operators.skew import fingerprint, hot_keys
+from campaignmart.operators.skew import fingerprint, has_small_input, hot_keys, shuffle_partitions
 from campaignmart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -19,6 +19,9 @@ Order = Sequence[Column | str]
 # Up to this many leading rows are found by Spark's top-k, which merges them in one task.
 MAX_TOP_K = 10_000
 
+# A provably small input is not worth cutting into more slices than this.
+SMALL_INPUT_SLICES = 8
+
 _SLICE, _INDEX, _CARRY = "_slice", "_index", "_carry"
 
 
@@ -51,15 +54,17 @@ def running_max(rows: DataFrame, groups: Sequence[str], order: Order, value: str
 def cap_per_group(rows: DataFrame, groups: Sequence[str], caps: DataFrame, order: Order) -> DataFrame:
     """Keep each group's first rows with their ``position``, as many as its ``quota`` in ``caps`` allows."""
     quotas = caps.select(*groups, F.col("quota").alias("_cap")).where(F.col("_cap") > 0)
-    within_cap = F.col("position") <= F.col("_cap")
-    numbered = number_rows(rows, groups, order)
-    return lookup(numbered, quotas, groups, "left_semi", where=within_cap, null_safe=True)
+    numbered = number_rows(lookup(rows, quotas, groups, "inner", null_safe=True), groups, order)
+    return numbered.where(F.col("position") <= F.col("_cap")).drop("_cap")
 
 
 def pick_positions(rows: DataFrame, groups: Sequence[str], order: Order, positions: DataFrame) -> DataFrame:
-    """The rows of each group that stand at a ``position`` listed in ``positions``."""
+    """The rows of each group that stand at a ``position`` listed in ``positions``.
+
+    A position occurs once per group, so a large group cannot skew the join.
+    """
     numbered = number_rows(rows, groups, order)
-    return lookup(numbered, positions.select("position").distinct(), ["position"], "left_semi")
+    return numbered.join(positions.select("position").distinct(), "position", "left_semi").select(*numbered.columns)
 
 
 def row_range(rows: DataFrame, low: int, high: int, order: Order) -> DataFrame:
@@ -109,7 +114,7 @@ def _running(
     def in_slices(sliced: DataFrame) -> DataFrame:
         totals = sliced.groupBy(_SLICE, *groups).agg(aggregate(value).alias("_total"))
         carries = totals.withColumn(_CARRY, aggregate("_total").over(_earlier_slices(groups)))
-        local = sliced.withColumn(name, so_far(_SLICE, *groups))
+        local = sliced.repartitionById(shuffle_partitions(sliced), _SLICE).withColumn(name, so_far(_SLICE, *groups))
         return _with_carry(local, carries, groups).withColumn(name, combine(F.col(_CARRY), F.col(name)))
 
     return _by_group_size(rows, groups, order, in_windows, in_slices)
@@ -139,10 +144,12 @@ def _by_group_size(
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows into range slices, and give each its slice and a consecutive index within the slice.
 
-    The input partition breaks ties, so even identical rows spread over several slices. Spark picks the range
-    bounds anew for every action, which is why the result has to be stored before it is read twice.
+    The input partition breaks ties, so even identical rows spread over several slices. The number of slices is
+    fixed, because adaptive execution goes by bytes and would merge such well-compressed slices again. Spark picks
+    the range bounds anew for every action, which is why the result has to be stored before it is read twice.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    slices = min(shuffle_partitions(rows), SMALL_INPUT_SLICES) if has_small_input(rows) else shuffle_partitions(rows)
+    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, *order, "_origin")
     places = {_SLICE: F.spark_partition_id(), _INDEX: F.monotonically_increasing_id()}
     return materialize(ranged.sortWithinPartitions(*order).withColumns(places).drop("_origin"))
 

@@ -36,6 +36,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return max(estimate, input_bytes(rows)) <= _broadcast_limit(rows)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the rows' session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fingerprint(key: Sequence[Column | str]) -> Column:
     """A key of any columns, nulls included, as one number. A collision only splits a key needlessly."""
     return F.xxhash64(*key)
@@ -48,7 +53,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """
     if has_small_input(rows):
         return {}
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows)
     sampled = rows.select(*key).sample(SAMPLE_FRACTION, seed=0).select(fingerprint(key).alias("key"))
     counts = dict(sampled.rollup("key").count().orderBy(F.desc("count"), "key").take(tasks + 1))
     even_share = counts.pop(None, 0) / tasks

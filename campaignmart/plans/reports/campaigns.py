@@ -4,27 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignmart.domain import ACCOUNT, FEATURE_ACCOUNT
-from campaignmart.functions.measures import contact_counts, is_decided, is_listed, sums
+from campaignmart.functions.measures import contact_counts, is_decided, is_listed
 from campaignmart.plans.enrichment.features import with_features
 
 ROLLUP_LEVELS = ("product_name", "campaign_id", "marketing_channel")
 
 
 def conversion_rollup(responses: DataFrame) -> DataFrame:
-    """Contacts, exact reach and conversion at every ``depth`` of product, campaign and channel.
-
-    Responses are reduced to one row per account and finest group before the rollup multiplies them.
-    """
-    by_account = (
-        responses.select("response_id", *ROLLUP_LEVELS, ACCOUNT, "conversion")
-        .distinct()
-        .groupBy(*ROLLUP_LEVELS, ACCOUNT)
-        .agg(*contact_counts(), F.count_if(is_decided()).alias("decided"))
-    )
-    totals = by_account.rollup(*ROLLUP_LEVELS).agg(
+    """Contacts, exact reach and conversion at every ``depth`` of product, campaign and channel."""
+    contacts = responses.select("response_id", *ROLLUP_LEVELS, ACCOUNT, "conversion").distinct()
+    totals = contacts.rollup(*ROLLUP_LEVELS).agg(
         (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
         F.count_distinct(ACCOUNT).alias("accounts"),
-        *sums("contacts", "decided", "conversions"),
+        F.count_if(is_decided()).alias("decided"),
+        *contact_counts(),
     )
     rate = F.try_divide("conversions", "decided").alias("conversion_rate")
     return totals.select("depth", *ROLLUP_LEVELS, "contacts", "accounts", "decided", "conversions", rate)

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.domain import LISTED_PRODUCTS, MERGE_KEY
+from campaignmart.functions.dates import local_time
 from campaignmart.functions.measures import is_listed
 from campaignmart.functions.text import ascii_upper
 from campaignmart.operators.joins import exclude_seen
 from campaignmart.operators.mutations import delete_where, update_where
 from campaignmart.plans.responses.table import RESPONSES, append_responses, read_responses, replace_responses
+from campaignmart.sources.sinks import copy_if_absent
 from campaignmart.sources.store import Store
+from campaignmart.sources.warehouse import Warehouse
 
 
 def update_responses(store: Store, condition: Column, assignments: Mapping[str, Column]) -> None:
@@ -42,6 +45,16 @@ def insert_new_responses(store: Store, incoming: DataFrame) -> DataFrame:
     return publication.written(RESPONSES).select(*incoming.columns)
 
 
+def append_arrivals(warehouse: Warehouse, store: Store) -> None:
+    """Bring the stored copy up to date with the warehouse's responses that were received after its newest."""
+    copy_if_absent(store, warehouse, RESPONSES)
+    (newest,) = read_responses(store).agg(F.max("received_dt")).first()
+    arrivals = warehouse.table(RESPONSES).where(F.col("received_dt") > local_time(newest) if newest else F.lit(True))
+    if not arrivals.isEmpty():
+        with store.publish() as publication:
+            append_responses(publication, arrivals)
+
+
 def corrected_product() -> Column:
     """The listed spelling of a name that misses it only by outer spaces or ASCII case; otherwise null."""
     spellings = F.create_map(*(F.lit(text) for name in LISTED_PRODUCTS for text in (name.upper(), name)))

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not compile longer methods, which the code generated for a 39-column response would exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Weekly runs and micro-batches repeat the same plans, whose compiled code should stay cached.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -35,9 +35,10 @@ _DIALECT = {
     "timestampNTZFormat": TIME_FORMAT,
 }
 
-# An unquoted file holds no line breaks inside values. That frees the carriage return to stand in as the
-# quote character, which the writer then never has cause to use.
-_UNQUOTED = {"quote": "\r", "escape": "\r"}
+# The writer also quotes a line that starts with its comment character, so the two are made the same. An unquoted
+# file has no line breaks inside values, which frees the carriage return to be a quote that is never needed.
+_QUOTED = {"comment": '"'}
+_UNQUOTED = {"quote": "\r", "escape": "\r", "comment": "\r"}
 
 
 def export_delimited(rows: DataFrame, target: str, quoted: bool = True, single_file: bool = False) -> None:
@@ -50,7 +51,7 @@ def export_delimited(rows: DataFrame, target: str, quoted: bool = True, single_f
     The export takes its name only once it is complete. An earlier export of that name is kept beside it,
     under a hidden name.
     """
-    options = _DIALECT if quoted else _DIALECT | _UNQUOTED
+    options = _DIALECT | (_QUOTED if quoted else _UNQUOTED)
     rows = rows.toDF(*(name.upper() for name in rows.columns))
     if not single_file:
         writer = rows.write.options(**options, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
@@ -83,6 +84,7 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], schema: StructType
     reader = spark.read.schema(StructType([*schema]).add(RAW_RECORD, StringType())).options(
         **_DIALECT,
         multiLine=True,
+        charToEscapeQuoteEscaping='"',
         enforceSchema=False,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=RAW_RECORD,

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from campaignmart.functions.dates import week_end
 from campaignmart.operators.ordering import latest_per_key
 from campaignmart.operators.skew import input_bytes
-from campaignmart.sources.scratch import materialize
 from campaignmart.sources.store import Publication
 
 BUCKET = "key_bucket"
@@ -33,7 +32,7 @@ def first_arrivals(
     if publication.store.has(ledger):
         touched = in_values(LEDGER_WEEK, partition_values(batch, week))
         rows = rows.join(publication.store.read(ledger).where(touched).select(key), key, "left_anti")
-    new = materialize(rows.select(*batch.columns))
+    new = publication.materialize(rows.select(*batch.columns))
     publication.append(ledger, new.select(key, *remember, week).hint("rebalance", LEDGER_WEEK), [LEDGER_WEEK])
     return new
 

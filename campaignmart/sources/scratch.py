@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from campaignmart.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_PREFIX = "campaignmart-scratch-"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without, and gets a temporary one."""
@@ -34,8 +38,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors. Unlike a checkpoint, it also lets later passes
     read single columns, and it gives the join planner the rows' true size.
     """
-    spark = rows.sparkSession
-    parent = shared_folder(spark)
-    path = Files(spark, parent).new_temporary_folder(parent, "campaignmart-scratch-") + "/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    parent = shared_folder(rows.sparkSession)
+    return _write_and_read(rows, Files(rows.sparkSession, parent).new_temporary_folder(parent, _SCRATCH_PREFIX))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table lasts only for the block."""
+    parent = shared_folder(rows.sparkSession)
+    files = Files(rows.sparkSession, parent)
+    folder = files.new_folder(parent, _SCRATCH_PREFIX)
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        files.remove_if_own(folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

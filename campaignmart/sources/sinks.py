@@ -72,8 +72,14 @@ def list_partitioned_write(
         publication.replace(quarantine_of(table), refused)
 
 
-def compact(store: Store, table: str) -> None:
-    """Rewrite a table that many small appends have scattered into files of a good size."""
-    partition_by = store.partition_columns(table)
+def compact(store: Store, table: str, partitions: Sequence[str] = ()) -> None:
+    """Rewrite a table, or some values of its first partition column, from many small files into a few large ones."""
+    rows, partition_by = store.read(table), store.partition_columns(table)
+    if partitions and not partition_by:
+        raise DataError(f"{table} has no partitions")
     with store.publish() as publication:
-        publication.replace(table, store.read(table).hint("rebalance", *partition_by), partition_by)
+        if partitions:
+            chosen = rows.where(F.col(partition_by[0]).cast("string").isin(*partitions))
+            publication.replace_partitions(table, chosen.hint("rebalance", *partition_by), partition_by, partitions)
+        else:
+            publication.replace(table, rows.hint("rebalance", *partition_by), partition_by)

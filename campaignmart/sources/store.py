@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType, StructType
 from campaignmart.errors import ConcurrentWriteError, DataError, MissingTableError
 from campaignmart.sources.files import Files
 from campaignmart.sources.literals import small_table
-from campaignmart.sources.scratch import new_output_folder
+from campaignmart.sources.scratch import materialized, new_output_folder
 
 COMPRESSION = "zstd"
 WRITE_ID = "write_id"
@@ -91,16 +91,13 @@ class Store:
     @contextmanager
     def publish(self) -> Iterator[Publication]:
         """Collect changes to any number of tables, and make them current together if the block succeeds."""
-        with ThreadPoolExecutor() as writers:
-            publication = Publication(self, self._current(), writers)
-            try:
-                yield publication
-                changes = publication.finish()
-            except Exception:
-                writers.shutdown()
-                for folder in publication.new_folders:
-                    self.files.remove_if_own(folder)
-                raise
+        publication = Publication(self, self._current())
+        try:
+            yield publication
+            changes = publication.finish()
+        except Exception:
+            publication.discard()
+            raise
         self._commit(publication.base, changes)
         for folder in publication.dropped_folders:
             self.files.remove_if_own(folder)
@@ -161,14 +158,15 @@ class Store:
 class Publication:
     """Changes, at most one per table, that are not yet current. Their writes run side by side."""
 
-    def __init__(self, store: Store, base: Manifest, writers: Executor):
+    def __init__(self, store: Store, base: Manifest):
         self.store = store
         self.base = base
-        self.new_folders: list[str] = []
         self.dropped_folders: list[str] = []
-        self._writers = writers
+        self._new_folders: list[str] = []
         self._changes = Manifest()
+        self._writers = ThreadPoolExecutor()
         self._writes: dict[str, Future[Table]] = {}
+        self._scratch = ExitStack()
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create a table, or replace its rows, schema and partitioning."""
@@ -211,21 +209,36 @@ class Publication:
         """The rows that this publication adds to a table, read back once their write is done."""
         return self.store._scan(name, self._writes[name].result())
 
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute once the rows that several writes read. They are removed when the publication ends."""
+        return self._scratch.enter_context(materialized(rows))
+
+    def discard(self) -> None:
+        """Wait for all writes, and remove what they wrote."""
+        self._wind_down()
+        for folder in self._new_folders:
+            self.store.files.remove_if_own(folder)
+
     def finish(self) -> Manifest:
         """Wait for all writes, and return the changed tables and marks."""
+        self._wind_down()
         tables = dict(self._changes.tables)
         for name, write in self._writes.items():
             tables[name] = replace(tables[name], folders=tables[name].folders | write.result().folders)
         return Manifest(tables, self._changes.marks)
 
+    def _wind_down(self) -> None:
+        self._writers.shutdown()
+        self._scratch.close()
+
     def _change(self, name: str, kept: Table, rows: DataFrame | None = None) -> None:
         if name in self._changes.tables:
             raise ValueError(f"This publication already changes {name}")
         self._changes.tables[name] = kept
         if rows is not None:
-            self.new_folders.append(self.store.files.new_folder(f"{self.store.root}/{name}", f"{WRITE_ID}="))
+            self._new_folders.append(self.store.files.new_folder(f"{self.store.root}/{name}", f"{WRITE_ID}="))
             write = inheritable_thread_target(self.store.spark)(self._write)
-            self._writes[name] = self._writers.submit(write, rows, self.new_folders[-1], kept.partition_by)
+            self._writes[name] = self._writers.submit(write, rows, self._new_folders[-1], kept.partition_by)
 
     def _write(self, rows: DataFrame, folder: str, partition_by: list[str]) -> Table:
         writer = _swap_text(rows, partition_by, "", EMPTY_PARTITION).write

@@ -24,7 +24,9 @@ COMMANDS = [
     "erase-withdrawn",
     "ingest --paths a b",
     "stream enrichment --files-per-batch 5",
-    "compact sample",
+    "insert-staged",
+    "load-responses",
+    "compact sample --partitions SIMO",
     "retired sample",
 ]
 

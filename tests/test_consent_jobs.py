@@ -3,11 +3,10 @@
 import csv
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from campaignmart.errors import DataError
@@ -26,6 +25,9 @@ RUN_TIME = queries.DEFAULT_RUN_TIME
 EXPORT_NAME = "CONSENT_FEED_20190225_060000.dat"
 HEADER = ",".join(FEED_FILE.names).upper()
 
+# Every short text over the characters that delimited formats trip on.
+TRICKY_TEXTS = ["".join(text) for size in range(5) for text in product('é ,"\\\r\n\t#\U0001f4de\x00', repeat=size)]
+
 
 def visible(folder):
     return sorted(path for path in Path(folder).iterdir() if not path.name.startswith(("_", ".")))
@@ -43,14 +45,20 @@ def feed_of(warehouse):
     return extract_feed(warehouse.table("consent_responses"), RUN_TIME)
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(*[st.none() | st.text('a ,"\\\r\n\t#é\U0001f4de\x00', max_size=6)] * 3), min_size=60))
-def test_any_text_survives_an_export_and_a_read(spark, tmp_path_factory, rows):
-    target = str(tmp_path_factory.mktemp("export") / "texts")
-    table = small_table(spark, rows, "a string, b string, c string")
-    delimited.export_delimited(table, target)
-    restored = delimited.read_delimited(spark, [target], table.schema).drop(delimited.SOURCE_FILE)
-    assert bag(restored) == Counter((*(text or None for text in row), None) for row in rows)
+def test_any_text_survives_an_export_and_a_read(spark, tmp_path):
+    texts = [None, *TRICKY_TEXTS]
+    table = small_table(spark, [(text,) * 3 for text in texts], "a string, b string, c string")
+    delimited.export_delimited(table, f"{tmp_path}/texts")
+    restored = delimited.read_delimited(spark, [f"{tmp_path}/texts"], table.schema).drop(delimited.SOURCE_FILE)
+    assert bag(restored) == Counter((text or None,) * 3 + (None,) for text in texts)
+
+
+def test_an_unquoted_export_alters_no_text(spark, tmp_path):
+    texts = [text for text in TRICKY_TEXTS if not set(text) & set(",\r\n")]
+    table = small_table(spark, [(text, text) for text in texts], "a string, b string")
+    delimited.export_delimited(table, f"{tmp_path}/texts", quoted=False, single_file=True)
+    lines = (tmp_path / "texts").read_bytes().decode().split("\n")
+    assert sorted(lines[1:-1]) == sorted(f"{text},{text}" for text in texts)
 
 
 def test_another_reader_understands_the_export(awkward, tmp_path):

@@ -13,7 +13,7 @@ from campaignmart.sources.audit import read_audit
 from campaignmart.sources.sinks import copy_if_absent, quarantine_of
 from tests.support.results import assert_same, bag, column, run_sql, tuples
 from tests.support.settings import Stopped, stop_before_publishing
-from tests.support.tables import RUN_TIME, response
+from tests.support.tables import RUN_TIME, add_file, response
 
 
 def test_updates_and_deletes_keep_all_columns_and_a_second_run_rewrites_nothing(awkward, store):
@@ -38,6 +38,17 @@ def test_new_responses_join_their_products_partition(build_warehouse, store):
     assert column(read_responses(store, ["Landline"]), "response_id") == [5]
 
 
+def test_arrivals_reach_the_stored_copy_once_before_and_after_its_first_rewrite(build_warehouse, store):
+    warehouse = build_warehouse(responses=[response(1)])
+    maintenance.append_arrivals(warehouse, store)
+    for day in (2, 3):
+        add_file(warehouse.folder, RESPONSES, [response(day, received_dt=datetime(2019, 2, day))])
+        maintenance.append_arrivals(warehouse, store)
+        maintenance.delete_responses(store, F.col("response_id") == 1)
+    maintenance.append_arrivals(warehouse, store)
+    assert column(read_responses(store), "response_id") == [2, 3]
+
+
 def test_upserts_survive_reordering_replays_and_a_stop(awkward, store):
     responses, is_early = awkward.table(RESPONSES), F.col("received_dt") < "2019-02-01"
     current.upsert_responses(store, "late", responses.where(~is_early))

@@ -1,5 +1,6 @@
 """Publishing is all or nothing, and never deletes what the run did not write."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -73,7 +74,7 @@ def test_any_text_is_a_usable_partition_value(store, table):
 
 
 def test_a_filter_on_the_partition_column_prunes_folders(parted):
-    assert "PartitionFilters: [" in physical_plan(parted.read("t").where("part = 'a'"))
+    assert re.search(r"PartitionFilters: \[.*part", physical_plan(parted.read("t").where("part = 'a'")))
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(store, table):
@@ -144,6 +145,8 @@ def test_no_foreign_path_can_be_removed(spark, tmp_path):
 def test_compaction_keeps_the_rows_in_fewer_files(parted, table):
     sinks.insert_select(parted, "t", table(("a", 4), ("a", 5), ("b", 6)))
     before = parted.read("t")
+    sinks.compact(parted, "t", ["b"])
+    assert all("part=b" in file for file in set(before.inputFiles()) ^ set(parted.read("t").inputFiles()))
     sinks.compact(parted, "t")
     assert_same(parted.read("t"), before)
     assert len(parted.read("t").inputFiles()) == 3 < len(before.inputFiles())
@@ -190,6 +193,14 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_publications_scratch_table_goes_with_it(spark, store):
+    with store.publish() as publication:
+        rows = publication.materialize(spark.range(3))
+        publication.replace("t", rows)
+    assert column(store.read("t"), "id") == [0, 1, 2]
+    assert not any(map(store.files.exists, rows.inputFiles()))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

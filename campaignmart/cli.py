@@ -70,6 +70,7 @@ def build_parser() -> ArgumentParser:
         "--strict": {**flag, "help": "fail if any row is rejected"},
         "--single-file": {**flag, "help": "export one file instead of a folder of parts"},
         "--share-exclusions": {**flag, "help": "bar the accounts of every product's last sample"},
+        "--last-rate-wins": {**flag, "help": "use the legacy quotas"},
         "--stop-before-sampling": flag,
         "--interval": {"help": "keep running, with a batch at each interval, such as '5 minutes'"},
         "--files-per-batch": {"type": int, "default": Pace.files_per_batch},
@@ -91,7 +92,7 @@ def build_parser() -> ArgumentParser:
     command("enrich", enrich_week, "enrich the due week and merge the broadband group back", *weekly)
     command("backfill-enrichment", backfill_enrichment, "rebuild enriched weeks", "--weeks")
     command("enrich-late", catch_up_late_responses, "enrich the responses that missed their run")
-    command("sample", sample_week, "sample the due week", *weekly, "--seed", "--share-exclusions")
+    command("sample", sample_week, "sample the due week", *weekly, "--seed", "--share-exclusions", "--last-rate-wins")
     command("catch-up", catch_up, "sample week after week", *weekly, "--seed", "--until")
     command("cycle", run_cycle, "enrich and then sample", *weekly, "--seed", "--stop-before-sampling")
     command("consent-feed", run_consent_feed, "deliver the feed", "--run-time", "--export-folder", "--single-file")

@@ -66,5 +66,4 @@ def contact_inputs() -> dict[str, Column]:
 
 
 def _clipped(name: str, low: float, high: float) -> Column:
-    value = finite(name)
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return F.when(finite(name).isNotNull(), F.least(F.greatest(F.col(name).cast("double"), F.lit(low)), F.lit(high)))

@@ -13,6 +13,7 @@ from campaignmart.sources.scratch import materialize
 
 HASH_SLOTS = 1 << 14
 MAX_ITERATIONS = 30
+TOLERANCE = 1e-4
 
 # Coefficients are shrunk as if by a normal prior of this variance, which matters only for rare values.
 PRIOR_VARIANCE = 0.1
@@ -30,7 +31,7 @@ class Propensity:
         """Add ``score``, the estimated chance of the outcome. It is never null."""
         if self.model is None:
             return rows.withColumn("score", F.lit(self.base_rate))
-        predicted = self.model.transform(_hashed(rows.select("*", *_named(self.inputs)), self.inputs))
+        predicted = self.model.transform(_with_vector(rows, self.inputs))
         return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
@@ -38,22 +39,23 @@ def fit_propensity(
     examples: DataFrame, inputs: Mapping[str, Column], outcome: Column, weight: Column | None = None
 ) -> Propensity:
     """Learn the chance that ``outcome`` is true. Text and boolean inputs are categories; null inputs are skipped."""
-    weight = F.lit(1.0) if weight is None else weight
-    table = materialize(examples.select(*_named(inputs), outcome.cast("double").alias("label"), weight.alias("weight")))
+    targets = {"label": outcome.cast("double"), "weight": F.lit(1.0) if weight is None else weight}
+    table = materialize(_with_vector(examples, inputs).withColumns(targets).select("features", *targets))
     rows, positives = table.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base_rate = (positives + 1) / (rows + 2)
     if positives in (0, rows):
         return Propensity(inputs, base_rate)
     learner = LogisticRegression(
-        weightCol="weight", regParam=1 / (PRIOR_VARIANCE * rows), standardization=False, maxIter=MAX_ITERATIONS
+        weightCol="weight",
+        regParam=1 / (PRIOR_VARIANCE * rows),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
     )
-    return Propensity(inputs, base_rate, learner.fit(_hashed(table, inputs)))
+    return Propensity(inputs, base_rate, learner.fit(table))
 
 
-def _named(inputs: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(f"_input_{name}") for name, column in inputs.items()]
-
-
-def _hashed(rows: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
-    names = [f"_input_{name}" for name in inputs]
-    return FeatureHasher(inputCols=names, outputCol="features", numFeatures=HASH_SLOTS).transform(rows)
+def _with_vector(rows: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
+    named = {f"_input_{name}": column for name, column in inputs.items()}
+    hasher = FeatureHasher(inputCols=list(named), outputCol="features", numFeatures=HASH_SLOTS)
+    return hasher.transform(rows.withColumns(named)).drop(*named)

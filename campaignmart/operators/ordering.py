@@ -82,17 +82,17 @@ def latest_row(rows: DataFrame, time: str, tie_break: Order) -> DataFrame:
     return rows.where(F.col(time).isNotNull()).orderBy(F.desc(time), *tie_break).limit(1)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str], *totals: Column) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str], **totals: Column) -> DataFrame:
     """For each key, the row that is greatest in the ``recency`` columns, where null counts as oldest.
 
     ``totals`` are further aggregates over the key's rows; one that bears a column's name takes its place.
     Being an aggregation, this leaves each task just one row per key to shuffle.
     """
-    total_names = rows.groupBy().agg(*totals).columns if totals else []
-    carried = [name for name in rows.columns if name not in (*key, *recency, *total_names)]
-    latest = rows.groupBy(*key).agg(F.max(F.struct(*recency, *carried)).alias("_latest"), *totals)
-    names = dict.fromkeys([*rows.columns, *total_names])
-    return latest.select(*key, "_latest.*", *total_names).select(*names)
+    carried = [name for name in rows.columns if name not in (*key, *recency, *totals)]
+    latest = rows.groupBy(*key).agg(
+        F.max(F.struct(*recency, *carried)).alias("_latest"), *(total.alias(name) for name, total in totals.items())
+    )
+    return latest.select(*key, "_latest.*", *totals).select(*dict.fromkeys([*rows.columns, *totals]))
 
 
 def _running(

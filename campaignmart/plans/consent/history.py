@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from campaignmart.functions.text import is_missing
 from campaignmart.operators.joins import lookup
+from campaignmart.operators.partitions import partition_values
 from campaignmart.plans.consent.extract import CALL_ORDER, gave_consent, latest_calls
 from campaignmart.sources.audit import AuditedRun
-from campaignmart.sources.incremental import partition_values
 from campaignmart.sources.scratch import materialize
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse

@@ -32,9 +32,9 @@ SELECT concat(repeat(',', 7), 'TM_REPERMISSION', repeat(',', 9), contact_key, ',
 FROM consenting
 """
 
-PARTITION_POSITIONS = _LOADS.format(history="feed_history")
+HISTORY_LOADS = _LOADS.format(history="feed_history")
 
-PARTITION_RETENTION = f"SELECT *, CASE WHEN dropped THEN 0 ELSE row_count END AS rows_after FROM ({PARTITION_POSITIONS})"
+PARTITION_RETENTION = f"SELECT *, CASE WHEN dropped THEN 0 ELSE row_count END AS rows_after FROM ({HISTORY_LOADS})"
 
 FEED_HISTORY_ERASURE = """
 WITH latest AS (
@@ -105,32 +105,32 @@ reachable AS (
 SELECT contact_key, min(member) AS group_key, count(DISTINCT member) AS group_size FROM reachable GROUP BY ALL
 """
 
-FILTER_ROWS = f"{WITH_TERMS} SELECT * FROM consenting"
+CONSENTING_CALLS = f"{WITH_TERMS} SELECT * FROM consenting"
 
-FEED_LAYOUT = CONSENT_FEED
+PENDING_FEED = CONSENT_FEED
 
-UNION_ALL = f"{_WITH_FEED} SELECT load_date, created_date, contact_key, address_key, telephone_number FROM delivered"
+ALL_LOADS = f"{_WITH_FEED} SELECT load_date, created_date, contact_key, address_key, telephone_number FROM delivered"
 
-LOAD_TIMESTAMP = f"""{_WITH_FEED}
+CONTACT_LOAD_TIMES = f"""{_WITH_FEED}
 SELECT contact_key, min(created_date) AS first_loaded, max(created_date) AS last_loaded FROM delivered GROUP BY ALL
 """
 
-HISTORY_APPEND = f"{_WITH_FEED} SELECT * FROM appended"
+HISTORY_WITH_PENDING_LOAD = f"{_WITH_FEED} SELECT * FROM appended"
 
-CONCAT_FIELDS = """
+HISTORY_LINES = """
 SELECT load_date, concat_ws(',', *COLUMNS(* EXCLUDE (load_date))) AS line
 FROM (SELECT load_date, coalesce(CAST(COLUMNS(* EXCLUDE (update_date, created_date, load_date)) AS VARCHAR), '')
       FROM feed_history)
 """
 
-DELIMITED_EXPORT = f"""{_WITH_FEED}
+EXPORTED_FEED = f"""{_WITH_FEED}
 SELECT * EXCLUDE (update_date, created_date)
          REPLACE (nullif(telephone_number, '') AS telephone_number, nullif(spare_1, '') AS spare_1),
        DATE '2019-02-25' AS load_date
 FROM feed
 """
 
-AUDIT_LOG = f"""{_WITH_FEED},
+FEED_AUDIT = f"""{_WITH_FEED},
 sizes AS (
     SELECT (SELECT count(*) FROM feed) AS extracted, (SELECT count(*) FROM feed_history) AS at_start,
            (SELECT count(*) FROM appended) AS with_load,

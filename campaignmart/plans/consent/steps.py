@@ -13,54 +13,54 @@ from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
 
-def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def consenting_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that the feed takes."""
     return Warehouse(spark, data_dir).table("consent_responses").where(gave_consent())
 
 
-def feed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those calls in the feed's 33 columns, without storing or exporting them."""
     return extract_feed(Warehouse(spark, data_dir).table("consent_responses"), DEFAULT_RUN_TIME)
 
 
-def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts and numbers of all earlier loads and of the pending one, which has no load date yet."""
-    delivered = layout.union_all([Warehouse(spark, data_dir).table("feed_history"), feed_layout(spark, data_dir)])
+    delivered = layout.union_all([Warehouse(spark, data_dir).table("feed_history"), pending_feed(spark, data_dir)])
     return delivered.select("load_date", "created_date", "contact_key", "address_key", "telephone_number")
 
 
-def load_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_load_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each contact, the first and last run time stamped on its feed rows, the pending load included."""
-    by_contact = union_all(spark, data_dir).groupBy("contact_key")
+    by_contact = all_loads(spark, data_dir).groupBy("contact_key")
     return by_contact.agg(F.min("created_date").alias("first_loaded"), F.max("created_date").alias("last_loaded"))
 
 
-def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_with_pending_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history once the pending load has been added, and before it is pruned."""
     store = Store.fresh(spark)
     history.copy_history_if_absent(Warehouse(spark, data_dir), store)
-    history.record_load(store, feed_layout(spark, data_dir), DEFAULT_RUN_TIME.date())
+    history.record_load(store, pending_feed(spark, data_dir), DEFAULT_RUN_TIME.date())
     return store.read(history.HISTORY)
 
 
-def partition_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's loads from the oldest, and which of them retention would drop. Nothing is dropped."""
     return history.load_positions(Warehouse(spark, data_dir).table("feed_history"))
 
 
-def concat_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the history as the unquoted line in which it was delivered."""
     return Warehouse(spark, data_dir).table("feed_history").select("load_date", delivery.unquoted_line().alias("line"))
 
 
-def delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def exported_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending load as the partner will read it: exported to files and read back from them."""
     store = Store.fresh(spark)
-    delivery.export_feed(feed_layout(spark, data_dir), f"{store.root}/exports", DEFAULT_RUN_TIME)
+    delivery.export_feed(pending_feed(spark, data_dir), f"{store.root}/exports", DEFAULT_RUN_TIME)
     return delivery.restore_feed_files(store, f"{store.root}/exports")
 
 
-def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a clean run of the feed writes to the audit trail, without the times and messages."""
     store = Store.fresh(spark)
     run_consent_feed(Warehouse(spark, data_dir), store, DEFAULT_RUN_TIME, f"{store.root}/exports")

@@ -10,8 +10,8 @@ from campaignmart.domain import ACCOUNT, FEATURE_ACCOUNT, MERGE_KEY, SERVICE_COL
 from campaignmart.functions.measures import has_merge_key, launch_week, sums
 from campaignmart.functions.text import empty_to_null
 from campaignmart.operators.layout import stack
+from campaignmart.operators.partitions import partition_values
 from campaignmart.plans.enrichment.features import DROPPED_NAMES, KEPT, column_verdicts
-from campaignmart.sources.incremental import partition_values
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.sinks import create_table_as
 from campaignmart.sources.store import Store

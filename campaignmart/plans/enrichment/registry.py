@@ -15,7 +15,7 @@ from campaignmart.sources.scratch import materialize
 def registered_snapshots(registry: DataFrame) -> DataFrame:
     """Per date ``token``, the newest entry's ``table_name`` and ``create_dt``, and all its ``registry_rows``."""
     entries = _entries(registry).withColumn("token", name_token("table_name"))
-    return latest_per_key(entries, ["token"], ["create_dt", "table_name"], F.count("*").alias("registry_rows"))
+    return latest_per_key(entries, ["token"], ["create_dt", "table_name"], registry_rows=F.count("*"))
 
 
 def attach_snapshot(responses: DataFrame, registry: DataFrame, week: Week) -> DataFrame:

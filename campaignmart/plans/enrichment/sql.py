@@ -145,42 +145,44 @@ SELECT {MERGE_KEY}, count(*) AS row_count, count(DISTINCT response_id) AS versio
 FROM responses WHERE {HAS_MERGE_KEY} GROUP BY {MERGE_KEY} HAVING count(*) > 1
 """
 
-TRUNCATE_DAY = """
+DAILY_LAUNCHES = """
 SELECT CAST(execution_launch_dt AS DATE) AS calendar_date, count(*) AS row_count FROM responses GROUP BY ALL
 """
 
-CALENDAR_WINDOW = f"""
+LAUNCH_DAY_WINDOWS = f"""
 SELECT calendar_date, row_count, week_start_date - 5 AS first_day, week_start_date + 1 AS last_day
-FROM ({TRUNCATE_DAY}) LEFT JOIN calendar_days USING (calendar_date)
+FROM ({DAILY_LAUNCHES}) LEFT JOIN calendar_days USING (calendar_date)
 """
 
-ADD_DAYS = f"""{WITH_TERMS}
+DUE_AND_FIRST_RUNS = f"""{WITH_TERMS}
 SELECT week_end + 1 AS due_date, {_FIRST_RUN} AS first_run_date, count(*) AS row_count FROM weekly GROUP BY ALL
 """
 
-FORMAT_DATE = f"""{WITH_TERMS}
+LAUNCH_WEEK_TOKENS = f"""{WITH_TERMS}
 SELECT week_end, count(*) AS row_count, strftime(week_end, '%d%m%y') AS token FROM weekly GROUP BY ALL
 """
 
-NAME_TOKEN = """
+SOURCE_TABLE_TOKENS = """
 SELECT source_table, snapshot_date, count(*) AS row_count, right(upper(trim(source_table, ' ')), 6) AS token,
        token = strftime(snapshot_date, '%d%m%y') AS is_consistent
 FROM weekly_snapshots GROUP BY source_table, snapshot_date
 """
 
-WEEK_SLICE = f"{WITH_TERMS} SELECT * FROM cursor_responses WHERE product_name IN {LISTED}"
+CURSOR_WEEK_RESPONSES = f"{WITH_TERMS} SELECT * FROM cursor_responses WHERE product_name IN {LISTED}"
 
-ATTACH_SNAPSHOT = f"""{WITH_TERMS}
+RESPONSES_WITH_SNAPSHOT = f"""{WITH_TERMS}
 SELECT response_id, week_end, table_name, create_dt
 FROM weekly LEFT JOIN registered ON token = strftime(week_end, '%d%m%y')
 """
 
-SELECT_BY_PATTERN = f"SELECT {_CARRIED} FROM account_features"
+CARRIED_FEATURES = f"SELECT {_CARRIED} FROM account_features"
 
-LEFT_ENRICH = f"SELECT response_id, product_name, billing_account_key, {_CARRIED} FROM responses {_FEATURES}"
+RESPONSES_WITH_FEATURES = f"""
+SELECT response_id, product_name, billing_account_key, {_CARRIED} FROM responses {_FEATURES}
+"""
 
-BACKFILL_ATTRIBUTE = f"SELECT response_id, x_attr_5, {BROADBAND_GROUP} AS broadband_group FROM responses {_FEATURES}"
+BROADBAND_GROUPS = f"SELECT response_id, x_attr_5, {BROADBAND_GROUP} AS broadband_group FROM responses {_FEATURES}"
 
-MERGE_UPDATE = f"SELECT * EXCLUDE (outcome) FROM ({_merged('SELECT * FROM responses')})"
+ALL_WEEKS_MERGED = f"SELECT * EXCLUDE (outcome) FROM ({_merged('SELECT * FROM responses')})"
 
-INSERT_SELECT = f"{WITH_TERMS} SELECT * FROM ({_ARCHIVE}) WHERE snapshot_date = (SELECT last_day FROM cursor_week)"
+ARCHIVED_WEEK = f"{WITH_TERMS} SELECT * FROM ({_ARCHIVE}) WHERE snapshot_date = (SELECT last_day FROM cursor_week)"

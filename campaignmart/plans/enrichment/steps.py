@@ -14,32 +14,32 @@ from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
 
-def truncate_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of response rows launched on each day."""
     launch_day = F.to_date("execution_launch_dt").alias("calendar_date")
     return Warehouse(spark, data_dir).table("responses").groupBy(launch_day).agg(F.count("*").alias("row_count"))
 
 
-def calendar_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each launch day, its rows and the week that a cursor on that day would choose, if any."""
     windows = weeks.calendar_windows(Warehouse(spark, data_dir).table("calendar_days"))
-    return lookup(truncate_day(spark, data_dir), windows, ["calendar_date"])
+    return lookup(daily_launches(spark, data_dir), windows, ["calendar_date"])
 
 
-def add_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def due_and_first_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response rows by the Monday on which they were due and the Monday of the first run that could see them."""
     due = F.date_add(launch_week(), 1).alias("due_date")
     seen = dates.first_run_date("received_dt").alias("first_run_date")
     return Warehouse(spark, data_dir).table("responses").groupBy(due, seen).agg(F.count("*").alias("row_count"))
 
 
-def format_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_week_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each launch week's rows, with the date token that the week's table must have in its name."""
-    weekly = truncate_day(spark, data_dir).groupBy(dates.week_end("calendar_date").alias("week_end"))
+    weekly = daily_launches(spark, data_dir).groupBy(dates.week_end("calendar_date").alias("week_end"))
     return weekly.agg(*sums("row_count")).withColumn("token", dates.date_token("week_end"))
 
 
-def name_token(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_table_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source table of the weekly snapshots, and whether the token that ends its name is its rows' date."""
     token = F.substring(F.upper(F.trim("source_table")), -len(dates.TOKEN_FORMAT), len(dates.TOKEN_FORMAT))
     tables = Warehouse(spark, data_dir).table("weekly_snapshots").groupBy("source_table", "snapshot_date")
@@ -48,43 +48,43 @@ def name_token(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def week_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def cursor_week_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed products' responses of the cursor week."""
     warehouse = Warehouse(spark, data_dir)
     return weeks.week_slice(warehouse.table("responses"), LISTED_PRODUCTS, weeks.starting_week(warehouse))
 
 
-def attach_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def responses_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response row with the registered feature snapshot of its own week, if there is one."""
     tagged = registry.attach_own_snapshots(*Warehouse(spark, data_dir).tables("responses", "snapshot_registry"))
     return tagged.select("response_id", "week_end", "table_name", "create_dt")
 
 
-def select_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def carried_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account features, cut down to the columns that enrichment carries."""
     return features.select_features(*Warehouse(spark, data_dir).tables("account_features", "feature_archive"))
 
 
-def left_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def responses_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response row, of any week or product, with the carried features of its account."""
     responses = Warehouse(spark, data_dir).table("responses").select("response_id", "product_name", ACCOUNT)
-    return features.with_features(responses, select_by_pattern(spark, data_dir))
+    return features.with_features(responses, carried_features(spark, data_dir))
 
 
-def backfill_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+def broadband_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response row's recorded broadband group, next to the one that enrichment would give it."""
     enriched = features.with_features(*Warehouse(spark, data_dir).tables("responses", "account_features"))
     return enriched.select("response_id", "x_attr_5", merge_back.broadband_group().alias("broadband_group"))
 
 
-def merge_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_weeks_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses as they would stand if every week's broadband groups were merged back at once."""
     responses, account_features = Warehouse(spark, data_dir).tables("responses", "account_features")
     source = materialize(merge_back.merge_source(features.with_features(responses, account_features)))
     return merge_back.apply_merge(responses.select("response_id", *MERGE_KEY, "x_attr_5"), source)
 
 
-def insert_select(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cursor week's rows as they stand in the snapshot archive once they have been appended to it."""
     warehouse, store = Warehouse(spark, data_dir), Store.fresh(spark)
     week = weeks.starting_week(warehouse)

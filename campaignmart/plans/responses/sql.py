@@ -34,48 +34,48 @@ FROM contacts WHERE {HAS_MERGE_KEY}
 QUALIFY row_number() OVER (PARTITION BY {MERGE_KEY} ORDER BY received_dt DESC, response_id DESC) = 1
 """
 
-TABLE_SCAN = "SELECT * FROM responses"
+ALL_RESPONSES = "SELECT * FROM responses"
 
-PROJECT = """
+NAMED_ATTRIBUTES = """
 SELECT response_id, billing_account_key, product_name, x_attr_1 AS customer_segment, x_attr_2 AS region,
        x_attr_3 AS contract_end, x_attr_4 AS offered_allowance, x_attr_5 AS previous_broadband_group,
        x_attr_13 AS previous_mobile_tier, x_attr_25 AS agent_note
 FROM responses
 """
 
-COUNT_ROWS = f"""
+READINESS_COUNTS = f"""
 SELECT count(*) AS row_count, count(*) FILTER (product_name IN {LISTED}) AS listed_rows,
        count(execution_launch_dt) AS launched_rows, count(*) FILTER ({HAS_MERGE_KEY}) AS keyed_rows,
        count(*) FILTER (conversion IN ('Y', 'N')) AS decided_rows
 FROM responses
 """
 
-MIN_MAX = f"""{WITH_TERMS}
+WEEKLY_RANGES = f"""{WITH_TERMS}
 SELECT week_end, min(response_id) AS min_response_id, max(response_id) AS max_response_id,
        min(received_dt) AS first_received, max(received_dt) AS last_received
 FROM weekly GROUP BY ALL
 """
 
-STRING_AGG = f"""{WITH_TERMS}
+CAMPAIGN_WEEKS = f"""{WITH_TERMS}
 SELECT campaign_id, string_agg(week_end, ',' ORDER BY week_end) AS weeks
 FROM (SELECT DISTINCT campaign_id, week_end FROM weekly WHERE campaign_id IS NOT NULL AND week_end IS NOT NULL)
 GROUP BY campaign_id
 """
 
-PARSE_DATE = f"""
+CONTRACT_ENDS_BY_MONTH = f"""
 SELECT CAST(date_trunc('month', {CONTRACT_END}) AS DATE) AS contract_end_month, count(*) AS row_count
 FROM responses GROUP BY ALL
 """
 
-LATEST_ROW = """
+LAST_ARRIVAL = """
 SELECT response_id, product_name, execution_launch_dt, received_dt
 FROM responses ORDER BY received_dt DESC, response_id DESC LIMIT 1
 """
 
-FIRST_ROWS = """
+LARGEST_CAMPAIGNS = """
 SELECT campaign_id, count(*) AS row_count,
        row_number() OVER (ORDER BY count(*) DESC, campaign_id NULLS LAST) AS position
 FROM responses GROUP BY campaign_id QUALIFY position <= 20
 """
 
-TRUNCATE_RELOAD = "SELECT DISTINCT * FROM responses"
+RELOAD_WITHOUT_COPIES = "SELECT DISTINCT * FROM responses"

@@ -24,20 +24,20 @@ SLOT_MEANINGS = {
 }
 
 
-def table_scan(spark: SparkSession, data_dir: str, table: str = RESPONSES) -> DataFrame:
-    """A warehouse table as the jobs read it."""
-    return Warehouse(spark, data_dir).table(table)
+def all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response table as the jobs read it, with its declared schema."""
+    return Warehouse(spark, data_dir).table(RESPONSES)
 
 
-def project(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses with their meaningful slots under readable names."""
     slots = (F.col(slot).alias(meaning) for slot, meaning in SLOT_MEANINGS.items())
-    return table_scan(spark, data_dir).select("response_id", ACCOUNT, "product_name", *slots)
+    return all_responses(spark, data_dir).select("response_id", ACCOUNT, "product_name", *slots)
 
 
-def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def readiness_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of response rows, and of those that meet each need of the weekly jobs."""
-    return table_scan(spark, data_dir).agg(
+    return all_responses(spark, data_dir).agg(
         F.count("*").alias("row_count"),
         F.count_if(is_listed()).alias("listed_rows"),
         F.count("execution_launch_dt").alias("launched_rows"),
@@ -46,9 +46,9 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of ids and of arrival times in each launch week."""
-    by_week = table_scan(spark, data_dir).groupBy(launch_week())
+    by_week = all_responses(spark, data_dir).groupBy(launch_week())
     return by_week.agg(
         F.min("response_id").alias("min_response_id"),
         F.max("response_id").alias("max_response_id"),
@@ -57,32 +57,32 @@ def min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def string_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which each campaign launched, as one comma-separated list in date order."""
-    active = table_scan(spark, data_dir).select("campaign_id", launch_week()).dropna().distinct()
+    active = all_responses(spark, data_dir).select("campaign_id", launch_week()).dropna().distinct()
     weeks = F.expr("listagg(CAST(week_end AS STRING), ',') WITHIN GROUP (ORDER BY week_end)")
     return active.groupBy("campaign_id").agg(weeks.alias("weeks"))
 
 
-def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_ends_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response rows by the month in which the contract ends, or null where the date is missing or bad."""
     month = F.trunc(parse_short_date(F.trim("x_attr_3")), "month").alias("contract_end_month")
-    return table_scan(spark, data_dir).groupBy(month).agg(F.count("*").alias("row_count"))
+    return all_responses(spark, data_dir).groupBy(month).agg(F.count("*").alias("row_count"))
 
 
-def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response that arrived last, which tells how fresh the table is."""
-    arrivals = table_scan(spark, data_dir).select("response_id", "product_name", "execution_launch_dt", "received_dt")
-    return ordering.latest_row(arrivals, "received_dt", [F.desc("response_id")])
+    last = ordering.latest_row(all_responses(spark, data_dir), "received_dt", [F.desc("response_id")])
+    return last.select("response_id", "product_name", "execution_launch_dt", "received_dt")
 
 
-def first_rows(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+def largest_campaigns(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The campaigns with the most response rows."""
-    sizes = table_scan(spark, data_dir).groupBy("campaign_id").agg(F.count("*").alias("row_count"))
+    sizes = all_responses(spark, data_dir).groupBy("campaign_id").agg(F.count("*").alias("row_count"))
     return ordering.row_range(sizes, 0, top, [F.desc("row_count"), F.asc_nulls_last("campaign_id")])
 
 
-def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored responses after being emptied and refilled without the copies that replayed loads left."""
     store = Store.fresh(spark)
     sinks.copy_if_absent(store, Warehouse(spark, data_dir), RESPONSES)

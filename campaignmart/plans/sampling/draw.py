@@ -1,5 +1,7 @@
 """Drawing quota samples, and the weights and controls that make samples comparable."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,8 +10,8 @@ from campaignmart.functions.measures import is_converted, is_decided, is_listed
 from campaignmart.operators.joins import flag_seen, lookup
 from campaignmart.operators.ordering import number_rows
 from campaignmart.operators.raking import rake
-from campaignmart.operators.sampling import mark_drawn
-from campaignmart.plans.sampling.strata import STRATUM, by_launch_week, match_rules, plan_strata
+from campaignmart.operators.sampling import mark_drawn, quota_sample
+from campaignmart.plans.sampling.strata import STRATUM, by_launch_week, match_conditions, match_rules, plan_strata
 from campaignmart.sources.scratch import materialize
 
 # Copies of a response are rows in their own right. Numbering them gives each its own chance.
@@ -19,10 +21,18 @@ ROW_KEY = ("response_id", "copy_no")
 RAKING_MARGINS = ("marketing_channel", "x_attr_1", "x_attr_2")
 
 
-def stratum_members(weekly_responses: DataFrame, rules: DataFrame) -> DataFrame:
-    """One stored row per stratum and response row. The responses must say which of them are ``barred``."""
+def stratum_members(
+    weekly_responses: DataFrame, rules: DataFrame, conditions: Mapping[int, str] | None = None
+) -> DataFrame:
+    """One stored row per stratum and response row. The responses must say which of them are ``barred``.
+
+    ``conditions``, SQL text by rule key, take the place of the rules' own.
+    """
     numbered = number_rows(weekly_responses, ["response_id"], ["response_id"], "copy_no")
-    return materialize(match_rules(numbered, rules))
+    if conditions is None:
+        return materialize(match_rules(numbered, rules))
+    rule = ["rule_key", "product_name"]
+    return materialize(lookup(match_conditions(numbered, conditions), rules.select(*rule, "rate"), rule, "inner"))
 
 
 def plan_members(members: DataFrame) -> DataFrame:
@@ -42,7 +52,7 @@ def draw_all_weeks(responses: DataFrame, rules: DataFrame, seed: int) -> tuple[D
     """The quota samples of every launch week, with no account barred, and the plan behind them."""
     members = stratum_members(by_launch_week(responses).withColumn("barred", F.lit(False)), rules)
     plan = materialize(plan_members(members))
-    return draw_members(members, plan, seed).where("drawn"), plan
+    return quota_sample(members, plan, STRATUM, ROW_KEY, seed), plan
 
 
 def with_weights(sample: DataFrame, plan: DataFrame) -> DataFrame:

@@ -69,30 +69,32 @@ STRATUM_COUNTS = f"{WITH_TERMS} SELECT {_COUNTS} FROM strata"
 
 RANK_STRATA = f"{WITH_TERMS} SELECT {_COUNTS}, size_rank FROM planned"
 
-PREVIOUS_KEY_LOOKUP = f"{WITH_TERMS} SELECT {_COUNTS}, previous_rows FROM planned"
+PARTNER_SIZES = f"{WITH_TERMS} SELECT {_COUNTS}, previous_rows FROM planned"
 
-PERCENT_QUOTA = f"{WITH_TERMS} SELECT {_COUNTS}, CASE WHEN is_odd THEN quota END AS quota FROM planned"
+PERCENT_QUOTAS = f"{WITH_TERMS} SELECT {_COUNTS}, CASE WHEN is_odd THEN quota END AS quota FROM planned"
 
-UPDATE_CORRELATED = f"{WITH_TERMS} SELECT {_COUNTS}, quota FROM planned"
+COMPLETED_PLAN = f"{WITH_TERMS} SELECT {_COUNTS}, quota FROM planned"
 
-RATIO_QUOTA = f"""{WITH_TERMS}
+RATIO_QUOTAS = f"""{WITH_TERMS}
 SELECT week_end, rule_key, rate, partner_quota, quota, quota > row_count AS oversized FROM planned WHERE NOT is_odd
 """
 
-EXACT_MATH = f"""{WITH_TERMS}
+SAMPLED_PERCENTAGES = f"""{WITH_TERMS}
 SELECT week_end, rule_key, row_count, quota,
        CAST((least(quota, row_count) * 20000 + row_count) // (2 * row_count) * 0.01 AS DECIMAL(5, 2)) AS sampled_percent
 FROM planned
 """
 
-SUM_VALUES = f"""{WITH_TERMS}
+WEEKLY_QUOTA_TOTALS = f"""{WITH_TERMS}
 SELECT product_name, week_end, CAST(sum(row_count) AS BIGINT) AS row_count, CAST(sum(quota) AS BIGINT) AS quota
 FROM planned GROUP BY ALL
 """
 
-EXCLUDE_SEEN = f"{WITH_TERMS} SELECT response_id, product_name, billing_account_key FROM weekly WHERE NOT excluded"
+UNEXCLUDED_RESPONSES = f"""{WITH_TERMS}
+SELECT response_id, product_name, billing_account_key FROM weekly WHERE NOT excluded
+"""
 
-SAMPLE_LAYOUT = f"""{WITH_TERMS}
+STRATA_IN_SAMPLE_LAYOUT = f"""{WITH_TERMS}
 SELECT {_SLOTS}, offer_name, offer_description, treatment_name, treatment_id, execution_launch_dt, marketing_channel,
        wave_id, campaign_name, campaign_id, billing_account_key, product_name, rule_key,
        TIMESTAMP '2019-02-04 06:00:00' AS create_date, create_date AS update_date, response_id

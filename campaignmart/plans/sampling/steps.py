@@ -29,44 +29,44 @@ def rank_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratum_counts(spark, data_dir).withColumn("size_rank", strata.size_rank())
 
 
-def previous_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stratum with the size of the one whose rule key is one lower, or 0. It shows up unpaired rules."""
     return stratum_counts(spark, data_dir).withColumn("previous_rows", strata.of_partner("row_count"))
 
 
-def percent_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+def percent_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan when only the odd rules have their quota, a percentage of their stratum."""
     quota = F.when(quotas.is_percent_rule("rule_key"), quotas.percent_quota("row_count", "rate"))
     return stratum_counts(spark, data_dir).withColumn("quota", quota)
 
 
-def update_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
+def completed_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """That plan, completed by setting each even rule's quota from its partner's row."""
     from_partner = {"quota": quotas.ratio_quota(strata.of_partner("quota"), "rate")}
-    return update_where(percent_quota(spark, data_dir), ~quotas.is_percent_rule("rule_key"), from_partner)
+    return update_where(percent_quotas(spark, data_dir), ~quotas.is_percent_rule("rule_key"), from_partner)
 
 
-def ratio_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The even rules' quotas, with their partner's, and whether they ask for more rows than their stratum has."""
     plan = strata.plan_strata(stratum_counts(spark, data_dir)).withColumn("partner_quota", strata.of_partner("quota"))
     oversized = (F.col("quota") > F.col("row_count")).alias("oversized")
     return plan.where(~quotas.is_percent_rule("rule_key")).select(*STRATUM, "rate", "partner_quota", "quota", oversized)
 
 
-def exact_math(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of each stratum that its quota really takes, after rounding up and capping."""
     taken = F.least("quota", "row_count").cast("decimal(20,0)")
     percent = F.round(taken * 100 / F.col("row_count"), 2).cast("decimal(5,2)").alias("sampled_percent")
     return strata.plan_strata(stratum_counts(spark, data_dir)).select(*STRATUM, "row_count", "quota", percent)
 
 
-def sum_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_quota_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stratum rows and quotas of each product and week in total."""
     plan = strata.plan_strata(stratum_counts(spark, data_dir))
     return plan.groupBy("product_name", "week_end").agg(*sums("row_count", "quota"))
 
 
-def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def unexcluded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response rows that the previous run's accounts do not bar. Rows without an account stay."""
     responses, exclusions = Warehouse(spark, data_dir).tables("responses", "exclusions")
     return joins.exclude_seen(responses.select("response_id", "product_name", ACCOUNT), exclusions, [ACCOUNT])
@@ -82,20 +82,20 @@ def quota_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     return marked.where("drawn").select(*STRATUM, "response_id", ACCOUNT)
 
 
-def sample_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def strata_in_sample_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every stratum in the sample table's layout: what quotas of 100% would deliver."""
     members = strata.match_rules(*Warehouse(spark, data_dir).tables("responses", "sampling_rules"))
     return weekly.sample_layout(members, DEFAULT_RUN_TIME)
 
 
-def rotate_exclusions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def rotated_exclusions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The exclusions that each listed product has once its cursor week has been sampled."""
     store = Store.fresh(spark)
     weekly.sample_week(Warehouse(spark, data_dir), store, LISTED_PRODUCTS, DEFAULT_RUN_TIME, seed)
     return store.read(weekly.EXCLUSIONS)
 
 
-def incremental_weeks(spark: SparkSession, data_dir: str, product: str = DEFAULT_PRODUCT, runs: int = 3) -> DataFrame:
+def consecutive_runs(spark: SparkSession, data_dir: str, product: str = DEFAULT_PRODUCT, runs: int = 3) -> DataFrame:
     """The audit of consecutive weekly runs of one product, each of which moved its cursor on."""
     warehouse, store = Warehouse(spark, data_dir), Store.fresh(spark)
     for run in range(runs):

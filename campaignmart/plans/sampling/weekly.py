@@ -4,7 +4,7 @@ Each product has its own plan, sample, exclusions and cursor. A run publishes al
 leaves the product exactly where it was.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,13 +14,13 @@ from campaignmart.domain import ACCOUNT, DEFAULT_SEED
 from campaignmart.functions.dates import local_time
 from campaignmart.operators.joins import flag_seen, lookup
 from campaignmart.operators.layout import conform, union_all
+from campaignmart.operators.partitions import partition_values
 from campaignmart.plans.responses.table import RESPONSES, read_responses
 from campaignmart.plans.sampling.draw import draw_members, plan_members, stratum_members
-from campaignmart.plans.sampling.strata import STRATUM
+from campaignmart.plans.sampling.strata import STRATUM, with_legacy_quota
 from campaignmart.plans.weeks import Week, advance_cursors, due_week, products_by_cursor, stored_cursor, week_slice
 from campaignmart.sources import schemas
 from campaignmart.sources.audit import AuditedRun, exit_code, report_by_product
-from campaignmart.sources.incremental import partition_values
 from campaignmart.sources.sinks import copy_if_absent
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
@@ -41,11 +41,15 @@ def sample_week(
     run_time: datetime,
     seed: int = DEFAULT_SEED,
     *,
+    conditions: Mapping[int, str] | None = None,
+    last_rate_wins: bool = False,
     share_exclusions: bool = False,
     log_draws: bool = False,
 ) -> None:
     """Draw the products' due week, bar its accounts from their next run, and move their cursors on.
 
+    With ``conditions``, SQL text by rule key, the rule table gives only each rule's product and rate.
+    With ``last_rate_wins`` the quotas are the legacy ones, in which a product's last rates override the others.
     With ``share_exclusions`` an account is barred by any product's last sample, not only by this product's.
     With ``log_draws`` every stratum row is recorded in ``draw_log`` as barred, drawn or neither.
     """
@@ -53,9 +57,13 @@ def sample_week(
         week = due_week(warehouse, store, products)
         copy_if_absent(store, warehouse, RESPONSES)
         candidates = _candidates(warehouse, store, products, week, share_exclusions)
-        members = stratum_members(candidates, warehouse.table("sampling_rules"))
+        rules = warehouse.table("sampling_rules")
+        members = stratum_members(candidates, rules, conditions)
+        plan = plan_members(members)
+        if last_rate_wins:
+            plan = with_legacy_quota(plan, rules).withColumn("quota", F.col("legacy_quota")).drop("legacy_quota")
         with store.publish() as publication:
-            publication.replace_partitions(PLAN, plan_members(members), _BY_PRODUCT, products)
+            publication.replace_partitions(PLAN, plan, _BY_PRODUCT, products)
             plan = publication.written(PLAN)
             marked = draw_members(members, plan, seed)
             if log_draws:

@@ -7,8 +7,8 @@ from campaignmart.domain import ACCOUNT, FEATURE_ACCOUNT
 from campaignmart.functions.measures import contact_counts, is_decided
 from campaignmart.functions.promotions import allowance_gb, allowance_kind, is_live, lacks_tier, repaired_tier
 from campaignmart.operators.joins import lookup
+from campaignmart.operators.partitions import partition_values
 from campaignmart.plans.tiers.repair import with_promotion
-from campaignmart.sources.incremental import partition_values
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.scratch import materialize
 

@@ -65,40 +65,40 @@ SELECT to_date AS snapshot_date, previous_date, coalesce(origins.state, 'ABSENT'
 FROM origins FULL JOIN targets USING (to_date, previous_date, bill_accnt_key) GROUP BY 1, 2, 3, 4
 """
 
-SNAPSHOT_SCAN = f"SELECT * FROM weekly_snapshots WHERE {_AFFECTED}"
+AFFECTED_SNAPSHOTS = f"SELECT * FROM weekly_snapshots WHERE {_AFFECTED}"
 
-NULL_DEFAULT = """
+RECORDED_TIER_COUNTS = """
 SELECT snapshot_date, CASE WHEN x_attr_13 <> '' THEN x_attr_13 ELSE 'NONE' END AS recorded_tier, count(*) AS row_count
 FROM weekly_snapshots GROUP BY ALL
 """
 
-LEFT_JOIN_FILTERED = """
+SNAPSHOTS_WITH_PROMOTION = """
 SELECT snapshot_date, billing_account_key, mob_promotion_key, promotion_group_lvl1, promotion_group_lvl4
 FROM weekly_snapshots LEFT JOIN promotions
   ON mob_promotion_key = edw_product_key AND promotion_product_line LIKE '%Mob%'
 """
 
-FILTER_LIKE = f"""{WITH_TERMS}
+OUTDATED_TIERS = f"""{WITH_TERMS}
 SELECT snapshot_date, billing_account_key, x_attr_13, promotion_group_lvl1
 FROM promoted WHERE starts_with(x_attr_13, 'SIMO') AND NOT contains(promotion_group_lvl1, 'SIM')
 """
 
-CLASSIFY_TIER = f"""{WITH_TERMS}
+REPAIR_DECISIONS = f"""{WITH_TERMS}
 SELECT x_attr_13, mob_gsm_service_status, promotion_group_lvl1, prom_group_prev, count(*) AS row_count
 FROM repaired GROUP BY ALL
 """
 
-CASE_WHEN = f"{WITH_TERMS} {_STATES}"
+ACCOUNT_TIER_STATES = f"{WITH_TERMS} {_STATES}"
 
-PARSE_ALLOWANCE = f"""
+OFFERED_ALLOWANCE_LABELS = f"""
 SELECT x_attr_4 AS label, count(*) AS row_count,
        {allowance_kind("x_attr_4")} AS allowance_kind, {allowance_gb("x_attr_4")} AS allowance_gb
 FROM responses GROUP BY x_attr_4
 """
 
-STRIP_TO_NUMBER = f"""
+OFFERED_GIGABYTES = f"""
 SELECT product_name, count(gigabytes) AS offers, CAST(sum(gigabytes) AS DECIMAL(28, 6)) AS offered_gb
 FROM (SELECT product_name, {allowance_gb("x_attr_4")} AS gigabytes FROM responses) GROUP BY ALL
 """
 
-CREATE_TABLE_AS = f"{WITH_TERMS} SELECT * FROM repaired"
+STORE_ALL_REPAIRED = f"{WITH_TERMS} SELECT * FROM repaired"

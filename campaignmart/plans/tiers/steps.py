@@ -15,44 +15,44 @@ from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
 
-def snapshot_scan(spark: SparkSession, data_dir: str, dates: Sequence[date] = AFFECTED_DATES) -> DataFrame:
+def affected_snapshots(spark: SparkSession, data_dir: str, dates: Sequence[date] = AFFECTED_DATES) -> DataFrame:
     """The weekly snapshots that the backfill reads. The dates reach the scan, so other weeks are skipped."""
     return Warehouse(spark, data_dir).table("weekly_snapshots").where(F.col("snapshot_date").isin(*dates))
 
 
-def null_default(spark: SparkSession, data_dir: str) -> DataFrame:
+def recorded_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's rows by recorded tier, with null and empty counted under ``NONE``."""
     recorded = text.null_default("x_attr_13", promotions.NO_TIER).alias("recorded_tier")
     snapshots = Warehouse(spark, data_dir).table("weekly_snapshots")
     return snapshots.groupBy("snapshot_date", recorded).agg(F.count("*").alias("row_count"))
 
 
-def left_join_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshots_with_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row with its mobile promotion. A promotion of another product line counts as none."""
     joined = repair.with_promotion(*Warehouse(spark, data_dir).tables("weekly_snapshots", "promotions"))
     return joined.select("snapshot_date", ACCOUNT, "mob_promotion_key", "promotion_group_lvl1", "promotion_group_lvl4")
 
 
-def filter_like(spark: SparkSession, data_dir: str) -> DataFrame:
+def outdated_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows recorded in a SIM-only tier whose promotion is no SIM plan. The repair trusts such outdated tiers."""
     joined = repair.with_promotion(*Warehouse(spark, data_dir).tables("weekly_snapshots", "promotions"))
     outdated = joined.where(F.col("x_attr_13").like("SIMO%") & ~F.col("promotion_group_lvl1").like("%SIM%"))
     return outdated.select("snapshot_date", ACCOUNT, "x_attr_13", "promotion_group_lvl1")
 
 
-def classify_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repair's decision table as the data exercises it: rows by recorded tier, status, plan and result."""
     repaired = repair.repair_tiers(*Warehouse(spark, data_dir).tables("weekly_snapshots", "promotions"))
     cases = repaired.groupBy("x_attr_13", "mob_gsm_service_status", "promotion_group_lvl1", "prom_group_prev")
     return cases.agg(F.count("*").alias("row_count"))
 
 
-def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_tier_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's tier state in each weekly feature copy, from which the migration is counted."""
     return reports.account_states(*Warehouse(spark, data_dir).tables("feature_archive", "promotions"))
 
 
-def parse_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+def offered_allowance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every allowance label that a response offered, with how it is read and on how many rows it stands."""
     responses = Warehouse(spark, data_dir).table("responses")
     labels = responses.groupBy(F.col("x_attr_4").alias("label")).agg(F.count("*").alias("row_count"))
@@ -61,14 +61,14 @@ def parse_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def strip_to_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def offered_gigabytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the rows that offered a number of gigabytes, and the exact total that they offered."""
     gigabytes = text.strip_to_number("x_attr_4", promotions.LABEL_TOKENS)
     by_product = Warehouse(spark, data_dir).table("responses").groupBy("product_name")
     return by_product.agg(F.count(gigabytes).alias("offers"), F.sum(gigabytes).alias("offered_gb"))
 
 
-def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_all_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
     """All weekly snapshots, repaired, stored as one new compressed table and read back."""
     repaired = repair.repair_tiers(*Warehouse(spark, data_dir).tables("weekly_snapshots", "promotions"))
     return sinks.create_table_as(Store.fresh(spark), repair.REPAIRED, repaired)

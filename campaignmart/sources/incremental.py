@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import week_end
 from campaignmart.operators.ordering import latest_per_key
+from campaignmart.operators.partitions import in_values, partition_values
 from campaignmart.operators.skew import input_bytes
 from campaignmart.sources.store import Publication
 
@@ -38,14 +39,9 @@ def first_arrivals(
 
 
 def upsert_latest(
-    publication: Publication,
-    table: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    recency: Sequence[str],
-    totals: Sequence[Column] = (),
+    publication: Publication, table: str, rows: DataFrame, key: Sequence[str], recency: Sequence[str], **totals: Column
 ) -> None:
-    """Insert or update one row per key, keeping whichever is greatest in ``recency``.
+    """Insert or update one row per key, keeping whichever is greatest in ``recency`` and adding up ``totals``.
 
     The table is split into hash buckets of the key, and only those that the rows fall into are rewritten. When
     the table outgrows its buckets, it is rewritten once into at least twice as many.
@@ -59,22 +55,11 @@ def upsert_latest(
     else:
         touched = partition_values(rows, _bucket(key, buckets)) if buckets > 1 else [0]
     candidates = stored.where(in_values(BUCKET, touched)).drop(BUCKET).unionByName(rows)
-    merged = latest_per_key(candidates, key, recency, *totals).withColumn(BUCKET, _bucket(key, buckets))
+    merged = latest_per_key(candidates, key, recency, **totals).withColumn(BUCKET, _bucket(key, buckets))
     clustered = merged.hint("rebalance", BUCKET) if buckets > 1 else merged
     publication.replace_partitions(table, clustered, [BUCKET], touched)
     publication.mark(layout, buckets)
 
 
-def partition_values(rows: DataFrame, partition: Column | str) -> list:
-    """The partitions, such as weeks or buckets, that the rows fall into."""
-    return [value for (value,) in rows.select(partition).distinct().collect()]
-
-
-def in_values(column: str, values: Sequence) -> Column:
-    """Like ``isin``, but a null among the values picks the null partition."""
-    among = F.col(column).isin([value for value in values if value is not None])
-    return among | F.col(column).isNull() if None in values else among
-
-
 def _bucket(key: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")

@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 from campaignmart.domain import ACCOUNT
 from campaignmart.functions.dates import week_end
 from campaignmart.operators.layout import union_all
+from campaignmart.operators.partitions import partition_values
 from campaignmart.operators.temporal import join_following
 from campaignmart.plans.consent.extract import CALL_ORDER, extract_feed, gave_consent
 from campaignmart.plans.weeks import ONE_WEEK
 from campaignmart.sources import schemas
-from campaignmart.sources.incremental import LEDGER_WEEK, first_arrivals, partition_values, upsert_latest
+from campaignmart.sources.incremental import LEDGER_WEEK, first_arrivals, upsert_latest
 from campaignmart.sources.store import Publication, Store
 from campaignmart.sources.warehouse import Warehouse
 from campaignmart.streaming.runtime import UNTIL_CAUGHT_UP, Pace, publish_batches, read_arrivals

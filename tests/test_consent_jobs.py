@@ -131,7 +131,7 @@ def test_unreadable_records_are_quarantined_and_a_foreign_header_is_rejected(sto
 
 def test_the_audit_of_a_restart_shows_both_attempts(spark, awkward_dir):
     audit = queries.consent_feed_restart(spark, awkward_dir)
-    clean = sorted(tuples(run_sql(awkward_dir, f"SELECT * EXCLUDE (table_name) FROM ({sql.AUDIT_LOG})")))
+    clean = sorted(tuples(run_sql(awkward_dir, f"SELECT * EXCLUDE (table_name) FROM ({sql.FEED_AUDIT})")))
     extract, load = clean[:2]
     first = [extract, load, (3, "export", "FAILED", None, load[-1])]
     second = [(*extract[:-1], load[-1]), *clean[1:]]

@@ -107,7 +107,7 @@ def test_late_responses_and_archived_weeks_are_never_added_twice(awkward, store)
 
 
 def test_the_week_and_products_reach_the_scan(spark, awkward_dir):
-    plan = physical_plan(steps.week_slice(spark, awkward_dir))
+    plan = physical_plan(steps.cursor_week_responses(spark, awkward_dir))
     assert "GreaterThanOrEqual(execution_launch_dt,2019-01-28" in plan and "In(product_name" in plan
 
 

@@ -28,7 +28,8 @@ SUBJECTS = {
     queries.conversion_propensity: f"SELECT response_id, conversion {LATER}",
     queries.sample_trained_propensity: f"SELECT response_id, conversion {LATER_SAMPLED}",
     queries.next_best_product: "SELECT bill_accnt_key, unnest([1, 2, 3]) AS product_rank FROM account_features",
-    queries.churn_propensity: f"FROM feature_archive SELECT bill_accnt_key WHERE {LIVE} AND snapshot_date = '2019-01-27'",
+    queries.churn_propensity: f"""SELECT bill_accnt_key FROM feature_archive
+                                  WHERE {LIVE} AND snapshot_date = '2019-01-27'""",
     queries.tier_imputation: f"""SELECT snapshot_date, billing_account_key, campaign_id, x_attr_13
                                  FROM weekly_snapshots WHERE {LIVE} AND snapshot_date >= '2018-12-01'""",
     queries.account_segments: "SELECT bill_accnt_key FROM account_features",

@@ -71,7 +71,7 @@ def test_any_number_of_conditions_is_accepted(spark, regulars):
 
 def test_the_weekly_sample_is_each_quota_of_unexcluded_rows_in_the_sample_layout(spark, awkward_dir):
     sample = queries.weekly_sample(spark, awkward_dir)
-    eligible = f"{sql.SAMPLE_LAYOUT} WHERE product_name = 'SIMO' AND week_end = '{CURSOR}' AND NOT excluded"
+    eligible = f"{sql.STRATA_IN_SAMPLE_LAYOUT} WHERE product_name = 'SIMO' AND week_end = '{CURSOR}' AND NOT excluded"
     sizes = f"SELECT rule_key, drawn FROM ({sql.SAMPLE_RECONCILE}) WHERE product_name = 'SIMO' AND drawn > 0"
     assert_same(sample.limit(0), run_sql(awkward_dir, f"{eligible} LIMIT 0"))
     assert bag(sample) <= bag(run_sql(awkward_dir, eligible))
@@ -98,6 +98,14 @@ def test_products_share_exclusions_only_on_request(regulars, store):
     assert accounts(store, weekly.SAMPLE, "TV") == [None]
 
 
+def test_a_run_can_take_free_conditions_and_legacy_quotas(build_warehouse, store):
+    rules = [rule(1, "10"), rule(3, "50"), rule(5, "100", product_name="TV")]
+    warehouse = build_warehouse(responses=[response(n) for n in range(30)], sampling_rules=rules)
+    conditions = {1: "response_id < 20", 3: "response_id >= 20", 5: "true"}
+    weekly.sample_week(warehouse, store, ["SIMO"], RUN_TIME, conditions=conditions, last_rate_wins=True)
+    assert bag(store.read(weekly.SAMPLE).selectExpr("rule_key", "response_id < 20")) == {(1, True): 10, (3, False): 5}
+
+
 def test_a_stopped_catch_up_keeps_its_state_and_resumes_from_the_cursor(spark, regulars, store):
     until = CURSOR + 3 * ONE_WEEK
     with stop_before_publishing(weekly.SAMPLE, after=1):
@@ -132,8 +140,8 @@ def test_the_catch_up_log_is_consistent_from_run_to_run(spark, awkward_dir):
 
 
 def test_the_stage_views_of_the_state(spark, regulars):
-    assert bag(steps.rotate_exclusions(spark, regulars.folder)) == {("SIMO", 2): 1, ("TV", 2): 1}
-    messages = column(steps.incremental_weeks(spark, regulars.folder, runs=2), "message")
+    assert bag(steps.rotated_exclusions(spark, regulars.folder)) == {("SIMO", 2): 1, ("TV", 2): 1}
+    messages = column(steps.consecutive_runs(spark, regulars.folder, runs=2), "message")
     assert messages == ["Sampled the week ending 2019-02-03", "Sampled the week ending 2019-02-10"]
 
 

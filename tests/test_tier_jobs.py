@@ -1,7 +1,5 @@
 """Storing, rerunning and restarting the tier jobs."""
 
-from datetime import date
-
 import pytest
 
 from campaignmart.errors import DataError, MissingTableError, TableExistsError
@@ -69,6 +67,7 @@ def test_a_family_loads_by_name_and_replaces_only_mapped_dates(spark, store, tmp
 
 
 def test_the_repair_is_one_pruned_scan_without_a_shuffle(spark, awkward):
-    plan = physical_plan(repair.repair_tiers(steps.snapshot_scan(spark, awkward.folder), awkward.table("promotions")))
+    snapshots = steps.affected_snapshots(spark, awkward.folder)
+    plan = physical_plan(repair.repair_tiers(snapshots, awkward.table("promotions")))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     assert "In(snapshot_date" in plan and "monthly_spend" not in plan

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.domain import FEATURE_ACCOUNT
@@ -14,18 +14,19 @@ SEGMENT_FEATURES = ("monthly_spend", "data_usage_gb", "tenure_months", "complain
 
 
 def standardize(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The accounts' columns at mean 0 and deviation 1, after gaps have been filled with the mean."""
-    moments = features.agg(
-        *(
-            F.struct(F.avg(value), F.stddev_pop(value) * F.sqrt(F.try_divide(F.count(value), F.count("*"))))
-            for value in map(finite, columns)
-        )
-    ).first()
+    """The accounts' columns at mean 0 and deviation 1, with gaps filled by the mean. A constant column is all 0."""
+
+    def moments(name: str) -> Column:
+        value = finite(name)
+        # Filling gaps with the mean adds rows but no squared deviation.
+        deviation = F.stddev_pop(value) * F.sqrt(F.count(value) / F.count("*"))
+        return F.struct(F.avg(value), F.when(F.min(value) < F.max(value), deviation))
+
     scaled = (
-        F.coalesce(F.try_divide(finite(name) - mean, F.lit(deviation)), F.lit(0.0)).alias(name)
-        for name, (mean, deviation) in zip(columns, moments, strict=True)
+        ((finite(name) - mean) / deviation).alias(name)
+        for name, (mean, deviation) in zip(columns, features.agg(*map(moments, columns)).first(), strict=True)
     )
-    return features.select(FEATURE_ACCOUNT, *scaled)
+    return features.select(FEATURE_ACCOUNT, *scaled).fillna(0.0)
 
 
 def cluster_accounts(

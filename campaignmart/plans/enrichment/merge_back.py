@@ -6,6 +6,7 @@ is reported.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from campaignmart.functions.measures import has_merge_key
 from campaignmart.functions.promotions import backfilled_group
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.mutations import merge_update
+from campaignmart.operators.skew import fits_broadcast
 from campaignmart.plans.enrichment.features import with_features
 from campaignmart.plans.responses.table import RESPONSES, read_responses, replace_products
 from campaignmart.plans.weeks import due_week, week_slice
@@ -26,6 +28,8 @@ from campaignmart.sources.warehouse import Warehouse
 
 AMBIGUOUS_KEYS = "ambiguous_merge_keys"
 
+_WAVE = ("product_name", "campaign_id", "wave_id")
+
 
 def broadband_group() -> Column:
     """The ``x_attr_5`` that an enriched response should have."""
@@ -48,9 +52,19 @@ def merge_source(enriched: DataFrame) -> DataFrame:
 
 
 def apply_merge(responses: DataFrame, source: DataFrame) -> DataFrame:
-    """The responses after the merge."""
+    """The responses after the merge.
+
+    A week's source covers few of the table's campaign waves. So when the source is too large to broadcast but the
+    list of its waves is not, only the responses of those waves are shuffled, and all others pass straight through.
+    """
     values = source.where(~F.col("ambiguous")).select(*MERGE_KEY, "x_attr_5")
-    return merge_update(responses, values, MERGE_KEY, known_unique=True)
+    merged = partial(merge_update, source=values, key=MERGE_KEY, known_unique=True)
+    if not fits_broadcast(values):
+        waves = materialize(values.select(*_WAVE).distinct())
+        if fits_broadcast(waves):
+            untouched = lookup(responses, waves, _WAVE, "left_anti")
+            return merged(lookup(responses, waves, _WAVE, "left_semi")).unionByName(untouched)
+    return merged(responses)
 
 
 def merge_into_responses(

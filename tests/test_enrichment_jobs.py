@@ -13,7 +13,7 @@ from campaignmart.plans.responses.table import RESPONSES, read_responses
 from campaignmart.sources.audit import read_audit
 from campaignmart.sources.sinks import quarantine_of
 from tests.support.results import assert_same, bag, column, physical_plan, run_sql, tuples
-from tests.support.settings import Stopped, stop_before_publishing
+from tests.support.settings import Stopped, spark_settings, stop_before_publishing
 from tests.support.tables import CURSOR, RUN_TIME, response
 
 SAME_KEY = {"billing_account_key": 2, "treatment_id": 2}
@@ -78,6 +78,23 @@ def test_a_strict_or_stopped_merge_changes_nothing(warehouse, store):
     assert filled(store) == [4]
 
 
+def test_a_large_merge_lets_the_responses_of_other_waves_bypass_the_shuffle(spark):
+    responses = spark.range(60_000).selectExpr(
+        "'SIMO' AS product_name",
+        "'C1' AS campaign_id",
+        "nullif(id % 3, 2) AS wave_id",
+        "id AS treatment_id",
+        "id AS billing_account_key",
+        "'Old' AS x_attr_5",
+    )
+    source = responses.where("wave_id = 0").withColumns({"x_attr_5": F.lit("New"), "ambiguous": F.lit(False)})
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        merged = merge_back.apply_merge(responses, source)
+        assert "BroadcastHashJoin LeftAnti" in physical_plan(merged)
+        outcomes = bag(merged.select("wave_id", "x_attr_5"))
+    assert outcomes == {(0, "New"): 20_000, (1, "Old"): 20_000, (None, "Old"): 20_000}
+
+
 def test_feature_columns_follow_the_schemas(awkward, store):
     current, archive = awkward.tables("account_features", "feature_archive")
     assert "app_logins_30d" not in features.select_features(current, archive).columns

@@ -9,7 +9,8 @@ LISTED_PRODUCTS = (*SALES_PRODUCTS, "BB_CHURN", "SIM_CHURN", "HANDSET_CHURN", "L
 ACCOUNT = "billing_account_key"
 FEATURE_ACCOUNT = "bill_accnt_key"
 
-# The columns that identify one campaign contact. Restated contacts share them.
+# The columns that identify one wave of a campaign, and one contact. Restated contacts share their key.
+WAVE_KEY = ("product_name", "campaign_id", "wave_id")
 MERGE_KEY = ("product_name", "campaign_id", "treatment_id", "wave_id", ACCOUNT)
 
 # The free attribute slots of a response.

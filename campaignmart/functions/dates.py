@@ -32,6 +32,11 @@ def week_end(time: Column | str) -> Column:
     return F.next_day(F.date_sub(F.to_date(time), 1), "Sunday")
 
 
+def week_number(time: Column | str) -> Column:
+    """The Monday-to-Sunday week of a time, counted from the first week of 1970."""
+    return F.floor(F.unix_date(week_end(time)) / 7)
+
+
 def first_run_date(time: Column | str) -> Column:
     """The Monday of the first weekly run that starts at or after a time."""
     return F.next_day(F.to_date(as_column(time) - F.lit(RUN_START + MICROSECOND)), "Monday")

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.domain import LISTED_PRODUCTS, MERGE_KEY
+from campaignmart.domain import LISTED_PRODUCTS, MERGE_KEY, WAVE_KEY
 from campaignmart.errors import DataError
 from campaignmart.functions.measures import has_merge_key
 from campaignmart.functions.promotions import backfilled_group
@@ -28,8 +28,6 @@ from campaignmart.sources.warehouse import Warehouse
 
 AMBIGUOUS_KEYS = "ambiguous_merge_keys"
 
-_WAVE = ("product_name", "campaign_id", "wave_id")
-
 
 def broadband_group() -> Column:
     """The ``x_attr_5`` that an enriched response should have."""
@@ -60,10 +58,10 @@ def apply_merge(responses: DataFrame, source: DataFrame) -> DataFrame:
     values = source.where(~F.col("ambiguous")).select(*MERGE_KEY, "x_attr_5")
     merged = partial(merge_update, source=values, key=MERGE_KEY, known_unique=True)
     if not fits_broadcast(values):
-        waves = materialize(values.select(*_WAVE).distinct())
+        waves = materialize(values.select(*WAVE_KEY).distinct())
         if fits_broadcast(waves):
-            untouched = lookup(responses, waves, _WAVE, "left_anti")
-            return merged(lookup(responses, waves, _WAVE, "left_semi")).unionByName(untouched)
+            untouched = lookup(responses, waves, WAVE_KEY, "left_anti")
+            return merged(lookup(responses, waves, WAVE_KEY, "left_semi")).unionByName(untouched)
     return merged(responses)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.domain import MERGE_KEY
+from campaignmart.domain import MERGE_KEY, WAVE_KEY
 from campaignmart.functions.measures import has_merge_key
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.layout import union_all
@@ -38,5 +38,5 @@ def upsert_responses(store: Store, batch_name: str, batch: DataFrame) -> None:
         statements = batch.withColumn("versions", F.lit(0).cast("long"))
         new_versions = new.select(*MERGE_KEY, F.lit(1).alias("versions"))
         keyed = union_all([statements, new_versions]).where(has_merge_key())
-        upsert_latest(publication, CURRENT, keyed, MERGE_KEY, _RECENCY, versions=F.sum("versions"))
+        upsert_latest(publication, CURRENT, keyed, MERGE_KEY, _RECENCY, WAVE_KEY, versions=F.sum("versions"))
         publication.mark(progress, "merged")

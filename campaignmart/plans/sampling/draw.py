@@ -21,14 +21,16 @@ ROW_KEY = ("response_id", "copy_no")
 RAKING_MARGINS = ("marketing_channel", "x_attr_1", "x_attr_2")
 
 
-def stratum_members(
-    weekly_responses: DataFrame, rules: DataFrame, conditions: Mapping[int, str] | None = None
-) -> DataFrame:
-    """One stored row per stratum and response row. The responses must say which of them are ``barred``.
+def number_copies(responses: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which tells apart the identical rows of one response."""
+    return number_rows(responses, ["response_id"], ["response_id"], "copy_no")
+
+
+def stratum_members(numbered: DataFrame, rules: DataFrame, conditions: Mapping[int, str] | None = None) -> DataFrame:
+    """One stored row per stratum and response row, from responses with ``copy_no``, ``week_end`` and ``barred``.
 
     ``conditions``, SQL text by rule key, take the place of the rules' own.
     """
-    numbered = number_rows(weekly_responses, ["response_id"], ["response_id"], "copy_no")
     if conditions is None:
         return materialize(match_rules(numbered, rules))
     rule = ["rule_key", "product_name"]
@@ -50,7 +52,7 @@ def draw_members(members: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
 
 def draw_all_weeks(responses: DataFrame, rules: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The quota samples of every launch week, with no account barred, and the plan behind them."""
-    members = stratum_members(by_launch_week(responses).withColumn("barred", F.lit(False)), rules)
+    members = stratum_members(number_copies(by_launch_week(responses)).withColumn("barred", F.lit(False)), rules)
     plan = materialize(plan_members(members))
     return quota_sample(members, plan, STRATUM, ROW_KEY, seed), plan
 

@@ -76,8 +76,8 @@ def quota_sample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     """The rows that a run would draw in each week, were it to start from the warehouse's exclusions."""
     responses, rules, exclusions = Warehouse(spark, data_dir).tables("responses", "sampling_rules", "exclusions")
     needed = ["response_id", ACCOUNT, "week_end", "product_name", *RULE_CONDITIONS]
-    candidates = joins.flag_seen(strata.by_launch_week(responses).select(*needed), exclusions, [ACCOUNT], "barred")
-    members = draw.stratum_members(candidates, rules)
+    numbered = draw.number_copies(strata.by_launch_week(responses).select(*needed))
+    members = draw.stratum_members(joins.flag_seen(numbered, exclusions, [ACCOUNT], "barred"), rules)
     marked = draw.draw_members(members, materialize(draw.plan_members(members)), seed)
     return marked.where("drawn").select(*STRATUM, "response_id", ACCOUNT)
 

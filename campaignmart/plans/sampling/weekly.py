@@ -16,7 +16,7 @@ from campaignmart.operators.joins import flag_seen, lookup
 from campaignmart.operators.layout import conform, union_all
 from campaignmart.operators.partitions import partition_values
 from campaignmart.plans.responses.table import RESPONSES, read_responses
-from campaignmart.plans.sampling.draw import draw_members, plan_members, stratum_members
+from campaignmart.plans.sampling.draw import draw_members, number_copies, plan_members, stratum_members
 from campaignmart.plans.sampling.strata import STRATUM, with_legacy_quota
 from campaignmart.plans.weeks import Week, advance_cursors, due_week, products_by_cursor, stored_cursor, week_slice
 from campaignmart.sources import schemas
@@ -130,7 +130,8 @@ def _candidates(
     starting = [product for product in products if product not in returning]
 
     def barred(group: Sequence[str], exclusions: DataFrame, key: Sequence[str]) -> DataFrame:
-        return flag_seen(week_slice(read_responses(store, group), group, week), exclusions, key, "barred")
+        numbered = number_copies(week_slice(read_responses(store, group), group, week))
+        return flag_seen(numbered, exclusions, key, "barred")
 
     parts = []
     if starting:

@@ -19,6 +19,10 @@ class Files:
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
 
+    def qualified(self, path: str) -> str:
+        """The path as a full address, which means the same from any working folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder exists."""
         return self._system.exists(self._path(path))
@@ -44,14 +48,16 @@ class Files:
         draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid4().hex}")
         with closing(self._system.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        self.rename(draft, path)
+        try:
+            self.rename(draft, path)
+        except OSError:
+            self._system.delete(self._path(draft), False)
+            raise
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not rename {source} to {target}")
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target) if self.exists(target) else OSError(f"Could not rename {source} to {target}")
 
     def new_folder(self, parent: str, prefix: str) -> str:
         """An unused folder name under ``parent``, for Spark to write to."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.functions.dates import week_end
+from campaignmart.functions.dates import week_number
 from campaignmart.operators.ordering import latest_per_key
 from campaignmart.operators.partitions import in_values, partition_values
 from campaignmart.operators.skew import input_bytes
@@ -15,8 +15,9 @@ from campaignmart.sources.store import Publication
 BUCKET = "key_bucket"
 LEDGER_WEEK = "ledger_week"
 
-# An upserted table gets as many buckets as keep each below this size.
+# An upserted table gets as many buckets as keep their average below this size, up to a limit on folders.
 BUCKET_BYTES = 1 << 30
+MAX_BUCKETS = 20_000
 
 
 def first_arrivals(
@@ -29,7 +30,7 @@ def first_arrivals(
     the weeks it touches. ``remember`` names further columns to keep in the ledger.
     """
     rows = batch.distinct()
-    week = week_end(time).alias(LEDGER_WEEK)
+    week = week_number(time).alias(LEDGER_WEEK)
     if publication.store.has(ledger):
         touched = in_values(LEDGER_WEEK, partition_values(batch, week))
         rows = rows.join(publication.store.read(ledger).where(touched).select(key), key, "left_anti")
@@ -39,27 +40,30 @@ def first_arrivals(
 
 
 def upsert_latest(
-    publication: Publication, table: str, rows: DataFrame, key: Sequence[str], recency: Sequence[str], **totals: Column
+    publication: Publication,
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    recency: Sequence[str],
+    bucket_by: Sequence[str] = (),
+    **totals: Column,
 ) -> None:
     """Insert or update one row per key, keeping whichever is greatest in ``recency`` and adding up ``totals``.
 
-    The table is split into hash buckets of the key, and only those that the rows fall into are rewritten. When
-    the table outgrows its buckets, it is rewritten once into at least twice as many.
+    The table is split into hash buckets, and only those that the rows fall into are rewritten. ``bucket_by`` names
+    the part of the key to hash, best one of which a batch has few values. When the table outgrows its buckets, it
+    is rewritten once into twice as many as it needs.
     """
     store, layout = publication.store, f"{table}/buckets"
-    buckets = store.mark(layout) or 1
     stored = store.read_or_empty(table, rows.withColumn(BUCKET, F.lit(0)).schema)
+    present = store.mark(layout) or 1
     needed = math.ceil(input_bytes(stored) / BUCKET_BYTES)
-    if needed > buckets:
-        touched, buckets = list(range(buckets)), 2 * needed
-    else:
-        touched = partition_values(rows, _bucket(key, buckets)) if buckets > 1 else [0]
+    buckets = min(2 * needed, MAX_BUCKETS) if needed > present else present
+    bucket = F.pmod(F.xxhash64(*(bucket_by or key)), F.lit(buckets)).cast("int")
+
+    touched = partition_values(rows, bucket) if buckets == present > 1 else range(present)
     candidates = stored.where(in_values(BUCKET, touched)).drop(BUCKET).unionByName(rows)
-    merged = latest_per_key(candidates, key, recency, **totals).withColumn(BUCKET, _bucket(key, buckets))
+    merged = latest_per_key(candidates, key, recency, **totals).withColumn(BUCKET, bucket)
     clustered = merged.hint("rebalance", BUCKET) if buckets > 1 else merged
     publication.replace_partitions(table, clustered, [BUCKET], touched)
     publication.mark(layout, buckets)
-
-
-def _bucket(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")

@@ -12,10 +12,12 @@ A job that stops before its manifest is written has changed nothing.
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
+from threading import RLock
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -38,11 +40,16 @@ EMPTY_PARTITION = "__EMPTY_STRING__"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema and its folders, each with its value of the first partition column, if any."""
+    """A table's schema and where its rows lie.
+
+    ``folders`` are relative to the table's own, each with its value of the first partition column, if any.
+    ``links`` are the full addresses of data outside the store.
+    """
 
     schema: dict
     partition_by: list[str]
-    folders: dict[str, str | None]
+    folders: dict[str, str | None] = field(default_factory=dict)
+    links: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -60,6 +67,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = Files(spark, self.root)
+        self._lock = RLock()
         self._version = 0
         self._manifest = Manifest()
 
@@ -108,16 +116,19 @@ class Store:
         The store deletes nothing that an earlier run wrote. Ask while no job is writing to the table.
         """
         current = self._table(name).folders
-        retired, pending = [], [f"{self.root}/{name}"]
+        retired, pending = [], [""]
         while pending:
             parent = pending.pop()
-            for folder in (f"{parent}/{child}" for child in self.files.names(parent)):
+            for folder in (parent + child for child in self.files.names(self._path(name, parent))):
                 if any(leaf.startswith(f"{folder}/") for leaf in current):
-                    pending.append(folder)
+                    pending.append(f"{folder}/")
                 elif folder not in current:
-                    retired.append(folder)
+                    retired.append(self._path(name, folder))
         return sorted(retired)
 
+    def _path(self, name: str, folder: str = "") -> str:
+        return f"{self.root}/{name}/{folder}"
+
     def _table(self, name: str) -> Table:
         if not self.has(name):
             raise MissingTableError(f"No table {name!r} in {self.root}")
@@ -125,34 +136,39 @@ class Store:
 
     def _scan(self, name: str, table: Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        if not table.folders:
+        paths = [*table.links, *(self._path(name, folder) for folder in table.folders)]
+        if not paths:
             return small_table(self.spark, [], schema)
         if not table.partition_by:
-            return self.spark.read.schema(schema).parquet(*table.folders).select(*schema.names)
+            return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
         reader = self.spark.read.schema(StructType([*schema]).add(WRITE_ID, StringType()))
-        rows = reader.option("basePath", f"{self.root}/{name}").parquet(*table.folders)
+        rows = reader.option("basePath", self._path(name)).parquet(*paths)
         return _swap_text(rows.select(*schema.names), table.partition_by, EMPTY_PARTITION, "")
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010}.json"
 
     def _current(self) -> Manifest:
-        if self.files.exists(self._manifest_path(self._version + 1)):
-            newest = self.files.names(f"{self.root}/_manifests")[-1]
-            self._version = int(newest.removesuffix(".json"))
-            stored = json.loads(self.files.read_text(self._manifest_path(self._version)))
-            tables = {name: Table(**table) for name, table in stored["tables"].items()}
-            self._manifest = Manifest(tables, stored["marks"])
-        return self._manifest
+        with self._lock:
+            is_stale = not self._version or self.files.exists(self._manifest_path(self._version + 1))
+            if is_stale and (names := self.files.names(f"{self.root}/_manifests")):
+                version = int(names[-1].removesuffix(".json"))
+                stored = json.loads(self.files.read_text(self._manifest_path(version)))
+                tables = {name: Table(**table) for name, table in stored["tables"].items()}
+                self._version, self._manifest = version, Manifest(tables, stored["marks"])
+            return self._manifest
 
     def _commit(self, base: Manifest, changes: Manifest) -> None:
-        latest = self._current()
-        contested = [name for name in changes.tables if latest.tables.get(name) != base.tables.get(name)]
-        if contested:
-            raise ConcurrentWriteError(f"Another job has changed {', '.join(contested)} in {self.root}")
-        merged = Manifest(latest.tables | changes.tables, latest.marks | changes.marks)
-        self.files.create_text(self._manifest_path(self._version + 1), json.dumps(asdict(merged)))
-        self._version, self._manifest = self._version + 1, merged
+        """Write the next manifest. If a job that changed other tables takes that number first, try the one after."""
+        while True:
+            with self._lock, suppress(FileExistsError):
+                latest = self._current()
+                if contested := [name for name in changes.tables if latest.tables.get(name) != base.tables.get(name)]:
+                    raise ConcurrentWriteError(f"Another job has changed {', '.join(contested)} in {self.root}")
+                merged = Manifest(latest.tables | changes.tables, latest.marks | changes.marks)
+                self.files.create_text(self._manifest_path(self._version + 1), json.dumps(asdict(merged)))
+                self._version, self._manifest = self._version + 1, merged
+                return
 
 
 class Publication:
@@ -170,7 +186,7 @@ class Publication:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create a table, or replace its rows, schema and partitioning."""
-        self._change(name, Table(rows.schema.jsonValue(), list(partition_by), {}), rows)
+        self._change(name, Table(rows.schema.jsonValue(), list(partition_by)), rows)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows without touching the existing files."""
@@ -183,23 +199,23 @@ class Publication:
 
         A value without new rows ends up empty. New columns join the schema and are null in older rows.
         """
-        old = self.base.tables.get(name) or Table(rows.schema.jsonValue(), list(partition_by), {})
+        old = self.base.tables.get(name) or Table(rows.schema.jsonValue(), list(partition_by))
         if old.partition_by != list(partition_by):
             raise DataError(f"{name} is partitioned by {old.partition_by}, not by {list(partition_by)}")
         kept = _without_partitions(old, values)
-        schema = _widen(name, StructType.fromJson(old.schema), rows.schema) if kept else rows.schema
-        self._change(name, Table(schema.jsonValue(), old.partition_by, kept), rows)
+        schema = _widen(name, StructType.fromJson(old.schema), rows.schema) if kept or old.links else rows.schema
+        self._change(name, replace(old, schema=schema.jsonValue(), folders=kept), rows)
 
     def drop_partitions(self, name: str, values: Iterable[object]) -> None:
         """Take partitions out of a table. Their files go too if this store object wrote them."""
         old = self.base.tables[name]
         kept = _without_partitions(old, values)
-        self.dropped_folders += old.folders.keys() - kept.keys()
+        self.dropped_folders += [self.store._path(name, folder) for folder in old.folders if folder not in kept]
         self._change(name, replace(old, folders=kept))
 
     def link(self, name: str, path: str, schema: StructType) -> None:
         """Start a table as a copy of existing Parquet data. No byte moves, and the original never changes."""
-        self._change(name, Table(schema.jsonValue(), [], {path: None}))
+        self._change(name, Table(schema.jsonValue(), [], links=[Files(self.store.spark, path).qualified(path)]))
 
     def mark(self, key: str, value: str | int) -> None:
         """Record progress together with the tables, so that a restart knows what is done."""
@@ -243,9 +259,10 @@ class Publication:
     def _write(self, rows: DataFrame, folder: str, partition_by: list[str]) -> Table:
         writer = _swap_text(rows, partition_by, "", EMPTY_PARTITION).write
         writer.parquet(folder, partitionBy=partition_by, compression=COMPRESSION)
+        own = posixpath.basename(folder)
         if not partition_by:
-            return Table(rows.schema.jsonValue(), [], {folder: None})
-        partitions = {f"{folder}/{child}": unquote(child.partition("=")[2]) for child in self.store.files.names(folder)}
+            return Table(rows.schema.jsonValue(), [], {own: None})
+        partitions = {f"{own}/{child}": unquote(child.partition("=")[2]) for child in self.store.files.names(folder)}
         return Table(rows.schema.jsonValue(), partition_by, partitions)
 
 

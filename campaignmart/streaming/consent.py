@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from campaignmart.domain import ACCOUNT
-from campaignmart.functions.dates import week_end
+from campaignmart.functions.dates import week_number
 from campaignmart.operators.layout import union_all
 from campaignmart.operators.partitions import partition_values
 from campaignmart.operators.temporal import join_following
@@ -69,10 +69,10 @@ def start_call_matching(
         calls = _new_rows(publication, f"{PAIRS}_calls", batch, _CALL_COLUMNS)
         pairs = [pair(contacts, calls)]
         if store.has(PAIRS):
-            launched = partition_values(contacts, week_end("execution_launch_dt"))
-            called = partition_values(calls, week_end("call_dt"))
-            later = [week + gap * ONE_WEEK for week in launched for gap in weeks_apart]
-            earlier = [week - gap * ONE_WEEK for week in called for gap in weeks_apart]
+            launched = partition_values(contacts, week_number("execution_launch_dt"))
+            called = partition_values(calls, week_number("call_dt"))
+            later = [week + gap for week in launched for gap in weeks_apart]
+            earlier = [week - gap for week in called for gap in weeks_apart]
             pairs.append(pair(contacts, store.read(f"{PAIRS}_calls").where(F.col(LEDGER_WEEK).isin(later))))
             pairs.append(pair(store.read(f"{PAIRS}_contacts").where(F.col(LEDGER_WEEK).isin(earlier)), calls))
         publication.append(PAIRS, union_all(pairs))

@@ -1,6 +1,8 @@
 """Publishing is all or nothing, and never deletes what the run did not write."""
 
 import re
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -122,6 +124,23 @@ def test_the_later_of_two_writers_to_one_table_is_refused(spark, parted, table):
     assert column(parted.read("t"), "value") == [1, 2, 3, 9]
 
 
+def test_threads_that_share_a_store_lose_none_of_each_others_publications(spark, store):
+    def publish(number):
+        with store.publish() as publication:
+            publication.mark(f"mark {number}", number)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(publish, range(24)))
+    assert [Store(spark, store.root).mark(f"mark {number}") for number in range(24)] == list(range(24))
+
+
+def test_a_copied_store_stands_on_its_own(spark, parted, tmp_path):
+    copy = Store(spark, f"file:{shutil.copytree(parted.root, tmp_path / 'a copy')}/")
+    assert column(copy.read("t"), "value") == [1, 2, 3]
+    assert set(copy.read("t").inputFiles()).isdisjoint(parted.read("t").inputFiles())
+    assert copy.retired_folders("t") == []
+
+
 def test_dropping_deletes_only_files_of_the_same_run(spark, parted):
     later_run = Store(spark, parted.root)
     for store, value in ((parted, "a"), (later_run, "b")):

@@ -10,7 +10,6 @@ from campaignmart.functions.text import concat_fields
 from campaignmart.sources.delimited import RAW_RECORD, SOURCE_FILE, export_delimited, read_delimited
 from campaignmart.sources.files import Files
 from campaignmart.sources.schemas import FEED_FILE
-from campaignmart.sources.scratch import materialize
 from campaignmart.sources.sinks import create_table_as, quarantine_of
 from campaignmart.sources.store import Store
 
@@ -61,10 +60,10 @@ def restore_feed_files(store: Store, folder: str) -> DataFrame:
     header than the layout's is rejected: the load fails, naming it, and nothing is published.
     """
     names = [name for name in Files(store.spark, folder).names(folder) if re.fullmatch(_EXPORT_NAME, name)]
-    records = materialize(read_delimited(store.spark, [f"{folder}/{name}" for name in names], FEED_FILE))
+    records = read_delimited(store.spark, [f"{folder}/{name}" for name in names], FEED_FILE)
     load_date = F.to_date(F.regexp_extract(SOURCE_FILE, f".*/{_EXPORT_NAME}", 1), "yyyyMMdd").alias("load_date")
     unreadable = F.col(RAW_RECORD).isNotNull()
     with store.publish() as publication:
-        publication.replace(quarantine_of(RESTORED), records.where(unreadable).select(SOURCE_FILE, RAW_RECORD))
+        publication.replace(quarantine_of(RESTORED), records.where(unreadable))
         publication.replace(RESTORED, records.where(~unreadable).select(*FEED_FILE.names, load_date))
     return store.read(RESTORED)

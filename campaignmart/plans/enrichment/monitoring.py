@@ -50,7 +50,7 @@ def profile_columns(warehouse: Warehouse, store: Store, patterns: Mapping[str, s
 def staleness(responses: DataFrame, features: DataFrame, archive: DataFrame) -> DataFrame:
     """Per week and service feature, how often the current value differs from the one archived that week.
 
-    Responses are counted per account and week first, so no account is heavy in either join.
+    Responses are counted per account and week first, so no account is heavy in the join.
     """
     contacts = (
         responses.dropna(subset=[ACCOUNT, "execution_launch_dt"])
@@ -60,11 +60,10 @@ def staleness(responses: DataFrame, features: DataFrame, archive: DataFrame) ->
     services = F.struct(*SERVICE_COLUMNS)
     then = archive.select(FEATURE_ACCOUNT, F.col("snapshot_date").alias("week_end"), services.alias("archived"))
     now = features.select(FEATURE_ACCOUNT, services.alias("current"))
-    paired = contacts.join(then, [FEATURE_ACCOUNT, "week_end"]).join(now, FEATURE_ACCOUNT)
-    differing = {
-        name: F.when(F.col("archived")[name].eqNullSafe(F.col("current")[name]), 0).otherwise(F.col("compared"))
-        for name in SERVICE_COLUMNS
-    }
+    same = (F.col("archived")[name].eqNullSafe(F.col("current")[name]).alias(name) for name in SERVICE_COLUMNS)
+    agreement = then.join(now, FEATURE_ACCOUNT).select(FEATURE_ACCOUNT, "week_end", *same)
+    paired = contacts.join(agreement, [FEATURE_ACCOUNT, "week_end"])
+    differing = {name: F.when(F.col(name), 0).otherwise(F.col("compared")) for name in SERVICE_COLUMNS}
     return (
         stack(paired, ["week_end", "compared"], differing, "feature", "differing")
         .groupBy("week_end", "feature")

@@ -11,7 +11,6 @@ from campaignmart.operators.joins import flag_seen
 from campaignmart.sources.audit import AuditedRun
 from campaignmart.sources.delimited import RAW_RECORD, read_delimited
 from campaignmart.sources.schemas import RESPONSES
-from campaignmart.sources.scratch import materialize
 from campaignmart.sources.sinks import quarantine_of
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
@@ -38,8 +37,7 @@ def with_status(records: DataFrame, calendar: DataFrame) -> DataFrame:
 def ingest_response_files(warehouse: Warehouse, store: Store, paths: Sequence[str], run_time: datetime) -> None:
     """Replace ``staged_responses`` with the files' usable records, and its quarantine with the others."""
     with AuditedRun(store, "response_file_ingest", run_time).step("ingest", STAGING) as audit:
-        parsed = materialize(read_delimited(store.spark, paths, RESPONSES))
-        records = with_status(parsed, warehouse.table("calendar_days"))
+        records = with_status(read_delimited(store.spark, paths, RESPONSES), warehouse.table("calendar_days"))
         is_usable = F.col("status") == OK
         with store.publish() as publication:
             publication.replace(STAGING, records.where(is_usable).select(*RESPONSES.names))

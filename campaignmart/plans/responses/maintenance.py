@@ -11,27 +11,20 @@ from campaignmart.functions.measures import is_listed
 from campaignmart.functions.text import ascii_upper
 from campaignmart.operators.joins import exclude_seen
 from campaignmart.operators.mutations import delete_where, update_where
-from campaignmart.plans.responses.table import RESPONSES, append_responses, read_responses, replace_responses
+from campaignmart.plans.responses.table import RESPONSES, append_responses, read_responses, rewrite_responses
 from campaignmart.sources.sinks import copy_if_absent
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
 
 def update_responses(store: Store, condition: Column, assignments: Mapping[str, Column]) -> None:
-    """Set columns of the rows that meet the condition. If none does, nothing is rewritten."""
-    rows = read_responses(store)
-    updated = update_where(rows, condition, assignments)
-    if not rows.where(condition).isEmpty():
-        with store.publish() as publication:
-            replace_responses(publication, updated)
+    """Set columns of the rows that meet the condition. Only partitions with such rows are rewritten."""
+    rewrite_responses(store, condition, lambda rows: update_where(rows, condition, assignments))
 
 
 def delete_responses(store: Store, condition: Column) -> None:
-    """Remove the rows for which the condition is true. If there are none, nothing is rewritten."""
-    rows = read_responses(store)
-    if not rows.where(condition).isEmpty():
-        with store.publish() as publication:
-            replace_responses(publication, delete_where(rows, condition))
+    """Remove the rows for which the condition is true. Only partitions with such rows are rewritten."""
+    rewrite_responses(store, condition, lambda rows: delete_where(rows, condition))
 
 
 def insert_new_responses(store: Store, incoming: DataFrame) -> DataFrame:

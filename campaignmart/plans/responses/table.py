@@ -4,14 +4,15 @@ It starts by sharing the warehouse's files. Its first rewrite gives each listed
 other spellings one between them, so that from then on a product's weekly merge rewrites only that product.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.domain import LISTED_PRODUCTS
 from campaignmart.functions.measures import is_listed
 from campaignmart.operators.mutations import delete_where
+from campaignmart.operators.partitions import partition_values
 from campaignmart.sources.store import Publication, Store
 
 RESPONSES = "responses"
@@ -31,9 +32,17 @@ def read_responses(store: Store, products: Sequence[str] | None = None) -> DataF
     return rows.drop(_GROUP)
 
 
-def replace_responses(publication: Publication, rows: DataFrame) -> None:
-    """Replace the whole table."""
-    publication.replace(RESPONSES, _with_group(rows), [_GROUP])
+def rewrite_responses(store: Store, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Pass the partitions in which some row meets the condition through ``change``, and publish the result."""
+    rows = store.read(RESPONSES)
+    if _is_partitioned(store):
+        if groups := partition_values(rows.where(condition), _GROUP):
+            changed = _with_group(change(rows.where(F.col(_GROUP).isin(groups))))
+            with store.publish() as publication:
+                publication.replace_partitions(RESPONSES, changed, [_GROUP], groups)
+    elif not rows.where(condition).isEmpty():
+        with store.publish() as publication:
+            publication.replace(RESPONSES, _with_group(change(rows)), [_GROUP])
 
 
 def replace_products(publication: Publication, products: Sequence[str], rows: DataFrame) -> None:
@@ -42,7 +51,7 @@ def replace_products(publication: Publication, products: Sequence[str], rows: Da
         publication.replace_partitions(RESPONSES, _with_group(rows), [_GROUP], products)
     else:
         others = delete_where(read_responses(publication.store), F.col("product_name").isin(*products))
-        replace_responses(publication, rows.unionByName(others))
+        publication.replace(RESPONSES, _with_group(rows.unionByName(others)), [_GROUP])
 
 
 def append_responses(publication: Publication, rows: DataFrame) -> None:

@@ -29,11 +29,12 @@ def first_arrivals(
     A copy has its original's ``time``, so the ledger is partitioned by that time's week and a batch reads only
     the weeks it touches. ``remember`` names further columns to keep in the ledger.
     """
-    rows = batch.distinct()
     week = week_number(time).alias(LEDGER_WEEK)
     if publication.store.has(ledger):
-        touched = in_values(LEDGER_WEEK, partition_values(batch, week))
-        rows = rows.join(publication.store.read(ledger).where(touched).select(key), key, "left_anti")
+        seen = publication.store.read(ledger).where(in_values(LEDGER_WEEK, partition_values(batch, week)))
+        rows = batch.dropDuplicates([key]).join(seen.select(key), key, "left_anti")
+    else:
+        rows = batch.distinct()
     new = publication.materialize(rows.select(*batch.columns))
     publication.append(ledger, new.select(key, *remember, week).hint("rebalance", LEDGER_WEEK), [LEDGER_WEEK])
     return new

@@ -28,6 +28,18 @@ def test_updates_and_deletes_keep_all_columns_and_a_second_run_rewrites_nothing(
     assert_same(read_responses(store).drop("product_name"), run_sql(awkward.folder, expected))
 
 
+def test_a_corrected_row_moves_partition_while_other_files_stay(build_warehouse, store):
+    rows = [response(1), response(2), response(3, product_name=" simo"), response(4, product_name="Landline")]
+    copy_if_absent(store, build_warehouse(responses=rows), RESPONSES)
+    maintenance.delete_responses(store, F.col("response_id") == 2)
+    untouched = {file for file in store.read(RESPONSES).inputFiles() if "=SIMO/" in file}
+    corrected = maintenance.corrected_product()
+    maintenance.update_responses(store, corrected.isNotNull(), {"product_name": corrected})
+    assert untouched and untouched < set(store.read(RESPONSES).inputFiles())
+    assert column(read_responses(store, ["SIMO"]), "response_id") == [1, 3]
+    assert column(read_responses(store), "response_id") == [1, 3, 4]
+
+
 def test_new_responses_join_their_products_partition(build_warehouse, store):
     copy_if_absent(store, build_warehouse(responses=[response(1), response(2)]), RESPONSES)
     maintenance.delete_responses(store, F.col("response_id") == 2)

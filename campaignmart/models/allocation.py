@@ -18,6 +18,7 @@ from campaignmart.models.conversion import fit_conversion
 from campaignmart.models.logistic import Propensity
 from campaignmart.operators.layout import union_all
 from campaignmart.operators.ordering import latest_per_key, number_rows
+from campaignmart.operators.skew import in_fewer_tasks
 from campaignmart.plans.consent.extract import CALL_ORDER, gave_consent, latest_calls
 from campaignmart.sources.scratch import materialize
 
@@ -120,7 +121,7 @@ def _clearing_prices(chances: DataFrame, channels: Sequence[str], shares: Mappin
             F.percentile_approx(F.greatest(_gain(name, prices), F.lit(0.0)), 1 - share).alias(name)
             for name, share in shares.items()
         )
-        previous, prices = prices, prices | chances.agg(*marginal_gains).first().asDict()
+        previous, prices = prices, prices | in_fewer_tasks(chances).agg(*marginal_gains).first().asDict()
         if all(abs(prices[name] - previous[name]) < PRICE_TOLERANCE for name in shares):
             break
     return prices

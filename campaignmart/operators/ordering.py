@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from campaignmart.operators.joins import lookup
-from campaignmart.operators.skew import fingerprint, has_small_input, hot_keys, shuffle_partitions
+from campaignmart.operators.skew import fingerprint, hot_keys, in_fewer_tasks, input_bytes, shuffle_partitions
 from campaignmart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -19,8 +19,9 @@ Order = Sequence[Column | str]
 # Up to this many leading rows are found by Spark's top-k, which merges them in one task.
 MAX_TOP_K = 10_000
 
-# A provably small input is not worth cutting into more slices than this.
-SMALL_INPUT_SLICES = 8
+# A range sort makes this many slices, and one more for each SLICE_BYTES of input, up to one per shuffle partition.
+MIN_SLICES = 8
+SLICE_BYTES = 1 << 20
 
 _SLICE, _INDEX, _CARRY = "_slice", "_index", "_carry"
 
@@ -71,7 +72,7 @@ def row_range(rows: DataFrame, low: int, high: int, order: Order) -> DataFrame:
     """The rows with ``low < position <= high`` in the order of the whole table."""
     if high <= MAX_TOP_K:
         position = F.row_number().over(Window.orderBy(*order)).cast("long")
-        numbered = rows.orderBy(*order).limit(max(high, 0)).withColumn("position", position)
+        numbered = in_fewer_tasks(rows).orderBy(*order).limit(max(high, 0)).withColumn("position", position)
     else:
         numbered = number_rows(rows, [], order)
     return numbered.where(F.col("position").between(low + 1, high))
@@ -114,7 +115,7 @@ def _running(
     def in_slices(sliced: DataFrame) -> DataFrame:
         totals = sliced.groupBy(_SLICE, *groups).agg(aggregate(value).alias("_total"))
         carries = totals.withColumn(_CARRY, aggregate("_total").over(_earlier_slices(groups)))
-        local = sliced.repartitionById(shuffle_partitions(sliced), _SLICE).withColumn(name, so_far(_SLICE, *groups))
+        local = sliced.repartitionById(_slice_count(rows), _SLICE).withColumn(name, so_far(_SLICE, *groups))
         return _with_carry(local, carries, groups).withColumn(name, combine(F.col(_CARRY), F.col(name)))
 
     return _by_group_size(rows, groups, order, in_windows, in_slices)
@@ -148,12 +149,16 @@ def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     fixed, because adaptive execution goes by bytes and would merge such well-compressed slices again. Spark picks
     the range bounds anew for every action, which is why the result has to be stored before it is read twice.
     """
-    slices = min(shuffle_partitions(rows), SMALL_INPUT_SLICES) if has_small_input(rows) else shuffle_partitions(rows)
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(slices, *order, "_origin")
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = with_origin.repartitionByRange(_slice_count(rows), *order, "_origin")
     places = {_SLICE: F.spark_partition_id(), _INDEX: F.monotonically_increasing_id()}
     return materialize(ranged.sortWithinPartitions(*order).withColumns(places).drop("_origin"))
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return min(MIN_SLICES + input_bytes(rows) // SLICE_BYTES, shuffle_partitions(rows))
+
+
 def _earlier_slices(groups: Sequence[str]) -> WindowSpec:
     """A frame over one summary row per slice, so never longer than the number of shuffle partitions."""
     return Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

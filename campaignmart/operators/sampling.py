@@ -38,7 +38,7 @@ def mark_drawn(
 
     ``plan`` has one row per stratum, with its ``quota`` and its number of ``eligible_rows``. ``row_key`` must
     be unique within a stratum. Both inputs are read twice, so they should be stored or cheap to compute.
-    Rows of a provably small input are simply ranked, which draws the same ones.
+    Rows of a small input are simply ranked, which draws the same ones.
     """
     eligible = F.lit(True) if eligible is None else eligible
     own_ticket = ticket(seed, strata, row_key)

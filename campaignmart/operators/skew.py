@@ -1,5 +1,6 @@
-"""The two measurements that operators plan by: is a table small, and which keys are hot."""
+"""What operators plan by: how large a table is, and which of its keys are hot."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 # it has no effect on any result.
 SAMPLE_FRACTION = 0.01
 
+# An input of at most this size is too little work to be worth balancing.
+SMALL_INPUT_BYTES = 1 << 20
+
 # A key with fewer rows than this is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 25_000
 
@@ -23,17 +27,18 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether the rows' whole input is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(rows) <= _broadcast_limit(rows)
+    """Whether the rows' whole input is small enough to ignore its skew."""
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether both the rows' whole input and Spark's estimate of the rows themselves are within that threshold.
+    """Whether the rows' whole input, and Spark's estimate of the rows, are within the session's broadcast limit.
 
     Filters, groupings and projections get no credit, because nothing proves how much they remove.
     """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return max(estimate, input_bytes(rows)) <= _broadcast_limit(rows)
+    return max(estimate, input_bytes(rows)) <= limit
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -41,6 +46,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Pack a scan's splits, without a shuffle, into just enough tasks to keep the cluster busy.
+
+    Each task of a sketch or a top-k hands one sizeable summary to a single final task. This keeps the number of
+    those summaries from growing with the table.
+    """
+    return rows.coalesce(max(shuffle_partitions(rows), 2 * rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def fingerprint(key: Sequence[Column | str]) -> Column:
     """A key of any columns, nulls included, as one number. A collision only splits a key needlessly."""
     return F.xxhash64(*key)
@@ -49,19 +63,16 @@ def fingerprint(key: Sequence[Column | str]) -> Column:
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The keys that would overfill a shuffle task: their fingerprints, and into how many pieces to cut each.
 
-    A hot key has more than an even share of the rows, so there are fewer of them than shuffle partitions.
+    A hot key has more than an even share of the rows, so there are fewer of them than shuffle partitions. Piece
+    counts come in powers of two, so that few different ones occur.
     """
     if has_small_input(rows):
         return {}
-    tasks = shuffle_partitions(rows)
-    sampled = rows.select(*key).sample(SAMPLE_FRACTION, seed=0).select(fingerprint(key).alias("key"))
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count"), "key").take(tasks + 1))
-    even_share = counts.pop(None, 0) / tasks
-    return {
-        key_print: PIECES_PER_TASK << int(count / even_share).bit_length()
-        for key_print, count in counts.items()
-        if count > max(even_share, MIN_HOT_ROWS * SAMPLE_FRACTION)
-    }
+    counts = rows.select(*key).sample(SAMPLE_FRACTION, seed=0).groupBy(fingerprint(key).alias("key")).count()
+    even_share = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
+    large = counts.where(F.col("count") > MIN_HOT_ROWS * SAMPLE_FRACTION)
+    hot = large.select("key", (F.col("count") / even_share).alias("tasks")).where(F.col("tasks") > 1)
+    return {key_print: PIECES_PER_TASK * 2 ** math.ceil(math.log2(tasks)) for key_print, tasks in hot.collect()}
 
 
 def piece_count(hot: Mapping[int, int], key: Sequence[Column | str]) -> Column:
@@ -71,7 +82,3 @@ def piece_count(hot: Mapping[int, int], key: Sequence[Column | str]) -> Column:
         prints = [key_print for key_print, its_size in hot.items() if its_size == size]
         pieces = F.when(fingerprint(key).isin(prints), size).otherwise(pieces)
     return pieces
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,4 +1,4 @@
-"""Estimates from fixed-size summaries. Tasks exchange sketches, so no account or lag is ever shuffled."""
+"""Answers from fixed-size summaries, which tasks exchange in place of their rows."""
 
 from datetime import date
 from itertools import combinations
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from campaignmart.domain import ACCOUNT, LISTED_PRODUCTS
 from campaignmart.functions.dates import seconds_between
 from campaignmart.functions.measures import is_listed, launch_week
+from campaignmart.operators.skew import in_fewer_tasks
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.sinks import create_table_as
 from campaignmart.sources.store import Store
@@ -22,11 +23,14 @@ SKETCH_BITS = 14
 LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 QUANTILE_ACCURACY = 2_000
 
+# With this many counters for each account that could be heavy, at most one in 16 light accounts is counted exactly.
+COUNTERS_PER_HEAVY_ACCOUNT = 16
+
 
 def store_reach_sketches(store: Store, responses: DataFrame) -> DataFrame:
     """Store and return a HyperLogLog ``sketch`` of the accounts that each campaign reached in each week."""
     sketches = (
-        responses.dropna(subset=["campaign_id", ACCOUNT, "execution_launch_dt"])
+        in_fewer_tasks(responses.dropna(subset=["campaign_id", ACCOUNT, "execution_launch_dt"]))
         .groupBy("campaign_id", launch_week())
         .agg(F.hll_sketch_agg(ACCOUNT, SKETCH_BITS).alias("sketch"))
     )
@@ -56,7 +60,7 @@ def audience_overlap(responses: DataFrame) -> DataFrame:
     The 78 pairs are a constant, and one theta sketch per listed product answers them all.
     """
     audiences = (
-        responses.where(is_listed() & F.col(ACCOUNT).isNotNull())
+        in_fewer_tasks(responses.where(is_listed() & F.col(ACCOUNT).isNotNull()))
         .groupBy("product_name")
         .agg(F.theta_sketch_agg(ACCOUNT, SKETCH_BITS).alias("sketch"))
     )
@@ -81,7 +85,7 @@ def arrival_lag(responses: DataFrame) -> DataFrame:
     lag = seconds_between("execution_launch_dt", "received_dt").cast("double")
     quantiles = F.percentile_approx(lag, list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        responses.where(F.col("execution_launch_dt").isNotNull())
+        in_fewer_tasks(responses.where(F.col("execution_launch_dt").isNotNull()))
         .groupBy("marketing_channel")
         .agg(F.count("*").alias("row_count"), *(quantiles[i].alias(name) for i, name in enumerate(LAG_QUANTILES)))
     )
@@ -90,17 +94,17 @@ def arrival_lag(responses: DataFrame) -> DataFrame:
 def heavy_hitters(responses: DataFrame, one_in: int) -> DataFrame:
     """The accounts that hold at least one in ``one_in`` of the rows that have an account, with their rows.
 
-    A frequent-items summary names at most ``2 * one_in`` candidates, among which every such account is sure to
-    be. That bounds the broadcast and the window. A second pass counts the candidates exactly, and all other
-    accounts as one group.
+    The first pass counts rows per hash bucket of the account. A heavy account makes its bucket heavy, so the second
+    pass counts only the accounts of heavy buckets (Fang et al., "Computing Iceberg Queries Efficiently", VLDB 1998).
+    The fixed number of buckets bounds the window and the broadcast.
     """
-    accounts = responses.select(ACCOUNT).dropna()
-    summary = accounts.freqItems([ACCOUNT], support=1 / (2 * one_in))
-    candidates = summary.select(F.explode(summary[0]).alias("candidate"))
-    counts = (
-        accounts.join(F.broadcast(candidates), F.col(ACCOUNT) == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias(ACCOUNT))
-        .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
-    )
-    return counts.where(F.col(ACCOUNT).isNotNull() & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
+    bucket = F.pmod(F.xxhash64(ACCOUNT), F.lit(COUNTERS_PER_HEAVY_ACCOUNT * one_in)).alias("bucket")
+    accounts = responses.where(F.col(ACCOUNT).isNotNull()).select(ACCOUNT, bucket)
+    rows = F.count("*").alias("estimated_rows")
+    is_heavy = F.col("estimated_rows") * one_in >= F.col("total_rows")
+
+    total = F.sum("estimated_rows").over(Window.partitionBy())
+    heavy_buckets = accounts.groupBy("bucket").agg(rows).withColumn("total_rows", total).where(is_heavy)
+    candidates = accounts.join(F.broadcast(heavy_buckets.select("bucket", "total_rows")), "bucket")
+    heavy = candidates.groupBy(ACCOUNT, "total_rows").agg(rows).where(is_heavy)
+    return heavy.select(ACCOUNT, "estimated_rows", "total_rows")

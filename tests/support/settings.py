@@ -27,7 +27,8 @@ def spark_settings(spark, settings):
 def large_table_paths(spark):
     """Makes small tables take the paths of large ones: nothing fits a broadcast, and hot keys are split."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with spark_settings(spark, settings), patch.multiple(skew, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=1):
+    limits = {"SAMPLE_FRACTION": 1.0, "MIN_HOT_ROWS": 1, "SMALL_INPUT_BYTES": -1}
+    with spark_settings(spark, settings), patch.multiple(skew, **limits):
         yield
 
 

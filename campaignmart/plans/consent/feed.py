@@ -4,7 +4,14 @@ from datetime import datetime
 
 from campaignmart.plans.consent.delivery import export_feed
 from campaignmart.plans.consent.extract import extract_feed
-from campaignmart.plans.consent.history import HISTORY, copy_history_if_absent, prune_history, record_load
+from campaignmart.plans.consent.history import (
+    HISTORY,
+    KEEP_BASELINE,
+    Retention,
+    copy_history_if_absent,
+    prune_history,
+    record_load,
+)
 from campaignmart.sources.audit import AuditedRun
 from campaignmart.sources.sinks import create_table_as
 from campaignmart.sources.store import Store
@@ -14,7 +21,12 @@ FEED = "consent_feed"
 
 
 def run_consent_feed(
-    warehouse: Warehouse, store: Store, run_time: datetime, export_folder: str, single_file: bool = False
+    warehouse: Warehouse,
+    store: Store,
+    run_time: datetime,
+    export_folder: str,
+    single_file: bool = False,
+    retention: Retention = KEEP_BASELINE,
 ) -> None:
     """Deliver a full extract of the consenting contacts, auditing each of the four steps.
 
@@ -41,4 +53,4 @@ def run_consent_feed(
         audit.message = f"Exported to {export_feed(feed, export_folder, run_time, single_file)}"
         audit.number_of_records = feed_rows
 
-    prune_history(store, run)
+    prune_history(store, run, retention)

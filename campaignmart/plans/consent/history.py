@@ -1,5 +1,6 @@
 """The stored history of the feed: one partition per load, with retention and erasure."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -16,13 +17,21 @@ from campaignmart.sources.warehouse import Warehouse
 
 HISTORY = "feed_history"
 
-# Beyond this many loads, a run drops the one at this position. The first load is the baseline and stays.
-MAX_LOADS = 3
-DROPPED_POSITION = 2
-
 _BY_LOAD = ("load_date",)
 
 
+@dataclass(frozen=True)
+class Retention:
+    """With more than ``max_loads`` loads, a run drops the one at ``dropped_position``, counted from the oldest."""
+
+    max_loads: int
+    dropped_position: int
+
+
+# The first load is the baseline and always stays.
+KEEP_BASELINE = Retention(max_loads=3, dropped_position=2)
+
+
 def copy_history_if_absent(warehouse: Warehouse, store: Store) -> None:
     """Start the stored history as a copy of the warehouse's, partitioned by load."""
     if not store.has(HISTORY):
@@ -37,23 +46,24 @@ def record_load(store: Store, feed: DataFrame, load_date: date) -> None:
         publication.replace_partitions(HISTORY, load, _BY_LOAD, [load_date])
 
 
-def load_positions(history: DataFrame) -> DataFrame:
+def load_positions(history: DataFrame, retention: Retention = KEEP_BASELINE) -> DataFrame:
     """One row per load, numbered from the oldest, with its size and whether retention would have it dropped."""
     by_age = Window.orderBy("load_date")
     position = F.row_number().over(by_age)
     loads = F.count("*").over(by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    dropped = (F.col("position") == retention.dropped_position) & (F.col("max_position") > retention.max_loads)
     return (
         history.groupBy("load_date")
         .agg(F.count("*").alias("row_count"))
         .select("load_date", position.alias("position"), loads.cast("int").alias("max_position"), "row_count")
-        .withColumn("dropped", (F.col("position") == DROPPED_POSITION) & (F.col("max_position") > MAX_LOADS))
+        .withColumn("dropped", dropped)
     )
 
 
-def prune_history(store: Store, run: AuditedRun) -> None:
+def prune_history(store: Store, run: AuditedRun, retention: Retention = KEEP_BASELINE) -> None:
     """Apply the retention rule as an audited step of a run. At most one load goes."""
     with run.step("prune", HISTORY) as audit:
-        loads = load_positions(store.read(HISTORY)).collect()
+        loads = load_positions(store.read(HISTORY), retention).collect()
         audit.number_of_records, audit.message = 0, "No partition was dropped"
         if expired := next((load for load in loads if load.dropped), None):
             with store.publish() as publication:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "campaignmart-tests",
         {
-            "spark.master": "local[*]",
+            # Every task may fail once, as it may on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
             "spark.sql.shuffle.partitions": "8",

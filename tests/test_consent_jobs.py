@@ -162,6 +162,14 @@ def test_retention_drops_only_the_second_of_more_than_three_loads(build_warehous
     assert ("2019-01-14" if dropped else "No partition") in read_audit(store).first().message
 
 
+def test_weekly_runs_keep_as_many_loads_as_their_retention_says(build_warehouse, store, tmp_path):
+    warehouse = build_warehouse(consent_responses=[call(1)])
+    run_times = [RUN_TIME + timedelta(weeks=week) for week in range(3)]
+    for run_time in run_times:
+        run_consent_feed(warehouse, store, run_time, str(tmp_path), retention=history.Retention(2, 1))
+    assert column(store.read(history.HISTORY), "created_date") == run_times[1:]
+
+
 def test_erasure_publishes_what_it_reports_and_a_rerun_finds_nothing(awkward, store):
     report = history.erase_withdrawn(awkward, store)
     erased = store.read(history.HISTORY)

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,6 +92,21 @@ def test_numbering_a_whole_table_spreads_even_identical_rows(skewed, as_if_large
     assert largest_task_share(ordering.number_rows(skewed, [], ["value"])) < 0.3
 
 
+def test_tasks_that_fail_halfway_and_return_in_another_order_change_nothing(spark, skewed, as_if_large):
+    def unreliable(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 3:
+                yield batch.slice(0, 10)
+                raise OSError("executor lost")
+            yield batch.take(random.sample(range(len(batch)), len(batch)))
+
+    def labelled_positions(rows):
+        labels = spark.range(40).selectExpr("id AS key", "id AS label")
+        return lookup(ordering.number_rows(rows, ["key"], ["value"]), labels, ["key"])
+
+    assert_same(labelled_positions(skewed.mapInArrow(unreliable, skewed.schema)), labelled_positions(skewed))
+
+
 def test_deep_pages_agree_with_shallow_ones(skewed, monkeypatch):
     shallow = ordering.row_range(skewed, 880, 2000, ["value", "key"])
     assert "TakeOrderedAndProject" in physical_plan(ordering.row_range(skewed, 0, 10, ["value"]))

@@ -1,8 +1,9 @@
 """Groups of things that are linked through shared values, by chains of any length.
 
-The graph is contracted until no edge is left: every node merges into the neighbour that is first in a random
-order. That takes a logarithmic number of passes even for one long chain, and a finished group costs nothing
-further (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+The graph is contracted until no edge is left: every node merges into the neighbour that is first in some order, and a
+finished group costs nothing further. Keeping one order collapses a crowded hub at once but crawls along a chain, so a
+new random order is drawn whenever a pass fails to halve the edges. That takes a logarithmic number of passes for any
+shape (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,21 +36,24 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
 
 def _roots(edges: DataFrame) -> DataFrame:
     """For every ``node`` with an edge, a ``root`` that it shares with exactly the nodes of its group."""
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(_choose_parents(edges, seed=len(merges)))
+    merges, seed, remaining = [], None, edges.count()
+    while remaining or not merges:
+        merges.append(_choose_parents(edges, seed))
         edges = _simple_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
+        before, remaining = remaining, edges.count()
+        if 2 * remaining > before:
+            seed = len(merges)
     roots = merges.pop()
     while merges:
         roots = materialize(_relabel(merges.pop(), "root", roots))
     return roots
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``root`` for one pass: the first of itself and its neighbours in that pass's order."""
+def _choose_parents(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Each node's ``root`` for one pass: the first of itself and its neighbours, in the seed's order or their own."""
 
     def place(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.col(name) if seed is None else F.xxhash64(F.lit(seed), name)
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     first = both_ways.groupBy("node").agg(F.min_by("neighbour", place("neighbour")).alias("neighbour"))

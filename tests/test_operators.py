@@ -169,7 +169,7 @@ def test_trailing_count_leaves_out_the_same_instant(spark, either_size):
 
 
 def test_linked_groups_follow_a_long_chain_and_a_crowded_link(spark):
-    chain = random.Random(6).sample(range(100, 400), 300)
+    chain = [*range(100, 250), *random.Random(6).sample(range(250, 400), 150)]
     memberships = [(node, f"{place + side}") for place, node in enumerate(chain) for side in (0, 1)]
     memberships += [(node, "crowd") for node in range(1000, 1500)] + [(1, None), (2, None), (3, "own"), (3, "own")]
     groups = linked_groups(small_table(spark, memberships, "node bigint, link string"), "node", "link")

@@ -109,8 +109,8 @@ def _without_channel(rows: DataFrame) -> DataFrame:
 
 def _gain(channel: str, prices: Mapping[str, float]) -> Column:
     """What a channel offers an account beyond the best of the others at their prices, and beyond no contact."""
-    others = (F.col(name) - price for name, price in prices.items() if name != channel)
-    return F.col(channel) - F.array_max(F.array(F.lit(0.0), *others))
+    choices = ", ".join(["0D", *(f"`{name}` - {price!r}D" for name, price in prices.items() if name != channel)])
+    return F.expr(f"`{channel}` - array_max(array({choices}))")
 
 
 def _clearing_prices(chances: DataFrame, channels: Sequence[str], shares: Mapping[str, float]) -> dict[str, float]:

@@ -7,11 +7,14 @@ typical value, which is also what a missing number stands for.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from campaignmart.domain import LISTED_PRODUCTS
+from campaignmart.functions.text import as_column
 
 # A contract with at most this many months left is up for renewal.
 RENEWAL_MONTHS = 2
 
+# Spend and usage are also cut into bands of this width, on their logarithmic scales.
+BAND_WIDTH = 0.5
+
 
 def finite(name: str) -> Column:
     """A numeric column as a double, with null in place of NaN and infinity."""
@@ -19,9 +22,9 @@ def finite(name: str) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def category(*names: str) -> Column:
+def category(*values: Column | str) -> Column:
     """One categorical input from the combination of some columns, in which null is a value."""
-    return F.concat_ws("|", *(F.coalesce(F.col(name).cast("string"), F.lit("?")) for name in names))
+    return F.concat_ws("|", *(F.coalesce(as_column(value).cast("string"), F.lit("?")) for value in values))
 
 
 def loyalty_inputs() -> dict[str, Column]:
@@ -45,18 +48,16 @@ def usage_inputs() -> dict[str, Column]:
 
 
 def product_inputs() -> dict[str, Column]:
-    """The fit of a ``product_name`` to an account: each listed product has its own segment and usage effects."""
-    per_product = {
-        f"{name}_{index}": F.when(F.col("product_name") == product, value)
-        for name, value in usage_inputs().items()
-        for index, product in enumerate(LISTED_PRODUCTS)
-    }
+    """The fit of a ``product_name`` to an account: each product has its own effects of segment, spend and usage."""
+    usage = usage_inputs()
+    bands = {f"product_{name}": category("product_name", F.floor(value / BAND_WIDTH)) for name, value in usage.items()}
     return {
         "product": category("product_name"),
         "product_segment": category("product_name", "segment"),
         "product_mobile": category("product_name", "mob_gsm_service_status"),
+        **bands,
+        **usage,
         **loyalty_inputs(),
-        **per_product,
     }
 
 

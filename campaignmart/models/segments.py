@@ -38,7 +38,7 @@ def cluster_accounts(
         # All accounts are alike, and k-means needs two different points.
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points).transform(points)
+        assigned = KMeans(k=clusters, seed=seed).fit(points).transform(points)
     means = assigned.groupBy("prediction").agg(*(F.avg(name).alias(f"_mean_{name}") for name in columns))
     distance = F.sqrt(sum((F.col(name) - F.col(f"_mean_{name}")) ** 2 for name in columns))
     # There is one mean per cluster, which bounds the broadcast.

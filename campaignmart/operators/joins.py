@@ -83,9 +83,8 @@ def _reject_shared_names(left: DataFrame, right: DataFrame, on: Sequence[str]) -
 def _key_match(other: DataFrame, on: Sequence[str], null_safe: bool) -> tuple[DataFrame, list[str], Column]:
     """Rename the other side's key, and return the side, its new key and the condition that keys are equal."""
     names = {name: f"_their_{name}" for name in on}
-    match = F.lit(True)
-    for ours, theirs in names.items():
-        match &= F.col(ours).eqNullSafe(F.col(theirs)) if null_safe else F.col(ours) == F.col(theirs)
+    equals = "<=>" if null_safe else "="
+    match = F.expr(" AND ".join(f"`{ours}` {equals} `{theirs}`" for ours, theirs in names.items()))
     return other.withColumnsRenamed(names), list(names.values()), match
 
 

@@ -60,8 +60,8 @@ def quota_sample(
 
 def _last_winners(tickets: DataFrame, plan: DataFrame, strata: Sequence[str]) -> DataFrame:
     """The highest winning ticket of each stratum that draws anything."""
-    wanted = plan.select(*strata, "eligible_rows", F.least("quota", "eligible_rows").alias("_wanted"))
-    wanted = wanted.where(F.col("_wanted") > 0)
+    drawing = plan.where("quota > 0 AND eligible_rows > 0")
+    wanted = drawing.select(*strata, "eligible_rows", F.least("quota", "eligible_rows").alias("_wanted"))
     deviations = BAND_DEVIATIONS
     while True:
         winners = materialize(_search_band(tickets, wanted, strata, deviations))
@@ -72,25 +72,25 @@ def _last_winners(tickets: DataFrame, plan: DataFrame, strata: Sequence[str]) ->
 
 def _search_band(tickets: DataFrame, wanted: DataFrame, strata: Sequence[str], deviations: float) -> DataFrame:
     """Each stratum's ticket at the wanted rank, or null if that lies outside the band."""
-    rank, chance = F.col("_wanted"), F.col("_ticket._chance")
-    margin = deviations * (F.sqrt(rank) + deviations)
-    bands = wanted.select(
-        *strata,
-        rank,
-        ((rank - margin) / F.col("eligible_rows")).alias("_low"),
-        ((rank + margin) / F.col("eligible_rows")).alias("_high"),
+    margin = f"{deviations}D * (sqrt(_wanted) + {deviations}D)"
+    bands = wanted.withColumns(
+        {
+            "_low": F.expr(f"(_wanted - {margin}) / eligible_rows"),
+            "_high": F.expr(f"(_wanted + {margin}) / eligible_rows"),
+        }
     )
-    side = F.when(chance < F.col("_low"), -1).when(chance > F.col("_high"), 1).otherwise(0)
+    side = F.expr("CASE WHEN _ticket._chance < _low THEN -1 WHEN _ticket._chance > _high THEN 1 ELSE 0 END")
     # All tickets below the band collapse into one counted row before the shuffle, as do all above it.
     counted = (
         lookup(tickets, bands, strata, "inner", null_safe=True)
-        .groupBy(*strata, rank, side.alias("_side"), F.when(side == 0, F.col("_ticket")).alias("_ticket"))
+        .withColumn("_side", side)
+        .groupBy(*strata, "_wanted", "_side", F.expr("if(_side = 0, _ticket, NULL)").alias("_ticket"))
         .agg(F.count("*").alias("_rows"))
     )
     in_order = Window.partitionBy(*strata).orderBy("_side", "_ticket")
     reached = F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         counted.withColumn("_reached", reached)
-        .where(rank.between(F.col("_reached") - F.col("_rows") + 1, F.col("_reached")))
+        .where("_wanted BETWEEN _reached - _rows + 1 AND _reached")
         .select(*strata, "_ticket")
     )

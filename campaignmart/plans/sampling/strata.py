@@ -32,13 +32,11 @@ def by_launch_week(responses: DataFrame) -> DataFrame:
 
 def match_rules(responses: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Each row once for every rule that it matches, with the rule's ``rule_key`` and ``rate``."""
-    meets_all = F.lit(True)
-    for name in RULE_CONDITIONS:
-        meets_all &= F.col(f"_rule_{name}").isNull() | (F.col(f"_rule_{name}") == F.col(name))
-    demands = (F.col(name).alias(f"_rule_{name}") for name in RULE_CONDITIONS)
-    rules = rules.select("product_name", "rule_key", "rate", *demands)
+    meets_all = F.expr(" AND ".join(f"(_rule_{name} IS NULL OR _rule_{name} = {name})" for name in RULE_CONDITIONS))
+    demands = (f"{name} AS _rule_{name}" for name in RULE_CONDITIONS)
+    rules = rules.selectExpr("product_name", "rule_key", "rate", *demands)
     matched = lookup(responses, rules, ["product_name"], how, where=meets_all)
-    return matched.select(*responses.columns, "rule_key", "rate")
+    return matched.drop(*(f"_rule_{name}" for name in RULE_CONDITIONS))
 
 
 def match_conditions(responses: DataFrame, conditions: Mapping[int, str]) -> DataFrame:

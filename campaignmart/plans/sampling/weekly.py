@@ -10,7 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.domain import ACCOUNT, DEFAULT_SEED
+from campaignmart.domain import ACCOUNT, DEFAULT_SEED, LISTED_PRODUCTS
+from campaignmart.errors import DataError
 from campaignmart.functions.dates import local_time
 from campaignmart.operators.joins import flag_seen, lookup
 from campaignmart.operators.layout import conform, union_all
@@ -21,6 +22,7 @@ from campaignmart.plans.sampling.strata import STRATUM, with_legacy_quota
 from campaignmart.plans.weeks import Week, advance_cursors, due_week, products_by_cursor, stored_cursor, week_slice
 from campaignmart.sources import schemas
 from campaignmart.sources.audit import AuditedRun, exit_code, report_by_product
+from campaignmart.sources.scratch import materialize
 from campaignmart.sources.sinks import copy_if_absent
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
@@ -54,6 +56,7 @@ def sample_week(
     With ``log_draws`` every stratum row is recorded in ``draw_log`` as barred, drawn or neither.
     """
     with AuditedRun(store, JOB, run_time).product_step("sample", SAMPLE, products) as audit:
+        _require_known(warehouse, products)
         week = due_week(warehouse, store, products)
         copy_if_absent(store, warehouse, RESPONSES)
         candidates = _candidates(warehouse, store, products, week, share_exclusions)
@@ -62,18 +65,18 @@ def sample_week(
         plan = plan_members(members)
         if last_rate_wins:
             plan = with_legacy_quota(plan, rules).withColumn("quota", F.col("legacy_quota")).drop("legacy_quota")
+        plan = materialize(plan)
+        marked = draw_members(members, plan, seed)
+        drawn = marked.where("drawn")
+
         with store.publish() as publication:
+            publication.replace_partitions(SAMPLE, sample_layout(drawn, run_time), _BY_PRODUCT, products)
+            publication.replace_partitions(EXCLUSIONS, next_exclusions(drawn), _BY_PRODUCT, products)
             publication.replace_partitions(PLAN, plan, _BY_PRODUCT, products)
-            plan = publication.written(PLAN)
-            marked = draw_members(members, plan, seed)
             if log_draws:
                 publication.append(DRAW_LOG, _draw_log(marked, plan, week), ["cursor_date"])
-            drawn = sample_layout(marked.where("drawn"), run_time)
-            publication.replace_partitions(SAMPLE, drawn, _BY_PRODUCT, products)
-            sample = publication.written(SAMPLE)
-            publication.replace_partitions(EXCLUSIONS, next_exclusions(sample), _BY_PRODUCT, products)
+            report_by_product(audit, drawn, f"Sampled the week ending {week.last_day}")
             advance_cursors(publication, products, week)
-            report_by_product(audit, sample, f"Sampled the week ending {week.last_day}")
             for product in products:
                 publication.mark(f"{JOB}/{product}", run_time.isoformat())
 
@@ -122,6 +125,12 @@ def next_exclusions(sample: DataFrame) -> DataFrame:
     return sample.select("product_name", ACCOUNT).dropna().distinct()
 
 
+def _require_known(warehouse: Warehouse, products: Sequence[str]) -> None:
+    unlisted = set(products) - set(LISTED_PRODUCTS)
+    if unlisted and (unknown := unlisted - set(products_with_rules(warehouse))):
+        raise DataError(f"Neither listed nor named by a sampling rule: {', '.join(map(repr, sorted(unknown)))}")
+
+
 def _candidates(
     warehouse: Warehouse, store: Store, products: Sequence[str], week: Week, share_exclusions: bool
 ) -> DataFrame:

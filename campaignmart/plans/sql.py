@@ -1,4 +1,4 @@
-"""The warehouse's terms as DuckDB common table expressions, on which the SQL statements of the results build.
+"""The warehouse's terms as DuckDB common table expressions, on which every result's SQL builds, and the cycle's SQL.
 
 The SQL is an independent statement of each result, so it spells out its own constants.
 """

@@ -50,8 +50,9 @@ def runs(request, spark):
 
 
 @each_query
-def test_query_matches_its_sql_and_needs_no_cross_join_or_python(runs, query):
+def test_query_matches_its_sql_and_needs_no_cross_join_or_python(runs, empty_dir, query):
     folder, outcomes = runs
     plan, result = outcomes[query].result()
     assert_same(result, run_sql(folder, STATEMENTS[query]))
+    assert result.num_rows or folder == empty_dir
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if node in plan]

@@ -88,6 +88,12 @@ def test_a_sampled_account_sits_out_exactly_one_run(regulars, store):
     assert stored_cursor(store, "TV") is None
 
 
+def test_a_mistyped_product_fails_without_getting_a_cursor(regulars, store):
+    assert weekly.run_weekly_sample(regulars, store, "Simo") == 1
+    assert stored_cursor(store, "Simo") is None
+    assert "Neither listed nor" in read_audit(store).first().message
+
+
 def test_products_share_exclusions_only_on_request(regulars, store):
     weekly.sample_week(regulars, store, ["SIMO", "TV"], RUN_TIME)
     weekly.sample_week(regulars, store, ["SIMO"], RUN_TIME)

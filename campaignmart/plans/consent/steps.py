@@ -19,7 +19,7 @@ def consenting_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those calls in the feed's 33 columns, without storing or exporting them."""
+    """The consenting calls in the feed's 33 columns, without storing or exporting them."""
     return extract_feed(Warehouse(spark, data_dir).table("consent_responses"), DEFAULT_RUN_TIME)
 
 

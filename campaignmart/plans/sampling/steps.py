@@ -41,7 +41,7 @@ def percent_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completed_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That plan, completed by setting each even rule's quota from its partner's row."""
+    """The stratum plan, completed by setting each even rule's quota from its odd partner's row."""
     from_partner = {"quota": quotas.ratio_quota(strata.of_partner("quota"), "rate")}
     return update_where(percent_quotas(spark, data_dir), ~quotas.is_percent_rule("rule_key"), from_partner)
 

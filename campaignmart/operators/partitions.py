@@ -1,4 +1,4 @@
-"""The partition values that rows fall into, as literals by which later scans skip all other partitions."""
+"""Which partitions of a table some rows fall into, and how to arrange rows for writing to them."""
 
 from collections.abc import Sequence
 
@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.errors import DataError
+from campaignmart.operators.skew import hot_keys, piece_count, shuffle_partitions
 
 # Some 270 years of days. A column with more values than this is no partition column.
 MAX_PARTITIONS = 100_000
 
 
 def partition_values(rows: DataFrame, partition: Column | str) -> list:
-    """The different values of a column such as a week, a load date, a product or a bucket."""
+    """The different values of a column such as a week, a load date, a product or a bucket, for pruning scans."""
     values = rows.select(partition).distinct()
     found = values.take(MAX_PARTITIONS + 1)
     if len(found) > MAX_PARTITIONS:
@@ -20,6 +21,15 @@ def partition_values(rows: DataFrame, partition: Column | str) -> list:
     return [value for (value,) in found]
 
 
+def clustered_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each small partition in one task, so that it becomes one file, and share out the large ones by rows."""
+    hot = hot_keys(rows, partition_by)
+    if not hot:
+        return rows.hint("rebalance", *partition_by)
+    in_pieces = rows.withColumn("_piece", F.spark_partition_id() % piece_count(hot, partition_by))
+    return in_pieces.repartition(shuffle_partitions(rows), *partition_by, "_piece").drop("_piece")
+
+
 def in_values(column: str, values: Sequence) -> Column:
     """Like ``isin``, but a null among the values picks the null partition."""
     among = F.col(column).isin([value for value in values if value is not None])

@@ -13,6 +13,7 @@ from campaignmart.functions.promotions import is_live
 from campaignmart.functions.text import is_missing
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.layout import union_all
+from campaignmart.operators.partitions import clustered_for_writing
 from campaignmart.plans.enrichment.features import select_features, with_features
 from campaignmart.plans.enrichment.registry import attach_own_snapshots
 from campaignmart.plans.weeks import Week, week_slice
@@ -51,7 +52,7 @@ def backfill_enrichment(warehouse: Warehouse, store: Store, weeks: Sequence[date
     ]
     with store.publish() as publication:
         for table, rows, partition_by in outputs:
-            clustered = rows.hint("rebalance", *partition_by)
+            clustered = clustered_for_writing(rows, partition_by)
             if weeks is None:
                 publication.replace(table, clustered, partition_by)
             else:

@@ -16,6 +16,7 @@ from campaignmart.operators.components import linked_groups
 from campaignmart.operators.joins import join_many, lookup
 from campaignmart.operators.layout import conform, name_is_like
 from campaignmart.operators.mutations import delete_where, merge_update, update_where
+from campaignmart.operators.partitions import clustered_for_writing
 from campaignmart.operators.skew import fits_broadcast, hot_keys
 from campaignmart.operators.temporal import asof_join, join_following, trailing_count
 from campaignmart.sources.literals import small_table
@@ -63,6 +64,14 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, as_if_large):
     assert largest_task_share(lookup(skewed, other, ["key"])) < 0.33
 
 
+def test_writing_shares_out_a_hot_partition_and_keeps_small_ones_together(skewed, as_if_large):
+    clustered = clustered_for_writing(skewed, ["key"])
+    placed = clustered.withColumn("task", F.spark_partition_id())
+    tasks = dict(tuples(placed.groupBy("key").agg(F.count_distinct("task"))))
+    assert tasks.pop(0) > 3 and set(tasks.values()) == {1}
+    assert_same(clustered, skewed)
+
+
 def test_lookup_refuses_a_name_on_both_sides(skewed):
     with pytest.raises(DataError, match="VALUE"):
         lookup(skewed, skewed.toDF("key", "VALUE"), ["key"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.operators.joins import lookup
-from campaignmart.sources.scratch import materialize
+from campaignmart.sources.scratch import Scratch, materialize
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
@@ -23,7 +23,7 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     linked = members.where(F.col("link").isNotNull())
     hubs = linked.groupBy("link").agg(F.min("a").alias("b"), F.max("a").alias("last"))
     shared = hubs.where(F.col("b") != F.col("last")).drop("last")
-    roots = _roots(_simple_edges(lookup(linked, shared, ["link"], "inner")))
+    roots = connected_roots(lookup(linked, shared, ["link"], "inner"))
 
     groups = roots.groupBy("root").agg(F.min("node").alias("group_key"), F.count("*").alias("group_size"))
     nodes = members.select(F.col("a").alias("node")).distinct()
@@ -34,19 +34,22 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     )
 
 
-def _roots(edges: DataFrame) -> DataFrame:
-    """For every ``node`` with an edge, a ``root`` that it shares with exactly the nodes of its group."""
-    merges, seed, remaining = [], None, edges.count()
-    while remaining or not merges:
-        merges.append(_choose_parents(edges, seed))
-        edges = _simple_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
-        before, remaining = remaining, edges.count()
-        if 2 * remaining > before:
-            seed = len(merges)
-    roots = merges.pop()
-    while merges:
-        roots = materialize(_relabel(merges.pop(), "root", roots))
-    return roots
+def connected_roots(edges: DataFrame) -> DataFrame:
+    """For every ``node`` that an edge ``a``, ``b`` ties to another, a ``root`` shared by exactly its group."""
+    with Scratch(edges.sparkSession) as scratch:
+        edges, remaining = _simple_edges(edges, scratch)
+        merges, seed = [], None
+        while remaining or not merges:
+            merges.append(scratch.materialize(_choose_parents(edges, seed)))
+            old_edges, before = edges, remaining
+            edges, remaining = _simple_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]), scratch)
+            scratch.release(old_edges)
+            if 2 * remaining > before:
+                seed = len(merges)
+        roots = merges.pop()
+        while len(merges) > 1:
+            roots = scratch.advance(roots, _relabel(merges.pop(), "root", roots))
+        return materialize(_relabel(merges[0], "root", roots) if merges else roots)
 
 
 def _choose_parents(edges: DataFrame, seed: int | None) -> DataFrame:
@@ -62,7 +65,7 @@ def _choose_parents(edges: DataFrame, seed: int | None) -> DataFrame:
         .when(place("node") > place("neighbour"), F.col("neighbour"))
         .otherwise(F.least("node", "neighbour"))
     )
-    return materialize(first.select("node", parent.alias("root")))
+    return first.select("node", parent.alias("root"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -71,7 +74,9 @@ def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    """The edges ``a``, ``b`` without loops and repeats."""
+def _simple_edges(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The edges ``a``, ``b`` without loops and repeats, and their number."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    simple = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    stored = scratch.materialize(simple)
+    return stored, stored.count()

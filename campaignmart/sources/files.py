@@ -45,9 +45,13 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid4().hex}")
         with closing(self._system.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         try:
             self.rename(draft, path)
         except OSError:

@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from campaignmart.sources.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_PREFIX = "campaignmart-scratch-"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,16 +44,57 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, Files(rows.sparkSession, parent).new_temporary_folder(parent, _SCRATCH_PREFIX))
 
 
+class Scratch:
+    """Tables like those of :func:`materialize` that last until they are released, or until the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = shared_folder(spark)
+        self._files = Files(spark, self._parent)
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        while self._tables:
+            self._files.remove_if_own(self._tables.popitem()[0])
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once."""
+        folder = self._files.new_folder(self._parent, _SCRATCH_PREFIX)
+        self._tables[folder] = None
+        self._tables[folder] = _write_and_read(rows, folder)
+        return self._tables[folder]
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table of this block that nothing will read again. Any other DataFrame is left alone."""
+        for folder in [folder for folder, held in self._tables.items() if held is table]:
+            self._files.remove_if_own(folder)
+            del self._tables[folder]
+
+    def advance(self, old: DataFrame, rows: DataFrame) -> DataFrame:
+        """Compute a loop's next table, and then release the one before it."""
+        new = self.materialize(rows)
+        self.release(old)
+        return new
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the table lasts only for the block."""
-    parent = shared_folder(rows.sparkSession)
-    files = Files(rows.sparkSession, parent)
-    folder = files.new_folder(parent, _SCRATCH_PREFIX)
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.materialize(rows)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield _write_and_read(rows, folder)
+        yield
     finally:
-        files.remove_if_own(folder)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:

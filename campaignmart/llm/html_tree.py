@@ -83,7 +83,7 @@ def build_tree(html: str) -> Element:
             builder.end(tag.lower())
         elif tag:
             builder.start(tag := tag.lower(), attributes)
-            if tag in RAW_TEXT or tag == "plaintext":
+            if (tag in RAW_TEXT or tag == "plaintext") and builder.is_inside(tag):
                 end = _RAW_TEXT_ENDS[tag].search(html, position).start() if tag in RAW_TEXT else len(html)
                 builder.text(_decoded(html[position:end]) if tag == "textarea" else html[position:end])
                 position = end
@@ -104,6 +104,9 @@ class _Builder:
         self._open = [self.root]
         self._open_tags = Counter()
 
+    def is_inside(self, tag: str) -> bool:
+        return self._open[-1].tag == tag
+
     def text(self, text: str) -> None:
         parent = self._open[-1]
         if text and parent.is_visible and not _is_folded(parent):

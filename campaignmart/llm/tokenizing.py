@@ -1,22 +1,25 @@
 """Token ids of many texts at once, from a tokenizer file of the ``tokenizers`` library.
 
-A byte-level tokenizer never joins a visible character with white space that follows it. Texts can be cut there without
-changing their ids, and since most such pieces are common words, the library is asked about each only once.
+A byte-level tokenizer never joins a visible character with the white space behind it, nor a letter with punctuation.
+Texts can be cut there without changing their ids, and since most such pieces are common words, the library is asked
+about each only once.
 """
 
 import json
 from functools import lru_cache
-from itertools import batched, islice, pairwise
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 # A worker remembers the ids of at most this many pieces, each of at most this many bytes.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 600_000
 REMEMBERED_PIECE_BYTES = 48
 
-PIECES_PER_CALL = 512
+PIECES_PER_CALL = 256
+
+_PUNCTUATION = ",."
 
 # The last byte but one of the UTF-8 of every non-ASCII white space character.
 _SPACE_PREFIXES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -29,22 +32,17 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._can_cut = _splits_before_spaces(json.loads(definition))
+        self._can_cut = _is_plain_byte_level(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has. Null has none."""
         data, text_edges = _buffers(texts.fill_null("").cast(pa.large_binary()))
-        is_edge = np.zeros(len(data) + 1, bool)
-        if self._can_cut and len(data):
-            is_edge[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
-            after_non_ascii = np.flatnonzero(is_edge[1:] & (data >= 0x80)) + 1
-            is_edge[after_non_ascii] = ~_SPACE_PREFIXES[data[after_non_ascii - 2]]
+        is_edge = _safe_cuts(data) if self._can_cut else np.zeros(len(data) + 1, bool)
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, data))])
-        distinct = pieces.dictionary_encode()
-        ids_of_distinct = pa.array(self._ids(distinct.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        distinct = _binary(data, edges).dictionary_encode()
+        ids_of_distinct = pa.array(self._ids(_as_list(distinct.dictionary)), pa.large_binary())
         ids, id_edges = _buffers(ids_of_distinct.take(distinct.indices))
         return ids.view("<u4"), np.diff(id_edges[np.searchsorted(edges, text_edges)]) // 4
 
@@ -52,19 +50,22 @@ class TextEncoder:
         """The ids of each piece, as little-endian 32-bit integers."""
         found = list(map(self._known.get, pieces))
         for places in batched([place for place, ids in enumerate(found) if ids is None], PIECES_PER_CALL):
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            edges = 4 * np.searchsorted(encoded.word_ids, np.arange(len(places) + 1))
-            for place, (start, end) in zip(places, pairwise(edges.tolist()), strict=True):
-                found[place] = ids[start:end]
-                if len(pieces[place]) <= REMEMBERED_PIECE_BYTES:
-                    self._known[pieces[place]] = found[place]
-        if len(self._known) > REMEMBERED_PIECES:
-            # Common pieces are met early, so the latest are forgotten.
-            self._known = dict(islice(self._known.items(), REMEMBERED_PIECES * 3 // 4))
+            new = [pieces[place] for place in places]
+            for place, piece, ids in zip(places, new, self._ask_library(new), strict=True):
+                found[place] = ids
+                if len(piece) <= REMEMBERED_PIECE_BYTES:
+                    self._known[piece] = ids
+        # Common pieces are met early, so the latest are the ones to forget.
+        for piece in list(islice(reversed(self._known), max(len(self._known) - REMEMBERED_PIECES, 0))):
+            del self._known[piece]
         return found
 
+    def _ask_library(self, pieces: list[bytes]) -> list[bytes]:
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        edges = 4 * np.searchsorted(encoded.word_ids, np.arange(len(pieces) + 1))
+        return _as_list(_binary(np.array(encoded.ids, "<u4"), edges))
+
 
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
@@ -72,7 +73,7 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _splits_before_spaces(definition: dict) -> bool:
+def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -80,12 +81,37 @@ def _splits_before_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
+            token["lstrip"]
+            or token["rstrip"]
+            or token["single_word"]
+            or any(character.isspace() or character in _PUNCTUATION for character in token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For the place before each byte of UTF-8, and the one behind the last, whether it always lies between tokens."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    before, after = data[:-1], data[1:]
+    is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
+    after_non_ascii = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
+    is_cut[after_non_ascii] = ~_SPACE_PREFIXES[data[after_non_ascii - 2]]
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    for mark in _PUNCTUATION:
+        is_cut[1:-1] |= after_letter & (after == ord(mark))
+    return is_cut
+
+
+def _binary(data: np.ndarray, edges: np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+
+
+def _as_list(values: pa.LargeBinaryArray) -> list[bytes]:
+    """Several times faster than ``to_pylist``, which wraps each value in a scalar first."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and where each value starts, followed by the total."""
     _, offsets, data = values.buffers()

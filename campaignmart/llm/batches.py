@@ -21,6 +21,10 @@ from campaignmart.sources.scratch import shared_folder
 # Texts are worked on in slices of about this size. A longer text is never cut: it ends its slice.
 SLICE_BYTES = 1 << 20
 
+# Spark's default of 64 MiB per Arrow batch is copied several times outside the heap, by every task of an executor.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 # One sequence of values for each result column.
 Columns = Sequence[Sequence]
 
@@ -30,7 +34,7 @@ _supplied_contexts = WeakSet()
 
 def with_results(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, text: str = "text") -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from one slice of the texts at a time."""
-    _supply_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)
@@ -53,7 +57,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into any number of batches with the columns of ``schema``."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in compute(batches)), schema)
 
@@ -85,6 +89,13 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Give the session small Arrow batches, unless its user has chosen their size, and its executors this library."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Let the executors import this library. If it runs from an archive, that was submitted with the job."""
     if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():

@@ -93,7 +93,7 @@ def find_contamination(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, **limits) -> DataFrame:
     """Drop the rows that :func:`find_contamination` calls contaminated, and cut long spans out of the others.
 
-    A span of at least ``window`` words is replaced by a line break. All other text and all other columns stay.
+    A span of at least ``window`` words, with the separators behind it, becomes a line break. All else stays.
     """
     packed = docs.select(F.struct("*").alias("original"), "text")
     kept = find_contamination(packed, benchmark, window, **limits).where(~F.col("contaminated"))

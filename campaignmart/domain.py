@@ -24,8 +24,9 @@ SERVICE_COLUMNS = (
     "mob_promotion_key",
 )
 
-# The status of a live service, and the outcome of a call in which the contact gave consent.
+# The statuses of a live and of a ceased service, and the outcome of a call in which the contact gave consent.
 LIVE = "L"
+CEASED = "C"
 CONSENT_GIVEN = "OC080"
 
 # The two decided values of a response's conversion column.

@@ -15,3 +15,7 @@ class MissingTableError(FileNotFoundError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the same table first. Nothing was published; run the job again."""
+
+
+class ConvergenceWarning(UserWarning):
+    """An iterative fit used all its iterations without reaching its tolerance. Its result is usable but rough."""

@@ -1,6 +1,6 @@
 """Equi-joins that broadcast only what is known to be small, and salt hot keys otherwise."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,12 +19,15 @@ def lookup(
     *,
     where: Column | None = None,
     null_safe: bool = False,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join facts, in which any key may be hot, to a table with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``where`` is a further condition of the
     match, so in a left join a fact that fails it stays. Null keys match nothing unless ``null_safe``. The
     result has the facts' columns and then the other table's, and a name on both sides is an error.
+
+    A caller that already knows the facts' :func:`hot_keys`, or that there are none, saves a pass by giving ``hot``.
     """
     if how not in ("left", "inner", *_FILTERING_JOINS):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -33,7 +36,7 @@ def lookup(
     other, their_key, match = _key_match(other, on, null_safe)
     if fits_broadcast(other):
         other = F.broadcast(other)
-    elif hot := hot_keys(facts, on):
+    elif hot := hot_keys(facts, on) if hot is None else hot:
         facts, other, same_piece = _salt(facts, on, other, their_key, hot, "_piece")
         match &= same_piece
     joined = facts.join(other, match if where is None else match & where, how)
@@ -93,7 +96,7 @@ def _salt(
     key: Sequence[str],
     partner: DataFrame,
     partner_key: Sequence[str],
-    hot: dict[int, int],
+    hot: Mapping[int, int],
     salt: str,
 ) -> tuple[DataFrame, DataFrame, Column]:
     """Cut the hot keys of one side into pieces, and repeat their partner rows once for each piece.

@@ -12,25 +12,27 @@ from campaignmart.operators.skew import hot_keys, piece_count, shuffle_partition
 MAX_PARTITIONS = 100_000
 
 
-def partition_values(rows: DataFrame, partition: Column | str) -> list:
-    """The different values of a column such as a week, a load date, a product or a bucket, for pruning scans."""
-    values = rows.select(partition).distinct()
-    found = values.take(MAX_PARTITIONS + 1)
-    if len(found) > MAX_PARTITIONS:
-        raise DataError(f"{values.columns[0]} has more than {MAX_PARTITIONS} values, too many to partition by")
-    return [value for (value,) in found]
-
-
-def clustered_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each small partition in one task, so that it becomes one file, and share out the large ones by rows."""
-    hot = hot_keys(rows, partition_by)
+def pruning_values(rows: DataFrame, partition: Column | str) -> list | None:
+    """The different values of a partition column, or None if they are too many to prune a scan by."""
+    found = rows.select(partition).distinct().take(MAX_PARTITIONS + 1)
+    return [value for (value,) in found] if len(found) <= MAX_PARTITIONS else None
+
+
+def partition_values(rows: DataFrame, partition: str) -> list:
+    """The different values of a column such as a week, a load date or a product, for a job that needs each one."""
+    values = pruning_values(rows, partition)
+    if values is None:
+        raise DataError(f"{partition} has more than {MAX_PARTITIONS} values, too many to partition by")
+    return values
+
+
+def clustered_for_writing(rows: DataFrame, partition_by: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Gather each small partition in one task, so that it becomes one file, and share out the large ones by rows.
+
+    Their sizes are estimated from ``like``, if given: rows with the same partitions that are cheaper to compute.
+    """
+    hot = hot_keys(rows if like is None else like, partition_by)
     if not hot:
         return rows.hint("rebalance", *partition_by)
     in_pieces = rows.withColumn("_piece", F.spark_partition_id() % piece_count(hot, partition_by))
     return in_pieces.repartition(shuffle_partitions(rows), *partition_by, "_piece").drop("_piece")
-
-
-def in_values(column: str, values: Sequence) -> Column:
-    """Like ``isin``, but a null among the values picks the null partition."""
-    among = F.col(column).isin([value for value in values if value is not None])
-    return among | F.col(column).isNull() if None in values else among

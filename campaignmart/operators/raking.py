@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.operators.joins import lookup
-from campaignmart.sources.scratch import materialize
+from campaignmart.sources.scratch import Scratch, materialize
 
 # A group of up to this many cells is fitted by one task, which saves a shuffle per margin and sweep.
 MAX_CELLS_PER_TASK = 200_000
@@ -42,8 +42,9 @@ def _fit_by_group(cells: DataFrame, group: str, margins: Sequence[str], sweeps:
 
 def _fit_by_joins(cells: DataFrame, group: str, margins: Sequence[str], sweeps: int) -> DataFrame:
     factor = F.try_divide(F.sum("total_rows"), F.sum(F.col("eligible_rows") * F.col("weight")))
-    for margin in list(margins) * sweeps:
-        factors = cells.groupBy(group, margin).agg(F.coalesce(factor, F.lit(1.0)).alias("_factor"))
-        scaled = lookup(cells, factors, [group, margin], null_safe=True)
-        cells = materialize(scaled.withColumn("weight", F.col("weight") * F.col("_factor")).drop("_factor"))
-    return cells
+    with Scratch(cells.sparkSession) as scratch:
+        for margin in list(margins) * sweeps:
+            factors = cells.groupBy(group, margin).agg(F.coalesce(factor, F.lit(1.0)).alias("_factor"))
+            scaled = lookup(cells, factors, [group, margin], null_safe=True)
+            cells = scratch.advance(cells, scaled.withColumn("weight", F.expr("weight * _factor")).drop("_factor"))
+        return materialize(cells)

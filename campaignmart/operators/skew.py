@@ -26,11 +26,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether the rows' whole input is small enough to ignore its skew."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' whole input, and Spark's estimate of the rows, are within the session's broadcast limit.
 
@@ -66,13 +61,18 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     A hot key has more than an even share of the rows, so there are fewer of them than shuffle partitions. Piece
     counts come in powers of two, so that few different ones occur.
     """
-    if has_small_input(rows):
+    if input_bytes(rows) <= SMALL_INPUT_BYTES:
         return {}
-    counts = rows.select(*key).sample(SAMPLE_FRACTION, seed=0).groupBy(fingerprint(key).alias("key")).count()
-    even_share = counts.agg(F.sum("count") / shuffle_partitions(rows)).scalar()
-    large = counts.where(F.col("count") > MIN_HOT_ROWS * SAMPLE_FRACTION)
-    hot = large.select("key", (F.col("count") / even_share).alias("tasks")).where(F.col("tasks") > 1)
-    return {key_print: PIECES_PER_TASK * 2 ** math.ceil(math.log2(tasks)) for key_print, tasks in hot.collect()}
+    tasks = shuffle_partitions(rows)
+    sample = rows.select(fingerprint(key).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    large = sample.rollup("key").count().where(F.col("count") > MIN_HOT_ROWS * SAMPLE_FRACTION)
+    counts = dict(large.orderBy(F.desc("count")).limit(tasks + 1).collect())
+    even_share = counts.pop(None, 0) / tasks
+    return {
+        key_print: PIECES_PER_TASK * 2 ** math.ceil(math.log2(count / even_share))
+        for key_print, count in counts.items()
+        if count > even_share
+    }
 
 
 def piece_count(hot: Mapping[int, int], key: Sequence[Column | str]) -> Column:

@@ -1,7 +1,9 @@
 """Enrichment outside the weekly run: all weeks at once, late arrivals, and the snapshot archive."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,22 +39,26 @@ def backfill_enrichment(warehouse: Warehouse, store: Store, weeks: Sequence[date
     Responses with an unlisted product, no launch time or no registered snapshot are quarantined with that
     ``reason``. Nothing is merged back.
     """
-    tagged = attach_own_snapshots(*warehouse.tables("responses", "snapshot_registry"))
+    responses = warehouse.table("responses")
     if weeks is not None:
-        tagged = tagged.where(F.col("week_end").isin(*weeks))
+        # Unlike the week itself, its bounds reach the Parquet scan.
+        spans = (F.to_date("execution_launch_dt").between(week - timedelta(days=6), week) for week in weeks)
+        responses = responses.where(reduce(or_, spans, F.lit(False)) & launch_week().isin(*weeks))
+    tagged = attach_own_snapshots(responses, warehouse.table("snapshot_registry"))
     reason = (
         F.when(~holds(is_listed()), "UNLISTED_PRODUCT")
         .when(F.col("week_end").isNull(), "NO_LAUNCH")
         .when(F.col("table_name").isNull(), NO_SNAPSHOT)
     )
     features = select_features(*warehouse.tables("account_features", "feature_archive"))
+    usable, refused = tagged.where(reason.isNull()), tagged.withColumn("reason", reason).dropna(subset="reason")
+    enriched = clustered_for_writing(with_features(usable, features), _WEEK_AND_PRODUCT, like=usable)
     outputs = [
-        (ENRICHED_WEEKS, with_features(tagged.where(reason.isNull()), features), _WEEK_AND_PRODUCT),
-        (quarantine_of(ENRICHED_WEEKS), tagged.withColumn("reason", reason).dropna(subset="reason"), ["week_end"]),
+        (ENRICHED_WEEKS, enriched, _WEEK_AND_PRODUCT),
+        (quarantine_of(ENRICHED_WEEKS), refused.hint("rebalance", "week_end"), ["week_end"]),
     ]
     with store.publish() as publication:
-        for table, rows, partition_by in outputs:
-            clustered = clustered_for_writing(rows, partition_by)
+        for table, clustered, partition_by in outputs:
             if weeks is None:
                 publication.replace(table, clustered, partition_by)
             else:

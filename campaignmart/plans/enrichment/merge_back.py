@@ -5,7 +5,7 @@ different responses of the source share one, no value is the right one, so the t
 is reported.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,11 @@ from campaignmart.operators.joins import lookup
 from campaignmart.operators.mutations import merge_update
 from campaignmart.operators.skew import fits_broadcast
 from campaignmart.plans.enrichment.features import with_features
-from campaignmart.plans.responses.table import RESPONSES, read_responses, replace_products
+from campaignmart.plans.responses.table import RESPONSES, read_responses, rewrite_files
 from campaignmart.plans.weeks import due_week, week_slice
 from campaignmart.sources.scratch import materialize
 from campaignmart.sources.sinks import copy_if_absent
-from campaignmart.sources.store import Publication, Store
+from campaignmart.sources.store import FILE, Publication, Store
 from campaignmart.sources.warehouse import Warehouse
 
 AMBIGUOUS_KEYS = "ambiguous_merge_keys"
@@ -50,19 +50,8 @@ def merge_source(enriched: DataFrame) -> DataFrame:
 
 
 def apply_merge(responses: DataFrame, source: DataFrame) -> DataFrame:
-    """The responses after the merge.
-
-    A week's source covers few of the table's campaign waves. So when the source is too large to broadcast but the
-    list of its waves is not, only the responses of those waves are shuffled, and all others pass straight through.
-    """
-    values = source.where(~F.col("ambiguous")).select(*MERGE_KEY, "x_attr_5")
-    merged = partial(merge_update, source=values, key=MERGE_KEY, known_unique=True)
-    if not fits_broadcast(values):
-        waves = materialize(values.select(*WAVE_KEY).distinct())
-        if fits_broadcast(waves):
-            untouched = lookup(responses, waves, WAVE_KEY, "left_anti")
-            return merged(lookup(responses, waves, WAVE_KEY, "left_semi")).unionByName(untouched)
-    return merged(responses)
+    """The responses after the merge."""
+    return _with_values(responses, _values(source))
 
 
 def merge_into_responses(
@@ -70,14 +59,22 @@ def merge_into_responses(
 ) -> DataFrame:
     """Add the products' merged responses and ambiguous keys to a publication, and return the merge source.
 
-    With ``strict``, an ambiguous key is an error instead.
+    With ``strict``, an ambiguous key is an error instead. A scan of just the key and ``x_attr_5`` finds the values
+    that change, and only the files that hold one are rewritten. A repeated merge rewrites none.
     """
     source = materialize(merge_source(enriched))
     ambiguous = source.where("ambiguous").drop("ambiguous", "x_attr_5")
     if strict and (example := ambiguous.first()):
         raise DataError(f"Several responses share the merge key {example.asDict()}")
     publication.replace_partitions(AMBIGUOUS_KEYS, ambiguous, ["product_name"], products)
-    replace_products(publication, products, apply_merge(read_responses(publication.store, products), source))
+
+    stored = publication.store.read_located(RESPONSES).where(F.col("product_name").isin(*products))
+    present = stored.select(*MERGE_KEY, F.col("x_attr_5").alias("present"), FILE)
+    values = _values(source)
+    differs = ~F.col("present").eqNullSafe(F.col("x_attr_5"))
+    outdated = lookup(_split_by_waves(present, values)[0], values, MERGE_KEY, "inner", where=differs)
+    changes = publication.materialize(outdated.drop("present"))
+    rewrite_files(publication, changes, partial(_with_values, values=changes.drop(FILE).distinct()))
     return source
 
 
@@ -98,7 +95,8 @@ def merge_outcomes(responses: DataFrame, source: DataFrame) -> DataFrame:
     """Each response's key and ``x_attr_5``, and whether it was ``MERGED``, ``AMBIGUOUS`` or ``UNMATCHED``."""
     ambiguous = F.col("ambiguous")
     outcome = F.when(ambiguous, "AMBIGUOUS").when(~ambiguous, "MERGED").otherwise("UNMATCHED")
-    matched = lookup(responses, source.select(*MERGE_KEY, "ambiguous"), MERGE_KEY)
+    keys = source.select(*MERGE_KEY, "ambiguous")
+    matched = _within_waves(responses, keys, partial(lookup, other=keys, on=MERGE_KEY))
     return matched.select("response_id", *MERGE_KEY, "x_attr_5", outcome.alias("outcome"))
 
 
@@ -106,3 +104,30 @@ def require_listed(products: Sequence[str]) -> None:
     """Refuse products that have no partition of their own."""
     if unlisted := [product for product in products if product not in LISTED_PRODUCTS]:
         raise DataError(f"Not a listed product: {', '.join(map(repr, unlisted))}")
+
+
+def _values(source: DataFrame) -> DataFrame:
+    return source.where(~F.col("ambiguous")).select(*MERGE_KEY, "x_attr_5")
+
+
+def _with_values(responses: DataFrame, values: DataFrame) -> DataFrame:
+    return _within_waves(responses, values, partial(merge_update, source=values, key=MERGE_KEY, known_unique=True))
+
+
+def _within_waves(responses: DataFrame, source: DataFrame, join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass the responses that may match the source through ``join``, and all others around it."""
+    candidates, others = _split_by_waves(responses, source)
+    return join(candidates) if others is None else join(candidates).unionByName(others, allowMissingColumns=True)
+
+
+def _split_by_waves(responses: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The responses that may match the source and, if it pays to set them apart, those that cannot.
+
+    A week's source covers few of the table's campaign waves. So when the source is too large to broadcast but the
+    list of its waves is not, only the responses of those waves need to be shuffled.
+    """
+    if not fits_broadcast(source):
+        waves = materialize(source.select(*WAVE_KEY).distinct())
+        if fits_broadcast(waves):
+            return lookup(responses, waves, WAVE_KEY, "left_semi"), lookup(responses, waves, WAVE_KEY, "left_anti")
+    return responses, None

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.domain import MERGE_KEY, WAVE_KEY
+from campaignmart.domain import MERGE_KEY
 from campaignmart.functions.measures import has_merge_key
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.layout import union_all
-from campaignmart.sources.incremental import first_arrivals, upsert_latest
+from campaignmart.sources.incremental import LatestTable, first_arrivals
 from campaignmart.sources.sinks import quarantine_of
 from campaignmart.sources.store import Store
 
-CURRENT = "current_responses"
-
-_RECENCY = ("received_dt", "response_id")
+CURRENT = LatestTable("current_responses", MERGE_KEY, recency=("received_dt", "response_id"), sums=("versions",))
 
 
 def upsert_responses(store: Store, batch_name: str, batch: DataFrame) -> None:
@@ -23,20 +21,21 @@ def upsert_responses(store: Store, batch_name: str, batch: DataFrame) -> None:
     name is on record is skipped unread, and responses that any earlier batch held are ignored, so neither
     replays nor the order of batches change the table.
     """
-    progress = f"{CURRENT}/batch/{batch_name}"
+    progress = f"{CURRENT.name}/batch/{batch_name}"
     if store.mark(progress):
         return
     with store.publish() as publication:
-        identities = batch.select(*MERGE_KEY, *_RECENCY)
-        new = first_arrivals(publication, f"{CURRENT}_seen", identities, "response_id", "received_dt")
+        batch = publication.cache(batch)
+        known_by = [*MERGE_KEY, "received_dt"]
+        identities = batch.select("response_id", *known_by)
+        new = first_arrivals(publication, f"{CURRENT.name}_seen", identities, "response_id", "received_dt", known_by)
 
         new_unkeyed = new.where(~has_merge_key()).select("response_id")
         unkeyed = lookup(batch.where(~has_merge_key()), new_unkeyed, ["response_id"], "left_semi")
-        publication.append(quarantine_of(CURRENT), unkeyed)
+        publication.append(quarantine_of(CURRENT.name), unkeyed)
 
         # A copy cannot change which row is the latest, so only the narrow rows that count are freed of copies.
         statements = batch.withColumn("versions", F.lit(0).cast("long"))
         new_versions = new.select(*MERGE_KEY, F.lit(1).alias("versions"))
-        keyed = union_all([statements, new_versions]).where(has_merge_key())
-        upsert_latest(publication, CURRENT, keyed, MERGE_KEY, _RECENCY, WAVE_KEY, versions=F.sum("versions"))
+        CURRENT.upsert(publication, union_all([statements, new_versions]).where(has_merge_key()))
         publication.mark(progress, "merged")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from campaignmart.functions.measures import has_merge_key, is_listed
 from campaignmart.operators.joins import flag_seen
 from campaignmart.sources.audit import AuditedRun
-from campaignmart.sources.delimited import RAW_RECORD, read_delimited
+from campaignmart.sources.delimited import RAW_RECORD, parse_once
 from campaignmart.sources.schemas import RESPONSES
 from campaignmart.sources.sinks import quarantine_of
 from campaignmart.sources.store import Store
@@ -37,9 +37,9 @@ def with_status(records: DataFrame, calendar: DataFrame) -> DataFrame:
 def ingest_response_files(warehouse: Warehouse, store: Store, paths: Sequence[str], run_time: datetime) -> None:
     """Replace ``staged_responses`` with the files' usable records, and its quarantine with the others."""
     with AuditedRun(store, "response_file_ingest", run_time).step("ingest", STAGING) as audit:
-        records = with_status(read_delimited(store.spark, paths, RESPONSES), warehouse.table("calendar_days"))
         is_usable = F.col("status") == OK
         with store.publish() as publication:
+            records = with_status(parse_once(publication, paths, RESPONSES), warehouse.table("calendar_days"))
             publication.replace(STAGING, records.where(is_usable).select(*RESPONSES.names))
             publication.replace(quarantine_of(STAGING), records.where(~is_usable))
         staged, refused = store.read(STAGING).count(), store.read(quarantine_of(STAGING)).count()

@@ -6,24 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.domain import LISTED_PRODUCTS, MERGE_KEY
-from campaignmart.functions.dates import local_time
 from campaignmart.functions.measures import is_listed
 from campaignmart.functions.text import ascii_upper
 from campaignmart.operators.joins import exclude_seen
 from campaignmart.operators.mutations import delete_where, update_where
-from campaignmart.plans.responses.table import RESPONSES, append_responses, read_responses, rewrite_responses
+from campaignmart.plans.responses.table import RESPONSES, read_responses, rewrite_responses
+from campaignmart.sources import schemas
 from campaignmart.sources.sinks import copy_if_absent
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
 
 def update_responses(store: Store, condition: Column, assignments: Mapping[str, Column]) -> None:
-    """Set columns of the rows that meet the condition. Only partitions with such rows are rewritten."""
+    """Set columns of the rows that meet the condition. Only files with such rows are rewritten."""
     rewrite_responses(store, condition, lambda rows: update_where(rows, condition, assignments))
 
 
 def delete_responses(store: Store, condition: Column) -> None:
-    """Remove the rows for which the condition is true. Only partitions with such rows are rewritten."""
+    """Remove the rows for which the condition is true. Only files with such rows are rewritten."""
     rewrite_responses(store, condition, lambda rows: delete_where(rows, condition))
 
 
@@ -34,18 +34,29 @@ def insert_new_responses(store: Store, incoming: DataFrame) -> DataFrame:
     """
     new = exclude_seen(incoming, read_responses(store), MERGE_KEY) if store.has(RESPONSES) else incoming
     with store.publish() as publication:
-        append_responses(publication, new)
+        publication.append(RESPONSES, new)
     return publication.written(RESPONSES).select(*incoming.columns)
 
 
-def append_arrivals(warehouse: Warehouse, store: Store) -> None:
-    """Bring the stored copy up to date with the warehouse's responses that were received after its newest."""
+def load_landed_files(store: Store, landing_folder: str) -> int:
+    """Append, unchanged, every row of each Parquet file in the folder that no earlier run has loaded.
+
+    The rows and the record of their files are published together, so a restart loses and doubles nothing, whatever
+    times the rows carry. Returns the number of files loaded.
+    """
+    with store.publish() as publication:
+        return publication.import_files(RESPONSES, landing_folder, schemas.RESPONSES)
+
+
+def append_arrivals(warehouse: Warehouse, store: Store, landing_folder: str | None = None) -> None:
+    """Bring the stored copy up to date with the new files of a landing folder, or else of the warehouse's table."""
     copy_if_absent(store, warehouse, RESPONSES)
-    (newest,) = read_responses(store).agg(F.max("received_dt")).first()
-    arrivals = warehouse.table(RESPONSES).where(F.col("received_dt") > local_time(newest) if newest else F.lit(True))
-    if not arrivals.isEmpty():
-        with store.publish() as publication:
-            append_responses(publication, arrivals)
+    load_landed_files(store, landing_folder or warehouse.path(RESPONSES))
+
+
+def correct_product_names(store: Store) -> None:
+    """Give the stored responses their :func:`corrected_product`."""
+    update_responses(store, corrected_product().isNotNull(), {"product_name": corrected_product()})
 
 
 def corrected_product() -> Column:

@@ -43,9 +43,8 @@ def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct misspelled product names, and list the stored rows with whether each was changed."""
     store = Store.fresh(spark)
     sinks.copy_if_absent(store, Warehouse(spark, data_dir), RESPONSES)
-    corrected = maintenance.corrected_product()
-    misspelled = read_responses(store).where(corrected.isNotNull())
-    maintenance.update_responses(store, corrected.isNotNull(), {"product_name": corrected})
+    misspelled = read_responses(store).where(maintenance.corrected_product().isNotNull())
+    maintenance.correct_product_names(store)
     stored = read_responses(store).select("response_id", "product_name")
     return flag_seen(stored, misspelled, ["response_id"], "updated")
 
@@ -75,7 +74,7 @@ def response_upsert(
     store, responses = Store.fresh(spark), Warehouse(spark, data_dir).table(RESPONSES)
     for start, end in pairwise([None, *cut_offs, None]):
         current.upsert_responses(store, f"{start} to {end}", responses.where(_received(start, end)))
-    stored = store.read(current.CURRENT)
+    stored = current.CURRENT.read(store)
     return stored.select(*MERGE_KEY, "response_id", "received_dt", "conversion", "x_attr_5", "versions")
 
 

@@ -1,7 +1,7 @@
 """The store's copy of the response table, which the jobs correct and extend.
 
-It starts by sharing the warehouse's files. Its first rewrite gives each listed product a partition, and all
-other spellings one between them, so that from then on a product's weekly merge rewrites only that product.
+It starts by sharing the warehouse's files, and a change rewrites only the files that hold a changed row. Responses lie
+roughly in their order of arrival, so a week's changes touch few files, and a week's scan skips most.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,62 +9,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.domain import LISTED_PRODUCTS
-from campaignmart.functions.measures import is_listed
-from campaignmart.operators.mutations import delete_where
-from campaignmart.operators.partitions import partition_values
-from campaignmart.sources.store import Publication, Store
+from campaignmart.sources.store import FILE, Publication, Store
 
 RESPONSES = "responses"
 
-_GROUP = "product_group"
-_UNLISTED = "UNLISTED"
-
 
 def read_responses(store: Store, products: Sequence[str] | None = None) -> DataFrame:
-    """All stored responses, or those of some products, read from just their partitions."""
+    """All stored responses, or those of some products."""
     rows = store.read(RESPONSES)
-    if products is not None:
-        rows = rows.where(F.col("product_name").isin(*products))
-        if _is_partitioned(store):
-            groups = [product if product in LISTED_PRODUCTS else _UNLISTED for product in products]
-            rows = rows.where(F.col(_GROUP).isin(groups))
-    return rows.drop(_GROUP)
+    return rows if products is None else rows.where(F.col("product_name").isin(*products))
 
 
 def rewrite_responses(store: Store, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
-    """Pass the partitions in which some row meets the condition through ``change``, and publish the result."""
-    rows = store.read(RESPONSES)
-    if _is_partitioned(store):
-        if groups := partition_values(rows.where(condition), _GROUP):
-            changed = _with_group(change(rows.where(F.col(_GROUP).isin(groups))))
-            with store.publish() as publication:
-                publication.replace_partitions(RESPONSES, changed, [_GROUP], groups)
-    elif not rows.where(condition).isEmpty():
-        with store.publish() as publication:
-            publication.replace(RESPONSES, _with_group(change(rows)), [_GROUP])
-
-
-def replace_products(publication: Publication, products: Sequence[str], rows: DataFrame) -> None:
-    """Put the rows in place of all responses of some listed products."""
-    if _is_partitioned(publication.store):
-        publication.replace_partitions(RESPONSES, _with_group(rows), [_GROUP], products)
-    else:
-        others = delete_where(read_responses(publication.store), F.col("product_name").isin(*products))
-        publication.replace(RESPONSES, _with_group(rows.unionByName(others)), [_GROUP])
-
-
-def append_responses(publication: Publication, rows: DataFrame) -> None:
-    """Add rows to the table, creating it if need be."""
-    if publication.store.has(RESPONSES) and _is_partitioned(publication.store):
-        publication.append(RESPONSES, _with_group(rows), [_GROUP])
-    else:
-        publication.append(RESPONSES, rows)
-
-
-def _is_partitioned(store: Store) -> bool:
-    return bool(store.partition_columns(RESPONSES))
+    """Pass the files in which some row meets the condition through ``change``, and publish the result."""
+    with store.publish() as publication:
+        rewrite_files(publication, store.read_located(RESPONSES).where(condition), change)
 
 
-def _with_group(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_GROUP, F.when(is_listed(), F.col("product_name")).otherwise(_UNLISTED))
+def rewrite_files(publication: Publication, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Pass every ``stored_file`` that ``touched`` names through ``change``. Only the files' names are collected."""
+    if files := [file for (file,) in touched.select(FILE).distinct().collect()]:
+        publication.replace_files(RESPONSES, change(publication.store.read_files(RESPONSES, files)), files)

@@ -13,8 +13,10 @@ from datetime import datetime
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from campaignmart.sources.store import Store
+from campaignmart.sources.tallies import Tally
 
 AUDIT = "audit"
 SUCCESS, FAILED = "SUCCESS", "FAILED"
@@ -45,7 +47,7 @@ class AuditedRun:
     def __init__(self, store: Store, job: str, run_time: datetime):
         self._store = store
         self._job = job
-        self._run_time = run_time
+        self.run_time = run_time
         self._step_no = 0
         self._attempt = next(n for n in count(1) if not store.files.exists(self._path(n, step_no=1)))
 
@@ -68,7 +70,7 @@ class AuditedRun:
         self._step_no += 1
         shared = {
             "job": self._job,
-            "run_time": self._run_time.isoformat(),
+            "run_time": self.run_time.isoformat(),
             "attempt": self._attempt,
             "step_no": self._step_no,
             "step": name,
@@ -88,15 +90,19 @@ class AuditedRun:
             self._store.files.create_text(self._path(self._attempt, self._step_no), "\n".join(lines))
 
     def _path(self, attempt: int, step_no: int) -> str:
-        name = f"{self._job}-{self._run_time:%Y%m%dT%H%M%S%f}-{attempt}-{step_no}.json"
+        name = f"{self._job}-{self.run_time:%Y%m%dT%H%M%S%f}-{attempt}-{step_no}.json"
         return f"{self._store.root}/{AUDIT}/{name}"
 
 
-def report_by_product(entries: Sequence[AuditEntry], rows: DataFrame, message: str) -> None:
-    """Enter each product's number of rows, and a message, into its audit entry."""
-    counts = dict(rows.groupBy("product_name").count().collect())
-    for entry in entries:
-        entry.number_of_records, entry.message = counts.get(entry.product_name, 0), message
+def tally_by_product(entries: Sequence[AuditEntry], rows: DataFrame) -> Tally:
+    """Have the rows of each entry's product counted as they are written."""
+    return Tally(rows, [F.col("product_name") == entry.product_name for entry in entries])
+
+
+def report_by_product(entries: Sequence[AuditEntry], written: Tally, message: str) -> None:
+    """Enter each product's number of written rows, and a message, into its audit entry."""
+    for entry, rows in zip(entries, written.counts(), strict=True):
+        entry.number_of_records, entry.message = rows, message
 
 
 def read_audit(store: Store) -> DataFrame:

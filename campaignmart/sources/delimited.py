@@ -1,15 +1,18 @@
 """Comma-separated UTF-8 files in which any text survives a write and a read."""
 
 import posixpath
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from campaignmart.errors import DataError
-from campaignmart.sources.files import Files
+from campaignmart.sources.files import Files, address_of
+from campaignmart.sources.store import Publication
 
 # The raw text of a record that does not fit the schema, and the file that a record came from.
 RAW_RECORD = "raw_record"
@@ -20,14 +23,9 @@ TIME_FORMAT = "dd-MMM-yyyy HH:mm:ss"
 # Quoted line breaks make a file unsplittable, so no file may grow beyond what one task should read.
 MAX_RECORDS_PER_FILE = 2_000_000
 
-# A single file is written by a single task. Beyond this size an export has to stay in parts.
-MAX_SINGLE_FILE_RECORDS = 50_000_000
-
-# Spark's defaults trim spaces, escape with backslashes and guess the line end, all of which alter text.
+# Spark's defaults trim spaces and escape with backslashes, both of which alter text.
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
-    "lineSep": "\n",
     "escape": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
@@ -49,16 +47,11 @@ def export_delimited(rows: DataFrame, target: str, quoted: bool = True, single_f
     those with a comma or line break.
 
     The export takes its name only once it is complete. An earlier export of that name is kept beside it,
-    under a hidden name.
+    under a hidden name. A single file is written in parts too, which are then joined behind one header.
     """
     options = _DIALECT | (_QUOTED if quoted else _UNQUOTED)
     rows = rows.toDF(*(name.upper() for name in rows.columns))
-    if not single_file:
-        writer = rows.write.options(**options, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-    elif rows.count() <= MAX_SINGLE_FILE_RECORDS:
-        writer = rows.repartition(1).write.options(**options, maxRecordsPerFile=0)
-    else:
-        raise DataError(f"More than {MAX_SINGLE_FILE_RECORDS} records are too many for a single file")
+    writer = rows.write.options(**options, header=not single_file, lineSep="\n", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
 
     parent, name = posixpath.split(target)
     files = Files(rows.sparkSession, parent)
@@ -67,9 +60,12 @@ def export_delimited(rows: DataFrame, target: str, quoted: bool = True, single_f
     draft = files.new_folder(parent, "_incomplete-")
     try:
         writer.csv(draft)
+        if single_file:
+            parts = [f"{draft}/{part}" for part in files.names(draft)]
+            files.join_parts(f"{draft}/joined", f"{','.join(rows.columns)}\n".encode(), parts)
         if files.exists(target):
             files.rename(target, f"{parent}/_{name}.superseded-{uuid4().hex}")
-        files.rename(f"{draft}/{files.names(draft)[0]}" if single_file else draft, target)
+        files.rename(f"{draft}/joined" if single_file else draft, target)
     finally:
         files.remove_if_own(draft)
 
@@ -79,10 +75,15 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], schema: StructType
 
     An empty field is null. ``raw_record`` is filled only for a record with the wrong number of fields or a
     value of the wrong type. Spark judges just the columns that it has to parse, so store all of them before
-    picking any. A file whose header differs from the schema fails the read with an error that names it.
+    picking any, as :func:`parse_once` does.
+
+    Each file's lines end as its header does, in LF or CRLF. In a CRLF file, a quoted line end is read as LF; in an LF
+    file, a carriage return is text. A blank line is no record. A quote that is never closed makes one unreadable
+    record of all the lines that it swallows.
     """
     reader = spark.read.schema(StructType([*schema]).add(RAW_RECORD, StringType())).options(
         **_DIALECT,
+        header=True,
         multiLine=True,
         charToEscapeQuoteEscaping='"',
         enforceSchema=False,
@@ -90,3 +91,13 @@ def read_delimited(spark: SparkSession, paths: Sequence[str], schema: StructType
         columnNameOfCorruptRecord=RAW_RECORD,
     )
     return reader.csv(list(paths)).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def parse_once(publication: Publication, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The records of :func:`read_delimited`, kept for a publication's writes. A foreign header is a DataError."""
+    try:
+        return publication.materialize(read_delimited(publication.store.spark, paths, schema))
+    except Py4JJavaError as error:
+        if refused := re.search(r"CSV header.*?CSV file: (\S+)", str(error), re.DOTALL):
+            raise DataError(f"The header of {address_of(refused[1])} differs from the layout") from error
+        raise

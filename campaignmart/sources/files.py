@@ -1,12 +1,25 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import posixpath
+import re
+from collections.abc import Sequence
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def address_of(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the spelling of :meth:`Files.qualified`."""
+    return re.sub(r"^([^/]+):///", r"\1:/", unquote(uri))
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds ``location``.
 
@@ -15,6 +28,7 @@ class Files:
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
@@ -31,6 +45,10 @@ class Files:
         """Whether the path is a single file."""
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones. A missing folder has none."""
         if not self.exists(folder):
@@ -58,6 +76,23 @@ class Files:
             self._system.delete(self._path(draft), False)
             raise
 
+    def join_parts(self, target: str, header: bytes, parts: Sequence[str]) -> None:
+        """Create one file from a header and the parts that lie beside it, which may be used up.
+
+        HDFS only hands the parts' blocks over. Elsewhere their bytes are streamed through a small buffer.
+        """
+        parts = [self._path(part) for part in parts if self.size(part)]
+        can_concat = self._system.hasPathCapability(self._path(target), "fs.capability.paths.concat")
+        with closing(self._system.create(self._path(target), False)) as joined:
+            joined.write(header)
+            for part in () if can_concat else parts:
+                with closing(self._system.open(part)) as stream:
+                    stream.transferTo(joined)
+        if can_concat and parts:
+            sources = self._gateway.new_array(self._path, len(parts))
+            sources[:] = parts
+            self._system.concat(self._path(target), sources)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):

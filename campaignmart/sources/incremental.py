@@ -1,23 +1,24 @@
 """Keeping stored tables current from batches that may repeat rows and come in any order."""
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import week_number
 from campaignmart.operators.ordering import latest_per_key
-from campaignmart.operators.partitions import in_values, partition_values
+from campaignmart.operators.partitions import pruning_values
 from campaignmart.operators.skew import input_bytes
-from campaignmart.sources.store import Publication
+from campaignmart.sources.store import Publication, Store
 
-BUCKET = "key_bucket"
 LEDGER_WEEK = "ledger_week"
 
-# An upserted table gets as many buckets as keep their average below this size, up to a limit on folders.
-BUCKET_BYTES = 1 << 30
-MAX_BUCKETS = 20_000
+LAYER, BASE, CHANGES = "layer", "base", "changes"
+
+# Changes are folded into the base once they reach this share of its size, and into each other at this many folders.
+FOLD_SHARE = 0.5
+MAX_CHANGE_FOLDERS = 64
 
 
 def first_arrivals(
@@ -31,40 +32,46 @@ def first_arrivals(
     """
     week = week_number(time).alias(LEDGER_WEEK)
     if publication.store.has(ledger):
-        seen = publication.store.read(ledger).where(in_values(LEDGER_WEEK, partition_values(batch, week)))
-        rows = batch.dropDuplicates([key]).join(seen.select(key), key, "left_anti")
+        seen = publication.store.read(ledger, partitions=pruning_values(batch, week))
+        rows = batch.dropDuplicates([key]).join(seen.select(key), key, "left_anti").select(*batch.columns)
     else:
         rows = batch.distinct()
-    new = publication.materialize(rows.select(*batch.columns))
+    fits_ledger = set(batch.columns) == {key, *remember}
+    new = rows if fits_ledger else publication.materialize(rows)
     publication.append(ledger, new.select(key, *remember, week).hint("rebalance", LEDGER_WEEK), [LEDGER_WEEK])
-    return new
-
-
-def upsert_latest(
-    publication: Publication,
-    table: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    recency: Sequence[str],
-    bucket_by: Sequence[str] = (),
-    **totals: Column,
-) -> None:
-    """Insert or update one row per key, keeping whichever is greatest in ``recency`` and adding up ``totals``.
-
-    The table is split into hash buckets, and only those that the rows fall into are rewritten. ``bucket_by`` names
-    the part of the key to hash, best one of which a batch has few values. When the table outgrows its buckets, it
-    is rewritten once into twice as many as it needs.
+    return publication.written(ledger).select(*batch.columns) if fits_ledger else new
+
+
+@dataclass(frozen=True)
+class LatestTable:
+    """A stored table of one row per ``key``: whichever is greatest in ``recency``, with its ``sums`` added up.
+
+    A batch only appends its own winners, which :meth:`read` sets against the base. The base is rewritten only when
+    the changes have reached half its size, so over time a batch costs in proportion to its own rows.
     """
-    store, layout = publication.store, f"{table}/buckets"
-    stored = store.read_or_empty(table, rows.withColumn(BUCKET, F.lit(0)).schema)
-    present = store.mark(layout) or 1
-    needed = math.ceil(input_bytes(stored) / BUCKET_BYTES)
-    buckets = min(2 * needed, MAX_BUCKETS) if needed > present else present
-    bucket = F.pmod(F.xxhash64(*(bucket_by or key)), F.lit(buckets)).cast("int")
-
-    touched = partition_values(rows, bucket) if buckets == present > 1 else range(present)
-    candidates = stored.where(in_values(BUCKET, touched)).drop(BUCKET).unionByName(rows)
-    merged = latest_per_key(candidates, key, recency, **totals).withColumn(BUCKET, bucket)
-    clustered = merged.hint("rebalance", BUCKET) if buckets > 1 else merged
-    publication.replace_partitions(table, clustered, [BUCKET], touched)
-    publication.mark(layout, buckets)
+
+    name: str
+    key: Sequence[str]
+    recency: Sequence[str]
+    sums: Sequence[str] = ()
+
+    def read(self, store: Store) -> DataFrame:
+        """The current row of every key."""
+        rows = store.read(self.name).drop(LAYER)
+        return self._winners(rows) if store.folder_count(self.name) > 1 else rows
+
+    def upsert(self, publication: Publication, rows: DataFrame) -> None:
+        """Insert the rows' new keys and update the known ones."""
+        store, folded, layer = publication.store, [], BASE
+        if store.has(self.name):
+            base_bytes, change_bytes = (input_bytes(store.read(self.name, [part])) for part in (BASE, CHANGES))
+            if change_bytes >= FOLD_SHARE * base_bytes:
+                folded = [BASE, CHANGES]
+            else:
+                folded, layer = [CHANGES] if store.folder_count(self.name) > MAX_CHANGE_FOLDERS else [], CHANGES
+        if folded:
+            rows = store.read(self.name, folded).drop(LAYER).unionByName(rows)
+        publication.replace_partitions(self.name, self._winners(rows).withColumn(LAYER, F.lit(layer)), [LAYER], folded)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.recency, **{name: F.sum(name) for name in self.sums})

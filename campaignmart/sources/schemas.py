@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -132,13 +133,14 @@ SAMPLE = _layout(
     response_id=KEY,
 )
 
-# What a sampling run decided about each row of each stratum.
+# What a sampling run decided about each row of each stratum, and the one attribute that later merges may change.
 DRAW_LOG = _layout(
     cursor_date=DAY,
     product_name=TEXT,
     rule_key=KEY,
     response_id=KEY,
     billing_account_key=KEY,
+    x_attr_5=TEXT,
     quota=LongType(),
     barred=BooleanType(),
     drawn=BooleanType(),
@@ -150,6 +152,14 @@ DECLARED = {
     "consent_responses": CONSENT_RESPONSES,
     "feed_history": FEED_HISTORY,
     "exclusions": _layout(billing_account_key=KEY),
+    "delivered_lines": _layout(line_id=KEY, file_name=TEXT, line_no=LongType(), line=TEXT),
+    "channel_capacities": _layout(
+        booking_id=KEY,
+        week_end=DAY,
+        marketing_channel=TEXT,
+        contact_limit=IntegerType(),
+        cost_per_contact=DecimalType(10, 2),
+    ),
     "promotions": _layout(
         edw_product_key=KEY,
         promotion_product_line=TEXT,

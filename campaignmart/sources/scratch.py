@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from campaignmart.sources.files import Files
+from campaignmart.sources.tallies import Tally
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,14 +18,15 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without, and gets a temporary one."""
+    """The session's checkpoint folder. Only a local session may go without, and gets one that ends with it."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="campaignmart-"))
+    parent = f"file:{tempfile.gettempdir()}"
+    context.setCheckpointDir(Files(spark, parent).new_temporary_folder(parent, "campaignmart-"))
     return context.getCheckpointDir()
 
 
@@ -44,6 +46,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, Files(rows.sparkSession, parent).new_temporary_folder(parent, _SCRATCH_PREFIX))
 
 
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count in the same pass the rows that meet a condition."""
+    tally = Tally(rows, [condition])
+    return materialize(tally.rows), tally.counts()[0]
+
+
 class Scratch:
     """Tables like those of :func:`materialize` that last until they are released, or until the block ends."""
 

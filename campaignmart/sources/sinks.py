@@ -18,10 +18,10 @@ def quarantine_of(table: str) -> str:
 
 
 def copy_if_absent(store: Store, warehouse: Warehouse, table: str) -> None:
-    """Give the store its own copy of a warehouse table. The two share their files until the copy changes."""
+    """Give the store its own copy of a warehouse table as it stands now. It shares each file until that changes."""
     if not store.has(table):
         with store.publish() as publication:
-            publication.link(table, warehouse.path(table), warehouse.table(table).schema)
+            publication.import_files(table, warehouse.path(table), warehouse.table(table).schema, link=True)
 
 
 def create_table_as(store: Store, table: str, rows: DataFrame, replace: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from threading import RLock
 from urllib.parse import unquote
 
@@ -26,13 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from campaignmart.errors import ConcurrentWriteError, DataError, MissingTableError
-from campaignmart.sources.files import Files
+from campaignmart.sources.files import Files, address_of, literal_path
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.scratch import materialized, new_output_folder
 
 COMPRESSION = "zstd"
 WRITE_ID = "write_id"
 
+# Where a row lies: the URI of its file, and its number in that file. Published files never change.
+FILE, ROW_IN_FILE = "stored_file", "row_in_file"
+
 # Folder names of the null partition and of the empty string's, which Spark would otherwise read as null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 EMPTY_PARTITION = "__EMPTY_STRING__"
@@ -42,14 +46,17 @@ EMPTY_PARTITION = "__EMPTY_STRING__"
 class Table:
     """A table's schema and where its rows lie.
 
-    ``folders`` are relative to the table's own, each with its value of the first partition column, if any.
-    ``links`` are the full addresses of data outside the store.
+    ``folders`` are relative to the table's own, each with its value of the first partition column, if any. Once some
+    files of a folder have been replaced, the others stand here in its place.
+
+    ``imports`` names, by their folder, all outside files that the table has taken in, and tells of each whether it is
+    still read where it lies.
     """
 
     schema: dict
     partition_by: list[str]
     folders: dict[str, str | None] = field(default_factory=dict)
-    links: list[str] = field(default_factory=list)
+    imports: dict[str, dict[str, bool]] = field(default_factory=dict)
 
 
 @dataclass
@@ -80,9 +87,24 @@ class Store:
         """Whether a table has been published."""
         return name in self._current().tables
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it stands now. Later publications do not show in the returned DataFrame."""
-        return self._scan(name, self._table(name))
+    def read(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
+        """A table as it stands now. Later publications do not show in the returned DataFrame.
+
+        With ``partitions``, values of the first partition column, no other folder is read or even listed.
+        """
+        table = self._table(name)
+        if partitions is not None:
+            others = _without_partitions(table, partitions)
+            table = replace(table, folders={path: text for path, text in table.folders.items() if path not in others})
+        return self._scan(name, table)
+
+    def read_located(self, name: str) -> DataFrame:
+        """A table with each row's ``stored_file`` and ``row_in_file``."""
+        return self._scan(name, self._table(name), located=True)
+
+    def read_files(self, name: str, uris: Iterable[str]) -> DataFrame:
+        """The rows in some files of an unpartitioned table."""
+        return self._scan(name, self._split_files(name, self._table(name), uris)[0])
 
     def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
         """A table, or no rows of the given schema if it has not been published yet."""
@@ -92,6 +114,10 @@ class Store:
         """The columns by which a table is partitioned."""
         return self._table(name).partition_by
 
+    def folder_count(self, name: str) -> int:
+        """In how many folders a table's own rows lie."""
+        return len(self._table(name).folders)
+
     def mark(self, key: str) -> str | int | None:
         """The progress that was last published under a key."""
         return self._current().marks.get(key)
@@ -107,11 +133,10 @@ class Store:
             publication.discard()
             raise
         self._commit(publication.base, changes)
-        for folder in publication.dropped_folders:
-            self.files.remove_if_own(folder)
+        publication.left_on_disk = [path for path in publication.dropped_folders if not self.files.remove_if_own(path)]
 
     def retired_folders(self, name: str) -> list[str]:
-        """A table's folders that are no longer current, for the storage's clean-up to reclaim.
+        """A table's folders and files that are no longer current, for the storage's clean-up to reclaim.
 
         The store deletes nothing that an earlier run wrote. Ask while no job is writing to the table.
         """
@@ -134,16 +159,41 @@ class Store:
             raise MissingTableError(f"No table {name!r} in {self.root}")
         return self._manifest.tables[name]
 
-    def _scan(self, name: str, table: Table) -> DataFrame:
+    def _scan(self, name: str, table: Table, located: bool = False) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        paths = [*table.links, *(self._path(name, folder) for folder in table.folders)]
-        if not paths:
-            return small_table(self.spark, [], schema)
-        if not table.partition_by:
-            return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
-        reader = self.spark.read.schema(StructType([*schema]).add(WRITE_ID, StringType()))
-        rows = reader.option("basePath", self._path(name)).parquet(*paths)
-        return _swap_text(rows.select(*schema.names), table.partition_by, EMPTY_PARTITION, "")
+        place = {FILE: F.col("_metadata.file_path"), ROW_IN_FILE: F.col("_metadata.row_index")} if located else {}
+        sources = {root: [file for file, linked in files.items() if linked] for root, files in table.imports.items()}
+        sources[f"{self.root}/{name}"] = list(table.folders)
+        scans = [
+            _read_parquet(self.spark, schema, root, paths).withColumns(place).select(*schema.names, *place)
+            for root, paths in sources.items()
+            if paths
+        ]
+        if not scans:
+            nowhere = {FILE: F.lit(""), ROW_IN_FILE: F.lit(0).cast("long")} if located else {}
+            return small_table(self.spark, [], schema).withColumns(nowhere)
+        return _swap_text(reduce(DataFrame.union, scans), table.partition_by, EMPTY_PARTITION, "")
+
+    def _split_files(self, name: str, table: Table, uris: Iterable[str]) -> tuple[Table, Table]:
+        """An unpartitioned table as two: one of the given files, and one of all others."""
+        chosen, own = set(map(address_of, uris)), self.files.qualified(self._path(name))
+        opened = set(map(posixpath.dirname, chosen))
+        paths = [path for path in table.folders if f"{own}/{path}" not in opened]
+        for folder in table.folders.keys() - paths:
+            paths += [f"{folder}/{file}" for file in self.files.names(self._path(name, folder))]
+
+        def side(is_chosen: bool) -> Table:
+            folders = {path: None for path in paths if (f"{own}/{path}" in chosen) == is_chosen}
+            imports = {
+                root: {file: linked and (f"{root}/{file}" in chosen) == is_chosen for file, linked in files.items()}
+                for root, files in table.imports.items()
+            }
+            return replace(table, folders=folders, imports=imports)
+
+        found = side(True)
+        if table.partition_by or len(found.folders) + _linked_files(found) != len(chosen):
+            raise DataError(f"{name} is partitioned, or no longer holds all the files asked for")
+        return found, side(False)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010}.json"
@@ -178,6 +228,7 @@ class Publication:
         self.store = store
         self.base = base
         self.dropped_folders: list[str] = []
+        self.left_on_disk: list[str] = []
         self._new_folders: list[str] = []
         self._changes = Manifest()
         self._writers = ThreadPoolExecutor()
@@ -185,8 +236,10 @@ class Publication:
         self._scratch = ExitStack()
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create a table, or replace its rows, schema and partitioning."""
-        self._change(name, Table(rows.schema.jsonValue(), list(partition_by)), rows)
+        """Create a table, or replace its rows, schema and partitioning. Imported files stay on record."""
+        imports = self.base.tables[name].imports if name in self.base.tables else {}
+        unlinked = {root: dict.fromkeys(files, False) for root, files in imports.items()}
+        self._change(name, Table(rows.schema.jsonValue(), list(partition_by), imports=unlinked), rows)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows without touching the existing files."""
@@ -203,19 +256,39 @@ class Publication:
         if old.partition_by != list(partition_by):
             raise DataError(f"{name} is partitioned by {old.partition_by}, not by {list(partition_by)}")
         kept = _without_partitions(old, values)
-        schema = _widen(name, StructType.fromJson(old.schema), rows.schema) if kept or old.links else rows.schema
+        has_rows = kept or _linked_files(old)
+        schema = _widen(name, StructType.fromJson(old.schema), rows.schema) if has_rows else rows.schema
         self._change(name, replace(old, schema=schema.jsonValue(), folders=kept), rows)
 
+    def replace_files(self, name: str, rows: DataFrame, uris: Iterable[str]) -> None:
+        """Put the rows in place of some files of an unpartitioned table. All other files keep their paths."""
+        self._change(name, self.store._split_files(name, self.base.tables[name], uris)[1], rows)
+
     def drop_partitions(self, name: str, values: Iterable[object]) -> None:
-        """Take partitions out of a table. Their files go too if this store object wrote them."""
+        """Take partitions out of a table.
+
+        Their folders go too if this store object wrote them. The others end up in ``left_on_disk``.
+        """
         old = self.base.tables[name]
         kept = _without_partitions(old, values)
         self.dropped_folders += [self.store._path(name, folder) for folder in old.folders if folder not in kept]
         self._change(name, replace(old, folders=kept))
 
-    def link(self, name: str, path: str, schema: StructType) -> None:
-        """Start a table as a copy of existing Parquet data. No byte moves, and the original never changes."""
-        self._change(name, Table(schema.jsonValue(), [], links=[Files(self.store.spark, path).qualified(path)]))
+    def import_files(self, name: str, path: str, schema: StructType, link: bool = False) -> int:
+        """Add the rows of every Parquet file at ``path`` that the table has not taken in yet, and count those files.
+
+        A file is known by its address. With ``link`` no byte moves: it is read where it lies until it is replaced.
+        """
+        spark, outside = self.store.spark, Files(self.store.spark, path)
+        root = outside.qualified(posixpath.dirname(path) if outside.is_file(path) else path)
+        old = self.base.tables.get(name) or Table(schema.jsonValue(), [])
+        known = old.imports.get(root, {})
+        present = spark.read.schema(schema).parquet(literal_path(path)).inputFiles()
+        new = sorted({address_of(uri).removeprefix(f"{root}/") for uri in present} - known.keys())
+        if new or name not in self.base.tables:
+            rows = _read_parquet(spark, schema, root, new).select(*schema.names) if new and not link else None
+            self._change(name, replace(old, imports=old.imports | {root: known | dict.fromkeys(new, link)}), rows)
+        return len(new)
 
     def mark(self, key: str, value: str | int) -> None:
         """Record progress together with the tables, so that a restart knows what is done."""
@@ -229,6 +302,11 @@ class Publication:
         """Compute once the rows that several writes read. They are removed when the publication ends."""
         return self._scratch.enter_context(materialized(rows))
 
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Have the executors hold rows that several passes read, until the publication ends."""
+        self._scratch.callback(rows.unpersist)
+        return rows.persist()
+
     def discard(self) -> None:
         """Wait for all writes, and remove what they wrote."""
         self._wind_down()
@@ -266,6 +344,15 @@ class Publication:
         return Table(rows.schema.jsonValue(), partition_by, partitions)
 
 
+def _read_parquet(spark: SparkSession, schema: StructType, root: str, paths: Iterable[str]) -> DataFrame:
+    reader = spark.read.schema(StructType([*schema]).add(WRITE_ID, StringType())).option("basePath", root)
+    return reader.parquet(*(literal_path(f"{root}/{path}") for path in paths))
+
+
+def _linked_files(table: Table) -> int:
+    return sum(sum(files.values()) for files in table.imports.values())
+
+
 def _without_partitions(table: Table, values: Iterable[object]) -> dict[str, str | None]:
     texts = {NULL_PARTITION if value is None else str(value) or EMPTY_PARTITION for value in values}
     return {folder: text for folder, text in table.folders.items() if text not in texts}

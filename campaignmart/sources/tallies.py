@@ -1,0 +1,20 @@
+"""Counting rows while they are written, which saves a pass over them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+class Tally:
+    """Write ``rows`` exactly once, and :meth:`counts` tells how many of them met each condition."""
+
+    def __init__(self, rows: DataFrame, conditions: Sequence[Column]):
+        self._observation = Observation()
+        counts = (F.count_if(condition).alias(f"count_{place}") for place, condition in enumerate(conditions))
+        self.rows = rows.observe(self._observation, *counts)
+
+    def counts(self) -> list[int]:
+        """The counts, in the order of the conditions. This waits for the write to end."""
+        counts = self._observation.get
+        return [counts[f"count_{place}"] for place in range(len(counts))]

@@ -11,18 +11,18 @@ from pyspark.sql.types import StructType
 from campaignmart.domain import ACCOUNT
 from campaignmart.functions.dates import week_number
 from campaignmart.operators.layout import union_all
-from campaignmart.operators.partitions import partition_values
+from campaignmart.operators.partitions import pruning_values
 from campaignmart.operators.temporal import join_following
 from campaignmart.plans.consent.extract import CALL_ORDER, extract_feed, gave_consent
 from campaignmart.plans.weeks import ONE_WEEK
 from campaignmart.sources import schemas
-from campaignmart.sources.incremental import LEDGER_WEEK, first_arrivals, upsert_latest
+from campaignmart.sources.incremental import LatestTable, first_arrivals
 from campaignmart.sources.store import Publication, Store
 from campaignmart.sources.warehouse import Warehouse
 from campaignmart.streaming.runtime import UNTIL_CAUGHT_UP, Pace, publish_batches, read_arrivals
 
 FEED = "live_consent_feed"
-STATE = "live_consent_state"
+STATE = LatestTable("live_consent_state", ["contact_key"], CALL_ORDER)
 PAIRS = "live_call_consent_pairs"
 
 _FEED_LAYOUT = StructType([schemas.CONSENT_RESPONSES["call_id"], *schemas.FEED])
@@ -43,12 +43,8 @@ def start_consent_feed(warehouse: Warehouse, store: Store, pace: Pace = UNTIL_CA
 
 def start_consent_state(warehouse: Warehouse, store: Store, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep each contact's latest call in ``live_consent_state``. An older call that comes later changes nothing."""
-
-    def apply(publication: Publication, batch: DataFrame) -> None:
-        upsert_latest(publication, STATE, batch, ["contact_key"], CALL_ORDER)
-
     calls = read_arrivals(warehouse, "consent_responses", pace).where(F.col("contact_key").isNotNull())
-    return publish_batches(calls, store, STATE, apply, pace)
+    return publish_batches(calls, store, STATE.name, STATE.upsert, pace)
 
 
 def start_call_matching(
@@ -58,7 +54,8 @@ def start_call_matching(
 
     A pair is found in the batch that brings the second of the two, whichever that is.
     """
-    weeks_apart = range(math.ceil(within / ONE_WEEK) + 1)
+    weeks_apart = math.ceil(within / ONE_WEEK)
+    launched, called = week_number("execution_launch_dt"), week_number("call_dt")
 
     def pair(contacts: DataFrame, calls: DataFrame) -> DataFrame:
         joined = join_following(contacts, calls, ACCOUNT, "execution_launch_dt", "call_dt", within)
@@ -69,12 +66,10 @@ def start_call_matching(
         calls = _new_rows(publication, f"{PAIRS}_calls", batch, _CALL_COLUMNS)
         pairs = [pair(contacts, calls)]
         if store.has(PAIRS):
-            launched = partition_values(contacts, week_number("execution_launch_dt"))
-            called = partition_values(calls, week_number("call_dt"))
-            later = [week + gap for week in launched for gap in weeks_apart]
-            earlier = [week - gap for week in called for gap in weeks_apart]
-            pairs.append(pair(contacts, store.read(f"{PAIRS}_calls").where(F.col(LEDGER_WEEK).isin(later))))
-            pairs.append(pair(store.read(f"{PAIRS}_contacts").where(F.col(LEDGER_WEEK).isin(earlier)), calls))
+            later = pruning_values(contacts, F.explode(F.sequence(launched, launched + weeks_apart)))
+            earlier = pruning_values(calls, F.explode(F.sequence(called - weeks_apart, called)))
+            pairs.append(pair(contacts, store.read(f"{PAIRS}_calls", partitions=later)))
+            pairs.append(pair(store.read(f"{PAIRS}_contacts", partitions=earlier), calls))
         publication.append(PAIRS, union_all(pairs))
 
     marketing_calls = read_arrivals(warehouse, "responses", pace).where(F.col("marketing_channel") == "CALL")

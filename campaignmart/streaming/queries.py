@@ -56,7 +56,9 @@ def stream_consent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_consent_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the consent calls into the table of latest outcomes, and return one row per contact."""
-    return _caught_up(spark, data_dir, consent.start_consent_state, consent.STATE).select(
+    store = Store.fresh(spark)
+    consent.start_consent_state(Warehouse(spark, data_dir), store).awaitTermination()
+    return consent.STATE.read(store).select(
         "contact_key", "call_id", "call_dt", "call_consent_outcome_cd", "call_consent_validate_flg", "telephone_no"
     )
 

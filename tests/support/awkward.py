@@ -7,6 +7,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from campaignmart.sources.schemas import FEED_FILE
 from tests.support.tables import CURSOR, call, history_row, response
 
 HOT_ACCOUNT = 7
@@ -61,6 +62,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "run_cursor": [{"last_execution_date": day} for day in (date(2019, 1, 6), CURSOR, date(2019, 1, 20))],
     }
     tables["feed_history"] += [_history_row(chance, loads[-1], row) for row in tables["consent_responses"][:150]]
+    tables["responses"] += [_retention_contact(chance, n) for n in range(2000, 2150)]
+    tables["feature_archive"] += [row for account in range(100, 130) for row in _lookalike_archive(chance, account)]
+    tables["delivered_lines"] = _delivered_lines(chance, tables["feed_history"], loads)
+    tables["channel_capacities"] = [_booking(chance, n) for n in range(60)]
     for rows in tables.values():
         chance.shuffle(rows)
     return tables
@@ -134,6 +139,41 @@ def _archive(chance, account):
             yield state | {"snapshot_date": sunday}
 
 
+def _retention_contact(chance, response_id):
+    product = chance.choice(["BB_CHURN", "SIM_CHURN", "HANDSET_CHURN"])
+    return _response(chance, response_id) | {"product_name": product, "billing_account_key": chance.randrange(100, 130)}
+
+
+def _lookalike_archive(chance, account):
+    for row in _archive(chance, account):
+        statuses = {name: chance.choice("LLLC") for name in ("bb_product_status", "mob_gsm_service_status")}
+        yield row | statuses | {"contract_months_left": None, "complaints_90d": 0}
+
+
+def _delivered_lines(chance, history, loads):
+    """The first load was never delivered, the second faithfully, and the others with every kind of fault."""
+    lines = []
+    for row in history:
+        line = ",".join("" if row.get(name) is None else str(row[name]) for name in FEED_FILE.names)
+        name = f"FEED_{chance.randrange(2)}_{row['load_date']:%Y%m%d}_060000.dat"
+        if row["load_date"] == loads[1] and line.count(",") == 30 and not set(line) & set("\r\n"):
+            lines += [(name, line + chance.choice(["", "\r"])), (name, ",".join(FEED_FILE.names).upper())]
+        elif row["load_date"] > loads[1]:
+            name = chance.choice([name] * 9 + ["F_20190230_060000.dat", "F_20190304_060000.dat", f"{name}\n", "x"])
+            faults = [line] * 6 + [line[:-1], f"x{line}", f"{line}\r\r", "", "\r", None]
+            lines += [(name, text) for text in chance.choices(faults, k=chance.randrange(3))]
+    return [{"line_id": n, "file_name": name, "line_no": n + 1, "line": line} for n, (name, line) in enumerate(lines)]
+
+
+def _booking(chance, booking_id):
+    return {
+        "booking_id": booking_id,
+        "week_end": chance.choice([date(2019, 3, 3)] * 3 + [date(2019, 3, 10), None]),
+        "marketing_channel": chance.choice(["EMAIL", "EMAIL", "SMS", "CALL", "APP", "call", "FAX", None]),
+        "contact_limit": chance.choice([1, 2, 3, 0, -4, None]),
+    }
+
+
 def _snapshot_row(chance):
     day = chance.choice([date(2018, 9, 2), date(2018, 9, 9), date(2018, 11, 11), *_SUNDAYS[:2]])
     source_table = chance.choice([f"NEW_WEEK_SNAP{day:%d%m%y}", f"all_week_snap{day:%d%m%y} ", "TMP"])

@@ -3,8 +3,11 @@
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark.sql import DataFrameWriter
+
 from campaignmart.operators import skew
 from campaignmart.sources.store import Store
+from tests.support.results import physical_plan
 
 
 class Stopped(Exception):
@@ -45,3 +48,16 @@ def stop_before_publishing(table: str, after: int = 0):
 
     with patch.object(Store, "_commit", commit_or_stop):
         yield
+
+
+@contextmanager
+def recorded_writes():
+    """Collects the plan of every Parquet write by its folder, for stored and scratch tables alike."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def record(writer, path, **options):
+        plans[path] = physical_plan(writer._df)
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans

@@ -41,7 +41,10 @@ _DEFAULTS = {
         {"calendar_date": day, "week_start_date": day - timedelta(days=(day.weekday() + 2) % 7)} for day in _DAYS
     ],
     "run_cursor": [{"last_execution_date": CURSOR}],
-    "snapshot_registry": [{"weekly_tab_name": "ACCOUNT_FEATURES_SNAP_030219", "created_dt": datetime(2019, 2, 4, 5)}],
+    "snapshot_registry": [
+        {"weekly_tab_name": f"ACCOUNT_FEATURES_SNAP_{day:02}0219", "created_dt": datetime(2019, 2, day + 1, 5)}
+        for day in (3, 10)
+    ],
 }
 
 

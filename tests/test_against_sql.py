@@ -10,7 +10,7 @@ import pytest
 from campaignmart.plans.cycle import weekly_cycle
 from campaignmart.plans.sql import WEEKLY_CYCLE
 from tests.support.results import assert_same, physical_plan, run_sql
-from tests.support.settings import large_table_paths
+from tests.support.settings import large_table_paths, recorded_writes
 
 SUBJECTS = ("tiers", "enrichment", "sampling", "consent", "responses", "reports")
 PACKAGES = [*(f"campaignmart.plans.{subject}" for subject in SUBJECTS), "campaignmart.streaming"]
@@ -28,31 +28,39 @@ def stated_queries():
 
 
 STATEMENTS = dict(stated_queries())
+COSTLY_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def runs(request, spark):
-    """The selected queries' results and plans on one warehouse. The awkward one takes the paths of large tables.
+    """The selected queries' results and plans on one warehouse, and the plans of all that they write.
 
-    Small jobs leave most cores idle, so several queries run at once.
+    The awkward warehouse takes the paths of large tables. Small jobs leave most cores idle, so several queries run at
+    once.
     """
     folder = request.getfixturevalue(request.param)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    queries = dict.fromkeys(params["query"] for params in selected if params["runs"] == request.param)
+    queries = [params["query"] for params in selected if params["runs"] == request.param and "query" in params]
 
     def run(query):
         result = query(spark, folder)
         return physical_plan(result), result.toArrow()
 
-    with large_table_paths(spark) if request.param == "awkward_dir" else nullcontext(), ThreadPoolExecutor(6) as pool:
-        return folder, {query: pool.submit(run, query) for query in queries}
+    paths = large_table_paths(spark) if request.param == "awkward_dir" else nullcontext()
+    with paths, recorded_writes() as writes, ThreadPoolExecutor(6) as pool:
+        return folder, {query: pool.submit(run, query) for query in queries}, writes
 
 
 @each_query
 def test_query_matches_its_sql_and_needs_no_cross_join_or_python(runs, empty_dir, query):
-    folder, outcomes = runs
+    folder, outcomes, _ = runs
     plan, result = outcomes[query].result()
     assert_same(result, run_sql(folder, STATEMENTS[query]))
     assert result.num_rows or folder == empty_dir
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if node in plan]
+    assert not [node for node in COSTLY_NODES if node in plan]
+
+
+def test_no_write_of_those_queries_needs_a_cross_join_or_python(runs):
+    *_, writes = runs
+    assert not [(folder, node) for folder, plan in writes.items() for node in COSTLY_NODES if node in plan]

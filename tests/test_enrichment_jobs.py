@@ -1,20 +1,23 @@
 """What the enrichment jobs store, and how they fail and rerun."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from campaignmart.errors import DataError
+from campaignmart.operators import partitions
 from campaignmart.plans import weeks
 from campaignmart.plans.enrichment import backfill, features, merge_back, monitoring, sql, steps, weekly
 from campaignmart.plans.responses.table import RESPONSES, read_responses
 from campaignmart.sources.audit import read_audit
 from campaignmart.sources.sinks import quarantine_of
 from tests.support.results import assert_same, bag, column, physical_plan, run_sql, tuples
-from tests.support.settings import Stopped, spark_settings, stop_before_publishing
-from tests.support.tables import CURSOR, RUN_TIME, response
+from tests.support.settings import Stopped, recorded_writes, spark_settings, stop_before_publishing
+from tests.support.tables import CURSOR, RUN_TIME, add_file, response
 
 SAME_KEY = {"billing_account_key": 2, "treatment_id": 2}
 
@@ -43,13 +46,28 @@ def test_enrichment_stores_the_snapshot_and_merges_unambiguous_keys(warehouse, s
     assert weeks.due_week(warehouse, store, ["SIMO"]).cursor == CURSOR
 
 
-def test_a_second_product_rewrites_only_its_own_partitions(warehouse, store):
-    weekly.enrich_week(warehouse, store, ["SIMO"], RUN_TIME)
-    before = set(store.read(RESPONSES).inputFiles())
-    weekly.enrich_week(warehouse, store, ["TV", "Sport"], RUN_TIME)
-    assert all("=TV/" in file for file in before ^ set(store.read(RESPONSES).inputFiles()))
-    assert Counter(column(store.read(weekly.SNAPSHOT), "product_name")) == {"SIMO": 5, "TV": 1}
-    assert filled(store) == [1, 1, 4, 6]
+def test_a_merge_rewrites_only_the_files_in_which_a_value_changes(build_warehouse, store, either_size):
+    live = {"bb_product_status": "L", "bb_promotion_group_curr": "Fibre"}
+    accounts, old = [live | {"bill_accnt_key": key} for key in range(9)], {"execution_launch_dt": datetime(2019, 1, 2)}
+    warehouse = build_warehouse(responses=[response(1)], account_features=accounts)
+    add_file(warehouse.folder, RESPONSES, [response(2, billing_account_key=1, treatment_id=1, **old)])
+    add_file(warehouse.folder, RESPONSES, [response(3, product_name="TV")])
+    add_file(warehouse.folder, RESPONSES, [response(4, x_attr_5="Basic")])
+    add_file(warehouse.folder, RESPONSES, [response(n, wave_id=f"W{n}", **old) for n in (5, 6)])
+
+    def enrich(*products):
+        weekly.enrich_week(warehouse, store, products, RUN_TIME)
+        return set(store.read(RESPONSES).inputFiles())
+
+    def still_shared(files):
+        return sorted(Path(file).stem for file in files if warehouse.folder in file)
+
+    first, second = enrich("SIMO"), enrich("TV", "Sport")
+    assert still_shared(first) == ["part-2", "part-3", "part-4"]
+    assert [Path(file).stem for file in first - second] == ["part-2"]
+    assert enrich("SIMO", "TV") == second
+    assert Counter(column(store.read(weekly.SNAPSHOT), "product_name")) == {"SIMO": 2, "TV": 1}
+    assert filled(store) == [1, 2, 3] and read_responses(store).count() == 6
 
 
 @pytest.mark.parametrize(
@@ -115,6 +133,15 @@ def test_the_backfill_places_every_response_once_however_often_it_runs(awkward,
     assert_same(backfill.backfill_report(store), run_sql(awkward.folder, sql.ENRICHMENT_BACKFILL))
 
 
+def test_a_backfill_of_some_weeks_prunes_its_scan_and_probes_before_the_join(awkward, store, as_if_large):
+    with recorded_writes() as writes, patch.object(partitions, "hot_keys", wraps=partitions.hot_keys) as probe:
+        backfill.backfill_enrichment(awkward, store, [CURSOR, date(2019, 1, 13)])
+    for first_day in ("2019-01-07", "2019-01-28"):
+        assert all(f"GreaterThanOrEqual(execution_launch_dt,{first_day}" in plan for plan in writes.values())
+    assert sum("account_features" in plan for plan in writes.values()) == probe.call_count == 1
+    assert "account_features" not in physical_plan(probe.call_args.args[0])
+
+
 def test_late_responses_and_archived_weeks_are_never_added_twice(awkward, store):
     for _ in range(2):
         backfill.catch_up_late_responses(awkward, store)

@@ -10,9 +10,9 @@ from campaignmart.plans.responses.table import RESPONSES, read_responses
 from campaignmart.plans.sql import HAS_MERGE_KEY
 from campaignmart.sources import schemas
 from campaignmart.sources.audit import read_audit
-from campaignmart.sources.sinks import copy_if_absent, quarantine_of
+from campaignmart.sources.sinks import compact, copy_if_absent, quarantine_of
 from tests.support.results import assert_same, bag, column, run_sql, tuples
-from tests.support.settings import Stopped, stop_before_publishing
+from tests.support.settings import Stopped, recorded_writes, stop_before_publishing
 from tests.support.tables import RUN_TIME, add_file, response
 
 
@@ -28,19 +28,20 @@ def test_updates_and_deletes_keep_all_columns_and_a_second_run_rewrites_nothing(
     assert_same(read_responses(store).drop("product_name"), run_sql(awkward.folder, expected))
 
 
-def test_a_corrected_row_moves_partition_while_other_files_stay(build_warehouse, store):
-    rows = [response(1), response(2), response(3, product_name=" simo"), response(4, product_name="Landline")]
-    copy_if_absent(store, build_warehouse(responses=rows), RESPONSES)
+def test_a_correction_rewrites_only_the_file_that_holds_it(build_warehouse, store):
+    warehouse = build_warehouse(responses=[response(1), response(2)])
+    add_file(warehouse.folder, RESPONSES, [response(3, product_name=" simo")])
+    add_file(warehouse.folder, RESPONSES, [response(4, product_name="Landline")])
+    copy_if_absent(store, warehouse, RESPONSES)
     maintenance.delete_responses(store, F.col("response_id") == 2)
-    untouched = {file for file in store.read(RESPONSES).inputFiles() if "=SIMO/" in file}
-    corrected = maintenance.corrected_product()
-    maintenance.update_responses(store, corrected.isNotNull(), {"product_name": corrected})
-    assert untouched and untouched < set(store.read(RESPONSES).inputFiles())
+    untouched = {file for file in store.read(RESPONSES).inputFiles() if not file.endswith("part-1.parquet")}
+    maintenance.correct_product_names(store)
+    assert len(untouched) == 2 and untouched < set(store.read(RESPONSES).inputFiles())
     assert column(read_responses(store, ["SIMO"]), "response_id") == [1, 3]
     assert column(read_responses(store), "response_id") == [1, 3, 4]
 
 
-def test_new_responses_join_their_products_partition(build_warehouse, store):
+def test_only_responses_with_a_new_key_are_inserted(build_warehouse, store):
     copy_if_absent(store, build_warehouse(responses=[response(1), response(2)]), RESPONSES)
     maintenance.delete_responses(store, F.col("response_id") == 2)
     restated = response(3, billing_account_key=1, treatment_id=1)
@@ -50,30 +51,35 @@ def test_new_responses_join_their_products_partition(build_warehouse, store):
     assert column(read_responses(store, ["Landline"]), "response_id") == [5]
 
 
-def test_arrivals_reach_the_stored_copy_once_before_and_after_its_first_rewrite(build_warehouse, store):
-    warehouse = build_warehouse(responses=[response(1)])
+def test_tied_older_and_copied_arrivals_are_each_loaded_once_and_not_before_a_run(build_warehouse, store):
+    warehouse = build_warehouse(responses=[response(1), response(2)])
     maintenance.append_arrivals(warehouse, store)
-    for day in (2, 3):
-        add_file(warehouse.folder, RESPONSES, [response(day, received_dt=datetime(2019, 2, day))])
+    add_file(warehouse.folder, RESPONSES, [response(3), response(4, received_dt=datetime(2019, 1, 1)), response(2)])
+    assert column(read_responses(store), "response_id") == [1, 2]
+
+    maintenance.delete_responses(store, F.col("response_id") == 1)
+    with stop_before_publishing(RESPONSES), pytest.raises(Stopped):
         maintenance.append_arrivals(warehouse, store)
-        maintenance.delete_responses(store, F.col("response_id") == 1)
-    maintenance.append_arrivals(warehouse, store)
-    assert column(read_responses(store), "response_id") == [2, 3]
+    assert column(read_responses(store), "response_id") == [2]
+    for _ in range(2):
+        maintenance.append_arrivals(warehouse, store)
+        assert column(read_responses(store), "response_id") == [2, 2, 3, 4]
+        compact(store, RESPONSES)
 
 
 def test_upserts_survive_reordering_replays_and_a_stop(awkward, store):
     responses, is_early = awkward.table(RESPONSES), F.col("received_dt") < "2019-02-01"
     current.upsert_responses(store, "late", responses.where(~is_early))
-    with stop_before_publishing(current.CURRENT):
+    with stop_before_publishing(current.CURRENT.name):
         current.upsert_responses(store, "late", responses)
         with pytest.raises(Stopped):
             current.upsert_responses(store, "all", responses)
     current.upsert_responses(store, "all", responses)
 
     expected = run_sql(awkward.folder, sql.RESPONSE_UPSERT)
-    assert_same(store.read(current.CURRENT).select(expected.column_names), expected)
+    assert_same(current.CURRENT.read(store).select(expected.column_names), expected)
     unkeyed = run_sql(awkward.folder, f"FROM responses WHERE NOT ({HAS_MERGE_KEY})")
-    assert_same(store.read(quarantine_of(current.CURRENT)), unkeyed)
+    assert_same(store.read(quarantine_of(current.CURRENT.name)), unkeyed)
 
 
 def test_ingest_stages_good_records_and_gives_each_other_its_reason(build_warehouse, store, tmp_path):
@@ -93,7 +99,9 @@ def test_ingest_stages_good_records_and_gives_each_other_its_reason(build_wareho
         "8,short",
     ]
     (tmp_path / "extract.csv").write_text("\n".join(lines))
-    ingest.ingest_response_files(build_warehouse(), store, [str(tmp_path / "extract.csv")], RUN_TIME)
+    with recorded_writes() as writes:
+        ingest.ingest_response_files(build_warehouse(), store, [str(tmp_path / "extract.csv")], RUN_TIME)
+    assert sum("Scan csv" in plan for plan in writes.values()) == 1
 
     staged = store.read(ingest.STAGING)
     assert staged.schema == schemas.RESPONSES

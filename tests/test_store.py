@@ -3,7 +3,7 @@
 import re
 import shutil
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,12 +12,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from campaignmart.errors import ConcurrentWriteError, DataError, MissingTableError
+from campaignmart.operators import partitions
 from campaignmart.sources import incremental, sinks
 from campaignmart.sources.audit import MAX_MESSAGE_LENGTH, AuditedRun, read_audit
 from campaignmart.sources.files import Files
 from campaignmart.sources.literals import small_table
-from campaignmart.sources.scratch import materialize, shared_folder
-from campaignmart.sources.store import Store
+from campaignmart.sources.scratch import Scratch, materialize, shared_folder
+from campaignmart.sources.store import FILE, Store
 from tests.support.results import assert_same, bag, column, physical_plan, tuples
 from tests.support.tables import RUN_TIME
 
@@ -171,7 +172,9 @@ def test_compaction_keeps_the_rows_in_fewer_files(parted, table):
     assert len(parted.read("t").inputFiles()) == 3 < len(before.inputFiles())
 
 
-def test_first_arrivals_remembers_across_batches_even_without_a_time(spark, store):
+@pytest.mark.parametrize("prunable_weeks", [partitions.MAX_PARTITIONS, 1])
+def test_first_arrivals_remembers_across_batches_even_without_a_time(spark, store, monkeypatch, prunable_weeks):
+    monkeypatch.setattr(partitions, "MAX_PARTITIONS", prunable_weeks)
     monday, later = datetime(2019, 1, 7), datetime(2019, 3, 1)
     batches = [[(1, monday), (1, monday), (2, None)], [(3, later)], [(1, monday), (2, None), (4, None), (5, monday)]]
     seen = []
@@ -182,20 +185,38 @@ def test_first_arrivals_remembers_across_batches_even_without_a_time(spark, stor
     assert seen == [[1, 2], [3], [4, 5]]
 
 
-def test_an_upserted_table_gains_buckets_and_then_rewrites_only_those_touched(spark, store, monkeypatch):
-    def upsert(keys, day):
-        rows = small_table(spark, [(key, date(2019, 1, day)) for key in keys], "key int, day date")
+def test_an_upsert_writes_only_its_batch_until_the_changes_are_worth_folding(spark, store, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_CHANGE_FOLDERS", 2)
+    latest, days = incremental.LatestTable("t", ["key"], ["day"]), {}
+
+    def rows_written(step, day):
+        before, keys = data_files(store), range(0, 40_000, step)
+        days.update({key: max(day, days.get(key, 0)) for key in keys})
         with store.publish() as publication:
-            incremental.upsert_latest(publication, "t", rows, ["key"], ["day"])
-        return set(store.read("t").inputFiles())
+            latest.upsert(publication, spark.range(0, 40_000, step).selectExpr("id AS key", f"{day} AS day"))
+        assert sorted(tuples(latest.read(store))) == sorted(days.items())
+        return spark.read.parquet(*map(str, data_files(store) - before)).count()
+
+    batches = [(1, 5), (400, 6), (200, 1), (400, 7), (1, 2), (400, 8), (400, 9)]
+    assert [rows_written(*batch) for batch in batches] == [40_000, 100, 200, 200, 40_000, 40_000, 100]
+
 
-    upsert(range(100), 2)
-    with monkeypatch.context() as patch:
-        patch.setattr(incremental, "BUCKET_BYTES", 400)
-        spread = upsert([1, 100], 1)
-    assert len(spread) > 3 and len(upsert([2], 3) - spread) == 1
-    expected = dict.fromkeys(range(100), date(2019, 1, 2)) | {2: date(2019, 1, 3), 100: date(2019, 1, 1)}
-    assert sorted(tuples(store.read("t").select("key", "day"))) == sorted(expected.items())
+def test_chosen_partitions_are_read_without_touching_the_others(parted):
+    assert [Path(file).parent.name for file in parted.read("t", ["b", "z"]).inputFiles()] == ["part=b"]
+    assert parted.read("t", []).isEmpty()
+
+
+def test_linked_files_may_have_any_name_and_lie_in_partition_folders(spark, store, table, tmp_path):
+    folder = str(tmp_path / "odd [name] {x} 50%")
+    table(("a", 1), ("b", 2)).write.partitionBy("part").parquet(folder)
+    with store.publish() as publication:
+        assert publication.import_files("t", folder, table().schema, link=True) == 2
+    files = column(store.read_located("t").where("part = 'a'"), FILE)
+    with store.publish() as publication:
+        publication.replace_files("t", store.read_files("t", files).withColumn("value", F.lit(7)), files)
+    assert bag(store.read("t")) == {("a", 7): 1, ("b", 2): 1}
+    with pytest.raises(DataError, match="no longer holds"):
+        store.read_files("t", files)
 
 
 def test_a_failed_step_is_audited_briefly_and_raised(store):
@@ -220,6 +241,15 @@ def test_a_publications_scratch_table_goes_with_it(spark, store):
     assert not any(map(store.files.exists, rows.inputFiles()))
 
 
+def test_a_loop_keeps_only_its_latest_scratch_table(spark, store):
+    start = materialize(spark.range(3))
+    with Scratch(spark) as scratch:
+        first = scratch.advance(start, start.selectExpr("id + 1 AS id"))
+        second = scratch.advance(first, first.selectExpr("id + 1 AS id"))
+        assert column(second, "id") == [2, 3, 4] and not any(map(store.files.exists, first.inputFiles()))
+    assert start.count() == 3 and not any(map(store.files.exists, second.inputFiles()))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -42,7 +42,7 @@ def run_with_a_replay(start, warehouse, store):
             (responses.start_stratum_counts, responses.PLAN, sql.STREAM_STRATUM_COUNTS),
             (responses.start_weekly_conversion, responses.TOTALS, sql.STREAM_WEEKLY_CONVERSION),
             (consent.start_consent_feed, consent.FEED, sql.STREAM_CONSENT_FEED),
-            (consent.start_consent_state, consent.STATE, sql.STREAM_CONSENT_STATE),
+            (consent.start_consent_state, consent.STATE.name, sql.STREAM_CONSENT_STATE),
             (consent.start_call_matching, consent.PAIRS, sql.STREAM_CALL_CONSENT_MATCH),
         ]
     ],
@@ -51,7 +51,8 @@ def test_small_batches_and_a_replay_lose_and_double_nothing(awkward, store, star
     run_with_a_replay(start, awkward, store)
     expected = run_sql(awkward.folder, statement)
     assert store.mark(f"stream/{table}") == 2
-    assert_same(store.read(table).select(expected.column_names), expected)
+    stored = consent.STATE.read(store) if table == consent.STATE.name else store.read(table)
+    assert_same(stored.select(expected.column_names), expected)
 
 
 def test_the_running_sample_is_the_same_for_any_batches(spark, sample_dir, awkward, store):

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from campaignmart.functions.measures import holds
 from campaignmart.functions.randomness import uniform
 from campaignmart.operators.joins import lookup
-from campaignmart.operators.skew import has_small_input
-from campaignmart.sources.scratch import materialize
+from campaignmart.sources.scratch import materialize_counting
 
 # Half the width of the band, in standard deviations. A band that misses is widened and tried again.
 BAND_DEVIATIONS = 6.0
@@ -38,14 +37,9 @@ def mark_drawn(
 
     ``plan`` has one row per stratum, with its ``quota`` and its number of ``eligible_rows``. ``row_key`` must
     be unique within a stratum. Both inputs are read twice, so they should be stored or cheap to compute.
-    Rows of a small input are simply ranked, which draws the same ones.
     """
     eligible = F.lit(True) if eligible is None else eligible
     own_ticket = ticket(seed, strata, row_key)
-    if has_small_input(rows):
-        rank = F.row_number().over(Window.partitionBy(*strata, eligible).orderBy(own_ticket))
-        marked = lookup(rows, plan.select(*strata, F.col("quota").alias("_quota")), strata, null_safe=True)
-        return marked.withColumn("drawn", holds(eligible & (rank <= F.col("_quota")))).drop("_quota")
     tickets = rows.where(eligible).select(*strata, own_ticket.alias("_ticket"))
     marked = lookup(rows, _last_winners(tickets, plan, strata), strata, null_safe=True)
     return marked.withColumn("drawn", holds(eligible & (own_ticket <= F.col("_ticket")))).drop("_ticket")
@@ -64,8 +58,8 @@ def _last_winners(tickets: DataFrame, plan: DataFrame, strata: Sequence[str]) ->
     wanted = drawing.select(*strata, "eligible_rows", F.least("quota", "eligible_rows").alias("_wanted"))
     deviations = BAND_DEVIATIONS
     while True:
-        winners = materialize(_search_band(tickets, wanted, strata, deviations))
-        if winners.where(F.col("_ticket").isNull()).isEmpty():
+        winners, missed = materialize_counting(_search_band(tickets, wanted, strata, deviations), F.isnull("_ticket"))
+        if not missed:
             return winners
         deviations *= 4
 

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campaignmart.domain import DEFAULT_SEED, FEATURE_ACCOUNT, LISTED_PRODUCTS
+from campaignmart.domain import ACCOUNT, DEFAULT_SEED, FEATURE_ACCOUNT, LISTED_PRODUCTS
 from campaignmart.plans.enrichment import weekly as enrichment
 from campaignmart.plans.sampling import weekly as sampling
-from campaignmart.plans.weeks import products_by_cursor, stored_cursor
+from campaignmart.plans.sampling.strata import conditions_of
+from campaignmart.plans.weeks import ONE_WEEK, products_by_cursor, starting_cursor, stored_cursor
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
@@ -22,19 +23,32 @@ def run_cycle(
     run_time: datetime,
     seed: int = DEFAULT_SEED,
     stop_before_sampling: bool = False,
+    *,
+    n_weeks: int = 1,
+    share_exclusions: bool = False,
+    **options,
 ) -> None:
-    """Enrich and then sample each product's due week.
+    """Enrich and then sample each product's due week, ``n_weeks`` times over.
 
-    ``run_time`` identifies the cycle. Running it again does only what is still open: a week is never merged
-    twice and a cursor never moved twice. ``stop_before_sampling`` leaves the cycle open after enrichment, so
-    that the snapshots can be looked at before the sample is drawn.
+    ``run_time`` identifies the cycle, whose further weeks run as if a week later each. Running it again does only
+    what is still open: a week is never merged twice and a cursor never moved twice. ``stop_before_sampling`` leaves
+    the cycle open after its next enrichment, so that the snapshots can be looked at before the sample is drawn.
+
+    The options are those of :func:`~campaignmart.plans.sampling.weekly.sample_week`. Products that share their
+    exclusions run one after the other, in the order given.
     """
-    unsampled = [name for name in products if store.mark(f"{sampling.JOB}/{name}") != run_time.isoformat()]
-    for cursor, due in products_by_cursor(warehouse, store, unsampled).items():
-        if unenriched := [name for name in due if store.mark(f"{enrichment.JOB}/{name}") != cursor.isoformat()]:
-            enrichment.enrich_week(warehouse, store, unenriched, run_time)
-        if not stop_before_sampling:
-            sampling.sample_week(warehouse, store, due, run_time, seed)
+    times = [run_time + week * ONE_WEEK for week in range(n_weeks)]
+    for week, time in enumerate(times):
+        finished = {later.isoformat() for later in times[week:]}
+        unsampled = [name for name in products if store.mark(f"{sampling.JOB}/{name}") not in finished]
+        for cursor, group in products_by_cursor(warehouse, store, unsampled).items():
+            for due in [[name] for name in group] if share_exclusions else [group]:
+                if unenriched := [name for name in due if store.mark(f"{enrichment.JOB}/{name}") != str(cursor)]:
+                    enrichment.enrich_week(warehouse, store, unenriched, time)
+                if not stop_before_sampling:
+                    sampling.sample_week(warehouse, store, due, time, seed, share_exclusions=share_exclusions, **options)
+        if stop_before_sampling and unsampled:
+            return
 
 
 def cycle_report(store: Store, products: Sequence[str]) -> DataFrame:
@@ -62,3 +76,32 @@ def weekly_cycle(spark: SparkSession, data_dir: str, products: Sequence[str] = L
     reopened = Store(spark, store.root)
     run_cycle(warehouse, reopened, products, run_time)
     return cycle_report(reopened, products)
+
+
+def scheduled_rule_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    products: Sequence[str] = ("Broadband", "Fibre"),
+    n_weeks: int = 2,
+    refinement: str = "x_attr_5 NOT LIKE '%Fibre%'",
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Run weeks of the cycle with refined rules, legacy quotas and one exclusion list, and show every draw."""
+    warehouse, store = Warehouse(spark, data_dir), Store.fresh(spark)
+    rules = conditions_of(warehouse.table("sampling_rules"), products)
+    run_cycle(
+        warehouse,
+        store,
+        products,
+        datetime.now(),
+        seed,
+        n_weeks=n_weeks,
+        conditions={rule_key: f"{text} AND ({refinement})" for rule_key, text in rules.items()},
+        last_rate_wins=True,
+        share_exclusions=True,
+        log_draws=True,
+    )
+    week = F.datediff("cursor_date", F.lit(starting_cursor(warehouse))) / ONE_WEEK.days
+    run_no = week * len(products) + F.array_position(F.lit(list(products)), F.col("product_name"))
+    shown = ["product_name", "rule_key", "response_id", ACCOUNT, "x_attr_5", "quota", "barred", "drawn"]
+    return store.read(sampling.DRAW_LOG).select(run_no.cast("int").alias("run_no"), *shown)

@@ -1,17 +1,16 @@
 """Drawing quota samples, and the weights and controls that make samples comparable."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignmart.domain import ACCOUNT, NOT_CONVERTED
+from campaignmart.domain import ACCOUNT, FEATURE_ACCOUNT, NOT_CONVERTED
 from campaignmart.functions.measures import is_converted, is_decided, is_listed
 from campaignmart.operators.joins import flag_seen, lookup
+from campaignmart.operators.layout import stack
 from campaignmart.operators.ordering import number_rows
 from campaignmart.operators.raking import rake
 from campaignmart.operators.sampling import mark_drawn, quota_sample
-from campaignmart.plans.sampling.strata import STRATUM, by_launch_week, match_conditions, match_rules, plan_strata
+from campaignmart.plans.sampling.strata import STRATUM, by_launch_week, match_rules, plan_strata
 from campaignmart.sources.scratch import materialize
 
 # Copies of a response are rows in their own right. Numbering them gives each its own chance.
@@ -21,20 +20,14 @@ ROW_KEY = ("response_id", "copy_no")
 RAKING_MARGINS = ("marketing_channel", "x_attr_1", "x_attr_2")
 
 
-def number_copies(responses: DataFrame) -> DataFrame:
+def number_copies(responses: DataFrame, *within: str) -> DataFrame:
     """Add ``copy_no``, which tells apart the identical rows of one response."""
-    return number_rows(responses, ["response_id"], ["response_id"], "copy_no")
-
+    return number_rows(responses, [*within, "response_id"], ["response_id"], "copy_no")
 
-def stratum_members(numbered: DataFrame, rules: DataFrame, conditions: Mapping[int, str] | None = None) -> DataFrame:
-    """One stored row per stratum and response row, from responses with ``copy_no``, ``week_end`` and ``barred``.
 
-    ``conditions``, SQL text by rule key, take the place of the rules' own.
-    """
-    if conditions is None:
-        return materialize(match_rules(numbered, rules))
-    rule = ["rule_key", "product_name"]
-    return materialize(lookup(match_conditions(numbered, conditions), rules.select(*rule, "rate"), rule, "inner"))
+def stratum_members(numbered: DataFrame, rules: DataFrame) -> DataFrame:
+    """One stored row per stratum and response row, from responses with ``copy_no``, ``week_end`` and ``barred``."""
+    return materialize(match_rules(numbered, rules))
 
 
 def plan_members(members: DataFrame) -> DataFrame:
@@ -42,7 +35,8 @@ def plan_members(members: DataFrame) -> DataFrame:
     counts = members.groupBy(*STRATUM, "product_name", "rate").agg(
         F.count("*").alias("row_count"), F.count_if(~F.col("barred")).alias("eligible_rows")
     )
-    return plan_strata(counts)
+    # There is one count per rule and week, so one task can set all quotas without a further shuffle.
+    return plan_strata(counts.coalesce(1))
 
 
 def draw_members(members: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
@@ -77,6 +71,26 @@ def reconcile(plan: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
+def balance(draw_log: DataFrame, features: DataFrame) -> DataFrame:
+    """Per rule and value of segment, region and tenure: its rows and share among all, eligible and drawn rows."""
+    values = {
+        "segment": F.col("segment"),
+        "region_name": F.col("region_name"),
+        "tenure_years": F.floor(F.col("tenure_months") / 12).cast("string"),
+    }
+    traits = features.select(F.col(FEATURE_ACCOUNT).alias(ACCOUNT), "segment", "region_name", "tenure_months")
+    described = lookup(draw_log.select("rule_key", ACCOUNT, "barred", "drawn"), traits, [ACCOUNT])
+    kinds = {"population": F.lit(True), "eligible": ~F.col("barred"), "sample": F.col("drawn")}
+    counts = (
+        stack(described, ["rule_key", "barred", "drawn"], values, "feature", "feature_value")
+        .groupBy("rule_key", "feature", "feature_value")
+        .agg(*(F.count_if(is_counted).alias(f"{kind}_rows") for kind, is_counted in kinds.items()))
+    )
+    stratum = Window.partitionBy("rule_key", "feature")
+    shares = {f"{kind}_share": F.try_divide(f"{kind}_rows", F.sum(f"{kind}_rows").over(stratum)) for kind in kinds}
+    return counts.withColumns(shares).withColumn("exclusion_ratio", F.expr("eligible_share / population_share"))
+
+
 def match_controls(responses: DataFrame, controls_per_converter: int, seed: int) -> DataFrame:
     """All converters, and random non-converters of the same campaign, channel and week to compare them with.
 

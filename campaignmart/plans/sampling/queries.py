@@ -51,17 +51,22 @@ def weekly_sample_catchup(spark: SparkSession, data_dir: str, runs: int = 4, see
     weekly.catch_up(warehouse, store, products, start + runs * ONE_WEEK, DEFAULT_RUN_TIME, seed)
     run_no = (F.datediff("cursor_date", F.lit(start)) / ONE_WEEK.days + 1).cast("int")
     log = store.read_or_empty(weekly.DRAW_LOG, schemas.DRAW_LOG)
-    return log.select(run_no.alias("run_no"), "*").drop("cursor_date")
+    return log.select(run_no.alias("run_no"), "*").drop("cursor_date", "x_attr_5")
 
 
 def sample_reconcile(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Sample the cursor week for all products, and check each stratum's stored rows against its quota."""
-    warehouse, store = Warehouse(spark, data_dir), Store.fresh(spark)
-    products = sorted({*LISTED_PRODUCTS, *weekly.products_with_rules(warehouse)})
-    weekly.sample_week(warehouse, store, products, DEFAULT_RUN_TIME, seed)
+    store = _sample_all_products(Warehouse(spark, data_dir), seed, log_draws=False)
     return draw.reconcile(store.read(weekly.PLAN), store.read(weekly.SAMPLE))
 
 
+def sample_balance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sample the cursor week for all products, and show how exclusions and chance shift each stratum's mix."""
+    warehouse = Warehouse(spark, data_dir)
+    store = _sample_all_products(warehouse, seed, log_draws=True)
+    return draw.balance(store.read(weekly.DRAW_LOG), warehouse.table("account_features"))
+
+
 def stratum_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size, rank and quota of every stratum of every week."""
     responses, rules = Warehouse(spark, data_dir).tables("responses", "sampling_rules")
@@ -83,7 +88,8 @@ def assign_strata(
 ) -> DataFrame:
     """Tag a product's responses with every rule they meet, for rules given as SQL conditions."""
     responses = Warehouse(spark, data_dir).table("responses").where(F.col("product_name") == product)
-    return strata.match_conditions(responses, conditions).select("rule_key", "response_id", ACCOUNT)
+    with strata.naming_failed_rule(responses, conditions):
+        return materialize(strata.match_conditions(responses, conditions).select("rule_key", "response_id", ACCOUNT))
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +141,10 @@ def sample_weights(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def exclusion_raking_weights(spark: SparkSession, data_dir: str, sweeps: int = 20) -> DataFrame:
     """Weight the responses left after the exclusions back to the channel, segment and region mix of all."""
     return draw.raking_weights(*Warehouse(spark, data_dir).tables("responses", "exclusions"), sweeps)
+
+
+def _sample_all_products(warehouse: Warehouse, seed: int, log_draws: bool) -> Store:
+    store = Store.fresh(warehouse.spark)
+    products = sorted({*LISTED_PRODUCTS, *weekly.products_with_rules(warehouse)})
+    weekly.sample_week(warehouse, store, products, DEFAULT_RUN_TIME, seed, log_draws=log_draws)
+    return store

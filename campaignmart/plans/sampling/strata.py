@@ -5,9 +5,11 @@ key takes a percentage of its stratum, normally the converters. The next even ke
 quota from its own stratum, normally the matching non-converters.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +58,27 @@ def match_conditions(responses: DataFrame, conditions: Mapping[int, str]) -> Dat
     return tagged.where(F.col("rule_key").isNotNull())
 
 
+@contextmanager
+def naming_failed_rule(responses: DataFrame, conditions: Mapping[int, str]) -> Iterator[None]:
+    """If the enclosed work fails, look for a condition that fails on some response's values, and give its key."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError):
+        for rule_key, text in conditions.items():
+            try:
+                responses.agg(F.count_if(F.expr(text))).collect()
+            except PySparkException as error:
+                raise DataError(f"Rule {rule_key} cannot be evaluated on every response: {error}") from error
+        raise
+
+
+def conditions_of(rules: DataFrame, products: Sequence[str]) -> dict[int, str]:
+    """The products' rules as SQL text by rule key, for an analyst to refine."""
+    demands = (F.concat(F.lit(f"{name} = "), _quoted(F.col(name))) for name in ("product_name", *RULE_CONDITIONS))
+    own = rules.where(F.col("product_name").isin(*products))
+    return dict(sorted(own.select("rule_key", F.concat_ws(" AND ", *demands)).collect()))
+
+
 def count_strata(weekly_responses: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``row_count`` of each stratum that has rows. Responses are counted before they meet the rules."""
     cells = weekly_responses.groupBy(*_PRODUCT_WEEK, *RULE_CONDITIONS).agg(F.count("*").alias("row_count"))
@@ -117,3 +140,7 @@ def _paired_quota(odd_rate: str, even_rate: str, partner_rate: str) -> Column:
     partner_quota = of_partner(percent_quota("row_count", partner_rate))
     own_share = percent_quota("row_count", odd_rate)
     return F.when(is_percent_rule("rule_key"), own_share).otherwise(ratio_quota(partner_quota, even_rate))
+
+
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit("'"), F.regexp_replace(text, r"['\\]", r"\\$0"), F.lit("'"))

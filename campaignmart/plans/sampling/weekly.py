@@ -2,6 +2,8 @@
 
 Each product has its own plan, sample, exclusions and cursor. A run publishes all four together, so a failed run
 leaves the product exactly where it was.
+
+Rows are numbered, barred, counted and drawn by their ids alone. Only the drawn ones are then fetched in full.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,15 +18,21 @@ from campaignmart.functions.dates import local_time
 from campaignmart.operators.joins import flag_seen, lookup
 from campaignmart.operators.layout import conform, union_all
 from campaignmart.operators.partitions import partition_values
-from campaignmart.plans.responses.table import RESPONSES, read_responses
-from campaignmart.plans.sampling.draw import draw_members, number_copies, plan_members, stratum_members
-from campaignmart.plans.sampling.strata import STRATUM, with_legacy_quota
+from campaignmart.plans.responses.table import RESPONSES
+from campaignmart.plans.sampling.draw import draw_members, number_copies, plan_members
+from campaignmart.plans.sampling.strata import (
+    RULE_CONDITIONS,
+    STRATUM,
+    match_conditions,
+    match_rules,
+    naming_failed_rule,
+    with_legacy_quota,
+)
 from campaignmart.plans.weeks import Week, advance_cursors, due_week, products_by_cursor, stored_cursor, week_slice
 from campaignmart.sources import schemas
-from campaignmart.sources.audit import AuditedRun, exit_code, report_by_product
-from campaignmart.sources.scratch import materialize
+from campaignmart.sources.audit import AuditedRun, exit_code, report_by_product, tally_by_product
 from campaignmart.sources.sinks import copy_if_absent
-from campaignmart.sources.store import Store
+from campaignmart.sources.store import FILE, ROW_IN_FILE, Store
 from campaignmart.sources.warehouse import Warehouse
 
 JOB = "weekly_sample"
@@ -35,6 +43,10 @@ DRAW_LOG = "draw_log"
 
 _BY_PRODUCT = ("product_name",)
 
+# What finds a stored row again. Unlike the id alone, it tells copies apart, so fetching by it has no hot key.
+_PLACE = ("response_id", "file_hash", ROW_IN_FILE)
+_NARROW = (*_PLACE, "product_name", ACCOUNT, "x_attr_5")
+
 
 def sample_week(
     warehouse: Warehouse,
@@ -52,33 +64,41 @@ def sample_week(
 
     With ``conditions``, SQL text by rule key, the rule table gives only each rule's product and rate.
     With ``last_rate_wins`` the quotas are the legacy ones, in which a product's last rates override the others.
-    With ``share_exclusions`` an account is barred by any product's last sample, not only by this product's.
+    With ``share_exclusions`` all products have one exclusion list, which each run obeys and then replaces.
     With ``log_draws`` every stratum row is recorded in ``draw_log`` as barred, drawn or neither.
     """
     with AuditedRun(store, JOB, run_time).product_step("sample", SAMPLE, products) as audit:
         _require_known(warehouse, products)
         week = due_week(warehouse, store, products)
         copy_if_absent(store, warehouse, RESPONSES)
-        candidates = _candidates(warehouse, store, products, week, share_exclusions)
         rules = warehouse.table("sampling_rules")
-        members = stratum_members(candidates, rules, conditions)
-        plan = plan_members(members)
-        if last_rate_wins:
-            plan = with_legacy_quota(plan, rules).withColumn("quota", F.col("legacy_quota")).drop("legacy_quota")
-        plan = materialize(plan)
-        marked = draw_members(members, plan, seed)
-        drawn = marked.where("drawn")
+        responses = week_slice(store.read_located(RESPONSES), products, week).withColumn("file_hash", F.xxhash64(FILE))
 
         with store.publish() as publication:
-            publication.replace_partitions(SAMPLE, sample_layout(drawn, run_time), _BY_PRODUCT, products)
-            publication.replace_partitions(EXCLUSIONS, next_exclusions(drawn), _BY_PRODUCT, products)
+            with naming_failed_rule(responses, conditions or {}):
+                matched = _matched(responses, rules, conditions).withColumn("week_end", F.lit(week.last_day))
+                members = publication.materialize(_barred(warehouse, store, matched, products, share_exclusions))
+            plan = plan_members(members)
+            if last_rate_wins:
+                plan = with_legacy_quota(plan, rules).withColumn("quota", F.col("legacy_quota")).drop("legacy_quota")
             publication.replace_partitions(PLAN, plan, _BY_PRODUCT, products)
+            plan = publication.written(PLAN)
+            marked = draw_members(members, plan, seed)
             if log_draws:
                 publication.append(DRAW_LOG, _draw_log(marked, plan, week), ["cursor_date"])
-            report_by_product(audit, drawn, f"Sampled the week ending {week.last_day}")
+
+            drawn = publication.materialize(marked.where("drawn").select(*_PLACE, "rule_key", "product_name", ACCOUNT))
+            if share_exclusions:
+                publication.replace(EXCLUSIONS, next_exclusions(drawn), _BY_PRODUCT)
+            else:
+                publication.replace_partitions(EXCLUSIONS, next_exclusions(drawn), _BY_PRODUCT, products)
+            in_full = lookup(responses, drawn.select(*_PLACE, "rule_key"), _PLACE, "inner", hot={})
+            sample = tally_by_product(audit, sample_layout(in_full, run_time))
+            publication.replace_partitions(SAMPLE, sample.rows, _BY_PRODUCT, products)
             advance_cursors(publication, products, week)
             for product in products:
                 publication.mark(f"{JOB}/{product}", run_time.isoformat())
+        report_by_product(audit, sample, f"Sampled the week ending {week.last_day}")
 
 
 def run_weekly_sample(
@@ -95,17 +115,22 @@ def catch_up(
     until: date,
     run_time: datetime,
     seed: int = DEFAULT_SEED,
+    *,
+    share_exclusions: bool = False,
+    **options,
 ) -> None:
     """Sample week after week, logging the draws, until every product's cursor has reached ``until``.
 
-    Each week is published on its own, so a restart goes on from the stored cursors.
+    Each week is published on its own, so a restart goes on from the stored cursors. The options are those of
+    :func:`sample_week`. Products that share their exclusions run one after the other, in the order given.
     """
     while True:
         groups = products_by_cursor(warehouse, store, products)
         cursor = min(groups, default=until)
         if cursor >= until:
             return
-        sample_week(warehouse, store, groups[cursor], run_time, seed, log_draws=True)
+        due = groups[cursor][:1] if share_exclusions else groups[cursor]
+        sample_week(warehouse, store, due, run_time, seed, share_exclusions=share_exclusions, log_draws=True, **options)
 
 
 def products_with_rules(warehouse: Warehouse) -> list[str]:
@@ -131,24 +156,26 @@ def _require_known(warehouse: Warehouse, products: Sequence[str]) -> None:
         raise DataError(f"Neither listed nor named by a sampling rule: {', '.join(map(repr, sorted(unknown)))}")
 
 
-def _candidates(
-    warehouse: Warehouse, store: Store, products: Sequence[str], week: Week, share_exclusions: bool
-) -> DataFrame:
-    """The week's responses, ``barred`` by the warehouse's list in a product's first run and else by its own."""
-    returning = [product for product in products if stored_cursor(store, product)]
-    starting = [product for product in products if product not in returning]
+def _matched(responses: DataFrame, rules: DataFrame, conditions: Mapping[int, str] | None) -> DataFrame:
+    """A narrow row for each response row and rule that it meets, with its ``copy_no`` and the rule's rate."""
+    if conditions is None:
+        return match_rules(number_copies(responses.select(*_NARROW, *RULE_CONDITIONS)), rules).drop(*RULE_CONDITIONS)
+    numbered = number_copies(match_conditions(responses, conditions).select(*_NARROW, "rule_key"), "rule_key")
+    return lookup(numbered, rules.select("rule_key", "product_name", "rate"), ["rule_key", "product_name"], "inner")
 
-    def barred(group: Sequence[str], exclusions: DataFrame, key: Sequence[str]) -> DataFrame:
-        numbered = number_copies(week_slice(read_responses(store, group), group, week))
-        return flag_seen(numbered, exclusions, key, "barred")
 
-    parts = []
-    if starting:
-        parts.append(barred(starting, warehouse.table("exclusions"), [ACCOUNT]))
+def _barred(warehouse: Warehouse, store: Store, rows: DataFrame, products: Sequence[str], shared: bool) -> DataFrame:
+    """Add ``barred``: by the stored exclusions, or by the warehouse's until a run has stored any for the product."""
+    if shared and store.has(EXCLUSIONS):
+        return flag_seen(rows, store.read(EXCLUSIONS), [ACCOUNT], "barred")
+    returning = [product for product in products if stored_cursor(store, product)]
+    is_returning, parts = F.col("product_name").isin(returning), []
     if returning:
-        key = [ACCOUNT] if share_exclusions else ["product_name", ACCOUNT]
-        parts.append(barred(returning, store.read(EXCLUSIONS), key))
-    return union_all(parts).withColumn("week_end", F.lit(week.last_day))
+        own_lists = store.read(EXCLUSIONS, returning)
+        parts.append(flag_seen(rows.where(is_returning), own_lists, ["product_name", ACCOUNT], "barred"))
+    if len(returning) < len(products):
+        parts.append(flag_seen(rows.where(~is_returning), warehouse.table("exclusions"), [ACCOUNT], "barred"))
+    return union_all(parts)
 
 
 def _draw_log(marked: DataFrame, plan: DataFrame, week: Week) -> DataFrame:

@@ -105,8 +105,9 @@ def test_random_positions_of_neighbouring_keys_and_seeds_are_unrelated(spark):
     assert all(abs(correlation) < 0.015 for correlation in correlations)
 
 
-@pytest.mark.parametrize(("cells_per_task", "sweeps"), [(raking.MAX_CELLS_PER_TASK, 20), (0, 2)], ids=["task", "joins"])
-def test_raking_equals_a_row_by_row_fit(spark, awkward_dir, monkeypatch, cells_per_task, sweeps):
+@pytest.mark.parametrize("cells_per_task", [raking.MAX_CELLS_PER_TASK, 0], ids=["task", "joins"])
+def test_raking_equals_a_row_by_row_fit(spark, awkward_dir, monkeypatch, cells_per_task):
+    sweeps = 20
     sql = "SELECT product_name, marketing_channel, x_attr_1, x_attr_2, excluded FROM contacts"
     contacts = tuples(run_sql(awkward_dir, f"{WITH_TERMS} {sql} WHERE product_name IN {LISTED}"))
     eligible = [row[:4] for row in contacts if not row[4]]

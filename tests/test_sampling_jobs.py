@@ -8,13 +8,13 @@ import pytest
 from campaignmart.errors import DataError
 from campaignmart.plans import cycle
 from campaignmart.plans.enrichment.weekly import SNAPSHOT
-from campaignmart.plans.sampling import queries, sql, steps, weekly
+from campaignmart.plans.sampling import queries, sql, steps, strata, weekly
 from campaignmart.plans.sql import WITH_TERMS
 from campaignmart.plans.weeks import ONE_WEEK, stored_cursor
 from campaignmart.sources.audit import read_audit
 from campaignmart.sources.store import Store
 from tests.support.results import assert_same, bag, column, run_sql, tuples
-from tests.support.settings import Stopped, stop_before_publishing
+from tests.support.settings import Stopped, recorded_writes, stop_before_publishing
 from tests.support.tables import CURSOR, RUN_TIME, response, rule
 
 
@@ -57,7 +57,9 @@ def test_paired_quotas(spark, build_warehouse, counts, rates, quotas, legacy_quo
     assert tuples(plan.select("quota", "legacy_quota")) == list(zip(quotas, legacy_quotas, strict=True))
 
 
-@pytest.mark.parametrize("condition", ["conversion = ", "colour = 'red'", "treatment_id + 1", "count(*) > 1", ""])
+@pytest.mark.parametrize(
+    "condition", ["conversion = ", "colour = 'red'", "treatment_id + 1", "count(*) > 1", "", "x_attr_1 > 5"]
+)
 def test_a_bad_condition_is_rejected_with_its_key(spark, awkward_dir, condition):
     with pytest.raises(DataError, match="Rule 12 "):
         queries.assign_strata(spark, awkward_dir, {1: "conversion = 'Y'", 12: condition})
@@ -78,6 +80,73 @@ def test_the_weekly_sample_is_each_quota_of_unexcluded_rows_in_the_sample_layout
     assert Counter(column(sample, "rule_key")) == dict(tuples(run_sql(awkward_dir, sizes)))
 
 
+def test_only_the_final_fetch_touches_the_wide_columns(awkward, store, either_size):
+    with recorded_writes() as writes:
+        weekly.sample_week(awkward, store, ["SIMO"], RUN_TIME, log_draws=True)
+    wide = [folder for folder, plan in writes.items() if "offer_description" in plan or "x_attr_25" in plan]
+    assert len(writes) > 4 and [folder.split("/")[-2] for folder in wide] == [weekly.SAMPLE]
+
+
+def test_the_balance_counts_every_stratum_row_and_the_drawn_ones(spark, awkward_dir):
+    balance = queries.sample_balance(spark, awkward_dir)
+    counted = f"""{WITH_TERMS}
+        SELECT rule_key, feature, feature_value, count(*) AS population_rows,
+               count(*) FILTER (NOT excluded) AS eligible_rows,
+               population_rows / sum(population_rows) OVER stratum AS population_share,
+               eligible_rows / nullif(sum(eligible_rows) OVER stratum, 0) AS eligible_share,
+               eligible_share / population_share AS exclusion_ratio
+        FROM (SELECT rule_key, excluded, unnest(['segment', 'region_name', 'tenure_years']) AS feature,
+                     unnest([segment, region_name, floor(tenure_months / 12)::BIGINT::VARCHAR]) AS feature_value
+              FROM matches LEFT JOIN account_features ON bill_accnt_key = billing_account_key
+              WHERE week_end = '{CURSOR}')
+        GROUP BY rule_key, feature, feature_value WINDOW stratum AS (PARTITION BY rule_key, feature)"""
+    assert_same(balance.drop("sample_rows", "sample_share"), run_sql(awkward_dir, counted))
+    sizes = run_sql(awkward_dir, f"SELECT rule_key, drawn FROM ({sql.SAMPLE_RECONCILE})")
+    totals = balance.groupBy("rule_key", "feature").sum("sample_rows").drop("feature")
+    assert bag(totals) == dict.fromkeys(tuples(sizes), 3) and balance.where("sample_rows > eligible_rows").isEmpty()
+
+
+def test_rules_as_text_match_what_the_rule_table_matches(build_warehouse):
+    values = ["it's", "back\\slash", "", "50%"]
+    rules = [rule(key, "1", x_attr_1=value) for key, value in enumerate([*values, None])]
+    warehouse = build_warehouse(responses=[response(n, x_attr_1=v) for n, v in enumerate(values)], sampling_rules=rules)
+    responses, table = warehouse.tables("responses", "sampling_rules")
+    as_text = strata.match_conditions(responses, strata.conditions_of(table, ["SIMO"]))
+    assert_same(as_text, strata.match_rules(responses, table).drop("rate"))
+
+
+def test_a_scheduled_cycle_samples_merged_rows_and_hands_one_list_from_run_to_run(spark, build_warehouse):
+    products, launch = ["Broadband", "Fibre"], datetime(2019, 1, 30)
+    contacts = [(week, product, key) for week in range(2) for product in products for key in (1, 2, 3, 4)]
+    warehouse = build_warehouse(
+        responses=[
+            response(n, product_name=product, billing_account_key=key, execution_launch_dt=launch + week * ONE_WEEK)
+            for n, (week, product, key) in enumerate(contacts)
+        ],
+        sampling_rules=[rule(1, "100", product_name="Broadband"), rule(3, "100", product_name="Fibre")],
+        exclusions=[{"billing_account_key": 1}],
+        account_features=[
+            {"bill_accnt_key": key, "bb_product_status": "L", "bb_promotion_group_curr": group}
+            for key, group in enumerate(["Basic", "Basic", "Fibre 40"], 1)
+        ],
+    )
+    log = cycle.scheduled_rule_cycle(spark, warehouse.folder).drop("rule_key", "response_id")
+    assert bag(log) == {
+        (run, products[(run - 1) % 2], key, "Basic", 2, key % 2 == run % 2, key % 2 != run % 2): 1
+        for run in (1, 2, 3, 4)
+        for key in (1, 2)
+    }
+
+
+def test_a_stopped_cycle_of_several_weeks_resumes_with_its_first_open_run(spark, regulars, store):
+    settings = {"n_weeks": 2, "share_exclusions": True, "log_draws": True}
+    with stop_before_publishing(weekly.SAMPLE, after=3), pytest.raises(Stopped):
+        cycle.run_cycle(regulars, store, ["SIMO", "TV"], RUN_TIME, **settings)
+    cycle.run_cycle(regulars, Store(spark, store.root), ["SIMO", "TV"], RUN_TIME, **settings)
+    assert column(store.read(weekly.DRAW_LOG).where("drawn"), "response_id") == [1, 2, 3, 5, 7, 8, 9, 11]
+    assert Counter(column(read_audit(store), "status")) == {"SUCCESS": 8, "FAILED": 1}
+
+
 def test_a_sampled_account_sits_out_exactly_one_run(regulars, store):
     for run, account in enumerate([2, 1, 2], 1):
         assert weekly.run_weekly_sample(regulars, store, "SIMO") == 0

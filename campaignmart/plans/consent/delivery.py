@@ -7,27 +7,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.functions.text import concat_fields
-from campaignmart.sources.delimited import RAW_RECORD, SOURCE_FILE, export_delimited, read_delimited
+from campaignmart.sources.delimited import RAW_RECORD, SOURCE_FILE, export_delimited, parse_once
 from campaignmart.sources.files import Files
 from campaignmart.sources.schemas import FEED_FILE
-from campaignmart.sources.sinks import create_table_as, quarantine_of
+from campaignmart.sources.sinks import quarantine_of
 from campaignmart.sources.store import Store
 
 HELD_BACK = "feed_export_rejects"
 RESTORED = "restored_feed"
 
 EXPORT_PREFIX = "CONSENT_FEED_"
-_EXPORT_NAME = EXPORT_PREFIX + r"([0-9]{8})_[0-9]{6}\.dat"
+_STAMP = r"([0-9]{4})([0-9]{2})([0-9]{2})_[0-9]{6}\.dat"
 
+HEADER = ",".join(FEED_FILE.names).upper()
 
-def export_path(folder: str, run_time: datetime) -> str:
+
+def export_path(folder: str, run_time: datetime, prefix: str = EXPORT_PREFIX) -> str:
     """Where a run's export goes. The time has no colons, which Hadoop paths cannot hold."""
-    return f"{folder}/{EXPORT_PREFIX}{run_time:%Y%m%d_%H%M%S}.dat"
+    return f"{folder}/{prefix}{run_time:%Y%m%d_%H%M%S}.dat"
+
 
+def load_date_of(file_name: Column) -> Column:
+    """The day in the time stamp that, behind an underscore, ends a file's name. Null if there is no real one."""
+    return _stamped_day(file_name, rf"_{_STAMP}\z")
 
-def export_feed(feed: DataFrame, folder: str, run_time: datetime, single_file: bool = False) -> str:
+
+def export_feed(
+    feed: DataFrame, folder: str, run_time: datetime, single_file: bool = False, prefix: str = EXPORT_PREFIX
+) -> str:
     """Export the feed's file fields, quoted where needed, and return the export's path."""
-    path = export_path(folder, run_time)
+    path = export_path(folder, run_time, prefix)
     export_delimited(feed.select(*FEED_FILE.names), path, single_file=single_file)
     return path
 
@@ -43,27 +52,39 @@ def fits_unquoted() -> Column:
 
 
 def export_feed_unquoted(
-    store: Store, feed: DataFrame, folder: str, run_time: datetime, single_file: bool = False
+    store: Store,
+    feed: DataFrame,
+    folder: str,
+    run_time: datetime,
+    single_file: bool = False,
+    prefix: str = EXPORT_PREFIX,
 ) -> str:
-    """Export for a reader that knows no quoting. Rows that do not fit go to ``feed_export_rejects``."""
-    create_table_as(store, HELD_BACK, feed.where(~fits_unquoted()), replace=True)
-    path = export_path(folder, run_time)
+    """Export for a reader that knows no quoting. Rows that do not fit go to ``feed_export_rejects``, by load."""
+    unfit = feed.where(~fits_unquoted()).withColumn("load_date", F.lit(run_time.date()))
+    with store.publish() as publication:
+        publication.replace_partitions(HELD_BACK, unfit, ["load_date"], [run_time.date()])
+    path = export_path(folder, run_time, prefix)
     fitting = feed.where(fits_unquoted()).select(*FEED_FILE.names)
     export_delimited(fitting, path, quoted=False, single_file=single_file)
     return path
 
 
-def restore_feed_files(store: Store, folder: str) -> DataFrame:
+def restore_feed_files(store: Store, folder: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """Load a folder's quoted exports into ``restored_feed``, each under the date in its name, and return it.
 
     Records with the wrong number of fields or a key that is no integer are quarantined. A file with another
     header than the layout's is rejected: the load fails, naming it, and nothing is published.
     """
-    names = [name for name in Files(store.spark, folder).names(folder) if re.fullmatch(_EXPORT_NAME, name)]
-    records = read_delimited(store.spark, [f"{folder}/{name}" for name in names], FEED_FILE)
-    load_date = F.to_date(F.regexp_extract(SOURCE_FILE, f".*/{_EXPORT_NAME}", 1), "yyyyMMdd").alias("load_date")
+    names = filter(re.compile(re.escape(prefix) + _STAMP).fullmatch, Files(store.spark, folder).names(folder))
+    load_date = _stamped_day(F.col(SOURCE_FILE), f".*{_STAMP}").alias("load_date")
     unreadable = F.col(RAW_RECORD).isNotNull()
     with store.publish() as publication:
+        records = parse_once(publication, [f"{folder}/{name}" for name in names], FEED_FILE)
         publication.replace(quarantine_of(RESTORED), records.where(unreadable))
         publication.replace(RESTORED, records.where(~unreadable).select(*FEED_FILE.names, load_date))
     return store.read(RESTORED)
+
+
+def _stamped_day(name: Column, pattern: str) -> Column:
+    year, month, day = (F.regexp_extract(name, pattern, group) for group in (1, 2, 3))
+    return F.when(year > "0000", F.concat_ws("-", year, month, day).try_cast("date"))

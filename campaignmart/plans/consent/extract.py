@@ -36,8 +36,15 @@ def latest_calls(calls: DataFrame, key: str) -> DataFrame:
     return latest_per_key(calls.where(F.col(key).isNotNull()), [key], CALL_ORDER)
 
 
-def extract_feed(calls: DataFrame, run_time: datetime, layout: StructType = schemas.FEED) -> DataFrame:
-    """Every call that gave consent, of any date and with repeats, in the feed's layout."""
+def extract_feed(
+    calls: DataFrame,
+    run_time: datetime,
+    layout: StructType = schemas.FEED,
+    outcome_code: str = CONSENT_GIVEN,
+    activity: str = ACTIVITY,
+) -> DataFrame:
+    """Every call with the outcome, of any date and with repeats, in the feed's layout."""
     values = {field: F.col(source) for field, source in FIELD_SOURCES.items()}
     values |= dict.fromkeys(["update_date", "created_date"], local_time(run_time))
-    return conform(calls.where(gave_consent()), layout, values | {"activity": F.lit(ACTIVITY)})
+    selected = calls.where(F.col("call_consent_outcome_cd") == outcome_code)
+    return conform(selected, layout, values | {"activity": F.lit(activity)})

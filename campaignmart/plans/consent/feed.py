@@ -1,12 +1,18 @@
 """The consent feed job: extract, add to the history, export, prune."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from campaignmart.plans.consent.delivery import export_feed
-from campaignmart.plans.consent.extract import extract_feed
+from pyspark.sql import functions as F
+
+from campaignmart.domain import CONSENT_GIVEN
+from campaignmart.functions.dates import local_time
+from campaignmart.plans.consent.delivery import EXPORT_PREFIX, HELD_BACK, export_feed, export_feed_unquoted
+from campaignmart.plans.consent.extract import ACTIVITY, extract_feed
 from campaignmart.plans.consent.history import (
     HISTORY,
     KEEP_BASELINE,
+    Pruning,
     Retention,
     copy_history_if_absent,
     prune_history,
@@ -20,6 +26,16 @@ from campaignmart.sources.warehouse import Warehouse
 FEED = "consent_feed"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """What one run of the feed did."""
+
+    export: str
+    extracted_rows: int
+    held_back_rows: int
+    pruning: Pruning
+
+
 def run_consent_feed(
     warehouse: Warehouse,
     store: Store,
@@ -27,18 +43,30 @@ def run_consent_feed(
     export_folder: str,
     single_file: bool = False,
     retention: Retention = KEEP_BASELINE,
-) -> None:
-    """Deliver a full extract of the consenting contacts, auditing each of the four steps.
+    *,
+    outcome_code: str = CONSENT_GIVEN,
+    activity: str = ACTIVITY,
+    prefix: str = EXPORT_PREFIX,
+    unquoted: bool = False,
+    as_of_run_time: bool = False,
+) -> Delivery:
+    """Deliver a full extract of the calls with an outcome, auditing each of the four steps.
+
+    With ``unquoted``, rows that would corrupt the file are held back from it, though not from the history. With
+    ``as_of_run_time``, calls made at or after the run time are left out, so a missed run can be made up for.
 
     A failed step is audited and its error raised. Run the job again with the same ``run_time``: the first three
-    steps replace what they stored before, so the outcome is that of one clean run.
+    steps replace what they stored before, and the last drops no second load, so the outcome is that of one clean run.
     """
     run = AuditedRun(store, FEED, run_time)
 
     with run.step("extract", FEED) as audit:
         copy_history_if_absent(warehouse, store)
         audit.history_rows = history_rows = store.read(HISTORY).count()
-        extract = extract_feed(warehouse.table("consent_responses"), run_time)
+        calls = warehouse.table("consent_responses")
+        if as_of_run_time:
+            calls = calls.where(F.isnull("call_dt") | (F.col("call_dt") < local_time(run_time)))
+        extract = extract_feed(calls, run_time, outcome_code=outcome_code, activity=activity)
         feed = create_table_as(store, FEED, extract, replace=True)
         audit.number_of_records = feed_rows = feed.count()
 
@@ -50,7 +78,12 @@ def run_consent_feed(
 
     with run.step("export", FEED) as audit:
         audit.history_rows = history_rows
-        audit.message = f"Exported to {export_feed(feed, export_folder, run_time, single_file)}"
-        audit.number_of_records = feed_rows
+        if unquoted:
+            export = export_feed_unquoted(store, feed, export_folder, run_time, single_file, prefix)
+            held_back = store.read(HELD_BACK, [run_time.date()]).count()
+        else:
+            export, held_back = export_feed(feed, export_folder, run_time, single_file, prefix), 0
+        audit.number_of_records = feed_rows - held_back
+        audit.message = f"Exported to {export}, holding back {held_back} rows"
 
-    prune_history(store, run, retention)
+    return Delivery(export, feed_rows, held_back, prune_history(store, run, retention))

@@ -11,6 +11,8 @@ from campaignmart.operators.joins import lookup
 from campaignmart.operators.partitions import partition_values
 from campaignmart.plans.consent.extract import CALL_ORDER, gave_consent, latest_calls
 from campaignmart.sources.audit import AuditedRun
+from campaignmart.sources.literals import small_table
+from campaignmart.sources.schemas import FEED_HISTORY
 from campaignmart.sources.scratch import materialize
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
@@ -32,6 +34,15 @@ class Retention:
 KEEP_BASELINE = Retention(max_loads=3, dropped_position=2)
 
 
+@dataclass(frozen=True)
+class Pruning:
+    """The load that a run dropped, if any, its rows, and the rows that stay."""
+
+    dropped_load: date | None
+    dropped_rows: int
+    history_rows: int
+
+
 def copy_history_if_absent(warehouse: Warehouse, store: Store) -> None:
     """Start the stored history as a copy of the warehouse's, partitioned by load."""
     if not store.has(HISTORY):
@@ -39,6 +50,13 @@ def copy_history_if_absent(warehouse: Warehouse, store: Store) -> None:
             publication.replace(HISTORY, warehouse.table(HISTORY), _BY_LOAD)
 
 
+def start_empty_history(store: Store) -> None:
+    """Start the stored history without any load, as for a new partner, unless there is one."""
+    if not store.has(HISTORY):
+        with store.publish() as publication:
+            publication.replace(HISTORY, small_table(store.spark, [], FEED_HISTORY), _BY_LOAD)
+
+
 def record_load(store: Store, feed: DataFrame, load_date: date) -> None:
     """Store a feed under its load date, in place of any earlier load of that date."""
     load = feed.withColumn("load_date", F.lit(load_date))
@@ -60,17 +78,29 @@ def load_positions(history: DataFrame, retention: Retention = KEEP_BASELINE) ->
     )
 
 
-def prune_history(store: Store, run: AuditedRun, retention: Retention = KEEP_BASELINE) -> None:
-    """Apply the retention rule as an audited step of a run. At most one load goes."""
+def prune_history(store: Store, run: AuditedRun, retention: Retention = KEEP_BASELINE) -> Pruning:
+    """Apply the retention rule as an audited step. A run drops at most one load, however often it is repeated.
+
+    The load leaves the table at once. Its files are deleted only if the same run wrote them. Otherwise they are
+    retired, and the audit row names the folders that are still on disk.
+    """
+    progress = f"{HISTORY}/pruned/{run.run_time.isoformat()}"
     with run.step("prune", HISTORY) as audit:
         loads = load_positions(store.read(HISTORY), retention).collect()
+        expired = None if store.mark(progress) else next((load for load in loads if load.dropped), None)
         audit.number_of_records, audit.message = 0, "No partition was dropped"
-        if expired := next((load for load in loads if load.dropped), None):
+        if expired:
             with store.publish() as publication:
                 publication.drop_partitions(HISTORY, [expired.load_date])
+                publication.mark(progress, expired.load_date.isoformat())
+            left = ", ".join(publication.left_on_disk)
+            fate = f"only retired, and are still on disk at {left}" if left else "deleted"
             audit.number_of_records = expired.row_count
-            audit.message = f"Dropped partition load_date={expired.load_date}, one of {len(loads)}"
-        audit.history_rows = sum(load.row_count for load in loads if not load.dropped)
+            audit.message = f"Dropped partition load_date={expired.load_date}. Its files were {fate}"
+        elif earlier := store.mark(progress):
+            audit.message += f"; an earlier attempt dropped load_date={earlier}"
+        audit.history_rows = sum(load.row_count for load in loads) - audit.number_of_records
+    return Pruning(expired and expired.load_date, audit.number_of_records, audit.history_rows)
 
 
 def withdrawn_contacts(calls: DataFrame) -> DataFrame:

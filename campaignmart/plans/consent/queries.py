@@ -1,6 +1,7 @@
 """The consent jobs and reports, each run on a warehouse folder."""
 
 from contextlib import suppress
+from dataclasses import astuple
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 from campaignmart.plans.consent import delivery, history, reports
 from campaignmart.plans.consent.extract import extract_feed
 from campaignmart.plans.consent.feed import FEED, run_consent_feed
+from campaignmart.plans.consent.reconcile import reconcile_deliveries
+from campaignmart.plans.weeks import ONE_WEEK
 from campaignmart.sources.audit import AuditedRun, read_audit
+from campaignmart.sources.literals import small_table
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
@@ -48,6 +52,33 @@ def feed_export_unquoted(
     return feed.select(delivery.unquoted_line().alias("line"), delivery.fits_unquoted().alias("exported"))
 
 
+def scheduled_partner_feed(
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2019, 1, 28, 6), runs: int = 5, **settings
+) -> DataFrame:
+    """Deliver one unquoted file a week to a new partner, and sum up each run. Only the store links the runs."""
+    warehouse, store = Warehouse(spark, data_dir), Store.fresh(spark)
+    history.start_empty_history(store)
+    settings = {"single_file": True, "unquoted": True, "as_of_run_time": True} | settings
+
+    def deliver(run_time: datetime) -> tuple:
+        done = run_consent_feed(warehouse, Store(spark, store.root), run_time, f"{store.root}/exports", **settings)
+        counts = done.extracted_rows, done.extracted_rows - done.held_back_rows, done.held_back_rows
+        return run_time.date(), *counts, store.files.size(done.export), *astuple(done.pruning)
+
+    return small_table(
+        spark,
+        [deliver(first_run + week * ONE_WEEK) for week in range(runs)],
+        "load_date date, extracted_rows bigint, delivered_records bigint, held_back_rows bigint, file_bytes bigint, "
+        "dropped_load date, dropped_rows bigint, history_rows bigint",
+    )
+
+
+def feed_delivery_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each load whether the partner received exactly what the history holds."""
+    lines, stored = Warehouse(spark, data_dir).tables("delivered_lines", "feed_history")
+    return reconcile_deliveries(Store.fresh(spark), lines, stored)
+
+
 def partition_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the retention rule to a stored copy of the history, and show each load before and after."""
     warehouse, store = Warehouse(spark, data_dir), Store.fresh(spark)

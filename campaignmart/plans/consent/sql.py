@@ -123,6 +123,51 @@ FROM (SELECT load_date, coalesce(CAST(COLUMNS(* EXCLUDE (update_date, created_da
       FROM feed_history)
 """
 
+_IS_FIT = "len(string_split(line, ',')) = 31 AND NOT contains(line, chr(10)) AND NOT contains(line, chr(13))"
+_HEADER = "(SELECT upper(array_to_string(list(column_name)[:31], ',')) FROM (DESCRIBE feed_history))"
+
+FEED_DELIVERY_RECONCILE = rf"""
+WITH stored AS (SELECT *, {_IS_FIT} AS is_fit FROM ({HISTORY_LINES})),
+received AS (
+    SELECT CAST(try_strptime(regexp_extract(file_name, '_([0-9]{{8}})_[0-9]{{6}}[.]dat$', 1), '%Y%m%d') AS DATE)
+           AS load_date, file_name, regexp_replace(line, '\r$', '') AS record,
+           CASE WHEN record NOT IN ('', {_HEADER}) THEN len(string_split(record, ',')) = 31 END AS is_whole
+    FROM delivered_lines
+),
+pairs AS (
+    SELECT load_date, line FROM stored WHERE is_fit INTERSECT ALL SELECT load_date, record FROM received WHERE is_whole
+)
+SELECT load_date, count(DISTINCT file_name) AS files, count(*) FILTER (is_whole) AS delivered_records,
+       count(*) FILTER (NOT is_whole) AS malformed_lines, count(is_fit) AS history_rows,
+       count(*) FILTER (NOT is_fit) AS unfit_rows, count(is_pair) AS matched,
+       history_rows - unfit_rows - matched AS missing, delivered_records - matched AS unexpected,
+       CASE WHEN files = 0 THEN 'NOT_DELIVERED' WHEN history_rows = 0 THEN 'NOT_STORED'
+            WHEN missing = 0 AND unexpected = 0 AND malformed_lines = 0 THEN 'OK' ELSE 'DIFFERS' END AS status
+FROM (FROM stored UNION ALL BY NAME FROM received UNION ALL BY NAME SELECT load_date, true AS is_pair FROM pairs)
+GROUP BY load_date
+"""
+
+SCHEDULED_PARTNER_FEED = f"""{WITH_TERMS},
+lines AS (
+    SELECT call_dt, concat(repeat(',', 30), 'TM_REPERMISSION', contact_key, address_key, telephone_no,
+                           call_consent_validate_flg, call_consent_outcome_cd) AS line, {_IS_FIT} AS is_fit
+    FROM consenting
+),
+loads AS (
+    SELECT CAST(run_time AS DATE) AS load_date, count(line) AS extracted_rows,
+           count(*) FILTER (is_fit) AS delivered_records, count(*) FILTER (NOT is_fit) AS held_back_rows,
+           CAST(strlen({_HEADER}) + 1 + coalesce(sum(strlen(line) + 1) FILTER (is_fit), 0) AS BIGINT) AS file_bytes
+    FROM generate_series(TIMESTAMP '2019-01-28 06:00', TIMESTAMP '2019-02-25 06:00', INTERVAL 7 DAY) runs(run_time)
+    LEFT JOIN lines ON call_dt IS NULL OR call_dt < run_time GROUP BY run_time
+),
+pruned AS (
+    SELECT *, CASE WHEN lag(extracted_rows, 3) OVER by_age > 0 THEN load_date - 14 END AS dropped_load,
+           CASE WHEN dropped_load IS NULL THEN 0 ELSE lag(extracted_rows, 2) OVER by_age END AS dropped_rows
+    FROM loads WINDOW by_age AS (ORDER BY load_date)
+)
+SELECT *, CAST(sum(extracted_rows - dropped_rows) OVER (ORDER BY load_date) AS BIGINT) AS history_rows FROM pruned
+"""
+
 EXPORTED_FEED = f"""{_WITH_FEED}
 SELECT * EXCLUDE (update_date, created_date)
          REPLACE (nullif(telephone_number, '') AS telephone_number, nullif(spare_1, '') AS spare_1),

@@ -49,7 +49,7 @@ def history_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the history as the unquoted line in which it was delivered."""
+    """Every row of the history as one line of unquoted fields, whether or not an export would hold it back."""
     return Warehouse(spark, data_dir).table("feed_history").select("load_date", delivery.unquoted_line().alias("line"))
 
 

@@ -7,10 +7,9 @@ from itertools import product
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from campaignmart.errors import DataError
-from campaignmart.plans.consent import delivery, history, queries, sql
+from campaignmart.plans.consent import delivery, history, queries, reconcile, sql
 from campaignmart.plans.consent.extract import extract_feed
 from campaignmart.plans.consent.feed import FEED, run_consent_feed
 from campaignmart.sources import delimited
@@ -18,6 +17,7 @@ from campaignmart.sources.audit import AuditedRun, read_audit
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.schemas import FEED_FILE
 from campaignmart.sources.sinks import quarantine_of
+from campaignmart.sources.store import Store
 from tests.support.results import assert_same, bag, column, run_sql, tuples
 from tests.support.tables import call, history_row
 
@@ -100,16 +100,38 @@ def test_an_empty_feed_gives_only_the_header(build_warehouse, store, tmp_path, s
     assert list(bodies(delivery.export_feed_unquoted(store, feed, str(tmp_path), RUN_TIME, single_file))) == [""]
 
 
-def test_a_failed_or_oversized_export_leaves_nothing_behind(spark, tmp_path, monkeypatch):
-    rows = spark.range(0, 8, numPartitions=2)
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_failed_export_leaves_nothing_behind(spark, tmp_path, single_file):
+    rows = spark.range(0, 8, numPartitions=2).selectExpr("if(id < 7, id, raise_error('disk full')) AS id")
     with pytest.raises(Exception, match="disk full"):
-        delimited.export_delimited(rows.selectExpr("if(id < 7, id, raise_error('disk full')) AS id"), f"{tmp_path}/x")
-    monkeypatch.setattr(delimited, "MAX_SINGLE_FILE_RECORDS", 7)
-    with pytest.raises(DataError, match="single file"):
-        delimited.export_delimited(rows, f"{tmp_path}/x", single_file=True)
+        delimited.export_delimited(rows, f"{tmp_path}/x", single_file=single_file)
     assert visible(tmp_path) == []
 
 
+def test_a_single_file_is_joined_from_many_parts_under_one_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_RECORDS_PER_FILE", 3)
+    delimited.export_delimited(spark.range(0, 50, numPartitions=4), f"{tmp_path}/x", single_file=True)
+    assert (tmp_path / "x").read_text().split("\n") == ["ID", *map(str, range(50)), ""]
+
+
+@pytest.mark.parametrize(
+    ("content", "records"),
+    [
+        pytest.param('A,B\r\n1,x\r\n2,"y\r\nz"\r\n', [(1, "x", False), (2, "y\nz", False)], id="CRLF"),
+        pytest.param("A,B\n1,x\r\n", [(1, "x\r", False)], id="carriage return in an LF file"),
+        pytest.param("A,B\n\n1,x\n\n2,y", [(1, "x", False), (2, "y", False)], id="blank lines"),
+        pytest.param('A,B\n1,x\n"2,y\n3,z\n', [(1, "x", False), (None, None, True)], id="unclosed quote"),
+    ],
+)
+def test_line_ends_blank_lines_and_open_quotes(spark, store, tmp_path, content, records):
+    # The files are made up, and odd on purpose.
+    (tmp_path / "in.csv").write_bytes(content.encode())
+    schema = small_table(spark, [], "a int, b string").schema
+    with store.publish() as publication:
+        parsed = delimited.parse_once(publication, [str(tmp_path / "in.csv")], schema)
+        assert tuples(parsed.selectExpr("a", "b", "coalesce(contains(raw_record, '3,z'), false)")) == records
+
+
 def test_unreadable_records_are_quarantined_and_a_foreign_header_is_rejected(store, tmp_path):
     def line(key, fields=31):
         return ",".join([""] * 16 + [key] + [""] * (fields - 17))
@@ -124,7 +146,7 @@ def test_unreadable_records_are_quarantined_and_a_foreign_header_is_rejected(sto
     assert sorted(record.strip() for record in quarantined) == sorted(records[1:])
 
     (tmp_path / "CONSENT_FEED_20190304_060000.dat").write_text(f"{HEADER.replace('TITLE', 'RANK')}\n{line('4')}\n")
-    with pytest.raises(Py4JJavaError, match="20190304"):
+    with pytest.raises(DataError, match="header of .*20190304_060000.dat differs"):
         delivery.restore_feed_files(store, str(tmp_path))
     assert column(store.read(delivery.RESTORED), "contact_key") == [1]
 
@@ -170,6 +192,28 @@ def test_weekly_runs_keep_as_many_loads_as_their_retention_says(build_warehouse,
     assert column(store.read(history.HISTORY), "created_date") == run_times[1:]
 
 
+def test_separate_runs_name_the_files_they_retire_and_a_repeat_drops_nothing(spark, build_warehouse, store, tmp_path):
+    dates = [date(2019, 1, 7) + timedelta(weeks=week) for week in range(5)]
+    warehouse = build_warehouse(consent_responses=[call(1)], feed_history=[history_row(day) for day in dates])
+    history.copy_history_if_absent(warehouse, store)
+    for _ in range(2):
+        run_consent_feed(warehouse, Store(spark, store.root), RUN_TIME, str(tmp_path))
+    assert column(store.read(history.HISTORY), "load_date") == [dates[0], *dates[2:], RUN_TIME.date()]
+    dropped, repeated = column(read_audit(store).where("step = 'prune'"), "message")
+    (left,) = (folder for folder in store.retired_folders(history.HISTORY) if folder.endswith("2019-01-14"))
+    assert dropped.endswith(f"still on disk at {left}") and "an earlier attempt" in repeated
+
+
+def test_a_reconciliation_stores_every_line_that_it_counts_as_wrong(awkward, store):
+    report = reconcile.reconcile_deliveries(store, *awkward.tables("delivered_lines", "feed_history")).collect()
+    gaps = column(store.read(reconcile.DIFFERENCES).selectExpr("times_stored - times_delivered AS gap"), "gap")
+    assert sum(gap for gap in gaps if gap > 0) == sum(load.missing for load in report) > 0
+    assert sum(-gap for gap in gaps if gap < 0) == sum(load.unexpected for load in report) > 0
+    malformed = store.read(reconcile.MALFORMED).select("file_name", "line_no").distinct()
+    assert malformed.count() == sum(load.malformed_lines for load in report) > 0
+    assert {load.status for load in report} == {"OK", "DIFFERS", "NOT_DELIVERED", "NOT_STORED"}
+
+
 def test_erasure_publishes_what_it_reports_and_a_rerun_finds_nothing(awkward, store):
     report = history.erase_withdrawn(awkward, store)
     erased = store.read(history.HISTORY)

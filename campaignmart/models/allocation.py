@@ -6,18 +6,21 @@ price, in expected conversions, that is raised until no more accounts prefer the
 channels are then filled, exactly within their capacity, with the accounts that gain most over their next choice.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.domain import ACCOUNT, FEATURE_ACCOUNT, SALES_PRODUCTS
+from campaignmart.errors import ConvergenceWarning
 from campaignmart.functions.measures import holds
 from campaignmart.models.conversion import fit_conversion
 from campaignmart.models.logistic import Propensity
 from campaignmart.operators.layout import union_all
-from campaignmart.operators.ordering import latest_per_key, number_rows
+from campaignmart.operators.ordering import among_lowest, latest_per_key
 from campaignmart.operators.skew import in_fewer_tasks
 from campaignmart.plans.consent.extract import CALL_ORDER, gave_consent, latest_calls
 from campaignmart.sources.scratch import materialize
@@ -28,15 +31,25 @@ CHANNEL_SHARES = {"CALL": 0.05, "APP": 0.15, "SMS": 0.25, "MAIL": 0.10, "EMAIL":
 # The channels that are open only to an account whose latest consent call gave consent.
 CONSENT_CHANNELS = ("CALL",)
 
-MAX_PRICE_UPDATES = 25
-PRICE_TOLERANCE = 2e-4
+
+def capacities_from_shares(features: DataFrame, shares: Mapping[str, float] = CHANNEL_SHARES) -> dict[str, int]:
+    """Each channel's capacity, given as a share of all accounts."""
+    accounts = features.count()
+    return {name: int(Decimal(str(share)) * accounts) for name, share in shares.items()}
+
+
+def booked_capacities(bookings: DataFrame, week_end: date) -> dict[str, int]:
+    """Each channel's capacity in a week: the sum of the positive limits that are booked for it."""
+    usable = (F.col("week_end") == week_end) & (F.col("contact_limit") > 0)
+    known = bookings.where(usable & F.col("marketing_channel").isin(*CHANNEL_SHARES))
+    return dict.fromkeys(CHANNEL_SHARES, 0) | dict(known.groupBy("marketing_channel").sum("contact_limit").collect())
 
 
 def plan_contacts(
     responses: DataFrame,
     features: DataFrame,
     calls: DataFrame,
-    shares: Mapping[str, float] = CHANNEL_SHARES,
+    capacities: Mapping[str, int],
     consent_channels: Sequence[str] = CONSENT_CHANNELS,
 ) -> DataFrame:
     """One row per account: its product, offer and channel, its consent, and the ``expected_conversion``.
@@ -50,34 +63,39 @@ def plan_contacts(
     offered = _best_offers(model, sales, features).join(consent, FEATURE_ACCOUNT, "left").fillna({"has_consent": False})
 
     channel = F.col("marketing_channel")
-    scored = model.score(offered.withColumn("marketing_channel", F.explode(F.lit(list(shares)))))
+    scored = model.score(offered.withColumn("marketing_channel", F.explode(F.lit(list(capacities)))))
     offer = [FEATURE_ACCOUNT, "product_name", "offer_name"]
     chances = materialize(
         scored.withColumn("score", F.when(F.col("has_consent") | ~channel.isin(*consent_channels), F.col("score")))
         .groupBy(*offer, "has_consent")
-        .agg(*(F.max(F.when(channel == name, F.col("score"))).alias(name) for name in shares))
+        .agg(*(F.max(F.when(channel == name, F.col("score"))).alias(name) for name in capacities))
     )
-    accounts = chances.count()
-    capacities = {name: int(Decimal(str(share)) * accounts) for name, share in shares.items()}
     return assign_channels(chances, capacities).select(*offer, channel, "has_consent", "expected_conversion")
 
 
-def assign_channels(chances: DataFrame, capacities: Mapping[str, int]) -> DataFrame:
+def assign_channels(
+    chances: DataFrame, capacities: Mapping[str, int], tolerance: float = 2e-4, max_updates: int = 200
+) -> DataFrame:
     """Add each account's ``marketing_channel`` and ``expected_conversion``, never exceeding a capacity.
 
-    ``chances`` has one row per account and one column per channel, null where that channel is closed to it.
+    ``chances`` has one row per account and one column per channel, null where that channel is closed to it. It is
+    only ever scanned: each channel's fill comes down to one cut-off in the accounts' gains.
+
+    Prices are updated until none moves by ``tolerance``. If ``max_updates`` end that first, a
+    :class:`ConvergenceWarning` says so; the plan then still keeps to the capacities, but may expect less.
     """
     accounts = chances.count()
     limited = {name: capacity for name, capacity in capacities.items() if capacity < accounts}
-    prices = _clearing_prices(chances, list(capacities), {name: limited[name] / accounts for name in limited})
+    shares = {name: capacity / accounts for name, capacity in limited.items()}
+    prices = _clearing_prices(chances, list(capacities), shares, tolerance, max_updates)
 
     channel = F.col("marketing_channel")
     plan = chances.withColumn("marketing_channel", F.lit(None).cast("string"))
     for name in sorted(limited, key=prices.get, reverse=True):
-        gain = F.when(channel.isNull(), _gain(name, prices))
-        queue = number_rows(plan, [], [gain.desc_nulls_last(), FEATURE_ACCOUNT])
-        is_served = holds(gain > 0) & (F.col("position") <= limited[name])
-        plan = queue.withColumn("marketing_channel", F.when(is_served, name).otherwise(channel)).drop("position")
+        gain = _gain(name, prices)
+        is_waiting = channel.isNull() & holds(gain > 0)
+        is_in_time = among_lowest(plan.where(is_waiting), F.struct(-gain, FEATURE_ACCOUNT), limited[name])
+        plan = plan.withColumn("marketing_channel", F.coalesce(channel, F.when((gain > 0) & is_in_time, name)))
         del prices[name]
 
     best_unlimited = F.array_max(F.array(F.lit(0.0), *prices))
@@ -113,15 +131,20 @@ def _gain(channel: str, prices: Mapping[str, float]) -> Column:
     return F.expr(f"`{channel}` - array_max(array({choices}))")
 
 
-def _clearing_prices(chances: DataFrame, channels: Sequence[str], shares: Mapping[str, float]) -> dict[str, float]:
+def _clearing_prices(
+    chances: DataFrame, channels: Sequence[str], shares: Mapping[str, float], tolerance: float, max_updates: int
+) -> dict[str, float]:
     """Prices at which each channel in ``shares`` is preferred by about that share of the accounts, or fewer."""
     prices = dict.fromkeys(channels, 0.0)
-    for _ in range(MAX_PRICE_UPDATES if shares else 0):
+    if not shares:
+        return prices
+    for _ in range(max_updates):
         marginal_gains = (
             F.percentile_approx(F.greatest(_gain(name, prices), F.lit(0.0)), 1 - share).alias(name)
             for name, share in shares.items()
         )
         previous, prices = prices, prices | in_fewer_tasks(chances).agg(*marginal_gains).first().asDict()
-        if all(abs(prices[name] - previous[name]) < PRICE_TOLERANCE for name in shares):
-            break
+        if all(abs(prices[name] - previous[name]) < tolerance for name in shares):
+            return prices
+    warnings.warn(f"The channel prices did not converge in {max_updates} updates", ConvergenceWarning, stacklevel=3)
     return prices

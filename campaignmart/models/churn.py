@@ -5,13 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.domain import FEATURE_ACCOUNT
+from campaignmart.domain import CEASED, FEATURE_ACCOUNT
 from campaignmart.functions.promotions import is_live
 from campaignmart.models.inputs import loyalty_inputs, usage_inputs
 from campaignmart.models.logistic import fit_propensity
 
 HORIZON = timedelta(days=28)
-CEASED = "C"
 
 
 def churn_examples(archive: DataFrame) -> DataFrame:

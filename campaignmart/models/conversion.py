@@ -32,9 +32,13 @@ def enriched_contacts(responses: DataFrame, features: DataFrame) -> DataFrame:
     return with_features(materialize(responses.select(*_CONTACT_COLUMNS).distinct()), features)
 
 
-def fit_conversion(responses: DataFrame, features: DataFrame) -> Propensity:
-    """Learn from the decided responses how product, channel, offer and account bear on conversion."""
-    return fit_propensity(enriched_contacts(responses.where(is_decided()), features), contact_inputs(), is_converted())
+def fit_conversion(responses: DataFrame, features: DataFrame, **limits) -> Propensity:
+    """Learn from the decided responses how product, channel, offer and account bear on conversion.
+
+    ``limits`` are the ``tolerance`` and ``max_iterations`` of :func:`fit_propensity`.
+    """
+    examples = enriched_contacts(responses.where(is_decided()), features)
+    return fit_propensity(examples, contact_inputs(), is_converted(), **limits)
 
 
 def fit_conversion_on_sample(

@@ -1,5 +1,6 @@
 """A logistic model over hashed inputs, which needs no vocabulary and accepts values it has never seen."""
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,10 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.sources.scratch import materialize
+from campaignmart.errors import ConvergenceWarning
+from campaignmart.sources.scratch import materialized
 
 HASH_SLOTS = 1 << 14
-MAX_ITERATIONS = 30
 
 # Coefficients are shrunk as if by a normal prior of this variance, which matters only for rare values.
 PRIOR_VARIANCE = 0.1
@@ -35,19 +36,34 @@ class Propensity:
 
 
 def fit_propensity(
-    examples: DataFrame, inputs: Mapping[str, Column], outcome: Column, weight: Column | None = None
+    examples: DataFrame,
+    inputs: Mapping[str, Column],
+    outcome: Column,
+    weight: Column | None = None,
+    tolerance: float = 1e-4,
+    max_iterations: int = 500,
 ) -> Propensity:
-    """Learn the chance that ``outcome`` is true. Text and boolean inputs are categories; null inputs are skipped."""
+    """Learn the chance that ``outcome`` is true. Text and boolean inputs are categories; null inputs are skipped.
+
+    The fit runs until the loss or its gradient changes by less than ``tolerance`` of the loss. If ``max_iterations``
+    end it first, a :class:`ConvergenceWarning` says so.
+    """
     targets = {"label": outcome.cast("double"), "weight": F.lit(1.0) if weight is None else weight}
-    table = materialize(_with_vector(examples, inputs).withColumns(targets).select("features", *targets))
-    rows, positives = table.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    base_rate = (positives + 1) / (rows + 2)
-    if positives in (0, rows):
-        return Propensity(inputs, base_rate)
-    learner = LogisticRegression(
-        weightCol="weight", regParam=1 / (PRIOR_VARIANCE * rows), standardization=False, maxIter=MAX_ITERATIONS
-    )
-    return Propensity(inputs, base_rate, learner.fit(table))
+    with materialized(_with_vector(examples, inputs).withColumns(targets).select("features", *targets)) as table:
+        rows, positives = table.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        base_rate = (positives + 1) / (rows + 2)
+        if positives in (0, rows):
+            return Propensity(inputs, base_rate)
+        model = LogisticRegression(
+            weightCol="weight",
+            regParam=1 / (PRIOR_VARIANCE * rows),
+            standardization=False,
+            tol=tolerance,
+            maxIter=max_iterations,
+        ).fit(table)
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"The model did not converge in {max_iterations} iterations", ConvergenceWarning, stacklevel=2)
+    return Propensity(inputs, base_rate, model)
 
 
 def _with_vector(rows: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:

@@ -74,5 +74,15 @@ def offer_allocation(
     spark: SparkSession, data_dir: str, shares: Mapping[str, float] = allocation.CHANNEL_SHARES
 ) -> DataFrame:
     """Plan one contact per account for the most expected conversions that capacity and consent allow."""
-    tables = Warehouse(spark, data_dir).tables("responses", "account_features", "consent_responses")
-    return allocation.plan_contacts(*tables, shares)
+    warehouse = Warehouse(spark, data_dir)
+    return _contact_plan(warehouse, allocation.capacities_from_shares(warehouse.table("account_features"), shares))
+
+
+def booked_offer_allocation(spark: SparkSession, data_dir: str, week_end: date = date(2019, 3, 3)) -> DataFrame:
+    """Plan a week's contacts within the blocks booked for it. Accounts that gain least go without a contact."""
+    warehouse = Warehouse(spark, data_dir)
+    return _contact_plan(warehouse, allocation.booked_capacities(warehouse.table("channel_capacities"), week_end))
+
+
+def _contact_plan(warehouse: Warehouse, capacities: Mapping[str, int]) -> DataFrame:
+    return allocation.plan_contacts(*warehouse.tables("responses", "account_features", "consent_responses"), capacities)

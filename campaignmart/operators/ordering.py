@@ -5,11 +5,13 @@ table that is ordered as a whole, are sorted into even range slices instead: eve
 and then corrected by a summary of the slices before it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from campaignmart.functions.randomness import uniform
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.skew import fingerprint, hot_keys, in_fewer_tasks, input_bytes, shuffle_partitions
 from campaignmart.sources.scratch import materialize
@@ -78,6 +80,37 @@ def row_range(rows: DataFrame, low: int, high: int, order: Order) -> DataFrame:
     return numbered.where(F.col("position").between(low + 1, high))
 
 
+def among_lowest(rows: DataFrame, key: Column, count: int) -> Column:
+    """A condition that is true for the ``count`` rows with the lowest ``key``, a struct of numbers without ties.
+
+    Nothing is sorted or shuffled. A bounded sample of keys brackets the last one wanted, a count checks the bracket,
+    and that repeats until a top-k can settle it (Floyd and Rivest, "Expected Time Bounds for Selection", 1975).
+    """
+    if count <= 0:
+        return F.lit(False)
+    band, own = rows.select(key.alias("key")), F.col("key")
+    size, seed = band.count(), 0
+    if size <= count:
+        return F.lit(True)
+
+    def literal(row: Row) -> Column:
+        return F.struct(*map(F.lit, row.key)).cast(band.schema["key"].dataType)
+
+    while count > MAX_TOP_K:
+        seed += 1
+        if not (sample := sorted(band.where(uniform(seed, own) < MAX_TOP_K / size).collect())):
+            continue
+        middle, margin = count * len(sample) // size, 2 * math.isqrt(len(sample))
+        low, high = literal(sample[max(middle - margin, 0)]), literal(sample[min(middle + margin, len(sample) - 1)])
+        parts = [own < low, own.between(low, high), own > high]
+        for part, size in zip(parts, band.agg(*map(F.count_if, parts)).first(), strict=True):
+            if count <= size:
+                band = band.where(part)
+                break
+            count -= size
+    return key <= literal(in_fewer_tasks(band).orderBy(own).limit(count).agg(F.max(own).alias("key")).first())
+
+
 def latest_row(rows: DataFrame, time: str, tie_break: Order) -> DataFrame:
     """The one row with the greatest non-null time."""
     return rows.where(F.col(time).isNotNull()).orderBy(F.desc(time), *tie_break).limit(1)

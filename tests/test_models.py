@@ -10,15 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignmart.domain import SALES_PRODUCTS
+from campaignmart.errors import ConvergenceWarning
 from campaignmart.functions.promotions import TIERS
 from campaignmart.models import allocation, churn, conversion, queries
 from campaignmart.models.segments import SEGMENT_FEATURES
 from campaignmart.plans.sql import WITH_TERMS
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.warehouse import Warehouse
-from tests.support.results import bag, column, run_sql, tuples
+from tests.support.results import bag, column, physical_plan, run_sql, tuples
 from tests.support.tables import response, rule
 
+pytestmark = pytest.mark.filterwarnings("error::campaignmart.errors.ConvergenceWarning")
+
 LATER = "FROM contacts WHERE execution_launch_dt >= '2019-02-11'"
 LATER_SAMPLED = f"{LATER} AND product_name = 'SIMO' AND marketing_channel IN ('EMAIL', 'CALL', 'SMS')"
 LIVE = "mob_gsm_service_status = 'L'"
@@ -171,3 +174,21 @@ def test_the_channel_assignment_is_close_to_the_exact_optimum(spark, email_capac
     plan = frame(allocation.assign_channels(chances, capacities))
     assert Counter(plan.marketing_channel.dropna()) <= Counter(capacities)
     assert 0.99 < plan.expected_conversion.sum() / optimum(0, tuple(capacities.values())) < 1 + 1e-9
+
+
+def test_a_plan_fills_the_booked_blocks_and_no_more(spark, awkward_dir):
+    booked = """SELECT marketing_channel, CAST(sum(contact_limit) AS BIGINT) FROM channel_capacities
+                WHERE week_end = '2019-03-03' AND contact_limit > 0 GROUP BY ALL"""
+    capacities = Counter(dict(tuples(run_sql(awkward_dir, booked))))
+    used = Counter(frame(queries.booked_offer_allocation(spark, awkward_dir)).marketing_channel.dropna())
+    assert used <= capacities and used["EMAIL"] == capacities["EMAIL"] > 0
+
+
+def test_fits_that_run_out_of_iterations_say_so_and_the_fill_needs_no_shuffle(spark, awkward):
+    with pytest.warns(ConvergenceWarning, match="2 iterations"):
+        conversion.fit_conversion(*awkward.tables("responses", "account_features"), max_iterations=2)
+    chances = spark.range(100).selectExpr("id AS bill_accnt_key", "id / 100 AS CALL", "0.1D AS EMAIL")
+    with pytest.warns(ConvergenceWarning, match="prices"):
+        plan = allocation.assign_channels(chances, {"CALL": 5, "EMAIL": 100}, max_updates=1)
+    assert column(plan.where("marketing_channel = 'CALL'"), "bill_accnt_key") == list(range(95, 100))
+    assert "Exchange" not in physical_plan(plan) and "Scan parquet" not in physical_plan(plan)

@@ -214,3 +214,11 @@ def test_name_patterns_treat_the_underscore_as_a_wildcard():
     names = ["HOUSEHOLD_ID", "paid", "ST_SCORE", "status", "ST", "ID_TYPE"]
     assert [name for name in names if not (name_is_like(name, "%ID") or name_is_like(name, "ST_%"))] == names[-2:]
     assert [name for name in names if name_is_like(name, r"ST\_%")] == ["ST_SCORE"]
+
+
+@pytest.mark.parametrize("count", [0, 1, 40, 2500, 4999, 6000])
+def test_the_lowest_rows_are_those_of_a_full_sort(spark, monkeypatch, count):
+    monkeypatch.setattr(ordering, "MAX_TOP_K", 100)
+    rows = spark.range(5000).selectExpr("CAST(id * 7919 % 3 AS double) AS value", "id")
+    lowest = rows.where(ordering.among_lowest(rows, F.struct("value", "id"), count))
+    assert sorted(tuples(lowest)) == sorted(tuples(rows))[:count]

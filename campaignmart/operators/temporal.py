@@ -13,6 +13,11 @@ from campaignmart.operators.ordering import running_max, running_sum
 _EPOCH = datetime(1970, 1, 1)
 
 
+def epoch_seconds(time: str) -> Column:
+    """A local time as an exact number, which can be negated to walk a timeline backwards."""
+    return seconds_between(local_time(_EPOCH), time)
+
+
 def asof_join(
     facts: DataFrame,
     states: DataFrame,
@@ -54,7 +59,7 @@ def join_following(
     block_seconds = int(within.total_seconds()) + 1
 
     def block(time: str) -> Column:
-        return F.floor(seconds_between(local_time(_EPOCH), time) / block_seconds).cast("long")
+        return F.floor(epoch_seconds(time) / block_seconds).cast("long")
 
     starts = earlier.dropna(subset=[key, start]).withColumn("_block", block(start))
     ends = later.dropna(subset=[key, end]).withColumn("_block", F.explode(F.array(block(end) - 1, block(end))))
@@ -76,3 +81,20 @@ def trailing_count(rows: DataFrame, key: str, time: str, span: timedelta, name:
     events = rows.select("*", F.inline(F.array(event(now, 0), event(now, 1), event(now + span, -1))))
     summed = running_sum(events, [key], ["_time", "_is_change"], "_change", name)
     return summed.where(~F.col("_is_change")).select(*rows.columns, name)
+
+
+def trailing_sum(rows: DataFrame, key: str, seconds: Column, span: timedelta, value: Column, name: str) -> DataFrame:
+    """Add the sum of ``value`` over the key's rows from ``span`` before each row up to its instant, both included.
+
+    As in :func:`trailing_count`, a value enters a running sum and leaves it again, so it must be an integer or a
+    decimal. Null values count as 0.
+    """
+
+    def event(at: Column, turn: int, change: Column) -> Column:
+        return F.struct(at.alias("_time"), F.lit(turn).alias("_turn"), change.alias("_change"))
+
+    leaves_at = seconds + F.lit(span).cast("decimal(20,6)")
+    both_ends = F.array(event(seconds, -1, value), event(seconds, 0, F.lit(0)), event(leaves_at, 1, -value))
+    events = rows.select("*", F.inline(both_ends)).where(F.col("_change").isNotNull())
+    summed = running_sum(events, [key], ["_time", "_turn"], "_change", name)
+    return summed.where(F.col("_turn") == 0).select(*rows.columns, name)

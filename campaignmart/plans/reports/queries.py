@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignmart.operators import ordering
-from campaignmart.plans.reports import accounts, campaigns, quality, sketches
+from campaignmart.plans.reports import accounts, campaigns, effects, quality, sketches
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
@@ -26,6 +26,16 @@ def campaign_wave_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.wave_lists(_responses(spark, data_dir))
 
 
+def conversion_attribution(spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=336)) -> DataFrame:
+    """Credit each conversion to its own contact, to the first that led up to it, and evenly to all of those."""
+    return effects.attribution(_responses(spark, data_dir), lookback)
+
+
+def churn_campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the accounts that retention campaigns reached ceased less often than similar ones."""
+    return effects.churn_effect(*Warehouse(spark, data_dir).tables("responses", "feature_archive"))
+
+
 def account_contact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each account's contacts into one row that ends with the latest of them."""
     return accounts.contact_summary(_responses(spark, data_dir))

@@ -106,3 +106,46 @@ HEAVY_ACCOUNTS = """
 SELECT billing_account_key, count(*) AS estimated_rows, CAST(sum(count(*)) OVER () AS BIGINT) AS total_rows
 FROM responses WHERE billing_account_key IS NOT NULL GROUP BY 1 QUALIFY estimated_rows * 1000 >= total_rows
 """
+
+CONVERSION_ATTRIBUTION = f"""{WITH_TERMS},
+usable AS (
+    SELECT * FROM contacts
+    WHERE product_name IN {LISTED} AND billing_account_key IS NOT NULL AND execution_launch_dt IS NOT NULL
+),
+touches AS (
+    SELECT t.response_id, 1 / count(*) OVER (PARTITION BY c.response_id) AS share,
+           row_number() OVER (PARTITION BY c.response_id ORDER BY t.execution_launch_dt, t.response_id) AS turn
+    FROM usable c JOIN usable t USING (billing_account_key, product_name)
+    WHERE c.conversion = 'Y'
+      AND t.execution_launch_dt BETWEEN c.execution_launch_dt - INTERVAL 336 HOUR AND c.execution_launch_dt
+)
+SELECT product_name, campaign_id, marketing_channel, count(DISTINCT response_id) AS contacts,
+       count(DISTINCT response_id) FILTER (conversion = 'Y') AS own_conversions,
+       count(*) FILTER (turn = 1) AS first_touch_conversions, coalesce(sum(share), 0) AS shared_conversions
+FROM usable LEFT JOIN touches USING (response_id) GROUP BY ALL
+"""
+
+CHURN_CAMPAIGN_EFFECT = """
+WITH accounts AS (
+    SELECT p.product_name, a.snapshot_date, a.segment, a.contract_months_left, a.complaints_90d,
+           if(is_broadband, z.bb_product_status, z.mob_gsm_service_status) IS NOT DISTINCT FROM 'C' AS has_ceased,
+           EXISTS (FROM responses r
+                   WHERE r.product_name = p.product_name AND billing_account_key = a.bill_accnt_key
+                     AND CAST(execution_launch_dt AS DATE) - a.snapshot_date BETWEEN 1 AND 7) AS is_reached
+    FROM feature_archive a
+    JOIN feature_archive z ON z.bill_accnt_key = a.bill_accnt_key AND z.snapshot_date = a.snapshot_date + 28,
+         (VALUES ('BB_CHURN', true), ('SIM_CHURN', false), ('HANDSET_CHURN', false)) p(product_name, is_broadband)
+    WHERE if(is_broadband, a.bb_product_status, a.mob_gsm_service_status) = 'L'
+),
+in_cells AS (
+    SELECT *, count(DISTINCT is_reached) OVER cell = 2 AS has_both,
+           avg(CASE WHEN NOT is_reached THEN CAST(has_ceased AS INTEGER) END) OVER cell AS control_rate
+    FROM accounts
+    WINDOW cell AS (PARTITION BY product_name, snapshot_date, segment, contract_months_left, complaints_90d)
+)
+SELECT product_name, snapshot_date, count(*) FILTER (is_reached) AS contacted,
+       count(*) FILTER (has_both AND is_reached) AS compared, count(*) FILTER (has_both AND NOT is_reached) AS controls,
+       count(*) FILTER (has_both AND is_reached AND has_ceased) AS ceased,
+       coalesce(sum(control_rate) FILTER (is_reached), 0) AS expected_ceased
+FROM in_cells GROUP BY product_name, snapshot_date HAVING contacted > 0
+"""

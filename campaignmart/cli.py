@@ -1,24 +1,29 @@
 """The jobs as commands for a scheduler. Each exits with 0 for success and 1 for failure."""
 
 import logging
-from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from argparse import Action, ArgumentParser
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
-from campaignmart.domain import DEFAULT_SEED, LISTED_PRODUCTS
+from campaignmart.domain import CONSENT_GIVEN, DEFAULT_SEED, LISTED_PRODUCTS
+from campaignmart.errors import DataError
+from campaignmart.plans.consent.delivery import EXPORT_PREFIX
+from campaignmart.plans.consent.extract import ACTIVITY
 from campaignmart.plans.consent.feed import run_consent_feed
-from campaignmart.plans.consent.history import erase_withdrawn
+from campaignmart.plans.consent.history import HISTORY, erase_withdrawn
+from campaignmart.plans.consent.reconcile import reconcile_deliveries
 from campaignmart.plans.cycle import run_cycle
 from campaignmart.plans.enrichment.backfill import backfill_enrichment, catch_up_late_responses
 from campaignmart.plans.enrichment.weekly import enrich_week
 from campaignmart.plans.responses.ingest import STAGING, ingest_response_files
 from campaignmart.plans.responses.maintenance import append_arrivals, insert_new_responses
 from campaignmart.plans.sampling.weekly import catch_up, sample_week
+from campaignmart.plans.tiers.family import repair_family
 from campaignmart.plans.tiers.repair import MOBILE_LINES, backfill_tiers, quarantine_unreadable, repair_snapshot
 from campaignmart.session import build_session
 from campaignmart.sources.audit import exit_code
-from campaignmart.sources.sinks import compact
+from campaignmart.sources.sinks import compact, create_table_as
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 from campaignmart.streaming import consent, responses, snapshots
@@ -64,12 +69,22 @@ def build_parser() -> ArgumentParser:
         "--run-time": {"type": datetime.fromisoformat, "default": datetime.now(), "help": "repeat it to restart a run"},
         "--run-id": {"help": "repeat it to restart a run"},
         "--seed": {"type": int, "default": DEFAULT_SEED},
+        "--n-weeks": {"type": int, "default": 1, "help": "how many weeks to run in a row"},
+        "--conditions": {**_pairs(int, "RULE_KEY=SQL"), "help": "use these conditions in place of the rule table's"},
+        "--tables": {**_pairs(date.fromisoformat, "YYYY-MM-DD=PATH"), "required": True},
+        "--landing-folder": {"help": "where new Parquet files arrive; the warehouse's table by default"},
         "--export-folder": {"required": True},
+        "--outcome-code": {"default": CONSENT_GIVEN, "help": "the call outcome to extract"},
+        "--activity": {"default": ACTIVITY, "help": "the activity under which the partner books the contacts"},
+        "--prefix": {"default": EXPORT_PREFIX, "help": "how the export's name starts"},
+        "--unquoted": {**flag, "help": "quote nothing, and hold back rows with a comma or line break"},
+        "--as-of-run-time": {**flag, "help": "leave out calls made at or after the run time"},
+        "--log-draws": {**flag, "help": "record for every stratum row whether it was barred or drawn"},
         "--paths": {"nargs": "+", "required": True, "help": "delimited files, or folders of them"},
         "--replace": {**flag, "help": "replace the table if it exists"},
         "--strict": {**flag, "help": "fail if any row is rejected"},
         "--single-file": {**flag, "help": "export one file instead of a folder of parts"},
-        "--share-exclusions": {**flag, "help": "bar the accounts of every product's last sample"},
+        "--share-exclusions": {**flag, "help": "keep one exclusion list for all products"},
         "--last-rate-wins": {**flag, "help": "use the legacy quotas"},
         "--stop-before-sampling": flag,
         "--interval": {"help": "keep running, with a batch at each interval, such as '5 minutes'"},
@@ -86,26 +101,56 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(option, **options[option])
 
     weekly = ("--products", "--run-time")
+    sampling = (*weekly, "--seed", "--conditions", "--share-exclusions", "--last-rate-wins")
+    feed = ("--single-file", "--outcome-code", "--activity", "--prefix", "--unquoted", "--as-of-run-time")
     command("repair-tiers", repair_snapshot, "repair one snapshot", "--snapshot-date", "--line-pattern", "--replace")
     command("backfill-tiers", backfill_tiers, "repair many snapshots", "--dates", "--line-pattern", "--run-id")
+    command("repair-family", _repair_family, "repair a family of dated tables", "--tables", "--line-pattern")
     command("check-tiers", quarantine_unreadable, "quarantine rows with an unreadable allowance", "--strict")
     command("enrich", enrich_week, "enrich the due week and merge the broadband group back", *weekly)
     command("backfill-enrichment", backfill_enrichment, "rebuild enriched weeks", "--weeks")
     command("enrich-late", catch_up_late_responses, "enrich the responses that missed their run")
-    command("sample", sample_week, "sample the due week", *weekly, "--seed", "--share-exclusions", "--last-rate-wins")
-    command("catch-up", catch_up, "sample week after week", *weekly, "--seed", "--until")
-    command("cycle", run_cycle, "enrich and then sample", *weekly, "--seed", "--stop-before-sampling")
-    command("consent-feed", run_consent_feed, "deliver the feed", "--run-time", "--export-folder", "--single-file")
+    command("sample", sample_week, "sample the due week", *sampling, "--log-draws")
+    command("catch-up", catch_up, "sample week after week", *sampling, "--until")
+    command("cycle", run_cycle, "enrich, then sample", *sampling, "--log-draws", "--n-weeks", "--stop-before-sampling")
+    command("consent-feed", run_consent_feed, "deliver the feed", "--run-time", "--export-folder", *feed)
+    command("reconcile-feed", _reconcile_feed, "compare the delivered lines with the feed history")
     command("erase-withdrawn", erase_withdrawn, "take withdrawn contacts out of the feed history")
     command("ingest", ingest_response_files, "stage response extracts", "--paths", "--run-time")
     command("insert-staged", _insert_staged, "add the staged responses with a new key to the stored table")
-    command("load-responses", append_arrivals, "add the warehouse's new responses to the stored table")
+    command("load-responses", append_arrivals, "load each new response file once", "--landing-folder")
     command("stream", _stream, "run a streaming job", "name", "--interval", "--files-per-batch")
     command("compact", _compact, "rewrite a stored table into large files", "table", "--partitions")
     command("retired", _print_retired, "list a stored table's folders that can be reclaimed", "table")
     return parser
 
 
+class _StoreMapping(Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        setattr(namespace, self.dest, dict(values))
+
+
+def _pairs(key_type: Callable[[str], object], metavar: str) -> dict:
+    """The settings of an option that makes a mapping from values of the form ``key=text``."""
+
+    def pair(argument: str) -> tuple[object, str]:
+        key, text = argument.split("=", 1)
+        return key_type(key), text
+
+    return {"nargs": "+", "type": pair, "action": _StoreMapping, "metavar": metavar}
+
+
+def _repair_family(warehouse: Warehouse, store: Store, tables: Mapping[date, str], line_pattern: str) -> None:
+    if errors := repair_family(store, tables, warehouse.table("promotions"), line_pattern):
+        raise DataError("; ".join(f"{day} ({tables[day]}) failed: {error}" for day, error in errors.items()))
+
+
+def _reconcile_feed(warehouse: Warehouse, store: Store) -> None:
+    history = store.read(HISTORY) if store.has(HISTORY) else warehouse.table(HISTORY)
+    report = reconcile_deliveries(store, warehouse.table("delivered_lines"), history)
+    create_table_as(store, "delivery_report", report, replace=True)
+
+
 def _stream(warehouse: Warehouse, store: Store, name: str, interval: str | None, files_per_batch: int) -> None:
     STREAMS[name](warehouse, store, Pace(files_per_batch, interval)).awaitTermination()
 

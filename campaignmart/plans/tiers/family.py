@@ -1,20 +1,30 @@
-"""Loading a family of dated tables, one per week, into a single partitioned table."""
+"""A family of dated tables, one per week: loading it into one partitioned table, and repairing its tiers."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignmart.errors import MissingTableError
 from campaignmart.operators.layout import union_all
+from campaignmart.plans.tiers.repair import MOBILE_LINES, repair_tiers, repaired_table
+from campaignmart.sources.audit import FAILED, SUCCESS, AuditedRun
 from campaignmart.sources.files import Files
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.schemas import WEEKLY_SNAPSHOTS
 from campaignmart.sources.store import Store
+from campaignmart.sources.tallies import Tally
 
 FAMILY = "snapshot_family"
 
+# Weeks whose repairs run side by side.
+WEEKS_AT_ONCE = 6
+
+_REPORT = "snapshot_date date, status string, prom_group_prev string, is_repaired boolean"
+
 
 def read_family(spark: SparkSession, members: Mapping[date, str]) -> DataFrame:
     """The rows of the Parquet tables in ``members``, each under its own ``snapshot_date``.
@@ -35,3 +45,46 @@ def load_family(store: Store, members: Mapping[date, str]) -> DataFrame:
     with store.publish() as publication:
         publication.replace_partitions(FAMILY, rows, ["snapshot_date"], members.keys())
     return store.read(FAMILY)
+
+
+def repair_family(
+    store: Store, members: Mapping[date, str], promotions: DataFrame, line_pattern: str = MOBILE_LINES
+) -> dict[date, BaseException]:
+    """Store each member, repaired, as ``repaired_tiers_<yyyyMMdd>``, and return the errors of those that failed.
+
+    A failing week stores nothing and does not stop the others. Every week is audited with its source table. A rerun
+    replaces the outputs of the dates that it maps.
+    """
+    run_time = datetime.now()
+
+    def repair(day: date) -> None:
+        with AuditedRun(store, repaired_table(day), run_time).step("repair", members[day]) as audit:
+            repaired = repair_tiers(read_family(store.spark, {day: members[day]}), promotions, line_pattern)
+            tally = Tally(repaired.drop("snapshot_date"), [F.lit(True)])
+            with store.publish() as publication:
+                publication.replace(repaired_table(day), tally.rows)
+            (audit.number_of_records,) = tally.counts()
+
+    with ThreadPoolExecutor(WEEKS_AT_ONCE) as pool:
+        runs = {day: pool.submit(inheritable_thread_target(store.spark)(repair), day) for day in sorted(members)}
+    return {day: run.exception() for day, run in runs.items() if run.exception()}
+
+
+def family_report(store: Store, dates: Collection[date], failed: Collection[date]) -> DataFrame:
+    """The stored and the repaired rows of each date and tier. A failed date has one row, with counts of 0."""
+    outputs = (
+        store.read(repaired_table(day)).select(
+            F.lit(day).alias("snapshot_date"),
+            F.lit(SUCCESS).alias("status"),
+            "prom_group_prev",
+            (~F.col("prom_group_prev").eqNullSafe(F.col("x_attr_13"))).alias("is_repaired"),
+        )
+        for day in dates
+        if day not in failed
+    )
+    failures = small_table(store.spark, [(day, FAILED, None, None) for day in failed], _REPORT)
+    return (
+        union_all([failures, *outputs])
+        .groupBy("snapshot_date", "status", "prom_group_prev")
+        .agg(F.count("is_repaired").alias("row_count"), F.count_if("is_repaired").alias("repaired_rows"))
+    )

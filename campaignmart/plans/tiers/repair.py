@@ -61,13 +61,18 @@ def repair_tiers(snapshots: DataFrame, promotions: DataFrame, line_pattern: str
     )
 
 
+def repaired_table(snapshot_date: date) -> str:
+    """The name of one repaired week's own table."""
+    return f"{REPAIRED}_{snapshot_date:%Y%m%d}"
+
+
 def repair_snapshot(
     warehouse: Warehouse, store: Store, snapshot_date: date, line_pattern: str = MOBILE_LINES, replace: bool = False
 ) -> DataFrame:
     """Store one repaired week as the table ``repaired_tiers_<yyyyMMdd>`` and return it."""
     snapshot = warehouse.table("weekly_snapshots").where(F.col("snapshot_date") == snapshot_date)
     repaired = repair_tiers(snapshot, warehouse.table("promotions"), line_pattern).drop("snapshot_date")
-    return create_table_as(store, f"{REPAIRED}_{snapshot_date:%Y%m%d}", repaired, replace)
+    return create_table_as(store, repaired_table(snapshot_date), repaired, replace)
 
 
 def backfill_tiers(

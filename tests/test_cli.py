@@ -1,13 +1,15 @@
 """The command line."""
 
 import inspect
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from campaignmart.cli import build_parser, main
 from campaignmart.plans.weeks import stored_cursor
-from tests.support.results import column
+from campaignmart.sources.audit import read_audit
+from campaignmart.sources.literals import small_table
+from tests.support.results import bag, column
 from tests.support.tables import call, response, rule
 
 COMMANDS = [
@@ -22,6 +24,8 @@ COMMANDS = [
     "cycle --stop-before-sampling",
     "consent-feed --export-folder out --single-file",
     "erase-withdrawn",
+    "reconcile-feed",
+    "repair-family --tables 2018-12-30=a",
     "ingest --paths a b",
     "stream enrichment --files-per-batch 5",
     "insert-staged",
@@ -38,11 +42,15 @@ def test_a_commands_options_fit_its_job(command):
     inspect.signature(job).bind(warehouse, store, **options)
 
 
+def run_command(warehouse, store, command, *arguments):
+    return main(["--warehouse", warehouse.folder, "--store", store.root, *command.split(), *arguments])
+
+
 def test_commands_exit_with_0_or_1(build_warehouse, store, tmp_path, capsys):
     warehouse = build_warehouse(responses=[response(1)], sampling_rules=[rule(1, "100")], consent_responses=[call(1)])
 
     def run(command):
-        return main(["--warehouse", warehouse.folder, "--store", store.root, *command.split()])
+        return run_command(warehouse, store, command)
 
     assert run("enrich --products Landline") == 1
     assert run("cycle --products SIMO --run-time 2019-02-04T06:00") == 0
@@ -51,3 +59,42 @@ def test_commands_exit_with_0_or_1(build_warehouse, store, tmp_path, capsys):
     assert (tmp_path / "CONSENT_FEED_20190225_060000.dat").is_file()
     assert run("stream consent-feed") == run("compact live_consent_feed") == run("retired live_consent_feed") == 0
     assert "live_consent_feed/write_id=" in capsys.readouterr().out
+
+
+def test_the_feed_takes_its_settings_and_delivers_unquoted(build_warehouse, store, tmp_path):
+    # Made-up numbers, corrupted on purpose.
+    other = {"call_consent_outcome_cd": "OC010"}
+    calls = [call(1, telephone_no='"1"', **other), call(2, telephone_no="1,2", **other), call(3)]
+    warehouse = build_warehouse(consent_responses=[*calls, call(4, call_dt=datetime(2019, 2, 25, 6), **other)])
+    settings = "--unquoted --single-file --as-of-run-time --outcome-code OC010 --activity WINBACK --prefix P_"
+    command = f"consent-feed --run-time 2019-02-25T06:00 --export-folder {tmp_path} {settings}"
+    assert run_command(warehouse, store, command) == 0
+    _, *lines = (tmp_path / "P_20190225_060000.dat").read_text().split("\n")
+    assert lines == [',,,,,,,WINBACK,,,,,,,,,1,1,"1",,,,,,,,,Y,OC010,,', ""]
+    assert column(store.read("feed_export_rejects"), "contact_key") == [2]
+    counts = {("extract", 2), ("history", 2), ("export", 1), ("prune", 0)}
+    assert set(bag(read_audit(store).select("step", "number_of_records"))) == counts
+
+
+@pytest.mark.parametrize("command", ["cycle", "catch-up --until 2019-02-10"])
+def test_scheduled_sampling_takes_conditions_legacy_quotas_and_shared_exclusions(build_warehouse, store, command):
+    responses = [response(n) for n in range(4)]
+    responses += [response(10 + n, product_name="TV", billing_account_key=n) for n in range(4)]
+    rules = [rule(1, "1"), rule(3, "100"), rule(5, "100", product_name="TV")]
+    options = f"{command} --products SIMO TV --last-rate-wins --share-exclusions --conditions"
+    warehouse = build_warehouse(responses=responses, sampling_rules=rules)
+    assert run_command(warehouse, store, options, "1=response_id <= 2", "5=true") == 0
+    assert column(store.read("sample"), "response_id") == [0, 1, 2, 13]
+    assert column(store.read("exclusions"), "billing_account_key") == [3]
+
+
+def test_a_family_is_repaired_past_a_failing_week_which_a_rerun_completes(spark, build_warehouse, store, tmp_path):
+    promotion = {"edw_product_key": 1, "promotion_product_line": "Mobile", "promotion_group_lvl1": "Handset"}
+    warehouse, week = build_warehouse(promotions=[promotion]), f"{tmp_path}/week"
+    small_table(spark, [("L", 1)], "MOB_GSM_SERVICE_STATUS string, mob_promotion_key int").write.parquet(week)
+    assert run_command(warehouse, store, f"repair-family --tables 2018-12-23={week}_typo 2018-12-30={week}") == 1
+    assert not store.has("repaired_tiers_20181223") and store.has("repaired_tiers_20181230")
+    assert column(read_audit(store).where("status = 'FAILED'"), "table_name") == [f"{week}_typo"]
+    assert run_command(warehouse, store, f"repair-family --tables 2018-12-23={week} 2018-12-30={week}") == 0
+    for table in ("repaired_tiers_20181223", "repaired_tiers_20181230"):
+        assert column(store.read(table), "prom_group_prev") == ["Handset"]

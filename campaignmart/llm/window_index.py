@@ -5,6 +5,8 @@ its block. There is one for nearly every word, so entries travel as compressed p
 rows. They are routed by the leading bits of their hash, a few bits per shuffle, until all equal hashes meet in a
 bucket of bounded size. Before every shuffle only the earliest entry of each hash goes on, so a passage that a third of
 all documents share crowds no bucket.
+
+Every task sorts its input first. A task that is run again therefore makes the same packets as the one that was lost.
 """
 
 import math
@@ -28,7 +30,7 @@ BUCKET_ENTRIES = 1 << 20
 # Hash bits by which one shuffle routes. More would make the packets too small to compress.
 BITS_PER_SHUFFLE = 10
 
-# A word and the space behind it take at least two bytes, and in prose about six.
+# A cautious estimate: a word and the space behind it take at least two bytes, and in prose about six.
 BYTES_PER_WORD = 4
 
 LINKS_PER_PACKET = 1024
@@ -55,20 +57,19 @@ def repeated_blocks(
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     total_bits = max((text_bytes // BYTES_PER_WORD // bucket_entries).bit_length(), bits_per_shuffle - 2, 1)
     shuffles = math.ceil(total_bits / bits_per_shuffle)
-    first_bits, *later_bits = [total_bits * (shuffle + 1) // shuffles for shuffle in range(shuffles)]
+    levels = [total_bits * (shuffle + 1) // shuffles for shuffle in range(shuffles)]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
         for entries in _gathered((_entries(some, window, block_windows) for some in slices), bucket_entries):
-            yield from _settle_and_route(entries, first_bits)
+            yield from _settle_and_route(entries, levels[0])
 
-    packets = map_batches(docs, index, _PACKETS)
-    for bits in later_bits:
+    packets = map_batches(docs.sortWithinPartitions("doc_id", "text"), index, _PACKETS)
+    for routed_bits, bits in pairwise(levels):
         # Early routes hold far more than a task should read, so each is spread over several.
-        spread = F.pmod(F.xxhash64("packet"), F.lit(1 << total_bits - first_bits))
-        arrived = packets.repartition("route", spread).sortWithinPartitions("route")
+        spread = F.pmod(F.xxhash64("packet"), F.lit(1 << total_bits - routed_bits))
+        arrived = packets.repartition("route", spread).sortWithinPartitions("route", "packet")
         packets = map_batches(arrived, partial(_route_on, bits=bits, limit=bucket_entries), _PACKETS)
-        first_bits = bits
     arrived = packets.repartition("route").sortWithinPartitions("route")
     return map_batches(arrived, _final_links, "doc_id long, reference_id long, block long").distinct()
 
@@ -97,10 +98,9 @@ def _settle(entries: Triples) -> tuple[np.ndarray, Triples]:
     order = np.argsort(entries[0])
     hashes, doc_ids = entries[0][order], entries[1][order]
     starts_group = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-    groups = np.cumsum(starts_group) - 1
-    is_earliest = doc_ids == np.minimum.reduceat(doc_ids, np.flatnonzero(starts_group))[groups]
-    chosen = np.empty(groups[-1] + 1, np.intp)
-    chosen[groups[is_earliest]] = order[is_earliest]
+    groups, firsts = np.cumsum(starts_group) - 1, np.flatnonzero(starts_group)
+    is_earliest = doc_ids == np.minimum.reduceat(doc_ids, firsts)[groups]
+    chosen = np.minimum.reduceat(np.where(is_earliest, order, len(order)), firsts)
     links = np.vstack([doc_ids[~is_earliest], entries[1:].take(chosen[groups[~is_earliest]], axis=1)])
     links = links.take(np.lexsort(links[::-1]), axis=1)
     is_new = np.ones(links.shape[1], bool)

@@ -12,10 +12,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.errors import DataError
+from campaignmart.functions.randomness import uniform
 from campaignmart.llm.batches import Columns, map_batches, text_slices, with_results
 
 UNDETERMINED = "und"
@@ -153,20 +154,20 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
 def _samples(labelled: DataFrame, size: int, seed: int) -> DataFrame:
     """Per language, the n-gram counts of the ``size`` distinct texts with the lowest tickets.
 
-    The last ticket is found first, from tickets alone, so only the sampled texts are counted and shuffled.
+    An estimate of each language's texts tells how low such a ticket must be. So only about twice as many texts as
+    are wanted are ever shuffled, however large a language is.
     """
-    ticketed = labelled.withColumn("ticket", F.xxhash64(F.lit(seed), "text"))
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("ticket"))
-    lowest = ticketed.select("lang", "ticket").distinct().withColumn("place", place).where(F.col("place") <= size)
-    last = lowest.groupBy("lang").agg(F.max("ticket")).limit(MAX_CENTROIDS + 1).collect()
-    last_tickets = F.create_map(*(F.lit(value) for pair in last for value in pair)).cast("map<string, long>")
-    drawn = ticketed.where(F.col("ticket") <= last_tickets[F.col("lang")]).dropDuplicates(["lang", "ticket"])
+    ticketed = labelled.withColumn("ticket", uniform(seed, "text"))
+    sizes = ticketed.groupBy("lang").agg(F.approx_count_distinct("ticket")).limit(MAX_CENTROIDS + 1).collect()
+    limits = F.create_map(*(F.lit(value) for lang, count in sizes for value in (lang, 2 * (size + 10) / count)))
+    is_low = F.col("ticket") < limits.cast("map<string, double>")[F.col("lang")]
+    drawn = ticketed.where(is_low).dropDuplicates(["lang", "ticket"])
     counted = with_results(
         drawn,
         lambda texts: list(zip(*map(ngram_counts, texts.to_pylist()), strict=True)),
         "features array<int>, counts array<int>",
     )
-    texts = F.sort_array(F.collect_list(F.struct("ticket", "features", "counts")))
+    texts = F.slice(F.sort_array(F.collect_list(F.struct("ticket", "features", "counts"))), 1, size)
     return counted.where(F.size("features") > 0).groupBy("lang").agg(texts.alias("texts"))
 
 

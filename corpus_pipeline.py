@@ -3,6 +3,8 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from campaignmart.llm.mixing import mix_documents
 from campaignmart.llm.quality_rules import drop_rejected
 from campaignmart.llm.queries import MIX, export_tokens
 from campaignmart.llm.simhash import drop_near_duplicates
+from campaignmart.session import build_session
 from campaignmart.sources.scratch import Scratch
 from campaignmart.sources.warehouse import Warehouse
 
@@ -35,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _recounted(mix_documents(docs, MIX))
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files to the session's shared folder, and return their index."""
-    return export_tokens(docs)
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Write the token files, by default to a new folder in the session's shared one, and return their index."""
+    return export_tokens(docs, token_folder)
 
 
 STAGES = [
@@ -49,16 +52,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. Each reads the Parquet that the one before it wrote."""
     docs = Warehouse(spark, sf_dir).table("documents")
     *preparations, (_, export) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in preparations:
             docs = scratch.advance(docs, stage(spark, docs, sf_dir))
-        return export(spark, docs, sf_dir)
+        return export(spark, docs, sf_dir, token_folder)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date after texts were cut."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a corpus into compressed token files.")
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token files and their index")
+    options = parser.parse_args()
+    index = run(build_session("corpus pipeline"), options.tables, f"{options.output}/tokens")
+    index.write.parquet(f"{options.output}/index")

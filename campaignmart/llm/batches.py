@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -106,7 +107,7 @@ def _supply_package(spark: SparkSession) -> None:
             archive.write(module, module.relative_to(_PACKAGE.parent))
     parent = shared_folder(spark)
     files = Files(spark, parent)
-    path = f"{files.new_temporary_folder(parent, 'campaignmart-code-')}/campaignmart-tasks.zip"
+    path = f"{files.new_temporary_folder(parent, 'campaignmart-code-')}/campaignmart-{uuid4().hex}.zip"
     files.create_bytes(path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(path))
     _supplied_contexts.add(spark.sparkContext)

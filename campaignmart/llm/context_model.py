@@ -89,7 +89,8 @@ class ContextModel:
         scale, first_part, second_part = self._lane_weights
         first, second, places = self._first.guess, self._second.guess, symbols.astype(np.intp)
         starts = scale * self._starts.take(places) + first_part * (first < symbols) + second_part * (second < symbols)
-        parts = scale * self._frequencies.take(places), first_part * (first == symbols), second_part * (second == symbols)
+        guessed = first_part * (first == symbols), second_part * (second == symbols)
+        parts = scale * self._frequencies.take(places), *guessed
         widths = parts[0] + parts[1] + parts[2]
 
         self._first.learn(symbols)

@@ -149,8 +149,7 @@ def _merged(spans: Column) -> Column:
     def add(done: Column, span: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
         grown = last.withField("end", F.greatest(last["end"], span["end"]))
-        return F.when(last["end"] >= span["start"], F.array_append(F.slice(done, 1, F.size(done) - 1), grown)).otherwise(
-            F.array_append(done, span)
-        )
+        united = F.array_append(F.slice(done, 1, F.size(done) - 1), grown)
+        return F.when(last["end"] >= span["start"], united).otherwise(F.array_append(done, span))
 
     return F.aggregate(spans, F.array().cast(_SPANS), add)

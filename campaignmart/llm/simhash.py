@@ -93,7 +93,8 @@ def _bounded_buckets(prints: DataFrame, radius: int, max_bucket: int, scratch: S
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("varying"))
         too_large = sizes.where((F.col("size") > max_bucket) & (F.bit_count("varying") > radius))
-        crowded = scratch.materialize(too_large.select("bucket", _deal_bits(F.col("varying"), radius + 1).alias("masks")))
+        next_masks = _deal_bits(F.col("varying"), radius + 1).alias("masks")
+        crowded = scratch.materialize(too_large.select("bucket", next_masks))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, entries)
         settled.append(lookup(entries, crowded, ["bucket"], "left_anti"))

@@ -41,7 +41,7 @@ def test_the_automaton_finds_every_window_of_every_item(window):
     for _ in range(300):
         items = [chance.choices("abc", [5, 3, 1], k=chance.randrange(12)) for _ in range(chance.randrange(6))]
         words, automaton = chance.choices("abcd", [10, 6, 2, 1], k=60), SuffixAutomaton(items, window)
-        found = {(a, b, item) for a, b, number in automaton.matches(words) for item in automaton.items_of_window[number]}
+        found = {(a, b, item) for a, b, n in automaton.matches(words) for item in automaton.items_of_window[n]}
         assert found == occurrences(words, items, window)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ def run_cycle(
     The options are those of :func:`~campaignmart.plans.sampling.weekly.sample_week`. Products that share their
     exclusions run one after the other, in the order given.
     """
+    sample = partial(sampling.sample_week, warehouse, store, seed=seed, share_exclusions=share_exclusions, **options)
     times = [run_time + week * ONE_WEEK for week in range(n_weeks)]
     for week, time in enumerate(times):
         finished = {later.isoformat() for later in times[week:]}
@@ -46,7 +48,7 @@ def run_cycle(
                 if unenriched := [name for name in due if store.mark(f"{enrichment.JOB}/{name}") != str(cursor)]:
                     enrichment.enrich_week(warehouse, store, unenriched, time)
                 if not stop_before_sampling:
-                    sampling.sample_week(warehouse, store, due, time, seed, share_exclusions=share_exclusions, **options)
+                    sample(due, time)
         if stop_before_sampling and unsampled:
             return
 

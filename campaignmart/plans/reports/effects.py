@@ -110,7 +110,7 @@ def churn_effect(
     }
     totals = cells.groupBy("product_name", "snapshot_date").agg(
         F.sum("reached").alias("contacted"),
-        *(F.expr(f"sum(if(reached > 0 AND others > 0, {value}, 0))").alias(name) for name, value in comparisons.items()),
+        *(F.expr(f"sum(if(reached > 0 AND others > 0, {term}, 0))").alias(name) for name, term in comparisons.items()),
     )
     return totals.where(F.col("contacted") > 0)
 

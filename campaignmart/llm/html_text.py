@@ -32,9 +32,9 @@ _INTEGER = re.compile(r"\s*([-+]?[0-9]{1,9})")
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add the ``text`` of each whole page. Nothing is shuffled.
 
-    Scripts, styles, comments and the head are not visible, nor is what the ``hidden`` attribute or an inline style
-    hides. Style sheets are not applied. A null or empty page has the empty text, and broken markup is repaired, never
-    refused. Every row is rendered alone, so repeated rows stay repeated and no rows give no rows.
+    Scripts, styles, comments and the head are not visible, nor is what the ``hidden`` attribute, an inline style or an
+    earlier style rule for a single tag, class or id hides. A null or empty page has the empty text, and broken markup
+    is repaired, never refused. Every row is rendered alone, so repeated rows stay repeated and no rows give no rows.
     """
     return with_results(
         pages, lambda some: [[render(page.decode(errors="replace")) for page in utf8(some)]], "text string", html

@@ -8,6 +8,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+from campaignmart.llm.html_styles import StyleSheet
+
 # Deeper elements add their content to their ancestor at this depth, which bounds the cost of hostile pages.
 MAX_DEPTH = 128
 
@@ -53,7 +55,6 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE | re.ASCII) for tag in RAW_TEXT}
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -103,13 +104,16 @@ class _Builder:
         self.root = Element("")
         self._open = [self.root]
         self._open_tags = Counter()
+        self._styles = StyleSheet()
 
     def is_inside(self, tag: str) -> bool:
         return self._open[-1].tag == tag
 
     def text(self, text: str) -> None:
         parent = self._open[-1]
-        if text and parent.is_visible and not _is_folded(parent):
+        if parent.tag == "style" and parent.attributes.get("media", "all") in ("all", "screen"):
+            self._styles.add(text)
+        elif text and parent.is_visible and not _is_folded(parent):
             parent.children.append(text)
 
     def start(self, tag: str, source: str = "") -> None:
@@ -154,7 +158,8 @@ class _Builder:
         """Make an element, and add it to the tree if it is displayed."""
         parent = self._open[-1]
         attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
-        style = dict(_STYLE.findall(attributes["style"].lower())) if "style" in attributes else {}
+        # A page that hides its whole body shows it again by a script.
+        style = {} if tag in ("body", "html") else self._styles.style_of(tag, attributes)
         display, visibility, spaces = style.get("display"), style.get("visibility"), style.get("white-space")
         element = Element(
             tag,

@@ -20,6 +20,12 @@ LAYOUTS = {
     "quoted attributes": ("<a title='a>b' data-x=\"hidden\" href=/it's>c</a>", "c"),
     "hidden": ("<p hidden>a<p>b<span STYLE='color:red; DISPLAY: none'>c</span><template><p>d</template>e", "be"),
     "visibility": ("<div style='visibility:hidden'>a<i style='visibility:visible'>b</i><b>c</b></div>", "b"),
+    "style rules": (
+        "<style>/* i{} */ @import 'x'; .no, U {display:none} #yes{display:inline} s{display:none!important}"
+        "@media print { i {display:none} } p b {display:none}</style>"
+        "<b class='x no'>a</b><b class=no id=yes>b</b><u>c</u><i>d</i><s style='display:inline'>e</s>",
+        "bd",
+    ),
     "folded": ("<details><summary>a</summary>b<p>c</details><details open>d</details><dialog>e</dialog>", "a\nd"),
     "self-closing": ("<svg><defs/><title/><text>a</text></svg><div/>b", "a\nb"),
     "misnested": ("<b>a<p>b</b>c</p>d</p>e</div>f", "a\n\nbc\n\nd\n\nef"),
@@ -59,7 +65,7 @@ def test_very_deep_pages_keep_their_words_in_order(opening):
     assert re.findall(r"w(\d+)", render(html)) == [str(n) for n in range(3000)]
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", "<!--", '<a b="', "&#1", "9", "</"])
+@pytest.mark.parametrize("unit", ["<", "<a ", "<!--", '<a b="', "&#1", "9", "</", "<style>/*", "<style>a{"])
 def test_hostile_repeats_neither_fail_nor_stall(unit):
     assert render("start &#" + unit * 100_000).startswith("start")
 

@@ -89,9 +89,8 @@ def fit_quality_model(
     document count as their mean. Without any label, the model scores everything 0.5.
     """
     known = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    with materialized(lookup(statistics, known, ["doc_id"], "inner").select("statistics", "label")) as stored:
-        features = _draw_features(stored, n_features, bandwidth, seed)
-        examples = stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism)
+    with materialized(lookup(statistics, known, ["doc_id"], "inner").select("statistics", "label")) as examples:
+        features = _draw_features(examples, n_features, bandwidth, seed)
         gram, moments = _normal_equations(examples, features)
         inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
         weights = inverse @ moments

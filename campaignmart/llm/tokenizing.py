@@ -7,17 +7,20 @@ about each only once.
 
 import json
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from campaignmart.llm.batches import bounded_slices
+
 # A worker remembers the ids of at most this many pieces, each of at most this many bytes.
 REMEMBERED_PIECES = 600_000
 REMEMBERED_PIECE_BYTES = 48
 
-PIECES_PER_CALL = 256
+# The library needs over 100 bytes of memory for each byte of a call.
+BYTES_PER_CALL = 4096
 
 _PUNCTUATION = ",."
 
@@ -49,9 +52,10 @@ class TextEncoder:
     def _ids(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece, as little-endian 32-bit integers."""
         found = list(map(self._known.get, pieces))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], PIECES_PER_CALL):
-            new = [pieces[place] for place in places]
-            for place, piece, ids in zip(places, new, self._ask_library(new), strict=True):
+        places = [place for place, ids in enumerate(found) if ids is None]
+        new = [pieces[place] for place in places]
+        for call in bounded_slices(np.fromiter(map(len, new), int), BYTES_PER_CALL):
+            for place, piece, ids in zip(places[call], new[call], self._ask_library(new[call]), strict=True):
                 found[place] = ids
                 if len(piece) <= REMEMBERED_PIECE_BYTES:
                     self._known[piece] = ids

@@ -1,6 +1,8 @@
 """From raw documents to token files: filter, de-duplicate, decontaminate, mix and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
+All stages work on whole texts of any length, and turn no rows into no rows. All but the last hand on any further
+columns unchanged, whatever their names.
 """
 
 from argparse import ArgumentParser
@@ -19,27 +21,36 @@ from campaignmart.sources.warehouse import Warehouse
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard quality policy rejects."""
+    """Drop the documents that the standard quality policy rejects, null and empty ones too. Repeats share a verdict."""
     return drop_rejected(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the smallest id of each group of near duplicates, once. Null and empty texts form one group."""
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the benchmark contaminates, and cut its passages out of the others."""
+    """Drop the documents that the benchmark contaminates, and cut its passages out of the others.
+
+    Null and empty texts stay, and repeated rows share a verdict.
+    """
     return _recounted(decontaminate(docs, Warehouse(spark, sf_dir).table("benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its weight. A document keeps its id in every epoch that takes it."""
+    """Thin out or repeat each source to its weight. A document keeps its id in every epoch that takes it.
+
+    Null is a source of its own, texts without words go, and repeated rows each count.
+    """
     return _recounted(mix_documents(docs, MIX))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, token_folder: str | None = None) -> DataFrame:
-    """Write the token files, by default to a new folder in the session's shared one, and return their index."""
+    """Write the token files, by default to a new folder in the session's shared one, and return their index.
+
+    Every row is written, repeated ones too. A null or empty text is just the end id.
+    """
     return export_tokens(docs, token_folder)
 
 

@@ -15,7 +15,7 @@ import corpus_pipeline
 from campaignmart.llm import queries, sql
 from campaignmart.sources.scratch import materialize
 from campaignmart.sources.warehouse import Warehouse
-from tests.llm.corpus import ODD_TEXTS, prose, split_words
+from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashes
 from tests.support.results import assert_same, bag, column
 
 # A made-up test item.
@@ -70,5 +70,24 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, planted_dir):
     assert_same(corpus_pipeline.run(spark, planted_dir), index)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [None, 3, 3, 4]),
+        ("near_duplicates", [None, 1, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("source_mix", [None, 3, 3, 4]),
+        ("token_files", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, planted_dir, name, kept):
+    rows = [(1, None), (2, ""), (3, prose(3, 100)), (3, prose(3, 100)), (4, prose(4, 59_700)), (None, prose(5, 100))]
+    docs = documents(spark, [(*row, None, None, None) for row in rows], "lang string, source string, n_chars long")
+    docs = with_clashes(docs, "ROW", "size", "fingerprint", "n_words", "spans", "start", "kept")
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, planted_dir))
+    assert column(result, "doc_id") == kept
+    assert name == "token_files" or result.dtypes == docs.dtypes
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()

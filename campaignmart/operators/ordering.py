@@ -54,10 +54,18 @@ def running_max(rows: DataFrame, groups: Sequence[str], order: Order, value: str
     return _running(rows, groups, order, value, name, F.max, F.greatest)
 
 
-def cap_per_group(rows: DataFrame, groups: Sequence[str], caps: DataFrame, order: Order) -> DataFrame:
-    """Keep each group's first rows with their ``position``, as many as its ``quota`` in ``caps`` allows."""
-    quotas = caps.select(*groups, F.col("quota").alias("_cap")).where(F.col("_cap") > 0)
-    numbered = number_rows(lookup(rows, quotas, groups, "inner", null_safe=True), groups, order)
+def cap_per_group(
+    rows: DataFrame, groups: Sequence[str], caps: DataFrame, order: Order, coarse_order: Column | None = None
+) -> DataFrame:
+    """Keep each group's first rows with their ``position``, as many as its ``quota`` in ``caps`` allows.
+
+    ``coarse_order`` is a value that never falls along the order. With it, ``caps`` also gives the ``last_needed``
+    value of each group, and later rows are dropped before anything is sorted.
+    """
+    quotas = caps.where(F.col("quota") > 0).select(*groups, F.struct(caps.drop(*groups).columns).alias("_cap"))
+    is_needed = None if coarse_order is None else coarse_order <= F.col("_cap.last_needed")
+    capped = lookup(rows, quotas, groups, "inner", where=is_needed, null_safe=True)
+    numbered = number_rows(capped.withColumn("_cap", F.col("_cap.quota")), groups, order)
     return numbered.where(F.col("position") <= F.col("_cap")).drop("_cap")
 
 

@@ -1,13 +1,13 @@
 """Drawing quota samples, and the weights and controls that make samples comparable."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignmart.domain import ACCOUNT, FEATURE_ACCOUNT, NOT_CONVERTED
 from campaignmart.functions.measures import is_converted, is_decided, is_listed
 from campaignmart.operators.joins import flag_seen, lookup
 from campaignmart.operators.layout import stack
-from campaignmart.operators.ordering import number_rows
+from campaignmart.operators.ordering import cap_per_group, number_rows
 from campaignmart.operators.raking import rake
 from campaignmart.operators.sampling import mark_drawn, quota_sample
 from campaignmart.plans.sampling.strata import STRATUM, by_launch_week, match_rules, plan_strata
@@ -51,6 +51,28 @@ def draw_all_weeks(responses: DataFrame, rules: DataFrame, seed: int) -> tuple[D
     return quota_sample(members, plan, STRATUM, ROW_KEY, seed), plan
 
 
+def take_earliest(responses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each stratum's quota of its earliest responses, with their ``position``.
+
+    Strata are counted by hour of the week. That gives their quotas, and also the hour in which each quota is full.
+    """
+    order = ["execution_launch_dt", "response_id"]
+    members = match_rules(by_launch_week(responses), rules)
+    stratum, hour = [*STRATUM, "product_name", "rate"], 24 * F.weekday(order[0]) + F.hour(order[0])
+    hours = members.groupBy(*stratum, hour.alias("hour")).count()
+    counts = hours.groupBy(*stratum).agg(
+        F.sum("count").alias("row_count"), F.sort_array(F.collect_list(F.struct("hour", "count"))).alias("hours")
+    )
+
+    def fill(reached: Column, own: Column) -> Column:
+        with_this_hour = own.withField("count", reached["count"] + own["count"])
+        return F.when(reached["count"] < F.col("quota"), with_this_hour).otherwise(reached)
+
+    last_hour = F.aggregate("hours", F.expr("named_struct('hour', 0, 'count', 0L)"), fill)["hour"]
+    caps = plan_strata(counts.coalesce(1)).select(*STRATUM, "quota", last_hour.alias("last_needed"))
+    return cap_per_group(members.select(*STRATUM, *order), STRATUM, materialize(caps), order, coarse_order=hour)
+
+
 def with_weights(sample: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``weight``: the number of its stratum's rows that each drawn row stands for."""
     weight = F.try_divide(F.col("row_count"), F.least("quota", "eligible_rows"))

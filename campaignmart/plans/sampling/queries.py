@@ -99,10 +99,7 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every stratum's quota with its earliest responses."""
-    responses, rules = Warehouse(spark, data_dir).tables("responses", "sampling_rules")
-    order = ["execution_launch_dt", "response_id"]
-    members = strata.match_rules(strata.by_launch_week(responses), rules).select(*STRATUM, *order)
-    capped = ordering.cap_per_group(members, STRATUM, materialize(stratum_plan(spark, data_dir)), order)
+    capped = draw.take_earliest(*Warehouse(spark, data_dir).tables("responses", "sampling_rules"))
     return capped.select(*STRATUM, "position", "response_id")
 
 

@@ -59,12 +59,12 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str], where: Colum
 
 def exclude_seen(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``seen``. A key with a null in it is never there."""
-    return lookup(rows, seen.select(*key).distinct(), key, "left_anti")
+    return lookup(rows, _distinct_keys(seen, key), key, "left_anti")
 
 
 def flag_seen(rows: DataFrame, seen: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that tells whether a row's key is in ``seen``."""
-    marked = seen.select(*key).distinct().withColumn(flag, F.lit(True))
+    marked = _distinct_keys(seen, key).withColumn(flag, F.lit(True))
     return lookup(rows, marked, key).withColumn(flag, F.col(flag).isNotNull())
 
 
@@ -77,6 +77,12 @@ def previous_key_value(value: Column | str, key: str, within: Sequence[str]) ->
     return F.when(F.lag(key).over(neighbours) + 1 == F.col(key), F.lag(value).over(neighbours))
 
 
+def _distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keys that will be broadcast anyway are made distinct by one task, which saves a shuffle."""
+    keys = rows.select(*key)
+    return (keys.coalesce(1) if fits_broadcast(keys) else keys).distinct()
+
+
 def _reject_shared_names(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     taken = {name.lower() for name in left.columns}
     if shared := [name for name in right.columns if name.lower() in taken and name not in on]:

@@ -8,13 +8,13 @@ Sampling and Stratified Sampling", ICML 2013). The band grows with the square ro
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.functions.measures import holds
 from campaignmart.functions.randomness import uniform
 from campaignmart.operators.joins import lookup
-from campaignmart.sources.scratch import materialize_counting
+from campaignmart.sources.scratch import materialize
 
 # Half the width of the band, in standard deviations. A band that misses is widened and tried again.
 BAND_DEVIATIONS = 6.0
@@ -58,8 +58,8 @@ def _last_winners(tickets: DataFrame, plan: DataFrame, strata: Sequence[str]) ->
     wanted = drawing.select(*strata, "eligible_rows", F.least("quota", "eligible_rows").alias("_wanted"))
     deviations = BAND_DEVIATIONS
     while True:
-        winners, missed = materialize_counting(_search_band(tickets, wanted, strata, deviations), F.isnull("_ticket"))
-        if not missed:
+        winners = materialize(_search_band(tickets, wanted, strata, deviations))
+        if winners.where(F.col("_ticket").isNull()).isEmpty():
             return winners
         deviations *= 4
 
@@ -73,18 +73,15 @@ def _search_band(tickets: DataFrame, wanted: DataFrame, strata: Sequence[str], d
             "_high": F.expr(f"(_wanted + {margin}) / eligible_rows"),
         }
     )
-    side = F.expr("CASE WHEN _ticket._chance < _low THEN -1 WHEN _ticket._chance > _high THEN 1 ELSE 0 END")
-    # All tickets below the band collapse into one counted row before the shuffle, as do all above it.
+    chance = F.col("_ticket._chance")
+    # The bands' own rows keep a stratum in the result even if all its tickets lie above the band.
     counted = (
-        lookup(tickets, bands, strata, "inner", null_safe=True)
-        .withColumn("_side", side)
-        .groupBy(*strata, "_wanted", "_side", F.expr("if(_side = 0, _ticket, NULL)").alias("_ticket"))
-        .agg(F.count("*").alias("_rows"))
-    )
-    in_order = Window.partitionBy(*strata).orderBy("_side", "_ticket")
-    reached = F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        counted.withColumn("_reached", reached)
-        .where("_wanted BETWEEN _reached - _rows + 1 AND _reached")
-        .select(*strata, "_ticket")
+        lookup(tickets, bands, strata, "inner", where=chance <= F.col("_high"), null_safe=True)
+        .unionByName(bands, allowMissingColumns=True)
+        .groupBy(*strata, "_wanted")
+        .agg(
+            F.count_if(chance < F.col("_low")).alias("_below"),
+            F.sort_array(F.collect_list(F.when(chance >= F.col("_low"), F.col("_ticket")))).alias("_band"),
+        )
     )
+    return counted.select(*strata, F.get("_band", F.expr("int(_wanted - _below - 1)")).alias("_ticket"))

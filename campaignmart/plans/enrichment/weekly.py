@@ -8,7 +8,7 @@ from campaignmart.plans.enrichment.merge_back import merge_into_responses, requi
 from campaignmart.plans.enrichment.registry import attach_snapshot
 from campaignmart.plans.responses.table import RESPONSES, read_responses
 from campaignmart.plans.weeks import due_week, week_slice
-from campaignmart.sources.audit import AuditedRun, exit_code, report_by_product, tally_by_product
+from campaignmart.sources.audit import AuditedRun, exit_code, report_by_product
 from campaignmart.sources.sinks import copy_if_absent
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
@@ -30,13 +30,14 @@ def enrich_week(warehouse: Warehouse, store: Store, products: Sequence[str], run
         staged = week_slice(read_responses(store, products), products, week)
         tagged = attach_snapshot(staged, warehouse.table("snapshot_registry"), week)
         enriched = with_features(tagged, select_features(*warehouse.tables("account_features", "feature_archive")))
-        snapshot = tally_by_product(audit, enriched)
         with store.publish() as publication:
-            publication.replace_partitions(SNAPSHOT, snapshot.rows, ["product_name"], products)
-            merge_into_responses(publication, publication.written(SNAPSHOT), products)
+            publication.replace_partitions(SNAPSHOT, enriched, ["product_name"], products)
+            snapshot = publication.written(SNAPSHOT)
+            merge_into_responses(publication, snapshot, products)
+            sizes = snapshot.groupBy("product_name").count()
+            report_by_product(audit, sizes, f"Enriched the week ending {week.last_day}")
             for product in products:
                 publication.mark(f"{JOB}/{product}", week.cursor.isoformat())
-        report_by_product(audit, snapshot, f"Enriched the week ending {week.last_day}")
 
 
 def run_weekly_enrichment(warehouse: Warehouse, store: Store, product: str, run_time: datetime | None = None) -> int:

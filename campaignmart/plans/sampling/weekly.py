@@ -30,7 +30,7 @@ from campaignmart.plans.sampling.strata import (
 )
 from campaignmart.plans.weeks import Week, advance_cursors, due_week, products_by_cursor, stored_cursor, week_slice
 from campaignmart.sources import schemas
-from campaignmart.sources.audit import AuditedRun, exit_code, report_by_product, tally_by_product
+from campaignmart.sources.audit import AuditedRun, exit_code, report_by_product
 from campaignmart.sources.sinks import copy_if_absent
 from campaignmart.sources.store import FILE, ROW_IN_FILE, Store
 from campaignmart.sources.warehouse import Warehouse
@@ -93,12 +93,12 @@ def sample_week(
             else:
                 publication.replace_partitions(EXCLUSIONS, next_exclusions(drawn), _BY_PRODUCT, products)
             in_full = lookup(responses, drawn.select(*_PLACE, "rule_key"), _PLACE, "inner", hot={})
-            sample = tally_by_product(audit, sample_layout(in_full, run_time))
-            publication.replace_partitions(SAMPLE, sample.rows, _BY_PRODUCT, products)
+            publication.replace_partitions(SAMPLE, sample_layout(in_full, run_time), _BY_PRODUCT, products)
+            sizes = plan.coalesce(1).groupBy("product_name").agg(F.sum(F.least("quota", "eligible_rows")))
+            report_by_product(audit, sizes, f"Sampled the week ending {week.last_day}")
             advance_cursors(publication, products, week)
             for product in products:
                 publication.mark(f"{JOB}/{product}", run_time.isoformat())
-        report_by_product(audit, sample, f"Sampled the week ending {week.last_day}")
 
 
 def run_weekly_sample(

@@ -15,8 +15,8 @@ from campaignmart.sources.audit import FAILED, SUCCESS, AuditedRun
 from campaignmart.sources.files import Files
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.schemas import WEEKLY_SNAPSHOTS
+from campaignmart.sources.sinks import create_table_as
 from campaignmart.sources.store import Store
-from campaignmart.sources.tallies import Tally
 
 FAMILY = "snapshot_family"
 
@@ -60,10 +60,8 @@ def repair_family(
     def repair(day: date) -> None:
         with AuditedRun(store, repaired_table(day), run_time).step("repair", members[day]) as audit:
             repaired = repair_tiers(read_family(store.spark, {day: members[day]}), promotions, line_pattern)
-            tally = Tally(repaired.drop("snapshot_date"), [F.lit(True)])
-            with store.publish() as publication:
-                publication.replace(repaired_table(day), tally.rows)
-            (audit.number_of_records,) = tally.counts()
+            stored = create_table_as(store, repaired_table(day), repaired.drop("snapshot_date"), replace=True)
+            audit.number_of_records = stored.count()
 
     with ThreadPoolExecutor(WEEKS_AT_ONCE) as pool:
         runs = {day: pool.submit(inheritable_thread_target(store.spark)(repair), day) for day in sorted(members)}

@@ -13,10 +13,8 @@ from datetime import datetime
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from campaignmart.sources.store import Store
-from campaignmart.sources.tallies import Tally
 
 AUDIT = "audit"
 SUCCESS, FAILED = "SUCCESS", "FAILED"
@@ -94,15 +92,14 @@ class AuditedRun:
         return f"{self._store.root}/{AUDIT}/{name}"
 
 
-def tally_by_product(entries: Sequence[AuditEntry], rows: DataFrame) -> Tally:
-    """Have the rows of each entry's product counted as they are written."""
-    return Tally(rows, [F.col("product_name") == entry.product_name for entry in entries])
+def report_by_product(entries: Sequence[AuditEntry], counts: DataFrame, message: str) -> None:
+    """Enter a message into each product's audit entry, and its number of rows from ``counts`` (product, rows).
 
-
-def report_by_product(entries: Sequence[AuditEntry], written: Tally, message: str) -> None:
-    """Enter each product's number of written rows, and a message, into its audit entry."""
-    for entry, rows in zip(entries, written.counts(), strict=True):
-        entry.number_of_records, entry.message = rows, message
+    Counts are not taken with an ``Observation``: in Spark 4.1, one leaves its session unable to apply MLlib models.
+    """
+    by_product = dict(counts.collect())
+    for entry in entries:
+        entry.number_of_records, entry.message = by_product.get(entry.product_name, 0), message
 
 
 def read_audit(store: Store) -> DataFrame:

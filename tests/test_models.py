@@ -14,11 +14,12 @@ from campaignmart.errors import ConvergenceWarning
 from campaignmart.functions.promotions import TIERS
 from campaignmart.models import allocation, churn, conversion, queries
 from campaignmart.models.segments import SEGMENT_FEATURES
+from campaignmart.plans.cycle import run_cycle
 from campaignmart.plans.sql import WITH_TERMS
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.warehouse import Warehouse
 from tests.support.results import bag, column, physical_plan, run_sql, tuples
-from tests.support.tables import response, rule
+from tests.support.tables import RUN_TIME, response, rule
 
 pytestmark = pytest.mark.filterwarnings("error::campaignmart.errors.ConvergenceWarning")
 
@@ -192,3 +193,8 @@ def test_fits_that_run_out_of_iterations_say_so_and_the_fill_needs_no_shuffle(sp
         plan = allocation.assign_channels(chances, {"CALL": 5, "EMAIL": 100}, max_updates=1)
     assert column(plan.where("marketing_channel = 'CALL'"), "bill_accnt_key") == list(range(95, 100))
     assert "Exchange" not in physical_plan(plan) and "Scan parquet" not in physical_plan(plan)
+
+
+def test_a_model_can_be_applied_in_a_session_that_has_run_the_weekly_jobs(awkward, store):
+    run_cycle(awkward, store, ["SIMO"], RUN_TIME)
+    assert column(queries.conversion_propensity(awkward.spark, awkward.folder), "score")

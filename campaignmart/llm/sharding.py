@@ -5,7 +5,6 @@ narrowing histograms, which tasks add up before they shuffle, so no pass sorts o
 per node is collected.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -162,5 +161,6 @@ def _median_bins(points: DataFrame, searches: Mapping[int, _Search]) -> list[Row
 
 def _of_node(values: Mapping[int, Sequence[int]]) -> Column:
     """The array that ``values`` holds for a row's node, or null. All are one constant, with an entry per shard."""
-    table = [values.get(node) for node in range(max(values, default=0) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(table)), "array<array<long>>"), F.col("shard"))
+    arrays = {node: f"array({', '.join(map(str, own))})" for node, own in values.items()}
+    table = ", ".join(arrays.get(node, "NULL") for node in range(max(values, default=0) + 1))
+    return F.expr(f"get(CAST(array({table}) AS array<array<long>>), shard)")

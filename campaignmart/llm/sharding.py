@@ -80,8 +80,7 @@ def assign_shards(
         points = points.withColumn("shard", F.col("shard") + F.when(goes_right, own[2].cast("int")).otherwise(0))
         for node, count in splitting.items():
             leaves |= {node: count // 2, node + count // 2: count - count // 2}
-    numbered = number_rows(points.drop("keys"), ["shard"], ["doc_id", "text_crc32", "size"], "slot")
-    return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))
+    return _with_slots(points.drop("keys"))
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
@@ -159,6 +158,13 @@ def _median_bins(points: DataFrame, searches: Mapping[int, _Search]) -> list[Row
     return placed.where((own[4] - F.col("before")).between(0, F.col("bytes") - 1)).collect()
 
 
+def _with_slots(placed: DataFrame) -> DataFrame:
+    """Number all rows in one range sort and restart at each shard, so that few shards still make many tasks."""
+    numbered = number_rows(placed, [], ["shard", "doc_id", "text_crc32", "size"], "slot")
+    firsts = {shard: [first] for shard, first in numbered.groupBy("shard").agg(F.min("slot")).collect()}
+    return numbered.withColumn("slot", F.col("slot") - _of_node(firsts)[0])
+
+
 def _of_node(values: Mapping[int, Sequence[int]]) -> Column:
     """The array that ``values`` holds for a row's node, or null. All are one constant, with an entry per shard."""
     arrays = {node: f"array({', '.join(map(str, own))})" for node, own in values.items()}

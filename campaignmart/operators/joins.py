@@ -20,6 +20,7 @@ def lookup(
     where: Column | None = None,
     null_safe: bool = False,
     hot: Mapping[int, int] | None = None,
+    never_broadcast: bool = False,
 ) -> DataFrame:
     """Join facts, in which any key may be hot, to a table with few rows per key.
 
@@ -28,13 +29,16 @@ def lookup(
     result has the facts' columns and then the other table's, and a name on both sides is an error.
 
     A caller that already knows the facts' :func:`hot_keys`, or that there are none, saves a pass by giving ``hot``.
+    ``never_broadcast`` is for a table such as repeated texts, whose size the size of its files does not bound.
     """
     if how not in ("left", "inner", *_FILTERING_JOINS):
         raise ValueError(f"A lookup cannot be a {how} join")
     if how not in _FILTERING_JOINS:
         _reject_shared_names(facts, other, on)
     other, their_key, match = _key_match(other, on, null_safe)
-    if fits_broadcast(other):
+    if never_broadcast:
+        other = other.hint("merge")
+    if not never_broadcast and fits_broadcast(other):
         other = F.broadcast(other)
     elif hot := hot_keys(facts, on) if hot is None else hot:
         facts, other, same_piece = _salt(facts, on, other, their_key, hot, "_piece")

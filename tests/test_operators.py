@@ -222,3 +222,10 @@ def test_the_lowest_rows_are_those_of_a_full_sort(spark, monkeypatch, count):
     rows = spark.range(5000).selectExpr("CAST(id * 7919 % 3 AS double) AS value", "id")
     lowest = rows.where(ordering.among_lowest(rows, F.struct("value", "id"), count))
     assert sorted(tuples(lowest)) == sorted(tuples(rows))[:count]
+
+
+def test_a_lookup_can_be_kept_from_broadcasting(spark, skewed):
+    names = spark.range(3).selectExpr(f"id AS {skewed.columns[0]}", "id AS looked_up")
+    broadcast, shuffled = (lookup(skewed, names, skewed.columns[:1], never_broadcast=never) for never in (False, True))
+    assert "Broadcast" in physical_plan(broadcast) and "Broadcast" not in physical_plan(shuffled)
+    assert_same(shuffled, broadcast)

@@ -55,7 +55,7 @@ def repeated_blocks(
     the ``block_windows`` windows from number ``b * block_windows`` on. Rows need an id.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    total_bits = max((text_bytes // BYTES_PER_WORD // bucket_entries).bit_length(), bits_per_shuffle - 2, 1)
+    total_bits = max((text_bytes // BYTES_PER_WORD // bucket_entries).bit_length(), bits_per_shuffle)
     shuffles = math.ceil(total_bits / bits_per_shuffle)
     levels = [total_bits * (shuffle + 1) // shuffles for shuffle in range(shuffles)]
 

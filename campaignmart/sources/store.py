@@ -275,7 +275,7 @@ class Publication:
         self._change(name, replace(old, folders=kept))
 
     def import_files(self, name: str, path: str, schema: StructType, link: bool = False) -> int:
-        """Add the rows of every Parquet file at ``path`` that the table has not taken in yet, and count those files.
+        """Add the rows of every Parquet file under ``path`` that the table has not taken in yet, and count the files.
 
         A file is known by its address. With ``link`` no byte moves: it is read where it lies until it is replaced.
         """
@@ -283,7 +283,7 @@ class Publication:
         root = outside.qualified(posixpath.dirname(path) if outside.is_file(path) else path)
         old = self.base.tables.get(name) or Table(schema.jsonValue(), [])
         known = old.imports.get(root, {})
-        present = spark.read.schema(schema).parquet(literal_path(path)).inputFiles()
+        present = spark.read.schema(schema).parquet(literal_path(path), recursiveFileLookup=True).inputFiles()
         new = sorted({address_of(uri).removeprefix(f"{root}/") for uri in present} - known.keys())
         if new or name not in self.base.tables:
             rows = _read_parquet(spark, schema, root, new).select(*schema.names) if new and not link else None

@@ -67,6 +67,17 @@ def test_tied_older_and_copied_arrivals_are_each_loaded_once_and_not_before_a_ru
         compact(store, RESPONSES)
 
 
+def test_deliveries_are_found_in_any_subfolder_of_the_landing_folder(store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    assert maintenance.load_landed_files(store, str(landing)) == 0 and read_responses(store).isEmpty()
+    for number, folder in enumerate([landing, landing / "monday"]):
+        folder.mkdir(exist_ok=True)
+        add_file(folder, RESPONSES, [response(number)])
+    assert [maintenance.load_landed_files(store, str(landing)) for _ in range(2)] == [2, 0]
+    assert column(read_responses(store), "response_id") == [0, 1]
+
+
 def test_upserts_survive_reordering_replays_and_a_stop(awkward, store):
     responses, is_early = awkward.table(RESPONSES), F.col("received_dt") < "2019-02-01"
     current.upsert_responses(store, "late", responses.where(~is_early))

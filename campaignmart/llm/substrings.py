@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_windows
     links = repeated_blocks(ordered, min_words, block_windows, **index)
     with short_lived_shuffles(docs.sparkSession), materialized(links) as wanted:
         blocks = _reference_blocks(ordered, min_words, block_windows)
-        fetched = materialize(lookup(wanted, blocks, ["reference_id", "block"], "inner"))
+        fetched = materialize(lookup(wanted, blocks, ["reference_id", "block"], "inner", never_broadcast=True))
     # A document gets at most one block for each of its own windows.
     block = F.struct("reference_id", (F.col("block") * block_windows).alias("start"), "words")
     references = fetched.groupBy("doc_id").agg(F.sort_array(F.collect_list(block)).alias("blocks"))
@@ -72,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_windows
                 parsed = map(_parse, utf8(some["text"]), (own.as_py() for own in some["blocks"]), repeat(min_words))
                 yield some["doc_id"], *zip(*parsed, strict=True)
 
-    return map_batches(lookup(rows, references, ["doc_id"]), parse, _RESULT)
+    return map_batches(lookup(rows, references, ["doc_id"], never_broadcast=True), parse, _RESULT)
 
 
 def factorize(words: list[bytes], references: Sequence[Reference], min_words: int) -> list[Factor]:

@@ -11,11 +11,12 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from campaignmart.llm.expressions import with_fields
 from campaignmart.sources.files import Files
 from campaignmart.sources.scratch import shared_folder
 
@@ -46,14 +47,6 @@ def with_results(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema
     return with_fields(docs, results(F.col(text).cast("string")), fields.names)
 
 
-def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
-    """Add a struct's fields as columns, in place of those with the same names.
-
-    A generator unpacks the struct, so the optimizer cannot copy its costly expression into later filters.
-    """
-    return rows.drop(*names).select("*", F.inline(F.array(struct)))
-
-
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

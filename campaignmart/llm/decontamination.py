@@ -1,19 +1,23 @@
 """Finding and removing passages of test items in training documents.
 
 Items and documents are normalised alike: A to Z count as lower case, and every ASCII character that is no letter or
-digit separates words. Documents stream past a suffix automaton of the items and are never shuffled.
+digit separates words. Documents stream past a broadcast suffix automaton of the items. Items that are too many for
+one automaton are searched for group by group, and only the finds of those passes are joined to the documents.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.llm.batches import utf8, with_fields, with_results
+from campaignmart.functions.measures import holds
+from campaignmart.llm.batches import utf8, with_results
+from campaignmart.llm.expressions import let, with_fields
 from campaignmart.llm.suffix_automaton import SuffixAutomaton
+from campaignmart.operators.joins import lookup
 from campaignmart.operators.ordering import running_sum
 from campaignmart.sources.scratch import Scratch, materialize
 
@@ -73,18 +77,19 @@ def find_contamination(
     null id counts as empty text. Every row is judged alone, so repeated rows stay repeated and no rows give no rows.
     """
     *earlier, last = _item_groups(benchmark, automaton_bytes)
-    rows = docs.select(
-        F.struct("*").alias("row"), F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("ids")
-    )
+    rows = _search(docs.select(F.struct("*").alias("row")), last, window, "row.text")
     if earlier:
-        with Scratch(docs.sparkSession) as scratch:
-            for items in earlier[1:]:
-                rows = scratch.advance(rows, _search(rows, items, window))
-            rows = materialize(_search(rows, earlier[0], window))
+        identified = rows.withColumn("digest", F.sha2("row.text", 256))
+        rows = lookup(identified, _finds(docs, earlier, window), ["digest"]).withColumns(
+            {
+                "spans": F.coalesce(_merged(F.concat("spans", "other_spans")), "spans"),
+                "ids": F.coalesce(F.array_union("ids", "other_ids"), "ids"),
+            }
+        )
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda words, span: words + span["end"] - span["start"])
     contaminated = (hit > 0) & (100 * hit >= coverage_percent * F.col("n_words"))
     results = [F.col("n_words"), F.col("spans"), hit, F.sort_array("ids"), contaminated]
-    return _search(rows, last, window).select(
+    return rows.select(
         *(F.col("row")[name].alias(name) for name in docs.drop(*_RESULTS).columns),
         *(result.alias(name) for result, name in zip(results, _RESULTS, strict=True)),
     )
@@ -128,28 +133,37 @@ def _item_groups(benchmark: DataFrame, limit: int) -> Iterator[DataFrame]:
         yield summed.where((F.col("end") - F.col("size")).between(start, start + limit - 1))
 
 
-def _search(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Add the finds of one group of items to the ``spans`` and ``ids`` that the rows have so far."""
+def _search(rows: DataFrame, items: DataFrame, window: int, text: str) -> DataFrame:
+    """Add ``n_words``, and the ``spans`` and ``ids`` that one group of items hits."""
     table = items.select("item_id", "text").toArrow()
     shared = rows.sparkSession.sparkContext.broadcast(_Items(table["item_id"].to_pylist(), utf8(table["text"]), window))
-    searched = with_results(
+    return with_results(
         rows,
         lambda texts: list(zip(*map(shared.value.search, utf8(texts)), strict=True)),
-        f"n_words long, new_spans {_SPANS}, new_ids array<string>",
-        text="row.text",
+        f"n_words long, spans {_SPANS}, ids array<string>",
+        text,
     )
-    spans = _merged(F.sort_array(F.concat("spans", "new_spans")))
-    spans = F.when(F.size("spans") == 0, F.col("new_spans")).otherwise(spans)
-    return searched.select("row", "n_words", spans.alias("spans"), F.array_union("ids", "new_ids").alias("ids"))
+
+
+def _finds(docs: DataFrame, groups: Sequence[DataFrame], window: int) -> DataFrame:
+    """For the ``digest`` of each text that some group of items hits, the spans and ids from all groups."""
+
+    def hits(items: DataFrame) -> DataFrame:
+        found = _search(docs.select("text"), items, window, "text").where(F.size("spans") > 0)
+        return found.select(F.sha2("text", 256).alias("digest"), "spans", "ids").dropDuplicates(["digest"])
+
+    with Scratch(docs.sparkSession) as scratch:
+        every_pass = reduce(DataFrame.union, (scratch.materialize(hits(items)) for items in groups))
+        gathered = (F.flatten(F.collect_list(name)).alias(f"other_{name}") for name in ("spans", "ids"))
+        return materialize(every_pass.groupBy("digest").agg(*gathered))
 
 
 def _merged(spans: Column) -> Column:
-    """Unite the sorted spans that touch or overlap."""
+    """Unite spans that touch or overlap. With starts and ends each sorted, a gap is an end before the next start."""
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        grown = last.withField("end", F.greatest(last["end"], span["end"]))
-        united = F.array_append(F.slice(done, 1, F.size(done) - 1), grown)
-        return F.when(last["end"] >= span["start"], united).otherwise(F.array_append(done, span))
+    def unite(ordered: Column) -> Column:
+        firsts = F.filter(ordered, lambda own, place: ~holds(F.get(ordered, place - 1)["end"] >= own["start"]))
+        lasts = F.filter(ordered, lambda own, place: ~holds(F.get(ordered, place + 1)["start"] <= own["end"]))
+        return F.arrays_zip(firsts["start"], lasts["end"]).cast(_SPANS)
 
-    return F.aggregate(spans, F.array().cast(_SPANS), add)
+    return let(F.arrays_zip(F.sort_array(spans["start"]), F.sort_array(spans["end"])).cast(_SPANS), unite)

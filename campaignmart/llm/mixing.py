@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 
 from campaignmart.errors import DataError
 from campaignmart.llm.apportionment import capped_shares, sainte_lague
-from campaignmart.llm.batches import with_fields
+from campaignmart.llm.expressions import with_fields
 from campaignmart.llm.words import WORD, word_count
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.skew import shuffle_partitions

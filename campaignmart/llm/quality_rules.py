@@ -5,14 +5,14 @@ over those bits. So a stored ledger can be judged under any version of the polic
 weighed, without reading a text again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.llm.batches import with_fields
+from campaignmart.llm.expressions import let, with_fields
 from campaignmart.llm.words import WORD, words_of
 
 REPEAT_WINDOW = 8
@@ -91,7 +91,7 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     parts = F.struct(words_of(text).alias("words"), lines.alias("lines"))
-    measured = with_fields(docs, _let(parts, lambda its: _measure(text, its["words"], its["lines"])), MEASUREMENTS)
+    measured = with_fields(docs, let(parts, lambda its: _measure(text, its["words"], its["lines"])), MEASUREMENTS)
     bits = [F.when(F.expr(fails), rule_bit(name)).otherwise(0).cast("long") for name, fails in RULES.items()]
     return measured.withColumn("failed_rules", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
@@ -157,12 +157,12 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        starts = _let(F.sort_array(placed), _starts_of_twins)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _let(starts, _words_under)).otherwise(0)
+        starts = let(F.sort_array(placed), _starts_of_twins)
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(starts, _words_under)).otherwise(0)
 
     firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
     all_windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, _let(all_windows, covered)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(all_windows, covered)).otherwise(0)
 
 
 def _starts_of_twins(ordered: Column) -> Column:
@@ -179,8 +179,3 @@ def _words_under(starts: Column) -> Column:
     """The words that windows cover: each adds those up to the next one's start, and the last adds all of its own."""
     own = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
     return F.aggregate(own, F.lit(0), lambda total, words: total + words)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row. Named directly inside a lambda, it would be evaluated once per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

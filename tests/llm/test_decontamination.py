@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -68,6 +69,7 @@ def test_hits_equal_brute_force_however_many_automata_there_are(spark, automaton
     assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in found) == Counter(
         (doc_id, *expected(text)) for doc_id, text in rows
     )
+    assert all(earlier.end < later.start for row in found for earlier, later in pairwise(row.spans))
 
 
 def test_contaminated_documents_go_and_long_spans_are_cut_from_the_rest(spark):

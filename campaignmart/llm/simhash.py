@@ -63,7 +63,7 @@ def near_duplicate_groups(
         buckets = _bounded_buckets(classes.select("fingerprint"), radius, max_bucket, scratch)
         roots = connected_roots(_links(buckets, radius)).withColumnRenamed("node", "fingerprint")
         leaders = roots.join(classes, "fingerprint").groupBy("root").agg(F.min("first_id").alias("leader"))
-        labelled = classes.join(lookup(roots, leaders, ["root"]), "fingerprint", "left")
+        labelled = classes.join(lookup(roots, scratch.materialize(leaders), ["root"]), "fingerprint", "left")
         components = materialize(labelled.select("fingerprint", F.coalesce("leader", "first_id").alias("component_id")))
     return lookup(prints, components, ["fingerprint"])
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from campaignmart.llm.expressions import with_fields
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.ordering import number_rows
 from campaignmart.sources.scratch import materialize, materialized
@@ -70,17 +71,13 @@ def assign_shards(
         raise ValueError("Sharding needs a dimension, and a positive size or number of shards")
     points, total = _points(docs, dimensions)
     shards = shards or max(math.ceil(total / target_bytes), 1)
-    leaves = {0: shards}
+    leaves, levels = {0: shards}, []
     while splitting := {node: count for node, count in leaves.items() if count > 1}:
-        searches = _find_cuts(points, splitting, len(dimensions), total / shards)
-        own = _of_node(
-            {node: [search.dimension, search.cut, leaves[node] // 2] for node, search in searches.items()}
-        )
-        goes_right = F.col("keys")[own[0].cast("int")] > own[1]
-        points = points.withColumn("shard", F.col("shard") + F.when(goes_right, own[2].cast("int")).otherwise(0))
+        searches = _find_cuts(_descend(points, levels), splitting, len(dimensions), total / shards)
+        levels.append({node: [search.dimension, search.cut, leaves[node] // 2] for node, search in searches.items()})
         for node, count in splitting.items():
             leaves |= {node: count // 2, node + count // 2: count - count // 2}
-    return _with_slots(points.drop("keys"))
+    return _with_slots(_descend(points, levels).drop("keys"))
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
@@ -101,7 +98,7 @@ def _measures() -> list[Column]:
 
 
 def _points(docs: DataFrame, dimensions: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """Every row at the root, ``shard`` 0, with its ``keys``; and the total size. The texts are read once."""
+    """Every row with its ``keys``, and the total size. The texts are read once."""
     position = F.array(*(_coordinate(docs, dimension) for dimension in dimensions))
     measured = docs.select("doc_id", *_measures(), F.xxhash64("text").alias("text_hash"), position.alias("position"))
     with materialized(measured) as rows:
@@ -118,8 +115,7 @@ def _points(docs: DataFrame, dimensions: Sequence[Column | str]) -> tuple[DataFr
     for value, low, high in zip(values, lows, highs, strict=True):
         share = F.coalesce(F.try_divide(value - F.lit(low), F.lit(high) - F.lit(low)), F.lit(0.0))
         keys.append(F.shiftleft(F.floor(share * (2**COORDINATE_BITS - 1)), TEXT_BITS + ID_BITS) + tie_break)
-    keyed = points.select("doc_id", "size", "text_crc32", F.array(*keys).alias("keys"), F.lit(0).alias("shard"))
-    return keyed, total or 0
+    return points.select("doc_id", "size", "text_crc32", F.array(*keys).alias("keys")), total or 0
 
 
 def _coordinate(docs: DataFrame, dimension: Column | str) -> Column:
@@ -129,6 +125,20 @@ def _coordinate(docs: DataFrame, dimension: Column | str) -> Column:
     return F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
 
 
+def _descend(points: DataFrame, levels: Sequence[Mapping[int, Sequence[int]]]) -> DataFrame:
+    """Add the node, ``shard``, that each row reaches. A level gives each node's dimension, cut and left leaves.
+
+    One fold walks all levels. A projection per level would multiply in size when a filter is pushed through them.
+    """
+
+    def step_down(node: Column, level: Column) -> Column:
+        own = F.get(level, node)
+        return node + F.when(F.col("keys")[own[0].cast("int")] > own[1], own[2].cast("int")).otherwise(0)
+
+    leaf = F.aggregate(F.array(*map(_by_node, levels)), F.lit(0), step_down) if levels else F.lit(0)
+    return with_fields(points, F.struct(leaf.alias("shard")), ["shard"])
+
+
 def _find_cuts(points: DataFrame, leaves: Mapping[int, int], dimensions: int, shard_bytes: float) -> dict[int, _Search]:
     """The cut of each node that has rows. A node is named by its first shard, and its bytes are shared by leaves."""
     keys = [F.col("keys")[index] for index in range(dimensions)]
@@ -166,7 +176,12 @@ def _with_slots(placed: DataFrame) -> DataFrame:
 
 
 def _of_node(values: Mapping[int, Sequence[int]]) -> Column:
-    """The array that ``values`` holds for a row's node, or null. All are one constant, with an entry per shard."""
+    """The array that ``values`` holds for a row's node, or null."""
+    return F.get(_by_node(values), F.col("shard"))
+
+
+def _by_node(values: Mapping[int, Sequence[int]]) -> Column:
+    """The values as one constant array, which has at most one entry per shard."""
     arrays = {node: f"array({', '.join(map(str, own))})" for node, own in values.items()}
     table = ", ".join(arrays.get(node, "NULL") for node in range(max(values, default=0) + 1))
-    return F.expr(f"get(CAST(array({table}) AS array<array<long>>), shard)")
+    return F.expr(f"array({table})").cast("array<array<long>>")

@@ -29,6 +29,11 @@ def test_a_square_is_cut_into_quadrants_once_they_reach_the_target_size(spark):
     assert bag(placed.select("doc_id", "shard")) == {(n, 2 * (x // 16) + y // 16): 1 for n, _, x, y in GRID}
 
 
+def test_a_deep_tree_gives_every_leaf_its_share(spark):
+    placed = assign_shards(documents(spark, GRID, "x int, y int"), ["x", "y"], shards=512)
+    assert bag(placed.select("shard")) == {(shard,): 2 for shard in range(512)}
+
+
 @pytest.mark.parametrize("shards", [3, 8])
 def test_a_hot_group_of_copies_is_split_for_balance_and_small_ones_are_not(spark, as_if_large, shards):
     rows = [(n, prose(n // 2, n // 2 % 40), "hot" if n % 3 else f"s{n % 7}") for n in range(80, 2400)]

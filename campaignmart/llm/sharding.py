@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 from campaignmart.llm.expressions import with_fields
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.ordering import number_rows
-from campaignmart.sources.scratch import materialize, materialized
+from campaignmart.sources.scratch import Scratch, materialize
 
 # Along a dimension, a document's key is its coordinate, then its text's hash, then its id's hash. So a cut can fall
 # among documents with equal metadata, and if it must, among copies.
@@ -101,10 +101,12 @@ def _points(docs: DataFrame, dimensions: Sequence[Column | str]) -> tuple[DataFr
     """Every row with its ``keys``, and the total size. The texts are read once."""
     position = F.array(*(_coordinate(docs, dimension) for dimension in dimensions))
     measured = docs.select("doc_id", *_measures(), F.xxhash64("text").alias("text_hash"), position.alias("position"))
-    with materialized(measured) as rows:
+    with Scratch(docs.sparkSession) as scratch:
+        rows = scratch.materialize(measured)
         first = F.min(F.struct("doc_id", "position"))["position"]
         groups = rows.groupBy("text_hash").agg(first.alias("shared"), F.count("*").alias("copies"))
-        anchored = lookup(rows, groups.where(F.col("copies") > 1).drop("copies"), ["text_hash"])
+        copied = scratch.materialize(groups.where(F.col("copies") > 1).drop("copies"))
+        anchored = lookup(rows, copied, ["text_hash"])
         points = materialize(anchored.withColumn("position", F.coalesce("shared", "position")).drop("shared"))
 
     values = [F.col("position")[index] for index in range(len(dimensions))]

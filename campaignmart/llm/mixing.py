@@ -154,9 +154,9 @@ def _with_pieces(sized: DataFrame, recipe: Recipe) -> DataFrame:
     A source is cut into as many ranges of tickets as there are shuffle partitions. Each range is summed up alone and
     shifted by the ranges before it, so no task gets a whole source.
     """
-    range_bits = shuffle_partitions(sized).bit_length()
-    ranged = sized.withColumn("range", F.struct("source", F.shiftright("ticket", 64 - range_bits).alias("number")))
-    totals = materialize(ranged.groupBy("range").agg(F.sum("size").alias("words")).select("*", "range.source"))
+    number = F.shiftright("ticket", 64 - shuffle_partitions(sized).bit_length())
+    ranged = sized.withColumn("range", F.concat_ws("/", number, "source"))
+    totals = materialize(ranged.groupBy("range", "source", number.alias("number")).agg(F.sum("size").alias("words")))
     sizes = dict(totals.groupBy("source").agg(F.sum("words")).limit(MAX_SOURCES + 1).collect())
     if len(sizes) > MAX_SOURCES:
         raise DataError(f"There are more than {MAX_SOURCES} sources; group them before mixing")
@@ -166,9 +166,13 @@ def _with_pieces(sized: DataFrame, recipe: Recipe) -> DataFrame:
         so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum(value).over(so_far) - F.col(value)
 
-    starts = totals.select("range", "source", before("words", "source", "range.number").alias("range_start"))
-    planned = ranged.join(lookup(starts, plan, ["source"], null_safe=True).drop("source"), "range")
-    placed = planned.withColumn("start", F.col("range_start") + before("size", "range", "ticket", "doc_id"))
+    starts = totals.select("range", "source", before("words", "source", "number").alias("range_start"))
+    planned = lookup(starts, plan, ["source"], null_safe=True, hot={}).drop("source")
+    placed = (
+        ranged.withColumn("start", before("size", "range", "ticket", "doc_id"))
+        .join(planned, "range")
+        .withColumn("start", F.col("range_start") + F.col("start"))
+    )
     return placed.select(*sized.drop("ticket").columns, "source_size", "target", _pieces(recipe.shards).alias("pieces"))
 
 

@@ -1,6 +1,7 @@
 """Apportionment against its definition, and what a mix takes of each source."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from fractions import Fraction
@@ -12,7 +13,7 @@ from campaignmart.llm.apportionment import capped_shares, sainte_lague
 from campaignmart.llm.queries import MIX, source_mix
 from campaignmart.sources.warehouse import Warehouse
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashes
-from tests.support.results import assert_same
+from tests.support.results import assert_same, physical_plan
 from tests.support.settings import spark_settings
 
 SOURCES = ["a"] * 6 + ["b", "Z", "é", None, ""]
@@ -97,6 +98,11 @@ def test_the_mix_holds_exactly_the_selected_words(spark):
     assert all(r.text == texts[r.doc_id] for r in rows if split_words(r.text) == split_words(texts[r.doc_id]))
 
 
+def test_texts_are_shuffled_once(spark, sample_dir, as_if_large):
+    plan = physical_plan(mixing.mix_documents(Warehouse(spark, sample_dir).table("documents"), MIX))
+    assert len(re.findall(r"\) Exchange\nInput [^\n]*(?:row|text)#", plan)) == 1
+
+
 def test_a_recipe_can_name_its_sources_and_size(spark):
     mixed = mixing.mix_documents(documents(spark, ROWS, "source string"), mixing.Recipe({"a": 3, None: 1}, 400))
     assert Counter(row.source for row in mixed.collect() for _ in split_words(row.text)) == {"a": 300, None: 100}

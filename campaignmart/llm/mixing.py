@@ -2,7 +2,8 @@
 
 Each source's documents are laid end to end in a seeded order, once per epoch, and this stream is cut into blocks.
 Sainte-Laguë apportionment gives every source a whole number of blocks, overall and in each shard. Whole epochs are
-taken first, and the blocks of the last, partial one are picked at even steps from a seeded start.
+taken first. Of the last, partial one, a run of blocks is selected at a seeded place. The order being random, that is a
+uniform sample, and it cuts at most three documents of a source.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -49,8 +50,8 @@ class Recipe:
 class SourcePlan:
     """One source's part of the mix.
 
-    It gives ``quota`` blocks: the first ``certain`` of its stream, and the rest from the next ``candidates``, by
-    ``phase``. Shards 0 to ``k`` together hold ``shard_ends[k]`` of them.
+    It gives ``quota`` blocks: the first ``certain`` of its stream, and the rest after ``skipped`` more. Shards 0 to
+    ``k`` together hold ``shard_ends[k]`` of them.
     """
 
     source: Source
@@ -60,14 +61,13 @@ class SourcePlan:
     epochs: int
     quota: int
     certain: int
-    candidates: int
-    phase: int
+    skipped: int
     shard_ends: list[int]
 
 
 _PLAN_SCHEMA = (
     "source string, source_size long, target double, block_words long, epochs int, quota long, certain long, "
-    "candidates long, phase long, shard_ends array<long>"
+    "skipped long, shard_ends array<long>"
 )
 
 
@@ -95,10 +95,10 @@ def plan_mix(sizes: Mapping[Source, int], recipe: Recipe) -> list[SourcePlan]:
         size = sizes[source]
         whole_epochs = quota * block // max(size, 1)
         certain = quota if whole_epochs >= recipe.max_epochs else whole_epochs * size // block
-        candidates = max((whole_epochs + 1) * size // block - certain, 1)
-        phase = xxh64_intdigest(repr((recipe.seed, source)).encode()) % candidates
+        spare = max((whole_epochs + 1) * size // block - quota, 0)
+        skipped = xxh64_intdigest(repr((recipe.seed, source)).encode()) % (spare + 1)
         epochs = min(whole_epochs + 1, recipe.max_epochs)
-        plans.append(SourcePlan(source, size, float(target), block, epochs, quota, certain, candidates, phase, [*ends]))
+        plans.append(SourcePlan(source, size, float(target), block, epochs, quota, certain, skipped, list(ends)))
     return plans
 
 
@@ -201,10 +201,8 @@ def _pieces(shards: int) -> Column:
 
 def _chosen_before(block: Column) -> Column:
     """How many of the source's blocks before this one the mix takes."""
-    certain, candidates = F.col("certain"), F.col("candidates")
-    passed = F.least(block - certain, candidates).cast("decimal(19, 0)")
-    picked = _divide(passed * (F.col("quota") - certain) + F.col("phase"), candidates)
-    return F.when(block <= certain, block).otherwise(certain + picked)
+    certain = F.col("certain")
+    return F.least(block, F.greatest(block - F.col("skipped"), certain), F.col("quota"))
 
 
 def _shard(rank: Column, shards: int) -> Column:

@@ -96,6 +96,7 @@ def test_the_mix_holds_exactly_the_selected_words(spark):
     assert mixed.columns == docs.columns
     assert sorted((row.doc_id, split_words(row.text)) for row in rows) == sorted((n, w) for (n, _), w in uses.items())
     assert all(r.text == texts[r.doc_id] for r in rows if split_words(r.text) == split_words(texts[r.doc_id]))
+    assert max(Counter(row.source for row in rows if row.text != texts[row.doc_id]).values()) <= 3
 
 
 def test_texts_are_shuffled_once(spark, sample_dir, as_if_large):

@@ -78,6 +78,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.fill_null("").cast(pa.large_binary()).to_pylist()
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """The texts as strings, null as empty. Spark lets malformed UTF-8 pass, which here becomes U+FFFD."""
+    return [text.decode(errors="replace") for text in utf8(texts)]
+
+
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=fields)

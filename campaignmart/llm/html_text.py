@@ -12,7 +12,7 @@ from unicodedata import combining, east_asian_width
 
 from pyspark.sql import DataFrame
 
-from campaignmart.llm.batches import utf8, with_results
+from campaignmart.llm.batches import decoded, with_results
 from campaignmart.llm.html_tree import CELLS, LISTS, PARAGRAPHS, ROW_GROUPS, Element, build_tree
 
 BULLET = "- "
@@ -36,9 +36,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     earlier style rule for a single tag, class or id hides. A null or empty page has the empty text, and broken markup
     is repaired, never refused. Every row is rendered alone, so repeated rows stay repeated and no rows give no rows.
     """
-    return with_results(
-        pages, lambda some: [[render(page.decode(errors="replace")) for page in utf8(some)]], "text string", html
-    )
+    return with_results(pages, lambda some: [list(map(render, decoded(some)))], "text string", html)
 
 
 def render(html: str) -> str:

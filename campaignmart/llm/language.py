@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from campaignmart.errors import DataError
 from campaignmart.functions.randomness import uniform
-from campaignmart.llm.batches import Columns, map_batches, text_slices, with_results
+from campaignmart.llm.batches import Columns, decoded, map_batches, text_slices, with_results
 
 UNDETERMINED = "und"
 
@@ -64,12 +64,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Whole texts are used, and nothing is shuffled. A text that is null or has no letter is ``und`` with score 0 and
     rejected, as is every text under a model without languages. Of equally near languages the first by code point wins.
-    Every row is judged alone, whatever its other columns hold.
+    Malformed bytes are no letters. Every row is judged alone, whatever its other columns hold, so repeated rows stay
+    repeated and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     judged = with_results(
         docs,
-        lambda texts: list(zip(*map(shared.value.classify, texts.to_pylist()), strict=True)),
+        lambda texts: list(zip(*map(shared.value.classify, decoded(texts)), strict=True)),
         "nearest_lang string, score double, rejected boolean",
     )
     return judged.withColumn("language", F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest_lang")))
@@ -139,7 +140,7 @@ def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
         for batch in batches:
             frequencies[FEATURES] += len(batch)
             for rows in text_slices(batch["text"]):
-                for text in batch["text"][rows].to_pylist():
+                for text in decoded(batch["text"][rows]):
                     frequencies[ngram_counts(text)[0]] += 1
         seen = np.flatnonzero(frequencies)
         yield seen, frequencies[seen]
@@ -164,7 +165,7 @@ def _samples(labelled: DataFrame, size: int, seed: int) -> DataFrame:
     drawn = ticketed.where(is_low).dropDuplicates(["lang", "ticket"])
     counted = with_results(
         drawn,
-        lambda texts: list(zip(*map(ngram_counts, texts.to_pylist()), strict=True)),
+        lambda texts: list(zip(*map(ngram_counts, decoded(texts)), strict=True)),
         "features array<int>, counts array<int>",
     )
     texts = F.slice(F.sort_array(F.collect_list(F.struct("ticket", "features", "counts"))), 1, size)

@@ -22,7 +22,7 @@ from campaignmart.operators.joins import lookup
 from campaignmart.sources.scratch import materialize, materialized, short_lived_shuffles
 
 _RESULT = (
-    "doc_id long, n_words long, n_removed long, kept_text string, "
+    "doc_id long, n_words long, n_removed long, kept_text binary, "
     "factors array<struct<start: long, length: long, reference_id: long, reference_start: long>>"
 )
 
@@ -52,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_windows
     ``block_windows`` and the ``index`` settings of :func:`repeated_blocks` never change what is removed.
 
     Null and empty texts have no words. Repeats within a document stay, and so do those between rows with the same
-    id. A row without an id neither loses words nor takes any from others. No rows give no rows.
+    id. A row without an id neither loses words nor takes any from others. Words are compared and kept byte for byte,
+    malformed ones too. Further columns are ignored, and no rows give no rows.
     """
     if min(min_words, block_windows) < 1:
         raise ValueError("A passage needs a word, and a block needs a window")
@@ -72,7 +73,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, block_windows
                 parsed = map(_parse, utf8(some["text"]), (own.as_py() for own in some["blocks"]), repeat(min_words))
                 yield some["doc_id"], *zip(*parsed, strict=True)
 
-    return map_batches(lookup(rows, references, ["doc_id"], never_broadcast=True), parse, _RESULT)
+    trimmed = map_batches(lookup(rows, references, ["doc_id"], never_broadcast=True), parse, _RESULT)
+    return trimmed.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def factorize(words: list[bytes], references: Sequence[Reference], min_words: int) -> list[Factor]:

@@ -1,11 +1,12 @@
 """Finding and removing passages of test items in training documents.
 
 Items and documents are normalised alike: A to Z count as lower case, and every ASCII character that is no letter or
-digit separates words. Documents stream past a broadcast suffix automaton of the items. Items that are too many for
-one automaton are searched for group by group, and only the finds of those passes are joined to the documents.
+digit separates words. Documents stream past a broadcast suffix automaton of the items.
+
+If the items are too many for one automaton, the shortest go into it, and the others into further ones. Those read only
+the texts that a filter of their windows lets through, so the corpus is read twice however large the benchmark is.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -17,16 +18,16 @@ from campaignmart.functions.measures import holds
 from campaignmart.llm.batches import utf8, with_results
 from campaignmart.llm.expressions import let, with_fields
 from campaignmart.llm.suffix_automaton import SuffixAutomaton
+from campaignmart.llm.window_filter import flag_suspects
+from campaignmart.llm.words import SEPARATORS, normalised_words
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.ordering import running_sum
+from campaignmart.operators.skew import hot_keys
 from campaignmart.sources.scratch import Scratch, materialize
 
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-
-# Item text per automaton. A task needs about 100 times as much memory; more items take more passes over the corpus.
+# Item text per automaton. A task needs about 100 times as much memory; more items take more automata.
 AUTOMATON_BYTES = 2 << 20
 
-_NORMALISED = re.sub(f"[{SEPARATORS}]".encode(), b" ", bytes(range(256)).lower())
 _SPANS = "array<struct<start: int, end: int>>"
 _RESULTS = ("n_words", "spans", "n_hit", "item_ids", "contaminated")
 
@@ -55,11 +56,6 @@ class _Items:
         return len(words), spans, list(items)
 
 
-def normalised_words(text: bytes) -> list[bytes]:
-    """The words by which documents and items are compared."""
-    return text.translate(_NORMALISED).split()
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -76,11 +72,12 @@ def find_contamination(
     Null and empty texts have no words, so they neither hit nor are hit. Items with the same id count as one, and a
     null id counts as empty text. Every row is judged alone, so repeated rows stay repeated and no rows give no rows.
     """
-    *earlier, last = _item_groups(benchmark, automaton_bytes)
-    rows = _search(docs.select(F.struct("*").alias("row")), last, window, "row.text")
-    if earlier:
+    shortest, *further = _item_groups(benchmark, automaton_bytes)
+    rows = _search(docs.select(F.struct("*").alias("row")), shortest, window, "row.text")
+    if further:
         identified = rows.withColumn("digest", F.sha2("row.text", 256))
-        rows = lookup(identified, _finds(docs, earlier, window), ["digest"]).withColumns(
+        finds, hot = _finds(docs, further, window)
+        rows = lookup(identified, finds, ["digest"], hot=hot).withColumns(
             {
                 "spans": F.coalesce(_merged(F.concat("spans", "other_spans")), "spans"),
                 "ids": F.coalesce(F.array_union("ids", "other_ids"), "ids"),
@@ -119,7 +116,7 @@ def _without(words: Column, cuts: Column) -> Column:
 
 
 def _item_groups(benchmark: DataFrame, limit: int) -> Iterator[DataFrame]:
-    """The items in one or more groups, none of which exceeds ``limit`` bytes by more than one item."""
+    """The items from the shortest on, in groups of which none exceeds ``limit`` bytes by more than one item."""
     items = benchmark.where(F.col("text").isNotNull()).select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string")
     )
@@ -128,7 +125,7 @@ def _item_groups(benchmark: DataFrame, limit: int) -> Iterator[DataFrame]:
     if total <= limit:
         yield items
         return
-    summed = materialize(running_sum(sized, [], ["item_id", "text"], "size", "end"))
+    summed = materialize(running_sum(sized, [], ["size", "item_id", "text"], "size", "end"))
     for start in range(0, total, limit):
         yield summed.where((F.col("end") - F.col("size")).between(start, start + limit - 1))
 
@@ -145,17 +142,17 @@ def _search(rows: DataFrame, items: DataFrame, window: int, text: str) -> DataFr
     )
 
 
-def _finds(docs: DataFrame, groups: Sequence[DataFrame], window: int) -> DataFrame:
-    """For the ``digest`` of each text that some group of items hits, the spans and ids from all groups."""
-
-    def hits(items: DataFrame) -> DataFrame:
-        found = _search(docs.select("text"), items, window, "text").where(F.size("spans") > 0)
-        return found.select(F.sha2("text", 256).alias("digest"), "spans", "ids").dropDuplicates(["digest"])
-
+def _finds(docs: DataFrame, groups: Sequence[DataFrame], window: int) -> tuple[DataFrame, dict[int, int]]:
+    """For the ``digest`` of each text that some group hits, the spans and ids from all groups; and the hot digests."""
+    screened = flag_suspects(docs.select("text"), reduce(DataFrame.union, groups), window)
     with Scratch(docs.sparkSession) as scratch:
-        every_pass = reduce(DataFrame.union, (scratch.materialize(hits(items)) for items in groups))
+        digest, text = F.sha2("text", 256).alias("digest"), F.when(F.col("suspect"), F.col("text")).alias("text")
+        stored = scratch.materialize(screened.select(digest, text))
+        suspects = scratch.materialize(stored.dropna().dropDuplicates(["digest"]))
+        passes = (_search(suspects, items, window, "text").where(F.size("spans") > 0) for items in groups)
+        hits = reduce(DataFrame.union, (scratch.materialize(own.select("digest", "spans", "ids")) for own in passes))
         gathered = (F.flatten(F.collect_list(name)).alias(f"other_{name}") for name in ("spans", "ids"))
-        return materialize(every_pass.groupBy("digest").agg(*gathered))
+        return materialize(hits.groupBy("digest").agg(*gathered)), hot_keys(stored, ["digest"])
 
 
 def _merged(spans: Column) -> Column:

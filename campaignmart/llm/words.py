@@ -1,5 +1,6 @@
 """Words: the runs of characters between ASCII white space, which is also where ``bytes.split`` cuts."""
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The ASCII characters that are no letter or digit.
+SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+
+_NORMALISED = re.sub(f"[{SEPARATORS}]".encode(), b" ", bytes(range(256)).lower())
+
 
 def words_of(text: Column) -> Column:
     """The words of a text. Null has none."""
@@ -19,6 +25,11 @@ def word_count(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
+def normalised_words(text: bytes) -> list[bytes]:
+    """The runs of characters between :data:`SEPARATORS`, with A to Z in lower case."""
+    return text.translate(_NORMALISED).split()
+
+
 def windows(words: Sequence[bytes], length: int) -> Iterator[tuple[bytes, ...]]:
     """Every run of ``length`` consecutive words, in order."""
     return zip(*(islice(words, skipped, None) for skipped in range(length)), strict=False)

@@ -7,11 +7,14 @@ from itertools import pairwise
 
 import pytest
 
+from campaignmart.llm import window_filter
 from campaignmart.llm.decontamination import decontaminate, find_contamination
 from campaignmart.llm.suffix_automaton import SuffixAutomaton
 from campaignmart.sources.literals import small_table
+from campaignmart.sources.warehouse import Warehouse
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support.results import bag, column
+from tests.support.results import assert_same, bag, column
+from tests.support.settings import recorded_writes
 
 # Made-up test items.
 QUESTION = prose(1, 30).split()
@@ -47,7 +50,7 @@ def test_the_automaton_finds_every_window_of_every_item(window):
 
 
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 100])
-def test_hits_equal_brute_force_however_many_automata_there_are(spark, automaton_bytes):
+def test_hits_equal_brute_force_however_many_automata_there_are(spark, either_size, automaton_bytes):
     texts = [
         *ODD_TEXTS,
         *(" ".join(QUESTION[start:end]) for start, end in [(0, 12), (0, 13), (5, 25), (15, 30)]),
@@ -72,6 +75,25 @@ def test_hits_equal_brute_force_however_many_automata_there_are(spark, automaton
     assert all(earlier.end < later.start for row in found for earlier, later in pairwise(row.spans))
 
 
+@pytest.mark.parametrize(("max_cells", "suspects"), [(1 << 22, 3), (1, 203)])
+def test_the_filter_passes_every_hit_and_others_only_when_overfull(spark, monkeypatch, max_cells, suspects):
+    monkeypatch.setattr(window_filter, "MAX_CELLS", max_cells)
+    hits = [f"{prose(2, 50)} {' '.join(QUESTION[17:])}", "TWO words", "só É"]
+    texts = [*hits, *(prose(seed, 100) for seed in range(100, 300)), None, ""]
+    items = benchmark(spark, [*ITEMS, (5, prose(5, 400))])
+    flagged = window_filter.flag_suspects(documents(spark, enumerate(texts)), items, 13)
+    assert column(flagged.where("suspect"), "doc_id") == list(range(suspects))
+
+
+def test_many_automata_cost_one_further_pass_over_the_corpus(spark, sample_dir):
+    docs, items = Warehouse(spark, sample_dir).tables("documents", "benchmark")
+    a_fifth = items.selectExpr("sum(octet_length(text)) DIV 5").first()[0]
+    with recorded_writes() as plans:
+        found = find_contamination(docs, items, automaton_bytes=a_fifth)
+    assert sum("documents.parquet" in plan for plan in plans.values()) == 1
+    assert_same(found, find_contamination(docs, items))
+
+
 def test_contaminated_documents_go_and_long_spans_are_cut_from_the_rest(spark):
     passage, before, after = " ".join(QUESTION[:14]), f"({prose(2, 400)}, ", f"{prose(3, 400)}!"
     rows = [

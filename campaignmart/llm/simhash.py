@@ -6,7 +6,7 @@ again in the same way, by the bits that vary in it. No link is lost, and no task
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -20,6 +20,7 @@ from campaignmart.llm.bit_planes import bits_of, spanning_links
 from campaignmart.llm.words import windows
 from campaignmart.operators.components import connected_roots
 from campaignmart.operators.joins import lookup
+from campaignmart.operators.skew import hot_keys
 from campaignmart.sources.scratch import Scratch, materialize
 
 HASH_SEED = 42
@@ -27,6 +28,9 @@ HASH_SEED = 42
 # Shingles of one text, and fingerprints of several buckets, whose bits are unpacked together.
 HASHES_AT_ONCE = 1 << 16
 
+# A bucket with more fingerprints than this is dealt again.
+MAX_BUCKET = 8192
+
 
 def simhash(text: bytes, shingle_words: int = 3) -> int:
     """The signed 64-bit fingerprint whose bits are set in over half the XXH64 hashes of the text's shingles.
@@ -44,7 +48,7 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, radius: int = 3, max_bucket: int = 8192
+    docs: DataFrame, shingle_words: int = 3, radius: int = 3, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row.
 
@@ -54,31 +58,51 @@ def near_duplicate_groups(
     Null and empty texts have the fingerprint 0 and are linked like any other. Repeated rows are each returned. A row
     without an id links too, and ``component_id`` is null only if no row of the group has one. No rows give no rows.
     """
-    if not 0 <= radius < 64 or shingle_words < 1:
-        raise ValueError("The radius must be from 0 to 63, and a shingle needs a word")
-    hashed = with_results(docs, lambda texts: [[simhash(t, shingle_words) for t in utf8(texts)]], "fingerprint long")
-    prints = materialize(hashed.select("doc_id", "fingerprint"))
-    with Scratch(docs.sparkSession) as scratch:
-        classes = scratch.materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        buckets = _bounded_buckets(classes.select("fingerprint"), radius, max_bucket, scratch)
-        roots = connected_roots(_links(buckets, radius)).withColumnRenamed("node", "fingerprint")
-        leaders = roots.join(classes, "fingerprint").groupBy("root").agg(F.min("first_id").alias("leader"))
-        labelled = classes.join(lookup(roots, scratch.materialize(leaders), ["root"]), "fingerprint", "left")
-        components = materialize(labelled.select("fingerprint", F.coalesce("leader", "first_id").alias("component_id")))
-    return lookup(prints, components, ["fingerprint"])
+    groups = _with_leaders(_fingerprints(docs, "doc_id", shingle_words), "doc_id", radius, max_bucket)
+    return groups.withColumnRenamed("leader", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The document with the smallest id of each of the :func:`near_duplicate_groups`, with all its columns.
+    """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    Rows that repeat both id and text stay once. A row without an id is never dropped in favour of one with an id.
+    It is the row with the smallest id, a null id counting as the largest. The text's digest settles equal ids, and
+    rows that repeat both id and text stay once. Only such rows are ever grouped with their texts.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    verdicts = groups.groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("follows"))
-    followers = materialize(verdicts.where("follows").select("doc_id"))
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = lookup(packed, followers, ["doc_id"], "left_anti").withColumn("digest", F.md5("row.text"))
-    return kept.dropDuplicates(["doc_id", "digest"]).select("row.*")
+    idless = F.when(F.col("doc_id").isNull(), True).alias("idless")
+    rank = F.struct(idless, "doc_id", F.unhex(F.md5("text")).alias("digest")).alias("rank")
+    prints = _fingerprints(docs.select(rank, "text"), "rank", shingle_words)
+    leads = (F.col("rank") == F.col("leader")).alias("leads")
+    verdicts = _with_leaders(prints, "rank", radius, MAX_BUCKET).groupBy("rank", leads).count()
+    surplus = materialize(verdicts.where("NOT leads OR count > 1").drop("count"))
+
+    packed = docs.select(rank, F.struct("*").alias("row"))
+    filtered_by = partial(lookup, packed, on=["rank"], hot=hot_keys(prints, ["rank"]))
+    kept = filtered_by(surplus, how="left_anti")
+    if not (repeated := surplus.where("leads")).isEmpty():
+        kept = kept.union(filtered_by(materialize(repeated), how="left_semi").dropDuplicates(["rank"]))
+    return kept.select("row.*")
+
+
+def _fingerprints(docs: DataFrame, key: str, shingle_words: int) -> DataFrame:
+    """Every row's ``key`` and ``fingerprint``, stored so that each text is hashed once."""
+    if shingle_words < 1:
+        raise ValueError("A shingle needs a word")
+    hashed = with_results(docs, lambda texts: [[simhash(t, shingle_words) for t in utf8(texts)]], "fingerprint long")
+    return materialize(hashed.select(key, "fingerprint"))
+
+
+def _with_leaders(prints: DataFrame, key: str, radius: int, max_bucket: int) -> DataFrame:
+    """Add ``leader``: the smallest ``key`` that links reach from a row's fingerprint."""
+    if not 0 <= radius < 64:
+        raise ValueError("The radius must be from 0 to 63")
+    with Scratch(prints.sparkSession) as scratch:
+        classes = scratch.materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")))
+        buckets = _bounded_buckets(classes.select("fingerprint"), radius, max_bucket, scratch)
+        roots = connected_roots(_links(buckets, radius)).withColumnRenamed("node", "fingerprint")
+        leaders = roots.join(classes, "fingerprint").groupBy("root").agg(F.min("first").alias("leader"))
+        labelled = classes.join(lookup(roots, scratch.materialize(leaders), ["root"]), "fingerprint", "left")
+        components = materialize(labelled.select("fingerprint", F.coalesce("leader", "first").alias("leader")))
+    return lookup(prints, components, ["fingerprint"])
 
 
 def _bounded_buckets(prints: DataFrame, radius: int, max_bucket: int, scratch: Scratch) -> DataFrame:

@@ -1,5 +1,6 @@
 """Fingerprints, the bit-sliced search and the groups, each against brute force."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -11,8 +12,9 @@ from xxhash import xxh64_intdigest
 from campaignmart.llm import bit_planes, simhash
 from campaignmart.sources.literals import small_table
 from campaignmart.sources.scratch import Scratch
+from campaignmart.sources.warehouse import Warehouse
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashes
-from tests.support.results import bag, tuples
+from tests.support.results import bag, physical_plan, tuples
 
 ALL_BITS = 2**64 - 1
 
@@ -87,9 +89,25 @@ def test_groups_equal_brute_force(spark, either_size):
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 50)
     rows = [(5, text), (2, text.upper()), (2, text.upper()), (7, None), (8, ""), (9, "other")]
-    kept = simhash.drop_near_duplicates(with_clashes(documents(spark, rows), "row", "digest"))
+    kept = simhash.drop_near_duplicates(with_clashes(documents(spark, rows), "row", "rank"))
     assert bag(kept) == {(*row, "clash", "clash", "clash"): 1 for row in (rows[1], rows[3], rows[5])}
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark, either_size):
+    a, b, c = (prose(seed, 50) for seed in range(3))
+    rows = [(1, a), (1, a.upper()), (2, a), *[(2, b)] * 30, (None, b), (None, c), (None, c), (None, c.title())]
+
+    def first_by_digest(*texts):
+        return min(texts, key=lambda text: hashlib.md5(text.encode()).digest())
+
+    expected = [(1, first_by_digest(a, a.upper())), (2, b), (None, first_by_digest(c, c.title())), (None, None)]
+    assert bag(simhash.drop_near_duplicates(documents(spark, [*rows, (None, ""), (None, None)]))) == Counter(expected)
+
+
+def test_texts_stay_in_place_while_the_dropped_rows_fit_a_broadcast(spark, sample_dir):
+    kept = simhash.drop_near_duplicates(Warehouse(spark, sample_dir).table("documents"))
+    assert ") Exchange" not in physical_plan(kept)
+
+
 def test_no_rows_give_no_rows(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -54,7 +54,8 @@ def flag_suspects(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
 def _build(items: DataFrame, window: int) -> _Filter:
     """Tasks set the bits of their own items, and at most one row per cell is collected."""
     n_words = F.regexp_count("text", F.lit(f"[^{SEPARATORS}]+"))
-    total, lengths = items.where(n_words > 0).agg(F.sum(n_words), F.collect_set(F.least(n_words, F.lit(window)))).first()
+    own_length = F.least(n_words, F.lit(window))
+    total, lengths = items.where(n_words > 0).agg(F.sum(n_words), F.collect_set(own_length)).first()
     n_cells = min(total or 1, MAX_CELLS)
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

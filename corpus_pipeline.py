@@ -6,10 +6,12 @@ columns unchanged, whatever their names.
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignmart.errors import DataError
 from campaignmart.llm.decontamination import decontaminate
 from campaignmart.llm.mixing import mix_documents
 from campaignmart.llm.quality_rules import drop_rejected
@@ -17,8 +19,12 @@ from campaignmart.llm.queries import MIX, export_tokens
 from campaignmart.llm.simhash import drop_near_duplicates
 from campaignmart.session import build_session
 from campaignmart.sources.scratch import Scratch
+from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
+# The marks in which a store records where its corpus came from, and where its token files lie.
+INPUT_FOLDER, TOKEN_FOLDER = "corpus/input_folder", "corpus/token_folder"
+
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the standard quality policy rejects, null and empty ones too. Repeats share a verdict."""
@@ -73,6 +79,27 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
         return export(spark, docs, sf_dir, token_folder)
 
 
+def run_or_resume(store: Store, sf_dir: str) -> DataFrame:
+    """Like :func:`run`, but publish each stage's result as a table of its name, and skip those that are there.
+
+    An application that is lost thus loses only the stage that it was in. A store serves one input folder.
+    """
+    if store.mark(INPUT_FOLDER) not in (None, sf_dir):
+        raise DataError(f"{store.root} holds the stages of {store.mark(INPUT_FOLDER)}, not of {sf_dir}")
+    docs = Warehouse(store.spark, sf_dir).table("documents")
+    for name, stage in STAGES:
+        if not store.has(name):
+            with store.publish() as publication:
+                if stage is encode_tokens:
+                    folder = store.files.new_folder(store.root, "tokens-")
+                    stage = partial(stage, token_folder=folder)
+                    publication.mark(TOKEN_FOLDER, folder)
+                publication.replace(name, stage(store.spark, docs, sf_dir))
+                publication.mark(INPUT_FOLDER, sf_dir)
+        docs = store.read(name)
+    return docs
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date after texts were cut."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
@@ -81,7 +108,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = ArgumentParser(description="Turn a corpus into compressed token files.")
     parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the token files and their index")
+    parser.add_argument("output", help="folder for the stages' results and the token files; a repeated run resumes")
     options = parser.parse_args()
-    index = run(build_session("corpus pipeline"), options.tables, f"{options.output}/tokens")
-    index.write.parquet(f"{options.output}/index")
+    output = Store(build_session("corpus pipeline"), options.output)
+    run_or_resume(output, options.tables)
+    print(output.mark(TOKEN_FOLDER))

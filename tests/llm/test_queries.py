@@ -12,11 +12,15 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from campaignmart.errors import DataError
 from campaignmart.llm import queries, sql
+from campaignmart.llm.token_files import read_token_files
 from campaignmart.sources.scratch import materialize
+from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashes
 from tests.support.results import assert_same, bag, column
+from tests.support.settings import Stopped, recorded_writes, stop_before_publishing
 
 # A made-up test item.
 QUESTION = prose(1000, 40)
@@ -89,5 +93,18 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, planted_dir, nam
     assert name == "token_files" or result.dtypes == docs.dtypes
 
 
+def test_a_stopped_pipeline_resumes_at_the_stage_that_it_was_in(spark, planted_dir, sample_dir, store):
+    with stop_before_publishing("token_files"), pytest.raises(Stopped):
+        corpus_pipeline.run_or_resume(store, planted_dir)
+    with recorded_writes() as writes:
+        index = corpus_pipeline.run_or_resume(Store(spark, store.root), planted_dir)
+    token_folder = store.mark(corpus_pipeline.TOKEN_FOLDER)
+    assert len(writes) == 2 and token_folder in writes
+    assert_same(index, corpus_pipeline.run(spark, planted_dir))
+    assert_same(read_token_files(spark, token_folder).drop("ids"), index.drop("ids_crc32"))
+    with pytest.raises(DataError, match="holds the stages of"):
+        corpus_pipeline.run_or_resume(store, sample_dir)
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()

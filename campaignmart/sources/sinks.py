@@ -11,6 +11,9 @@ from campaignmart.operators.layout import conform
 from campaignmart.sources.store import Store
 from campaignmart.sources.warehouse import Warehouse
 
+# A folder of this size keeps a task busy, so merging it with others would gain nothing.
+LARGE_FOLDER_BYTES = 128 << 20
+
 
 def quarantine_of(table: str) -> str:
     """The name of the table that keeps the rows which ``table`` turned away."""
@@ -83,3 +86,19 @@ def compact(store: Store, table: str, partitions: Sequence[str] = ()) -> None:
             publication.replace_partitions(table, chosen.hint("rebalance", *partition_by), partition_by, partitions)
         else:
             publication.replace(table, rows.hint("rebalance", *partition_by), partition_by)
+
+
+def merge_small_folders(store: Store, table: str) -> None:
+    """Merge the small folders that appends have left in each partition, so that few have to be listed and opened.
+
+    A folder is left alone until the smaller ones together reach its size. A row is thus rewritten only a few times.
+    """
+    chosen = []
+    for sizes in store.folder_sizes(table):
+        small = sorted((folder for folder, size in sizes.items() if size < LARGE_FOLDER_BYTES), key=sizes.get)
+        while small and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        chosen += small
+    if chosen:
+        with store.publish() as publication:
+            publication.merge_folders(table, chosen)

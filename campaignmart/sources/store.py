@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, suppress
@@ -118,6 +119,14 @@ class Store:
         """In how many folders a table's own rows lie."""
         return len(self._table(name).folders)
 
+    def folder_sizes(self, name: str) -> list[dict[str, int]]:
+        """For each value of a table's first partition column that lies in several folders, their bytes."""
+        partitions = defaultdict(list)
+        for folder, value in self._table(name).folders.items():
+            partitions[value].append(folder)
+        shared = (folders for folders in partitions.values() if len(folders) > 1)
+        return [{folder: self.files.size(self._path(name, folder)) for folder in folders} for folders in shared]
+
     def mark(self, key: str) -> str | int | None:
         """The progress that was last published under a key."""
         return self._current().marks.get(key)
@@ -227,6 +236,7 @@ class Publication:
     def __init__(self, store: Store, base: Manifest):
         self.store = store
         self.base = base
+        self.appended_tables: list[str] = []
         self.dropped_folders: list[str] = []
         self.left_on_disk: list[str] = []
         self._new_folders: list[str] = []
@@ -244,6 +254,7 @@ class Publication:
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows without touching the existing files."""
         self.replace_partitions(name, rows, partition_by, values=())
+        self.appended_tables.append(name)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], values: Iterable[object]
@@ -264,6 +275,13 @@ class Publication:
         """Put the rows in place of some files of an unpartitioned table. All other files keep their paths."""
         self._change(name, self.store._split_files(name, self.base.tables[name], uris)[1], rows)
 
+    def merge_folders(self, name: str, folders: Iterable[str]) -> None:
+        """Rewrite some of a table's folders as one for each partition. Its rows stay the same."""
+        old = self.base.tables[name]
+        kept = dict(old.folders)
+        rows = self.store._scan(name, Table(old.schema, old.partition_by, {path: kept.pop(path) for path in folders}))
+        self._change(name, replace(old, folders=kept), rows.hint("rebalance", *old.partition_by))
+
     def drop_partitions(self, name: str, values: Iterable[object]) -> None:
         """Take partitions out of a table.
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from campaignmart.sources.files import Files
 from campaignmart.sources.schemas import DECLARED
+from campaignmart.sources.sinks import merge_small_folders
 from campaignmart.sources.store import Publication, Store
 from campaignmart.sources.warehouse import Warehouse
 
@@ -17,11 +18,13 @@ class Pace:
     """How a stream takes in its files.
 
     With an ``interval``, such as ``"5 minutes"``, it runs until it is stopped. Without one, it works through the
-    files that are there and then ends.
+    files that are there and then ends. After every ``batches_per_merge`` batches, it merges the small folders of the
+    tables that it appends to.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    batches_per_merge: int = 32
 
 
 UNTIL_CAUGHT_UP = Pace()
@@ -52,6 +55,9 @@ def publish_batches(
             with store.publish() as publication:
                 apply(publication, batch)
                 publication.mark(progress, batch_id)
+            if (batch_id + 1) % pace.batches_per_merge == 0:
+                for table in publication.appended_tables:
+                    merge_small_folders(store, table)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", f"{store.root}/_streams/{name}")

@@ -5,7 +5,7 @@ over those bits. So a stored ledger can be judged under any version of the polic
 weighed, without reading a text again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,6 +18,9 @@ from campaignmart.llm.words import WORD, words_of
 REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 
+# Most of a text. Symbols, capitals and non-letters are counted among the few characters that remain.
+_PLAIN_CHARACTERS = r"[a-z\x20\x09-\x0D]+"
+
 # When a document fails each rule. A rule's place is its bit, which stored ledgers rely on: only ever append.
 RULES = {
     "too_few_words": "n_words < 20",
@@ -90,8 +93,9 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = F.struct(words_of(text).alias("words"), lines.alias("lines"))
-    measured = with_fields(docs, let(parts, lambda its: _measure(text, its["words"], its["lines"])), MEASUREMENTS)
+    marks = F.regexp_replace(text, _PLAIN_CHARACTERS, "")
+    parts = F.struct(words_of(text).alias("words"), lines.alias("lines"), marks.alias("marks"))
+    measured = with_fields(docs, let(parts, _measure), MEASUREMENTS)
     bits = [F.when(F.expr(fails), rule_bit(name)).otherwise(0).cast("long") for name, fails in RULES.items()]
     return measured.withColumn("failed_rules", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
@@ -137,42 +141,63 @@ def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE_POLICY,
     )
 
 
-def _measure(text: Column, words: Column, lines: Column) -> Column:
-    values = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_lines": F.size(lines),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
-        "n_echo_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
-    }
-    return F.struct(*(values[name].cast("long").alias(name) for name in MEASUREMENTS))
+def _measure(parts: Column) -> Column:
+    words, lines, marks = parts["words"], parts["lines"], parts["marks"]
+
+    def with_length(word_chars: Column) -> Column:
+        values = {
+            "n_words": F.size(words),
+            "word_chars": word_chars,
+            "n_symbols": F.regexp_count(marks, F.lit(SYMBOLS)),
+            "n_letters": word_chars - F.length(F.regexp_replace(marks, r"[\p{L}\p{M}]+", "")),
+            "n_capitals": F.regexp_count(marks, F.lit(r"\p{Lu}")),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _repeated_words(words),
+            "n_echo_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
+        }
+        return F.struct(*(values[name].cast("long").alias(name) for name in MEASUREMENTS))
+
+    return let(F.length(F.concat_ws("", words)), with_length)
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words inside windows that occur more than once. Only a text that has such windows is sorted."""
+    """The number of words inside windows that occur more than once.
+
+    Only windows that share their hash are spelled out and compared, so a collision costs time but changes no count.
+    """
+
+    def spelled_out(start: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+
+    def covered(hashes: Column) -> Column:
+        suspects = _starts_of_twins(F.sequence(F.lit(0), F.size(hashes) - 1), lambda start: F.get(hashes, start))
+        starts = _starts_of_twins(suspects, spelled_out)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, _words_under)).otherwise(0)
+
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), covered)).otherwise(0)
+
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        starts = let(F.sort_array(placed), _starts_of_twins)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(starts, _words_under)).otherwise(0)
+def _window_hashes(runs: Column, length: int = 1) -> Column:
+    """A hash of every window, from a value for every run of ``length`` words. Each step pairs two runs."""
+    step = min(length, REPEAT_WINDOW - length)
+    count = F.size(runs) - step
+    longer = F.zip_with(F.slice(runs, 1, count), F.slice(runs, step + 1, count), lambda a, b: F.xxhash64(a, b))
+    return longer if length + step == REPEAT_WINDOW else let(longer, lambda own: _window_hashes(own, length + step))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    all_windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(all_windows, covered)).otherwise(0)
 
+def _starts_of_twins(starts: Column, value_at: Callable[[Column], Column]) -> Column:
+    """In ascending order, the starts whose value another start has too."""
 
-def _starts_of_twins(ordered: Column) -> Column:
-    """The ascending starts of the sorted windows that equal a neighbour."""
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (entry["value"] == before["value"]) | (entry["value"] == after["value"])
 
-    def has_twin(entry: Column, place: Column) -> Column:
-        before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-        return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    return F.sort_array(F.filter(ordered, has_twin)["start"])
+    placed = F.transform(starts, lambda start: F.struct(value_at(start).alias("value"), start.alias("start")))
+    return let(F.sort_array(placed), twins)
 
 
 def _words_under(starts: Column) -> Column:

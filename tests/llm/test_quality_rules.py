@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unicodedata import category
 
 from campaignmart.llm import quality_rules as rules
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashes
@@ -41,6 +42,23 @@ def test_measurements_equal_brute_force(spark):
     assert bag(shown) == Counter((doc_id, *measure(text)) for doc_id, text in rows)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(rules.F, "xxhash64", lambda *values: rules.F.lit(0))
+    texts = [CLEAN, f"{CLEAN} {prose(1, 5)} {prose(0, 10)}"]
+    ledger = rules.rule_ledger(documents(spark, enumerate(texts)))
+    assert dict(tuples(ledger.select("doc_id", "n_repeat_words"))) == {0: 0, 1: 20}
+
+
+def test_letters_and_capitals_are_counted_in_every_script(spark):
+    def counts(text):
+        kinds = [category(character) for character in text or ""]
+        return sum(kind[0] in "LM" for kind in kinds), kinds.count("Lu")
+
+    texts = [*ODD_TEXTS, "Привет, мир! हिन्दी"]
+    ledger = rules.rule_ledger(documents(spark, enumerate(texts)))
+    assert bag(ledger.select("text", "n_letters", "n_capitals")) == Counter((text, *counts(text)) for text in texts)
+
+
 def test_each_rule_sets_its_own_bit(spark):
     expected = {text: rules.rule_bit(name) for name, text in FAILING.items()} | {CLEAN: 0, None: 1, "": 1}
     assert list(FAILING) == list(rules.RULES)

@@ -16,8 +16,9 @@ _NORMALISED = re.sub(f"[{SEPARATORS}]".encode(), b" ", bytes(range(256)).lower()
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text. Null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    """The words of a text. Null has none. Splitting at one character spares a regular expression's match per word."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_count(text: Column) -> Column:

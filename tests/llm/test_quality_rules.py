@@ -82,9 +82,7 @@ def test_filtering_keeps_columns_and_measures_once_without_python_or_a_shuffle(s
     docs = spark.read.parquet(str(tmp_path / "docs"))
     kept = rules.drop_rejected(docs)
     plan = physical_plan(kept)
-    assert plan.count("regexp_extract_all(coalesce") == physical_plan(rules.rule_ledger(docs)).count(
-        "regexp_extract_all(coalesce"
-    )
+    assert plan.count("array_remove(") == physical_plan(rules.rule_ledger(docs)).count("array_remove(") > 0
     assert not re.search("Python|Arrow|Exchange", plan)
     assert_same(kept, docs.where("text IS NOT NULL"))
 

@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 
 from campaignmart.llm.batches import Columns, bounded_slices, map_batches, utf8, with_results
 from campaignmart.llm.bit_planes import bits_of, spanning_links
+from campaignmart.llm.key_filter import may_be_among
 from campaignmart.llm.words import windows
 from campaignmart.operators.components import connected_roots
 from campaignmart.operators.joins import lookup
@@ -67,6 +68,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     It is the row with the smallest id, a null id counting as the largest. The text's digest settles equal ids, and
     rows that repeat both id and text stay once. Only such rows are ever grouped with their texts.
+
+    A filter of the ids that lose a row lets nearly all other documents pass without a shuffle.
     """
     idless = F.when(F.col("doc_id").isNull(), True).alias("idless")
     rank = F.struct(idless, "doc_id", F.unhex(F.md5("text")).alias("digest")).alias("rank")
@@ -75,12 +78,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     verdicts = _with_leaders(prints, "rank", radius, MAX_BUCKET).groupBy("rank", leads).count()
     surplus = materialize(verdicts.where("NOT leads OR count > 1").drop("count"))
 
-    packed = docs.select(rank, F.struct("*").alias("row"))
+    is_at_risk = may_be_among(F.col("doc_id"), surplus.select("rank.doc_id"))
+    packed = docs.where(is_at_risk).select(rank, F.struct("*").alias("row"))
     filtered_by = partial(lookup, packed, on=["rank"], hot=hot_keys(prints, ["rank"]))
     kept = filtered_by(surplus, how="left_anti")
     if not (repeated := surplus.where("leads")).isEmpty():
         kept = kept.union(filtered_by(materialize(repeated), how="left_semi").dropDuplicates(["rank"]))
-    return kept.select("row.*")
+    return docs.where(~is_at_risk).union(kept.select("row.*"))
 
 
 def _fingerprints(docs: DataFrame, key: str, shingle_words: int) -> DataFrame:

@@ -30,6 +30,20 @@ def documents(spark, rows, extra: str = "") -> DataFrame:
     return small_table(spark, list(rows), f"doc_id long, text string{extra and ', '}{extra}").repartition(3)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that all shuffles of their plan wrote."""
+
+    def written(node) -> int:
+        own = node.metrics().get("shuffleRecordsWritten")
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children = (node.children().apply(index) for index in range(node.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(written, children))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns with names that an operator uses itself, and one whose name needs quoting."""
     return docs.withColumns(dict.fromkeys([*names, "odd.name"], F.lit("clash")))

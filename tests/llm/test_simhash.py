@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from campaignmart.llm import bit_planes, simhash
+from campaignmart.llm import bit_planes, key_filter, simhash
 from campaignmart.sources.literals import small_table
-from campaignmart.sources.scratch import Scratch
+from campaignmart.sources.scratch import Scratch, materialize
 from campaignmart.sources.warehouse import Warehouse
-from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, shuffled_rows, split_words, with_clashes
 from tests.support.results import bag, physical_plan, tuples
 
 ALL_BITS = 2**64 - 1
@@ -109,5 +109,14 @@ def test_texts_stay_in_place_while_the_dropped_rows_fit_a_broadcast(spark, sampl
     assert ") Exchange" not in physical_plan(kept)
 
 
+@pytest.mark.parametrize(("max_cells", "shuffled"), [(key_filter.MAX_CELLS, range(100, 130)), (1, [1100])])
+def test_only_rows_at_risk_are_shuffled_until_the_filter_is_full(spark, as_if_large, monkeypatch, max_cells, shuffled):
+    monkeypatch.setattr(key_filter, "MAX_CELLS", max_cells)
+    rows = [(n, prose(n % 1000, 30)) for n in range(1050)]
+    kept = simhash.drop_near_duplicates(materialize(documents(spark, rows)))
+    assert shuffled_rows(kept) in shuffled
+    assert bag(kept) == Counter(rows[:1000])
+
+
 def test_no_rows_give_no_rows(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()

@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from campaignmart.errors import DataError
 from campaignmart.llm.apportionment import capped_shares, sainte_lague
-from campaignmart.llm.expressions import with_fields
+from campaignmart.llm.expressions import let
 from campaignmart.llm.words import WORD, word_count
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.skew import shuffle_partitions
@@ -33,6 +33,9 @@ MAX_SOURCES = 1_000_000
 # Blocks are made smaller if the lightest source would get fewer than this, so rounding costs it at most about 0.5%.
 MIN_BLOCKS_PER_SOURCE = 200
 
+# Stands for the number of uses of a range of tickets that some epoch takes only in part.
+_PARTLY = -1
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -111,7 +114,8 @@ def select_blocks(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Null is a source of its own. A null or empty text has size 0 and no pieces, and a very long one spans many blocks.
     Repeated rows and rows without an id each count as a document. No rows give no rows.
     """
-    return _with_pieces(materialize(_sized(docs, recipe.seed).drop("row")), recipe)
+    sized = materialize(_sized(_ticketed(docs, recipe.seed)).drop("row"))
+    return _with_pieces(sized, _planned_ranges(sized, recipe), recipe.shards)
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -119,61 +123,115 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A document that is taken whole keeps its text. Any other keeps the words that :func:`select_blocks` takes, each
     with the white space behind it.
+
+    An epoch takes nearly every range of tickets wholly or not at all, so its documents are repeated or dropped where
+    they lie. Only the texts of at most three ranges per source, in which a run of blocks starts or ends, are shuffled.
     """
+    ticketed = _ticketed(docs, recipe.seed)
+    ranges = _planned_ranges(_sized(ticketed), recipe)
+    judged = _with_uses(ticketed, ranges).where(F.col("row.text").rlike(WORD))
+    whole = judged.where(F.col("uses") > 0).select("row", F.explode(F.sequence(F.lit(1), "uses"))).select("row.*")
+    at_edges = _sized(judged.where(F.col("uses") == _PARTLY))
+    return whole.union(_cut_to_pieces(_with_pieces(at_edges, ranges.where(_uses() == _PARTLY), recipe.shards)))
+
+
+def taken_words(pieces: Column) -> Column:
+    """The number of words in an array of pieces."""
+    return F.aggregate(pieces, F.lit(0).cast("long"), lambda words, piece: words + piece["n_words"])
+
+
+def _cut_to_pieces(selected: DataFrame) -> DataFrame:
+    """Each packed ``row`` once for every epoch that has pieces of it, with just their words."""
     pieces = F.col("pieces")
     by_epoch = F.transform(
         F.array_distinct(pieces["epoch"]), lambda epoch: F.filter(pieces, lambda piece: piece["epoch"] == epoch)
     )
-    uses = _with_pieces(_sized(docs, recipe.seed), recipe).select("row", "size", F.explode(by_epoch).alias("pieces"))
-    is_cut = taken_words(pieces) < F.col("size")
-    spaced_words = F.when(is_cut, F.regexp_extract_all("row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0))
-    split = with_fields(uses, F.struct(spaced_words.alias("words")), ["words"])
-    kept = F.flatten(F.transform(pieces, lambda piece: F.slice("words", piece["first_word"] + 1, piece["n_words"])))
-    text = F.when(F.col("words").isNull(), F.col("row.text")).otherwise(F.concat_ws("", kept))
-    return split.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    uses = selected.select("row", "size", F.explode(by_epoch).alias("pieces"))
 
+    def kept(words: Column) -> Column:
+        slices = F.transform(pieces, lambda piece: F.slice(words, piece["first_word"] + 1, piece["n_words"]))
+        return F.concat_ws("", F.flatten(slices))
 
-def taken_words(pieces: Column) -> Column:
-    """The number of words in an array of pieces."""
-    return F.aggregate(pieces, F.lit(0).cast("long"), lambda words, piece: words + piece["n_words"])
+    spaced_words = F.regexp_extract_all("row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
+    text = F.when(taken_words(pieces) < F.col("size"), let(spaced_words, kept)).otherwise(F.col("row.text"))
+    return uses.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _sized(docs: DataFrame, seed: int) -> DataFrame:
+def _ticketed(docs: DataFrame, seed: int) -> DataFrame:
     return docs.select(
         "doc_id",
         F.col("source").cast("string"),
-        word_count(F.col("text")).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket"),
         F.struct("*").alias("row"),
     )
 
 
-def _with_pieces(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Place each document in its source's stream, and intersect it with the chosen blocks.
+def _sized(ticketed: DataFrame) -> DataFrame:
+    return ticketed.withColumn("size", word_count(F.col("row.text")))
+
+
+def _ranged(ticketed: DataFrame) -> DataFrame:
+    """Add the ``number`` of each ticket's range, and a name for that ``range`` of its source."""
+    number = F.shiftright("ticket", 64 - shuffle_partitions(ticketed).bit_length())
+    return ticketed.withColumns({"number": number, "range": F.concat_ws("/", number, "source")})
+
+
+def _planned_ranges(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Every range of tickets with its ``words``, its ``range_start`` in its source's stream, and the source's plan.
 
     A source is cut into as many ranges of tickets as there are shuffle partitions. Each range is summed up alone and
     shifted by the ranges before it, so no task gets a whole source.
     """
-    number = F.shiftright("ticket", 64 - shuffle_partitions(sized).bit_length())
-    ranged = sized.withColumn("range", F.concat_ws("/", number, "source"))
-    totals = materialize(ranged.groupBy("range", "source", number.alias("number")).agg(F.sum("size").alias("words")))
+    totals = materialize(_ranged(sized).groupBy("range", "source", "number").agg(F.sum("size").alias("words")))
     sizes = dict(totals.groupBy("source").agg(F.sum("words")).limit(MAX_SOURCES + 1).collect())
     if len(sizes) > MAX_SOURCES:
         raise DataError(f"There are more than {MAX_SOURCES} sources; group them before mixing")
     plan = small_table(sized.sparkSession, [astuple(source) for source in plan_mix(sizes, recipe)], _PLAN_SCHEMA)
+    starts = totals.withColumn("range_start", _sum_before("words", "source", "number"))
+    return lookup(starts, plan, ["source"], null_safe=True, hot={})
+
+
+def _with_uses(ticketed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add the :func:`_uses` of each document's range. Sources without words are left out.
+
+    Along a source's ranges the uses change only at the three edges of its chosen blocks. So at most seven steps are
+    broadcast for each of at most :data:`MAX_SOURCES` sources.
+    """
+    rated = ranges.where(F.col("words") > 0).select(F.col("source").alias("of"), "number", _uses().alias("uses"))
+    previous = F.lag("uses").over(Window.partitionBy("of").orderBy("number"))
+    changes = rated.withColumn("previous", previous).where(~F.col("uses").eqNullSafe(F.col("previous")))
+    steps = changes.groupBy("of").agg(F.sort_array(F.collect_list(F.struct("number", "uses")), False).alias("steps"))
+    own = F.get(F.filter("steps", lambda step: step["number"] <= F.col("number")), 0)
+    joined = _ranged(ticketed).join(F.broadcast(materialize(steps)), F.col("source").eqNullSafe(F.col("of")))
+    return joined.select(*ticketed.columns, own["uses"].alias("uses"))
 
-    def before(value: str, group: str, *order: str) -> Column:
-        so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(value).over(so_far) - F.col(value)
 
-    starts = totals.select("range", "source", before("words", "source", "number").alias("range_start"))
-    planned = lookup(starts, plan, ["source"], null_safe=True, hot={}).drop("source")
+def _uses() -> Column:
+    """How many epochs take all of a planned range, or ``_PARTLY`` if one takes only some of its words."""
+    words, block_words = F.col("words"), F.col("block_words")
+
+    def taken_in(epoch: Column) -> Column:
+        start = epoch * F.col("source_size") + F.col("range_start")
+        return _chosen_before(start + words, block_words) - _chosen_before(start, block_words)
+
+    taken = F.array_remove(F.transform(F.sequence(F.lit(0), F.col("epochs") - 1), taken_in), 0)
+    return F.when(F.forall(taken, lambda own: own == words), F.size(taken)).otherwise(_PARTLY)
+
+
+def _with_pieces(sized: DataFrame, ranges: DataFrame, shards: int) -> DataFrame:
+    """Place each document of some whole ranges in its source's stream, and intersect it with the chosen blocks."""
     placed = (
-        ranged.withColumn("start", before("size", "range", "ticket", "doc_id"))
-        .join(planned, "range")
+        _ranged(sized)
+        .withColumn("start", _sum_before("size", "range", "ticket", "doc_id"))
+        .join(ranges.drop("source", "number", "words"), "range")
         .withColumn("start", F.col("range_start") + F.col("start"))
     )
-    return placed.select(*sized.drop("ticket").columns, "source_size", "target", _pieces(recipe.shards).alias("pieces"))
+    return placed.select(*sized.drop("ticket").columns, "source_size", "target", _pieces(shards).alias("pieces"))
+
+
+def _sum_before(value: str, group: str, *order: str) -> Column:
+    so_far = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(value).over(so_far) - F.col(value)
 
 
 def _pieces(shards: int) -> Column:
@@ -199,10 +257,10 @@ def _pieces(shards: int) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.col("epochs") - 1), in_epoch))
 
 
-def _chosen_before(block: Column) -> Column:
-    """How many of the source's blocks before this one the mix takes."""
-    certain = F.col("certain")
-    return F.least(block, F.greatest(block - F.col("skipped"), certain), F.col("quota"))
+def _chosen_before(place: Column, per_block: Column | int = 1) -> Column:
+    """How much of the source's stream before a place the mix takes, in units of which a block has ``per_block``."""
+    certain, skipped, quota = (F.col(name) * per_block for name in ("certain", "skipped", "quota"))
+    return F.least(place, F.greatest(place - skipped, certain), quota)
 
 
 def _shard(rank: Column, shards: int) -> Column:

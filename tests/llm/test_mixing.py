@@ -7,12 +7,14 @@ from dataclasses import replace
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from campaignmart.llm import mixing
 from campaignmart.llm.apportionment import capped_shares, sainte_lague
 from campaignmart.llm.queries import MIX, source_mix
+from campaignmart.sources.scratch import materialize
 from campaignmart.sources.warehouse import Warehouse
-from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, shuffled_rows, split_words, with_clashes
 from tests.support.results import assert_same, physical_plan
 from tests.support.settings import spark_settings
 
@@ -84,14 +86,15 @@ def test_only_the_seed_changes_a_selection(spark):
     assert mixing.select_blocks(docs, replace(MIX, seed=1)).toArrow().sort_by("doc_id") != first.sort_by("doc_id")
 
 
-def test_the_mix_holds_exactly_the_selected_words(spark):
+@pytest.mark.parametrize("recipe", [MIX, replace(MIX, total_words=9000, seed=3)])
+def test_the_mix_holds_exactly_the_selected_words(spark, recipe):
     docs = with_clashes(documents(spark, ROWS, "source string"), "pieces", "words")
     texts, uses = {n: text for n, text, _ in ROWS}, defaultdict(list)
-    for row in mixing.select_blocks(docs, MIX).collect():
+    for row in mixing.select_blocks(docs, recipe).collect():
         words = split_words(texts[row.doc_id])
         for piece in row.pieces:
             uses[row.doc_id, piece.epoch] += words[piece.first_word : piece.first_word + piece.n_words]
-    mixed = mixing.mix_documents(docs, MIX)
+    mixed = mixing.mix_documents(docs, recipe)
     rows = mixed.collect()
     assert mixed.columns == docs.columns
     assert sorted((row.doc_id, split_words(row.text)) for row in rows) == sorted((n, w) for (n, _), w in uses.items())
@@ -104,6 +107,19 @@ def test_texts_are_shuffled_once(spark, sample_dir, as_if_large):
     assert len(re.findall(r"\) Exchange\nInput [^\n]*(?:row|text)#", plan)) == 1
 
 
+def test_only_documents_near_the_edges_of_the_chosen_blocks_are_shuffled(spark):
+    docs = materialize(documents(spark, [(n, prose(n, 7), "ab"[n % 2]) for n in range(4000)], "source string"))
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert 0 < shuffled_rows(mixing.mix_documents(docs, MIX)) < 500
+
+
+def test_a_stored_corpus_can_be_mixed_and_have_a_column_replaced(spark, sample_dir):
+    docs = Warehouse(spark, sample_dir).table("documents")
+    mixed = materialize(mixing.mix_documents(docs, MIX).withColumn("n_chars", F.length("text").cast("long")))
+    words = Counter(row.doc_id for row in mixed.collect() for _ in split_words(row.text))
+    assert words == dict(source_mix(spark, sample_dir).where("taken > 0").select("doc_id", "taken").collect())
+
+
 def test_a_recipe_can_name_its_sources_and_size(spark):
     mixed = mixing.mix_documents(documents(spark, ROWS, "source string"), mixing.Recipe({"a": 3, None: 1}, 400))
     assert Counter(row.source for row in mixed.collect() for _ in split_words(row.text)) == {"a": 300, None: 100}

@@ -22,6 +22,7 @@ TIME_FORMAT = "dd-MMM-yyyy HH:mm:ss"
 
 # Quoted line breaks make a file unsplittable, so no file may grow beyond what one task should read.
 MAX_RECORDS_PER_FILE = 2_000_000
+MAX_FILE_BYTES = 256 << 20
 
 # Spark's defaults trim spaces and escape with backslashes, both of which alter text.
 _DIALECT = {
@@ -44,14 +45,15 @@ def export_delimited(rows: DataFrame, target: str, quoted: bool = True, single_f
 
     Nulls and empty strings are empty fields. Values with a comma, quote or line break are quoted, with
     inner quotes doubled. Without ``quoted``, values are written as they are, and the caller must hold back
-    those with a comma or line break.
+    those with a comma or line break. No part file of a folder exceeds ``MAX_FILE_BYTES``, unless one record does;
+    the rows are read once more to measure them.
 
     The export takes its name only once it is complete. An earlier export of that name is kept beside it,
     under a hidden name. A single file is written in parts too, which are then joined behind one header.
     """
     options = _DIALECT | (_QUOTED if quoted else _UNQUOTED)
     rows = rows.toDF(*(name.upper() for name in rows.columns))
-    writer = rows.write.options(**options, header=not single_file, lineSep="\n", maxRecordsPerFile=MAX_RECORDS_PER_FILE)
+    writer = rows.write.options(**options, header=not single_file, lineSep="\n")
 
     parent, name = posixpath.split(target)
     files = Files(rows.sparkSession, parent)
@@ -59,7 +61,7 @@ def export_delimited(rows: DataFrame, target: str, quoted: bool = True, single_f
         raise NotADirectoryError(f"Cannot export into {parent}, which is a file")
     draft = files.new_folder(parent, "_incomplete-")
     try:
-        writer.csv(draft)
+        writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE if single_file else _records_per_file(rows)).csv(draft)
         if single_file:
             parts = [f"{draft}/{part}" for part in files.names(draft)]
             files.join_parts(f"{draft}/joined", f"{','.join(rows.columns)}\n".encode(), parts)
@@ -101,3 +103,17 @@ def parse_once(publication: Publication, paths: Sequence[str], schema: StructTyp
         if refused := re.search(r"CSV header.*?CSV file: (\S+)", str(error), re.DOTALL):
             raise DataError(f"The header of {address_of(refused[1])} differs from the layout") from error
         raise
+
+
+def _records_per_file(rows: DataFrame) -> int:
+    """How many records stay within ``MAX_FILE_BYTES`` even if the longest ones all meet in one file."""
+    text = F.concat_ws("", *(F.col(f"`{name}`").cast("string") for name in rows.columns))
+    # Inner quotes are doubled, and each field may add two outer quotes and a separator.
+    length = F.octet_length(F.replace(text, F.lit('"'), F.lit('""'))) + 3 * len(rows.columns)
+    size_classes = rows.groupBy(F.ceil(F.log2(length))).count().collect()
+    records, room = 0, MAX_FILE_BYTES - len(f"{','.join(rows.columns)}\n".encode())
+    for bits, count in sorted(size_classes, reverse=True):
+        if count << bits > room:
+            return min(max(records + (room >> bits), 1), MAX_RECORDS_PER_FILE)
+        records, room = records + count, room - (count << bits)
+    return MAX_RECORDS_PER_FILE

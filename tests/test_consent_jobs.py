@@ -53,6 +53,15 @@ def test_any_text_survives_an_export_and_a_read(spark, tmp_path):
     assert bag(restored) == Counter((text or None,) * 3 + (None,) for text in texts)
 
 
+def test_no_part_file_outgrows_a_task_even_where_long_records_lie_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_FILE_BYTES", 10_000, raising=False)
+    note = """if(id BETWEEN 100 AND 160, repeat('é"\\n', 200), 'short') AS note"""
+    rows = spark.range(0, 200, numPartitions=1).selectExpr("id", note)
+    delimited.export_delimited(rows, f"{tmp_path}/x")
+    assert 5_000 < max(part.stat().st_size for part in (tmp_path / "x").glob("part-*")) <= 10_000
+    assert_same(delimited.read_delimited(spark, [f"{tmp_path}/x"], rows.schema).select(*rows.columns), rows)
+
+
 def test_an_unquoted_export_alters_no_text(spark, tmp_path):
     texts = [text for text in TRICKY_TEXTS if not set(text) & set(",\r\n")]
     table = small_table(spark, [(text, text) for text in texts], "a string, b string")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignmart.errors import DataError
-from campaignmart.operators.skew import fits_broadcast, hot_keys, piece_count
+from campaignmart.operators.skew import PIECE, Spread, fits_broadcast, hot_keys, piece_count
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
@@ -21,6 +21,7 @@ def lookup(
     null_safe: bool = False,
     hot: Mapping[int, int] | None = None,
     never_broadcast: bool = False,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Join facts, in which any key may be hot, to a table with few rows per key.
 
@@ -30,6 +31,7 @@ def lookup(
 
     A caller that already knows the facts' :func:`hot_keys`, or that there are none, saves a pass by giving ``hot``.
     ``never_broadcast`` is for a table such as repeated texts, whose size the size of its files does not bound.
+    Facts that a ``spread`` has shared out by ``on`` stay where they lie, and only the other table moves.
     """
     if how not in ("left", "inner", *_FILTERING_JOINS):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -40,11 +42,14 @@ def lookup(
         other = other.hint("merge")
     if not never_broadcast and fits_broadcast(other):
         other = F.broadcast(other)
+    elif spread:
+        _, other, same_piece = _salt(facts, on, other, their_key, spread.hot, PIECE)
+        match &= same_piece
     elif hot := hot_keys(facts, on) if hot is None else hot:
-        facts, other, same_piece = _salt(facts, on, other, their_key, hot, "_piece")
+        facts, other, same_piece = _salt(facts, on, other, their_key, hot, PIECE)
         match &= same_piece
     joined = facts.join(other, match if where is None else match & where, how)
-    return joined.drop(*their_key, "_piece", "_piece_copy")
+    return joined.drop(*their_key, PIECE, f"{PIECE}_copy")
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str], where: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,14 @@ MIN_HOT_ROWS = 25_000
 # A hot key is cut into this many pieces for each task's worth of rows, so that the pieces spread evenly.
 PIECES_PER_TASK = 4
 
+# Bytes of input files for one task. Rows take some 25 times that in memory, so a task usually gets little. Beyond
+# 200 tasks, however, Spark sorts and spills what it sends to them, so tasks first grow to the larger size.
+TASK_BYTES, MAX_TASK_BYTES = 4 << 20, 24 << 20
+MAX_UNSORTED_TASKS, MAX_TASKS = 200, 100_000
+
+# The column that tells which piece of its key a row belongs to.
+PIECE = "_piece"
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all files and literal tables that the rows are computed from."""
@@ -41,6 +51,21 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, *partners: DataFrame) -> int:
+    """Over how many tasks to share the rows, and the tables joined to them, so that each share fits in memory.
+
+    Adaptive execution cannot see to that: it goes by compressed bytes, and never exceeds the session's partitions.
+    """
+    spark, size = rows.sparkSession, sum(map(input_bytes, (rows, *partners)))
+    unknown_size = spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    if size >= unknown_size:
+        return shuffle_partitions(rows)
+    if size <= SMALL_INPUT_BYTES:
+        return 1
+    by_size = max(min(math.ceil(size / TASK_BYTES), MAX_UNSORTED_TASKS), math.ceil(size / MAX_TASK_BYTES))
+    return min(max(by_size, min(spark.sparkContext.defaultParallelism, shuffle_partitions(rows))), MAX_TASKS)
+
+
 def in_fewer_tasks(rows: DataFrame) -> DataFrame:
     """Pack a scan's splits, without a shuffle, into just enough tasks to keep the cluster busy.
 
@@ -55,15 +80,15 @@ def fingerprint(key: Sequence[Column | str]) -> Column:
     return F.xxhash64(*key)
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> dict[int, int]:
     """The keys that would overfill a shuffle task: their fingerprints, and into how many pieces to cut each.
 
-    A hot key has more than an even share of the rows, so there are fewer of them than shuffle partitions. Piece
-    counts come in powers of two, so that few different ones occur.
+    A hot key has more than an even share of the rows, so there are fewer of them than ``tasks``, by default the
+    shuffle partitions. Piece counts come in powers of two, so that few different ones occur.
     """
     if input_bytes(rows) <= SMALL_INPUT_BYTES:
         return {}
-    tasks = shuffle_partitions(rows)
+    tasks = tasks or shuffle_partitions(rows)
     sample = rows.select(fingerprint(key).alias("key")).sample(SAMPLE_FRACTION, seed=0)
     large = sample.rollup("key").count().where(F.col("count") > MIN_HOT_ROWS * SAMPLE_FRACTION)
     counts = dict(large.orderBy(F.desc("count")).limit(tasks + 1).collect())
@@ -82,3 +107,30 @@ def piece_count(hot: Mapping[int, int], key: Sequence[Column | str]) -> Column:
         prints = [key_print for key_print, its_size in hot.items() if its_size == size]
         pieces = F.when(fingerprint(key).isin(prints), size).otherwise(pieces)
     return pieces
+
+
+@dataclass(frozen=True)
+class Spread:
+    """A way to share rows over ``tasks`` by ``key``, with the ``hot`` keys cut into pieces."""
+
+    key: Sequence[str]
+    tasks: int
+    hot: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], *partners: DataFrame) -> Self:
+        """The spread that suits the rows, and the tables that will be joined to them."""
+        tasks = task_count(rows, *partners)
+        return cls(key, tasks, hot_keys(rows, key, tasks))
+
+    def distinct(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Each row once, with its ``PIECE``. Grouping or joining them by key and piece needs no further shuffle.
+
+        The piece follows from the ``identity`` columns, so copies meet. Copies that would overfill a task are
+        thinned out where they lie.
+        """
+        if self.hot and (copied := hot_keys(rows, identity, self.tasks)):
+            is_copied = fingerprint(identity).isin(list(copied))
+            rows = rows.where(~is_copied).union(rows.where(is_copied).distinct())
+        in_pieces = rows.withColumn(PIECE, F.pmod(fingerprint(identity), piece_count(self.hot, self.key)).cast("int"))
+        return in_pieces.repartition(self.tasks, *self.key, PIECE).distinct()

@@ -39,9 +39,12 @@ def select_features(
     return features.drop(*(name for name, verdict in verdicts.items() if verdict != KEPT))
 
 
-def with_features(responses: DataFrame, features: DataFrame) -> DataFrame:
-    """Add the account's features. All are null, ``bill_accnt_key`` included, if the account has none."""
-    return lookup(responses, features.withColumn(ACCOUNT, F.col(FEATURE_ACCOUNT)), [ACCOUNT])
+def with_features(responses: DataFrame, features: DataFrame, **placement) -> DataFrame:
+    """Add the account's features. All are null, ``bill_accnt_key`` included, if the account has none.
+
+    ``placement`` is the ``hot`` or ``spread`` of :func:`lookup`.
+    """
+    return lookup(responses, features.withColumn(ACCOUNT, F.col(FEATURE_ACCOUNT)), [ACCOUNT], **placement)
 
 
 def with_features_at_launch(responses: DataFrame, archive: DataFrame) -> DataFrame:

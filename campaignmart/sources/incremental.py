@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.functions.dates import week_number
+from campaignmart.operators.joins import lookup
 from campaignmart.operators.ordering import latest_per_key
 from campaignmart.operators.partitions import pruning_values
 from campaignmart.operators.skew import input_bytes
@@ -42,6 +43,18 @@ def first_arrivals(
     return publication.written(ledger).select(*batch.columns) if fits_ledger else new
 
 
+def without_replays(publication: Publication, ledger: str, batch: DataFrame, key: str, time: str) -> DataFrame:
+    """Like :func:`first_arrivals`, for wide rows that a later step shuffles anyway: copies within the batch stay.
+
+    Only keys are set against the ledger. The rows do not move, unless the replayed keys are too many to broadcast.
+    """
+    new = first_arrivals(publication, ledger, batch.select(key, time), key, time)
+    if not publication.store.has(ledger):
+        return batch
+    replayed = publication.materialize(batch.select(key).distinct().subtract(new.select(key)))
+    return lookup(batch, replayed, [key], "left_anti")
+
+
 @dataclass(frozen=True)
 class LatestTable:
     """A stored table of one row per ``key``: whichever is greatest in ``recency``, with its ``sums`` added up.

@@ -9,11 +9,12 @@ from campaignmart.functions.dates import weeks_late
 from campaignmart.functions.measures import contact_counts, holds, is_listed, launch_week, sums
 from campaignmart.operators.joins import exclude_seen, lookup
 from campaignmart.operators.sampling import ticket
+from campaignmart.operators.skew import Spread
 from campaignmart.plans.enrichment.features import select_features, with_features
 from campaignmart.plans.enrichment.merge_back import broadband_group
 from campaignmart.plans.sampling import strata
 from campaignmart.plans.sampling.strata import RULE_CONDITIONS, STRATUM
-from campaignmart.sources.incremental import first_arrivals
+from campaignmart.sources.incremental import first_arrivals, without_replays
 from campaignmart.sources.sinks import quarantine_of
 from campaignmart.sources.store import Publication, Store
 from campaignmart.sources.warehouse import Warehouse
@@ -28,20 +29,23 @@ TOTALS = "live_weekly_conversion"
 def start_enrichment(warehouse: Warehouse, store: Store, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append each response once to its product's partition, with its features and its broadband group filled.
 
-    Responses with an unlisted product or no launch time are quarantined.
+    Responses with an unlisted product or no launch time are quarantined. One shuffle by account serves both to drop
+    a batch's copies and to meet the features.
     """
 
     def apply(publication: Publication, batch: DataFrame) -> None:
-        new = first_arrivals(publication, f"{ENRICHED}_seen", batch, "response_id", "received_dt")
+        new = without_replays(publication, f"{ENRICHED}_seen", batch, "response_id", "received_dt")
         is_usable = holds(is_listed()) & F.col("execution_launch_dt").isNotNull()
-        enriched = with_features(new.where(is_usable), select_features(warehouse.table("account_features")))
+        usable, features = new.where(is_usable), select_features(warehouse.table("account_features"))
+        by_account = Spread.of(usable, [ACCOUNT], features)
+        enriched = with_features(by_account.distinct(usable, ["response_id"]), features, spread=by_account)
         derived = {
             "week_end": launch_week(),
             "has_features": F.col(FEATURE_ACCOUNT).isNotNull(),
             "x_attr_5": broadband_group(),
         }
         publication.append(ENRICHED, enriched.withColumns(derived), ["product_name"])
-        publication.append(quarantine_of(ENRICHED), new.where(~is_usable))
+        publication.append(quarantine_of(ENRICHED), new.where(~is_usable).distinct())
 
     return publish_batches(read_arrivals(warehouse, "responses", pace), store, ENRICHED, apply, pace)
 

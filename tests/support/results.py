@@ -1,6 +1,7 @@
 """Reading results out of Spark and DuckDB, and comparing them."""
 
 import math
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -49,6 +50,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffles_of(plan: str, name: str) -> int:
+    """How many shuffles of a formatted plan carry a column."""
+    return sum(f"{name}#" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan))
+
+
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

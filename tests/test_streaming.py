@@ -12,8 +12,8 @@ from campaignmart.sources.sinks import quarantine_of
 from campaignmart.sources.store import Store
 from campaignmart.streaming import consent, queries, responses, snapshots, sql
 from campaignmart.streaming.runtime import Pace
-from tests.support.results import assert_same, bag, column, run_sql, tuples
-from tests.support.settings import Stopped, stop_before_publishing
+from tests.support.results import assert_same, bag, column, run_sql, shuffles_of, tuples
+from tests.support.settings import Stopped, recorded_writes, stop_before_publishing
 from tests.support.tables import add_file, call, response
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -83,6 +83,28 @@ def test_a_batch_that_stops_before_publishing_is_done_again_with_its_quarantine(
     assert_same(store.read(quarantine_of(responses.ENRICHED)), expected)
 
 
+def test_enrichment_shuffles_each_whole_response_once_and_stores_it_once(build_warehouse, store, as_if_large):
+    rows = [response(n, billing_account_key=n if n % 2 else 0) for n in range(100)]
+    accounts = [{"bill_accnt_key": key, "segment": f"S{key}"} for key in range(50)]
+    warehouse = build_warehouse(responses=rows + rows[:10], account_features=accounts)
+    with recorded_writes() as writes:
+        responses.start_enrichment(warehouse, store).awaitTermination()
+    shuffles = {folder.split("/")[-2]: shuffles_of(plan, "offer_description") for folder, plan in writes.items()}
+    assert +Counter(shuffles) == {responses.ENRICHED: 1, quarantine_of(responses.ENRICHED): 1}
+    expected = run_sql(warehouse.folder, sql.STREAM_RESPONSE_ENRICHMENT)
+    assert_same(store.read(responses.ENRICHED).select(expected.column_names), expected)
+
+
+def test_enrichment_drops_copies_within_and_across_batches(build_warehouse, store, as_if_large):
+    rows = [response(1), response(2, product_name="Unlisted"), response(3, billing_account_key=None)]
+    warehouse = build_warehouse(responses=rows * 2 + rows[:1] * 50)
+    responses.start_enrichment(warehouse, store).awaitTermination()
+    add_file(warehouse.folder, "responses", [*rows, response(4, billing_account_key=1)] * 2)
+    responses.start_enrichment(warehouse, store).awaitTermination()
+    assert column(store.read(responses.ENRICHED), "response_id") == [1, 3, 4]
+    assert column(store.read(quarantine_of(responses.ENRICHED)), "response_id") == [2]
+
+
 def test_either_side_of_a_pair_may_arrive_first_and_in_another_week(build_warehouse, store):
     sunday = datetime(2019, 2, 3, 23)
     contacts = [response(n, marketing_channel="CALL", execution_launch_dt=sunday) for n in (1, 2)]

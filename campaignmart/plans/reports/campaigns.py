@@ -4,21 +4,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignmart.domain import ACCOUNT, FEATURE_ACCOUNT
-from campaignmart.functions.measures import contact_counts, is_decided, is_listed
+from campaignmart.functions.measures import contact_counts, is_decided, is_listed, sums
+from campaignmart.operators.skew import PIECE, Spread, piece_count
 from campaignmart.plans.enrichment.features import with_features
 
 ROLLUP_LEVELS = ("product_name", "campaign_id", "marketing_channel")
 
 
 def conversion_rollup(responses: DataFrame) -> DataFrame:
-    """Contacts, exact reach and conversion at every ``depth`` of product, campaign and channel."""
-    contacts = responses.select("response_id", *ROLLUP_LEVELS, ACCOUNT, "conversion").distinct()
-    totals = contacts.rollup(*ROLLUP_LEVELS).agg(
-        (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count_distinct(ACCOUNT).alias("accounts"),
-        F.count_if(is_decided()).alias("decided"),
-        *contact_counts(),
+    """Contacts, exact reach and conversion at every ``depth`` of product, campaign and channel.
+
+    Contacts are shared out by account, so the reaches that the tasks find add up. Only the few hot accounts lie in
+    several tasks, and have to be told apart to the end.
+    """
+    needed = responses.select("response_id", *ROLLUP_LEVELS, ACCOUNT, "conversion")
+    by_account = Spread.of(needed, [ACCOUNT])
+    group = ["depth", *ROLLUP_LEVELS]
+    per_account = (
+        by_account.distinct(needed, ["response_id"])
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(ROLLUP_LEVELS)))))
+        .withColumns({name: F.when(F.col("depth") > index, F.col(name)) for index, name in enumerate(ROLLUP_LEVELS)})
+        .groupBy(*group, ACCOUNT, PIECE)
+        .agg(F.count_if(is_decided()).alias("decided"), *contact_counts())
     )
+    is_hot = piece_count(by_account.hot, [ACCOUNT]) > 1
+    accounts = F.count(F.when(~is_hot, F.col(ACCOUNT))) + F.count_distinct(F.when(is_hot, F.col(ACCOUNT)))
+    totals = per_account.groupBy(*group).agg(accounts.alias("accounts"), *sums("contacts", "decided", "conversions"))
     rate = F.try_divide("conversions", "decided").alias("conversion_rate")
     return totals.select("depth", *ROLLUP_LEVELS, "contacts", "accounts", "decided", "conversions", rate)
 

@@ -1,12 +1,12 @@
 """Which partitions of a table some rows fall into, and how to arrange rows for writing to them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignmart.errors import DataError
-from campaignmart.operators.skew import hot_keys, piece_count, shuffle_partitions
+from campaignmart.operators.skew import fingerprint, hot_keys, piece_count, shuffle_partitions, task_count
 
 # Some 270 years of days. A column with more values than this is no partition column.
 MAX_PARTITIONS = 100_000
@@ -36,3 +36,20 @@ def clustered_for_writing(rows: DataFrame, partition_by: Sequence[str], like: Da
         return rows.hint("rebalance", *partition_by)
     in_pieces = rows.withColumn("_piece", F.spark_partition_id() % piece_count(hot, partition_by))
     return in_pieces.repartition(shuffle_partitions(rows), *partition_by, "_piece").drop("_piece")
+
+
+def clustered_and_joined(
+    rows: DataFrame, partition_by: Sequence[str], key: str, attach: Callable[[DataFrame], DataFrame], lot: Column
+) -> DataFrame:
+    """Arrange rows as :func:`clustered_for_writing` does, with the columns that ``attach`` looks up by ``key``.
+
+    The rows are shuffled once, however large the table behind ``attach`` is: it gets only the keys that each task
+    needs, and what it finds is sent to that task. ``lot`` is a number by which the rows of a large partition are
+    shared out. The rows are read twice, and each must have the same lot both times.
+    """
+    tasks = task_count(rows)
+    piece = F.pmod(lot, piece_count(hot_keys(rows, partition_by, tasks), partition_by))
+    placed = rows.withColumn("_task", F.pmod(fingerprint([*partition_by, piece]), F.lit(tasks)).cast("int"))
+    found = attach(placed.select("_task", key).distinct()).repartitionById(tasks, "_task")
+    joined = placed.repartitionById(tasks, "_task").join(found.hint("shuffle_hash"), ["_task", key], "left")
+    return joined.select(*rows.columns, *found.drop("_task", key).columns)

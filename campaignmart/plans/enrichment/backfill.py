@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignmart.domain import FEATURE_ACCOUNT, LISTED_PRODUCTS
+from campaignmart.domain import ACCOUNT, FEATURE_ACCOUNT, LISTED_PRODUCTS
 from campaignmart.functions.dates import date_token, first_run_date, weeks_late
 from campaignmart.functions.measures import holds, is_listed, launch_week
 from campaignmart.functions.promotions import is_live
 from campaignmart.functions.text import is_missing
 from campaignmart.operators.joins import lookup
 from campaignmart.operators.layout import union_all
-from campaignmart.operators.partitions import clustered_for_writing
+from campaignmart.operators.partitions import clustered_and_joined, clustered_for_writing
+from campaignmart.operators.skew import fits_broadcast
 from campaignmart.plans.enrichment.features import select_features, with_features
 from campaignmart.plans.enrichment.registry import attach_own_snapshots
 from campaignmart.plans.weeks import Week, week_slice
@@ -31,6 +32,7 @@ ARCHIVE_PREFIX = "NEW_WEEK_SNAP"
 NO_SNAPSHOT = "NO_SNAPSHOT"
 
 _WEEK_AND_PRODUCT = ("week_end", "product_name")
+_LOT = "_lot"
 
 
 def backfill_enrichment(warehouse: Warehouse, store: Store, weeks: Sequence[date] | None = None) -> None:
@@ -39,7 +41,8 @@ def backfill_enrichment(warehouse: Warehouse, store: Store, weeks: Sequence[date
     Responses with an unlisted product, no launch time or no registered snapshot are quarantined with that
     ``reason``. Nothing is merged back.
     """
-    responses = warehouse.table("responses")
+    # A row's number in its file is the same in every scan, and tells even copies apart.
+    responses = warehouse.table("responses").withColumn(_LOT, F.xxhash64("response_id", "_metadata.row_index"))
     if weeks is not None:
         # Unlike the week itself, its bounds reach the Parquet scan.
         spans = (F.to_date("execution_launch_dt").between(week - timedelta(days=6), week) for week in weeks)
@@ -52,10 +55,15 @@ def backfill_enrichment(warehouse: Warehouse, store: Store, weeks: Sequence[date
     )
     features = select_features(*warehouse.tables("account_features", "feature_archive"))
     usable, refused = tagged.where(reason.isNull()), tagged.withColumn("reason", reason).dropna(subset="reason")
-    enriched = clustered_for_writing(with_features(usable, features), _WEEK_AND_PRODUCT, like=usable)
+    if fits_broadcast(features):
+        enriched = clustered_for_writing(with_features(usable, features), _WEEK_AND_PRODUCT, like=usable)
+    else:
+        # Each task asks for an account once, so none is hot.
+        attach = partial(with_features, features=features, hot={})
+        enriched = clustered_and_joined(usable, _WEEK_AND_PRODUCT, ACCOUNT, attach, F.col(_LOT))
     outputs = [
-        (ENRICHED_WEEKS, enriched, _WEEK_AND_PRODUCT),
-        (quarantine_of(ENRICHED_WEEKS), refused.hint("rebalance", "week_end"), ["week_end"]),
+        (ENRICHED_WEEKS, enriched.drop(_LOT), _WEEK_AND_PRODUCT),
+        (quarantine_of(ENRICHED_WEEKS), refused.drop(_LOT).hint("rebalance", "week_end"), ["week_end"]),
     ]
     with store.publish() as publication:
         for table, clustered, partition_by in outputs:

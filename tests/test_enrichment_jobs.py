@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignmart.errors import DataError
-from campaignmart.operators import partitions
+from campaignmart.operators import joins, partitions
 from campaignmart.plans import weeks
 from campaignmart.plans.enrichment import backfill, features, merge_back, monitoring, sql, steps, weekly
 from campaignmart.plans.responses.table import RESPONSES, read_responses
 from campaignmart.sources.audit import read_audit
 from campaignmart.sources.sinks import quarantine_of
-from tests.support.results import assert_same, bag, column, physical_plan, run_sql, tuples
+from tests.support.results import assert_same, bag, column, physical_plan, run_sql, shuffles_of, tuples
 from tests.support.settings import Stopped, recorded_writes, spark_settings, stop_before_publishing
 from tests.support.tables import CURSOR, RUN_TIME, add_file, response
 
@@ -142,6 +142,18 @@ def test_a_backfill_of_some_weeks_prunes_its_scan_and_probes_before_the_join(awk
     assert "account_features" not in physical_plan(probe.call_args.args[0])
 
 
+def test_a_backfill_shuffles_whole_responses_once_even_if_the_features_are_large(awkward, store, as_if_large):
+    small_registry = patch.object(joins, "fits_broadcast", lambda rows: "table_name" in rows.columns)
+    with recorded_writes() as writes, small_registry:
+        backfill.backfill_enrichment(awkward, store)
+    assert [shuffles_of(plan, "offer_description") for plan in writes.values()] == [1, 1]
+    stored = store.read(backfill.ENRICHED_WEEKS).drop("week_end", "table_name", "create_dt")
+    refused = store.read(quarantine_of(backfill.ENRICHED_WEEKS))
+    usable = awkward.table(RESPONSES).join(refused, "response_id", "left_anti")
+    kept = features.select_features(*awkward.tables("account_features", "feature_archive"))
+    assert_same(stored, features.with_features(usable, kept))
+
+
 def test_late_responses_and_archived_weeks_are_never_added_twice(awkward, store):
     for _ in range(2):
         backfill.catch_up_late_responses(awkward, store)

@@ -6,6 +6,7 @@ price, in expected conversions, that is raised until no more accounts prefer the
 channels are then filled, exactly within their capacity, with the accounts that gain most over their next choice.
 """
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -31,6 +32,12 @@ CHANNEL_SHARES = {"CALL": 0.05, "APP": 0.15, "SMS": 0.25, "MAIL": 0.10, "EMAIL":
 # The channels that are open only to an account whose latest consent call gave consent.
 CONSENT_CHANNELS = ("CALL",)
 
+# The gains near a price are counted in this many bins of equal width.
+BAND_BINS = 1000
+
+# With fewer accounts than this, ranking all gains costs no more than counting those near a price.
+MIN_BANDED_ACCOUNTS = 200_000
+
 
 def capacities_from_shares(features: DataFrame, shares: Mapping[str, float] = CHANNEL_SHARES) -> dict[str, int]:
     """Each channel's capacity, given as a share of all accounts."""
@@ -87,7 +94,7 @@ def assign_channels(
     accounts = chances.count()
     limited = {name: capacity for name, capacity in capacities.items() if capacity < accounts}
     shares = {name: capacity / accounts for name, capacity in limited.items()}
-    prices = _clearing_prices(chances, list(capacities), shares, tolerance, max_updates)
+    prices = _clearing_prices(chances, accounts, list(capacities), shares, tolerance, max_updates)
 
     channel = F.col("marketing_channel")
     plan = chances.withColumn("marketing_channel", F.lit(None).cast("string"))
@@ -127,24 +134,68 @@ def _without_channel(rows: DataFrame) -> DataFrame:
 
 def _gain(channel: str, prices: Mapping[str, float]) -> Column:
     """What a channel offers an account beyond the best of the others at their prices, and beyond no contact."""
-    choices = ", ".join(["0D", *(f"`{name}` - {price!r}D" for name, price in prices.items() if name != channel)])
-    return F.expr(f"`{channel}` - array_max(array({choices}))")
+    others = ", ".join(f"`{name}` - {price!r}D" for name, price in prices.items() if name != channel)
+    return F.expr(f"`{channel}` - greatest(0D, {others or 'NULL'})")
 
 
 def _clearing_prices(
-    chances: DataFrame, channels: Sequence[str], shares: Mapping[str, float], tolerance: float, max_updates: int
+    chances: DataFrame,
+    accounts: int,
+    channels: Sequence[str],
+    shares: Mapping[str, float],
+    tolerance: float,
+    max_updates: int,
 ) -> dict[str, float]:
-    """Prices at which each channel in ``shares`` is preferred by about that share of the accounts, or fewer."""
+    """Prices at which each channel in ``shares`` is preferred by about that share of the accounts, or fewer.
+
+    No gain moves further than the prices did, and so no price moves further than the others did in the update before.
+    After the first update, a histogram of that narrow band therefore does the work of ranking all gains.
+    """
     prices = dict.fromkeys(channels, 0.0)
     if not shares:
         return prices
+    chances, bands = in_fewer_tasks(chances), {}
+    ahead = {name: accounts - math.ceil((1 - share) * accounts) for name, share in shares.items()}
     for _ in range(max_updates):
-        marginal_gains = (
-            F.percentile_approx(F.greatest(_gain(name, prices), F.lit(0.0)), 1 - share).alias(name)
-            for name, share in shares.items()
-        )
-        previous, prices = prices, prices | in_fewer_tasks(chances).agg(*marginal_gains).first().asDict()
-        if all(abs(prices[name] - previous[name]) < tolerance for name in shares):
+        gains = chances.select(*(F.greatest(_gain(name, prices), F.lit(0.0)).alias(name) for name in shares))
+        marginal = _marginal_gains_within(gains, ahead, bands) if bands else {}
+        if open_shares := {name: share for name, share in shares.items() if name not in marginal}:
+            marginal |= _marginal_gains(gains, open_shares)
+        moves = [marginal[name] - prices[name] for name in shares]
+        prices |= marginal
+        if all(abs(move) < tolerance for move in moves):
             return prices
+        down, up = min(0, *moves) - tolerance, max(0, *moves) + tolerance
+        if accounts >= MIN_BANDED_ACCOUNTS and down < up:
+            bands = {name: (prices[name] + down, prices[name] + up) for name in shares}
     warnings.warn(f"The channel prices did not converge in {max_updates} updates", ConvergenceWarning, stacklevel=3)
     return prices
+
+
+def _marginal_gains(gains: DataFrame, shares: Mapping[str, float]) -> dict[str, float]:
+    """For each channel, the gain that its share of the accounts exceed."""
+    quantiles = (F.percentile_approx(name, 1 - share).alias(name) for name, share in shares.items())
+    return gains.agg(*quantiles).first().asDict()
+
+
+def _marginal_gains_within(
+    gains: DataFrame, ahead: Mapping[str, int], bands: Mapping[str, tuple[float, float]]
+) -> dict[str, float]:
+    """For each channel, the gain that has so many others ``ahead`` of it, if that lies in the channel's band."""
+    places = ", ".join(
+        f"{index}, `{name}`, (`{name}` - {low!r}D) * {BAND_BINS / (high - low)!r}D"
+        for index, (name, (low, high)) in enumerate(bands.items())
+    )
+    bins = (
+        gains.selectExpr(f"stack({len(bands)}, {places}) AS (channel, gain, place)")
+        .where("gain > 0 AND place >= 0")
+        .groupBy("channel", F.expr(f"int(least(place, {BAND_BINS}))"))
+        .agg(F.count("*"), F.min("gain"), F.max("gain"))
+    )
+    names, ahead, marginal = list(bands), dict(ahead), {}
+    for index, place, count, least, greatest in sorted(bins.collect(), reverse=True):
+        name = names[index]
+        if 0 <= ahead[name] < count and place < BAND_BINS:
+            marginal[name] = greatest if 2 * ahead[name] < count else least
+        ahead[name] -= count
+    return marginal | {name: 0.0 for name, (low, _) in bands.items() if low <= 0 <= ahead[name]}

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import date
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -177,6 +178,20 @@ def test_the_channel_assignment_is_close_to_the_exact_optimum(spark, email_capac
     assert 0.99 < plan.expected_conversion.sum() / optimum(0, tuple(capacities.values())) < 1 + 1e-9
 
 
+def test_only_the_first_price_update_ranks_all_gains_and_the_plan_is_the_same(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "MIN_BANDED_ACCOUNTS", 0)
+    chance = random.Random(3)
+    rows = [(n, chance.random() if n % 3 else None, chance.random(), round(chance.random(), 1)) for n in range(300)]
+    chances = small_table(spark, rows, "bill_accnt_key bigint, CALL double, SMS double, EMAIL double")
+    capacities = {"CALL": 30, "SMS": 70, "EMAIL": 90}
+    with patch.object(allocation, "_marginal_gains", wraps=allocation._marginal_gains) as rank_all:
+        plan = bag(allocation.assign_channels(chances, capacities))
+        assert rank_all.call_count == 1
+        with patch.object(allocation, "_marginal_gains_within", lambda *_: {}):
+            assert bag(allocation.assign_channels(chances, capacities)) == plan
+        assert rank_all.call_count > 5
+
+
 def test_a_plan_fills_the_booked_blocks_and_no_more(spark, awkward_dir):
     booked = """SELECT marketing_channel, CAST(sum(contact_limit) AS BIGINT) FROM channel_capacities
                 WHERE week_end = '2019-03-03' AND contact_limit > 0 GROUP BY ALL"""
